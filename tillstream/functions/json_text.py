@@ -6,43 +6,37 @@ from pyspark.sql import functions as F
 from tillstream.schemas import Schema, ddl
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DAMAGE = "_damage"
 
 
-def parse_fenced(text: Column | str, fields: Schema) -> Column:
-    """Parse a text as the middle one of three array elements; `fenced_object` takes it back out.
+def parse_object(text: Column | str, fields: Schema) -> Column:
+    """The declared fields of a JSON text, plus what `is_readable` needs to tell whether they count.
 
-    On its own, `from_json` stops after the first value and ignores what follows it. Between two
-    fences that carry its hash, a text parses only if it is one value with nothing after it. Fields
-    that are not strings are read as variants, so a wrong type does not count as damage.
+    Fields that are not strings are read as variants, so that a wrong type is not taken for damage.
     """
-    members = {name: "string" if kind == "string" else "variant" for name, kind in fields.items()}
-    mark = F.xxhash64(text).cast("string")
-    fenced = F.concat(
-        F.lit('{"items":[{"_fence":"'), mark, F.lit('"},'), text, F.lit(',{"_fence":"'), mark, F.lit('"}]}')
-    )
-    schema = f"items array<struct<{ddl(members)}, _fence string>>, damage string"
-    return F.from_json(fenced, schema, _STANDARD | {"columnNameOfCorruptRecord": "damage"})
+    declared = {name: "string" if kind == "string" else "variant" for name, kind in fields.items()}
+    return F.from_json(text, ddl(declared | {_DAMAGE: "string"}), _STANDARD | {"columnNameOfCorruptRecord": _DAMAGE})
+
+
+def is_readable(text: Column, parsed: Column) -> Column:
+    """Whether a text, which `parse_object` turned into `parsed`, is one standard JSON object and no more.
 
+    The parser stops at the end of the first object. Nothing can follow it if the text's only closing
+    brace is its last character. Other texts must make up exactly one element of an enclosing array.
+    """
+
+    def elements(closing: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
-def fenced_object(parsed: Column, text: Column | str) -> Column:
-    """The fields that `parse_fenced` found in `text`; null unless it is exactly one standard object."""
-    mark = F.xxhash64(text).cast("string")
-    items = parsed["items"]
-    fences_hold = (F.get(items, 0)["_fence"] == mark) & (F.get(items, 2)["_fence"] == mark)
-    return F.when(parsed["damage"].isNull() & fences_hold, F.get(items, 1))
+    stands_alone = text.rlike(r"\A[^}]*+\}[ \t\r\n]*\z") | ((elements("]") == 1) & (elements(",0]") == 2))
+    return parsed.isNotNull() & parsed[_DAMAGE].isNull() & stands_alone
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, object, array, or null (also when it is absent)."""
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(value.isNull() | (first == "n"), "null")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .otherwise("number")
-    )
+    names = F.expr("map('VOI', 'null', 'STR', 'string', 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array')")
+    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.coalesce(names[F.substring(spark_type, 1, 3)], F.lit("number"))
 
 
 def json_number(value: Column, kind: str) -> Column:

@@ -44,11 +44,11 @@ def replay_archive(store: Store, days: Collection[str] | None = None) -> None:
 def replay_summary(store: Store) -> DataFrame:
     """Per day and topic: the replayed lines, the usable ones, their devices and the time they span."""
     launches, events = (
-        store.read(table).select("log_date", F.lit(topic).alias("topic"), "mid", "ts", F.isnull(defect(topic)).alias("ok"))
+        store.read(table).withColumns({"topic": F.lit(topic), "ok": F.isnull(defect(topic))})
         for topic, table in REPLAYED.items()
     )
     return (
-        launches.unionByName(events)
+        launches.unionByName(events, allowMissingColumns=True)
         .groupBy("log_date", "topic")
         .agg(
             F.count("*").alias("line_count"),

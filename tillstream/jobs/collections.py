@@ -29,7 +29,9 @@ PUT_DOCUMENTS = Table(
     key=tuple(ADDRESS),
 )
 ACCEPTED_ITEMS = Table("accepted_items", DOCUMENT_ACTION | text("outcome"), key=("seq",))
-SALE_EXPORT = Table("sale_export", SALE | {"sku_price": "double", "index_name": "string"}, ("index_name",), format="json")
+SALE_EXPORT = Table(
+    "sale_export", SALE | {"sku_price": "double", "index_name": "string"}, partition_by=("index_name",), format="json"
+)
 EXPORT_REPORT = Table("sale_export_report", {"index_name": "string", "documents": "bigint"})
 
 

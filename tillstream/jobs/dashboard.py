@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import shift_day
@@ -40,7 +40,7 @@ def _figures(firsts: DataFrame, orders: DataFrame) -> DataFrame:
     return devices.unionByName(revenue, allowMissingColumns=True)
 
 
-def _merged_figures() -> list:
+def _merged_figures() -> list[Column]:
     return [
         F.zeroifnull(F.max("devices")).alias("dau"),
         F.zeroifnull(F.max("new_devices")).alias("new_mid"),
@@ -60,9 +60,10 @@ def realtime_total(store: Store, date: str) -> DataFrame:
     Reads that day's orders, and the device ids of that day and the earlier ones.
     """
     date = datetime.date.fromisoformat(date).isoformat()
-    firsts = store.read(FIRST_LAUNCHES, where=F.col("log_date") <= date)
-    active = store.read(FIRST_LAUNCHES, [date]).select("mid")
-    figures = _figures(firsts.join(active, "mid", "left_semi"), store.read(ORDERS, [date]))
+    active = store.read(FIRST_LAUNCHES, [date])
+    earlier_days = [day for day in store.partitions(FIRST_LAUNCHES) if day < date]
+    earlier = store.read(FIRST_LAUNCHES, earlier_days, matching=active.select("mid"))
+    figures = _figures(active.unionByName(earlier), store.read(ORDERS, [date]))
     return _as_total_rows(figures.where(F.col("day") == date).agg(F.lit(date).alias("day"), *_merged_figures()))
 
 
@@ -94,11 +95,11 @@ def hourly_series(store: Store) -> DataFrame:
     return hours.withColumn("has_data", has_data).where("has_data").drop("has_data")
 
 
-def _period_maps() -> list:
-    return [
-        F.expr(f"map_from_entries(sort_array(collect_list(if(period = '{period}', struct(hour, value), NULL)))) AS {period}")
-        for period in PERIODS
-    ]
+def _period_maps() -> list[Column]:
+    def hours_of(period: str) -> Column:
+        return F.collect_list(F.when(F.col("period") == period, F.struct("hour", "value")))
+
+    return [F.map_from_entries(F.sort_array(hours_of(period))).alias(period) for period in PERIODS]
 
 
 def hours_to_maps(series: DataFrame) -> DataFrame:

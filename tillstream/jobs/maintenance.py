@@ -83,6 +83,6 @@ def compact_orders(source: Store, destination: Store) -> DataFrame:
 def _differing_orders(before: DataFrame, after: DataFrame) -> int:
     """The orders that are missing, extra or changed, by a digest of all their fields."""
     digest = F.xxhash64(F.to_json(F.struct(*ORDERS.schema)))
-    expected = before.groupBy("id").agg(F.max_by(digest, F.struct(*POSITION)).alias("digest"), F.lit(1).alias("sign"))
-    found = after.select("id", digest.alias("digest"), F.lit(-1).alias("sign"))
-    return expected.unionByName(found).groupBy("id", "digest").agg(F.sum("sign").alias("sign")).where("sign != 0").count()
+    expected = before.groupBy("id").agg(F.max_by(digest, F.struct(*POSITION)).alias("expected"))
+    found = after.groupBy("id").agg(F.max(digest).alias("found"), F.count("*").alias("copies"))
+    return expected.join(found, "id", "full").where("NOT expected <=> found OR copies > 1").count()

@@ -1,10 +1,12 @@
 """Keyword search over a day's sales: the hit total, the buyers' age and gender shares, and one page.
 
-Searches are answered from daily token tables, so they read the sales that match and not every name.
+Searches are answered from token tables. For closed days these are stored, so that a search reads the
+sales that match and not every name; for a day that is still being written they are made on the fly.
 """
 
 import datetime
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ CHARTS = {
 
 POSTINGS = Table(
     "sale_postings",
-    text("dt", "token", "order_detail_id") | dict.fromkeys(("frequency", "first_position", "length"), "int"),
+    text("dt", "token", "order_detail_id") | dict.fromkeys(("frequency", "ordinal", "length"), "int"),
     partition_by=("dt",),
     sort_by=("token",),
 )
@@ -44,14 +46,32 @@ TERMS = Table(
     sort_by=("token",),
 )
 
+MAX_SCAN_TOKENS = 100
+
 _SEARCH = ["dt", "terms"]
 
 
-def index_sales(store: Store, sales: DataFrame, days: Collection[str] | None = None) -> DataFrame:
-    """Rebuild the token tables of some days, or of all, and return their token statistics."""
-    posted = store.reload(POSTINGS, postings(sales, "sku_name", "dt", "order_detail_id"), days)
+class SaleIndex(NamedTuple):
+    """Sales with the postings and the token statistics of their product names."""
+
+    sales: DataFrame
+    postings: DataFrame
+    terms: DataFrame
+
+
+def _postings(sales: DataFrame) -> DataFrame:
+    return postings(sales, "sku_name", "dt", "order_detail_id")
+
+
+def _terms(posted: DataFrame) -> DataFrame:
     names = {"doc_count": "sale_count", "collection_docs": "day_sales"}
-    return store.reload(TERMS, term_statistics(posted, "dt").withColumnsRenamed(names), days)
+    return term_statistics(posted, "dt").withColumnsRenamed(names)
+
+
+def index_sales(store: Store, sales: DataFrame, days: Collection[str] | None = None) -> SaleIndex:
+    """Rebuild the stored token tables of some days, or of all."""
+    posted = store.reload(POSTINGS, _postings(sales), days)
+    return SaleIndex(sales, posted, store.reload(TERMS, _terms(posted), days))
 
 
 def buyer_facets(hits: DataFrame) -> DataFrame:
@@ -80,18 +100,24 @@ def _check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_hits(store: Store, searches: DataFrame, days: Collection[str] | None) -> DataFrame:
+def _postings_of(index: SaleIndex, weighted: DataFrame) -> DataFrame:
+    """The postings that searches need. A short list of tokens goes to the scan, which skips the others."""
+    wanted = [row.token for row in weighted.select("token").distinct().take(MAX_SCAN_TOKENS + 1)]
+    return index.postings.where(F.col("token").isin(wanted)) if len(wanted) <= MAX_SCAN_TOKENS else index.postings
+
+
+def _ranked_hits(index: SaleIndex, searches: DataFrame) -> DataFrame:
     """Every sale that each distinct search matches, with its `rank`."""
-    weighted = searches.withColumn("token", F.explode("terms")).join(store.read(TERMS, days), ["dt", "token"])
+    weighted = materialize(searches.withColumn("token", F.explode("terms")).join(index.terms, ["dt", "token"]))
     score = bm25(F.col("idf"), F.col("frequency"), F.col("length"), F.col("mean_length"))
     scored = (
-        lookup(store.read(POSTINGS, days), weighted, ["dt", "token"], "inner")
+        lookup(_postings_of(index, weighted), weighted, ["dt", "token"], "inner")
         .groupBy(*_SEARCH, "order_detail_id")
         # Decimals add up to the same score in any order, so a retried task ranks as the first did.
         .agg(F.sum(score.cast("decimal(28,18)")).alias("score"))
     )
     ranked = rank_within(scored, _SEARCH, by_relevance("order_detail_id"))
-    return lookup(ranked, store.read(SALES, days).select(*sale_fields()), ["dt", "order_detail_id"], "inner")
+    return lookup(ranked, index.sales.select(*sale_fields()), ["dt", "order_detail_id"], "inner")
 
 
 def _shares(hits: DataFrame, facet: str, shares: list[Column]) -> DataFrame:
@@ -99,13 +125,13 @@ def _shares(hits: DataFrame, facet: str, shares: list[Column]) -> DataFrame:
     return counts.withColumnRenamed("doc_count", "sale_count").groupBy(*_SEARCH).agg(*shares)
 
 
-def answer_requests(store: Store, requests: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+def answer_requests(index: SaleIndex, requests: DataFrame) -> DataFrame:
     """One row per request: `total`, the five shares and the page as `detail`; or else its `error`.
 
     Total and shares cover all hits. Requests with the same day and tokens share one search.
     """
     checked = _check_requests(requests)
-    hits = materialize(_ranked_hits(store, checked.where("error IS NULL").select(*_SEARCH).distinct(), days))
+    hits = materialize(_ranked_hits(index, checked.where("error IS NULL").select(*_SEARCH).distinct()))
     summaries = (
         hits.groupBy(*_SEARCH)
         .agg(F.count("*").alias("total"))
@@ -146,12 +172,21 @@ def as_responses(answers: DataFrame) -> DataFrame:
     )
 
 
-def sale_detail_search(store: Store, date: str, keyword: str, startpage: int = 1, size: int = 5) -> DataFrame:
-    """The one-row response to one search. Reads only that day, which `index_sales` must have covered."""
+def sale_detail_search(
+    store: Store, date: str, keyword: str, startpage: int = 1, size: int = 5, indexed: bool = False
+) -> DataFrame:
+    """The one-row response to one search. Reads only that day; with `indexed`, through its stored tokens."""
     if startpage < 1 or size < 0:
         raise ValueError("pages are numbered from 1 and cannot have a negative size")
     date = datetime.date.fromisoformat(date).isoformat()
     fields = {"req_date": date, "startpage": startpage, "page_size": size, "keyword": keyword}
     request = store.spark.range(1, numPartitions=1).toDF("request_id")
     request = request.withColumns({name: F.lit(value) for name, value in fields.items()})
-    return as_responses(answer_requests(store, request, [date])).select("total", "stat", "detail")
+    sales = store.read(SALES, [date])
+    if not indexed:
+        index = SaleIndex(sales, _postings(sales), _terms(_postings(sales)))
+    elif date in store.partitions(TERMS):
+        index = SaleIndex(sales, store.read(POSTINGS, [date]), store.read(TERMS, [date]))
+    else:
+        raise ValueError(f"the sales of {date} have not been indexed")
+    return as_responses(answer_requests(index, request)).select("total", "stat", "detail")

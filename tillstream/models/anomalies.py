@@ -38,14 +38,13 @@ def _bin(count: Column | str) -> Column:
 
 
 def device_day_signals(launches: DataFrame, events: DataFrame) -> DataFrame:
-    """The signals of each device and day. A redelivered message counts once."""
-    columns = ["msg_offset", "mid", "uid", "ts"]
+    """The signals of each device and day."""
+    columns = ["mid", "uid", "ts"]
     actions = launches.select(*columns).unionByName(events.select(*columns, "evid"), allowMissingColumns=True)
     counts = {"launches": "evid IS NULL", "events": "evid IS NOT NULL", "claims": IS_CLAIM, "views": f"evid = '{VIEW}'"}
     at_night = F.hour(local_time("ts")).between(*NIGHT_HOURS)
     return (
-        actions.distinct()
-        .groupBy("mid", "uid", floor_div("ts", MINUTE))
+        actions.groupBy("mid", "uid", floor_div("ts", MINUTE))
         .agg(F.min("ts").alias("ts"), *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()])
         .groupBy("mid", "uid", local_day("ts").alias("log_date"))
         .agg(
@@ -62,7 +61,8 @@ def score_device_days(launches: DataFrame, events: DataFrame) -> DataFrame:
     """Each device's day with its signals, its `score` from 0 up, and the `main_signal` behind it."""
     days = materialize(device_day_signals(launches, events))
     histograms = {name: [0] * BIN_COUNT for name in SIGNALS}
-    for name, at, size in days.unpivot([], list(SIGNALS), "signal", "value").groupBy("signal", _bin("value")).count().collect():
+    bins = days.unpivot([], list(SIGNALS), "signal", "value").groupBy("signal", _bin("value")).count()
+    for name, at, size in bins.collect():
         histograms[name][at] = size
 
     def surprise(name: str) -> Column:

@@ -18,7 +18,9 @@ def _vector(features: Sequence[str | Column]) -> Column:
 
 def fit_and_save(store: Store, name: str, examples: DataFrame, features: Sequence[str], penalty: float) -> str:
     """Fit to examples with a boolean `label`, save the model below the store, and return its path."""
-    weighted = examples.select(_vector(features).alias("features"), F.col("label").cast("double"), F.lit(1.0).alias("weight"))
+    weighted = examples.select(
+        _vector(features).alias("features"), F.col("label").cast("double"), F.lit(1.0).alias("weight")
+    )
     # One faint blank example of each class is a prior that keeps the fit defined for any set of labels.
     prior = store.spark.range(2, numPartitions=1).select(
         _vector([F.lit(0)] * len(features)), F.col("id").cast("double"), F.lit(0.01)

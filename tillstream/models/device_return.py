@@ -12,21 +12,15 @@ from tillstream.models.classifier import fit_and_save, with_probability
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store
 
-WEEK, MEMORY = 7, 14
+WEEK = 7
 
-# Aggregates over a device's active days, each `ago` days before the moment of prediction. None looks
-# further back than MEMORY, so they mean the same when learning and a week later.
-_RECENT = f"count_if(ago <= {MEMORY})"
-_IDLE = f"least(min(ago), {MEMORY})"
-_KNOWN_FOR = f"least(max(ago), {MEMORY})"
+# Aggregates over a device's active days, each `ago` days before the moment of prediction. They are
+# rates and logarithms without a cut-off, so they carry over to a history that is a week longer.
 FEATURES = {
+    "idle_days": "ln(min(ago))",
     "days_last_week": f"ln(1 + count_if(ago <= {WEEK}))",
-    "recent_days": f"ln(1 + {_RECENT})",
-    "idle_days": f"ln({_IDLE})",
-    "known_days": f"ln({_KNOWN_FOR})",
-    "active_share": f"{_RECENT} / ({_KNOWN_FOR} + 2)",
-    "came_back": f"int({_RECENT} > 1)",
-    "visits_missed": f"ln(1 + ({_IDLE} - 1) * {_RECENT} / ({_KNOWN_FOR} - {_IDLE} + 3))",
+    "active_share": "ln((count(ago) - 0.5) / (max(ago) + 2))",
+    "visits_missed": "ln(1 + (min(ago) - 1) * count(ago) / (max(ago) - min(ago) + 3))",
 }
 
 

@@ -82,9 +82,8 @@ def recommend_products(store: Store, sales: DataFrame, start: str, n: int = 10)
 
     Also stores how many buyers later bought one of them, and how many one of the `n` most popular.
     """
-    purchases = materialize(
-        sales.where("user_id IS NOT NULL AND sku_id IS NOT NULL").groupBy(*OWNED).agg(F.min("create_time").alias("since"))
-    )
+    known = sales.where("user_id IS NOT NULL AND sku_id IS NOT NULL")
+    purchases = materialize(known.groupBy(*OWNED).agg(F.min("create_time").alias("since")))
     earlier = purchases.where(F.col("since") < start)
     owned = materialize(with_totals(earlier, ["user_id"], F.count("*").alias("products")))
     buyers = owned.groupBy("sku_id").agg((F.count("*") / max(owned.count(), 1)).alias("share"))

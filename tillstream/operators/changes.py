@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.evaluation import once
 from tillstream.functions.json_text import last_per_name
 from tillstream.operators.keyed import first_row
 
@@ -52,8 +53,7 @@ def changed_rows(entries: DataFrame) -> DataFrame:
         entries.select("*", F.posexplode("row_images").alias("row_pos", "image"))
         .where("image IS NOT NULL")
         .withColumn("_cells", F.filter("image", lambda cell: cell["name"].isNotNull()))
-        # A generator keeps later filters from building the map again for every field that they test.
-        .withColumn("fields", F.explode(F.array(F.map_from_entries(values))))
+        .withColumn("fields", once(F.map_from_entries(values)))
         .drop("row_images", "_cells")
     )
 

@@ -51,18 +51,27 @@ def without_known_windows(accounts: DataFrame, known: DataFrame) -> DataFrame:
 
 def window_load(events: DataFrame, accounts: DataFrame, windows: SlidingWindows) -> DataFrame:
     """Per window: the events of its last slide, all its events, and the accounts active and claiming."""
-    panes = events.groupBy(windows.first_window("ts").alias("first")).agg(F.min("ts").alias("ts"), F.count("*").alias("weight"))
-    newest = F.when(floor_div("first", BLOCK) == F.col("block"), F.expr("mask & -mask")).otherwise(0)
-    event_masks = windows.spread(panes).withColumns({"newest_events": newest, "event_count": F.col("mask")})
-    account_masks = accounts.selectExpr("block", "1L AS weight", "active AS account_groups", "claimed AS claimer_groups")
-    masks = event_masks.unpivot(["block", "weight"], list(LOAD_FIGURES[:2]), "figure", "bits").unionByName(
-        account_masks.unpivot(["block", "weight"], list(LOAD_FIGURES[2:]), "figure", "bits")
+    slides = events.groupBy(windows.first_window("ts").alias("first")).agg(
+        F.min("ts").alias("ts"), F.count("*").alias("weight")
     )
+    first_bit = F.when(floor_div("first", BLOCK) == F.col("block"), F.expr("mask & -mask")).otherwise(0)
+    of_events = [first_bit.alias("newest_events"), F.col("mask").alias("event_count")]
+    of_accounts = [F.col("active").alias("account_groups"), F.col("claimed").alias("claimer_groups")]
+    event_masks, account_masks = (
+        rows.select("block", "weight", *figures).unpivot(["block", "weight"], None, "figure", "bits")
+        for rows, figures in (
+            (windows.spread(slides), of_events),
+            (accounts.withColumn("weight", F.lit(1)), of_accounts),
+        )
+    )
+    by_figure = F.map_from_entries(F.collect_list(F.struct("figure", "counts")))
     blocks = (
-        masks.groupBy("block", "figure")
+        event_masks.unionByName(account_masks)
+        .where("bits != 0")
+        .groupBy("block", "figure")
         .agg(count_per_window("bits", "weight").alias("counts"), F.bit_or("bits").alias("bits"))
         .groupBy("block")
-        .agg(F.map_from_entries(F.collect_list(F.struct("figure", "counts"))).alias("counts"), F.bit_or("bits").alias("bits"))
+        .agg(by_figure.alias("counts"), F.bit_or("bits").alias("bits"))
     )
     return windows.each_window(blocks, "bits").selectExpr(
         "window_end", *[f"coalesce(counts['{name}'][bit], 0) AS {name}" for name in LOAD_FIGURES]

@@ -5,7 +5,7 @@ pass. Only counts and sums leave the cluster. Hubs are aggregated before the shu
 `lookup`, which splits them.
 """
 
-from functools import reduce
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -115,43 +115,58 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, steps_per_pass: int = 6
-) -> DataFrame:
-    """The long-run share of visits of each `node`, over weighted edges (`source`, `target`, `weight`).
-
-    Iteration ends on a proof, not after a set number of steps: once a step moves no node by more than
-    a fraction e of what it gets from random jumps, every node is within e of its limit, relatively.
-    """
-    edges = materialize(edges)
-    ends = "inline(array(struct(source AS node, 0L AS came, weight AS left), struct(target AS node, weight AS came, 0L AS left)))"
-    nodes = materialize(
-        edges.selectExpr(ends).groupBy("node").agg(F.sum("came").alias("weight_in"), F.sum("left").alias("weight_out"))
-    )
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its mass that each `node` passes to a `target`."""
     followed = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"]).selectExpr(
         "source AS node", "target", f"{damping}D * weight / weight_out AS share"
     )
-    # An empty loop on every node keeps it in the vector and brings along its old mass and its leak.
-    loops = nodes.selectExpr("node", "node AS target", "0D AS share", f"if(weight_out > 0, 1 - {damping}D, 1) AS leak")
-    flows = materialize(followed.unionByName(loops, allowMissingColumns=True))
+    # A loop without a share keeps every node in the vector and brings along its old mass.
+    return followed.unionByName(nodes.selectExpr("node", "node AS target"), allowMissingColumns=True)
+
 
-    def step(vector: DataFrame, jump: float) -> DataFrame:
-        return (
+def _walk(flows: DataFrame, vector: DataFrame, steps: int) -> DataFrame:
+    """Each node's `mass` after some steps in which it also gets 1 from jumps, and how far the last `moved` it."""
+    for _ in range(steps):
+        vector = (
             lookup(flows, vector.select("node", "mass"), ["node"], "inner")
-            .groupBy(F.col("target").alias("node"))
+            .groupBy(F.expr("target AS node"))
             .agg(
-                (F.expr("sum(mass * share)") + jump).alias("mass"),
-                F.expr("sum(if(leak IS NULL, 0, mass))").alias("before"),
-                F.max("leak").alias("leak"),
+                F.expr("1 + coalesce(sum(mass * share), 0) AS mass"),
+                F.expr("1 + sum(mass * coalesce(share, -1)) AS moved"),
             )
         )
+    return materialize(vector)
+
+
+def _extrapolate(vector: DataFrame, previous: DataFrame) -> DataFrame:
+    """The point on the line through two vectors that a step would move least (Anderson, 1965)."""
+    both = vector.join(previous.selectExpr("node", "mass AS old_mass", "moved AS old_moved"), "node")
+    (stride,) = both.selectExpr("try_divide(sum(moved * (old_moved - moved)), sum(pow(old_moved - moved, 2)))").first()
+    return both.selectExpr("node", f"mass + {stride or 0.0}D * (mass - old_mass) AS mass")
 
-    vector, jump = nodes.selectExpr("node", "1D AS mass"), 1 - damping
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, steps_per_pass: int = 4) -> DataFrame:
+    """The long-run share of visits of each `node`, over weighted edges (`source`, `target`, `weight`).
+
+    The mass that dead ends lose would return evenly to all nodes, so it only changes the scale, which
+    is set at the end. Iteration stops on a proof: once a step moves no node by more than e, every node
+    is within a fraction e of its limit.
+    """
+    edges = materialize(edges)
+    nodes = materialize(
+        edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)")
+        .groupBy("node")
+        .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+    )
+    flows = materialize(_flows(edges, nodes, damping))
+    start, previous, previous_unrest, converging = nodes.selectExpr("node", "1D AS mass"), None, math.inf, True
     while True:
-        vector = materialize(reduce(step, [jump] * steps_per_pass, vector))
-        moved, total, leaked = vector.selectExpr("max(abs(mass - before))", "sum(mass)", "avg(mass * leak)").first()
+        vector = _walk(flows, start, steps_per_pass)
+        worst, unrest, total = vector.selectExpr("max(abs(moved))", "sum(abs(moved))", "sum(mass)").first()
         # Scaling the masses to a sum of one can double their error.
-        if moved is None or moved <= jump * tolerance / (2 + tolerance):
-            break
-        jump = leaked
-    return nodes.join(vector.select("node", (F.col("mass") / F.lit(total)).alias("rank")), "node")
+        if worst is None or worst <= tolerance / (2 + tolerance):
+            return nodes.join(vector.select("node", (F.col("mass") / F.lit(total)).alias("rank")), "node")
+        # Plain steps always calm the vector down. Extrapolation is given up the first time that it does not.
+        converging = converging and unrest < damping * previous_unrest
+        start = _extrapolate(vector, previous) if converging and previous is not None else vector
+        previous, previous_unrest = vector, unrest

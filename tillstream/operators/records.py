@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MINUTE, instant_of, is_valid_time, local_day_hour, order_day_hour
-from tillstream.functions.json_text import fenced_object, json_number, parse_fenced
+from tillstream.functions.evaluation import once
+from tillstream.functions.json_text import is_readable, json_number, parse_object
 from tillstream.functions.numbers import parse_amount
 from tillstream.functions.people import mask_phone
 from tillstream.schemas import DELIVERY, TOPIC_RECORDS, Schema
@@ -12,9 +13,9 @@ from tillstream.schemas import DELIVERY, TOPIC_RECORDS, Schema
 
 def read_json(rows: DataFrame, column: str, fields: Schema) -> DataFrame:
     """Add `record`, the declared fields of a JSON column; null if the text is not one standard object."""
-    # Filters do not move below a generator, so the text is parsed once however often it is tested.
-    parsed = rows.withColumn("_parsed", F.explode(F.array(parse_fenced(column, fields))))
-    return parsed.withColumn("record", fenced_object(F.col("_parsed"), column)).drop("_parsed")
+    parsed = rows.withColumn("_parsed", once(parse_object(column, fields)))
+    record = F.when(is_readable(F.col(column), F.col("_parsed")), F.col("_parsed"))
+    return parsed.withColumn("record", record).drop("_parsed")
 
 
 def record_fields(fields: Schema) -> dict[str, Column]:

@@ -24,7 +24,7 @@ AGE_BANDS = {
 }
 
 
-def _order_side(orders: DataFrame) -> DataFrame:
+def order_side(orders: DataFrame) -> DataFrame:
     """What an order gives to a sale. Its position comes first, so the largest struct is the latest."""
     return orders.selectExpr(
         "msg_offset AS order_offset",
@@ -37,7 +37,7 @@ def _order_side(orders: DataFrame) -> DataFrame:
     ).withColumn("dt", order_day_hour("create_time")["create_date"])
 
 
-def _line_side(lines: DataFrame) -> DataFrame:
+def line_side(lines: DataFrame) -> DataFrame:
     """What a line gives to a sale."""
     return lines.select(
         F.expr("msg_offset AS line_offset"),
@@ -54,18 +54,18 @@ def _line_side(lines: DataFrame) -> DataFrame:
 
 def project_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Current lines with their current orders, however far apart they arrived."""
-    return lookup(_line_side(lines), _order_side(orders), ["order_id"], "inner")
+    return lookup(line_side(lines), order_side(orders), ["order_id"], "inner")
 
 
 def join_orders_lines(orders: DataFrame, lines: DataFrame, limit: int = WAIT_LIMIT) -> DataFrame:
     """Each line message with the latest message of its order that arrived within `limit` of it."""
-    side = _order_side(orders)
+    side = order_side(orders)
     offers = side.select(
         "order_id",
         F.unix_micros("order_arrived_at").alias("_arrival"),
         F.struct(*[name for name in side.columns if name != "order_id"]).alias("_order"),
     )
-    waiting = _line_side(lines).withColumn("_arrival", F.unix_micros("line_arrived_at"))
+    waiting = line_side(lines).withColumn("_arrival", F.unix_micros("line_arrived_at"))
     return (
         best_within(waiting, offers, ["order_id"], "_arrival", "_order", limit * MICROS_PER_MILLI)
         .where("_order IS NOT NULL")
@@ -171,7 +171,7 @@ def wait_profile(orders: DataFrame, lines: DataFrame, limits_s: Sequence[int] =
         )
 
     return (
-        lookup(_line_side(lines), _order_side(orders), ["order_id"])
+        lookup(line_side(lines), order_side(orders), ["order_id"])
         .selectExpr("unix_micros(line_arrived_at) - unix_micros(order_arrived_at) AS wait")
         .agg(F.array(*map(outcome, limits_s)).alias("outcomes"), F.count("*").alias("lines"))
         .select(F.inline("outcomes"), "lines")
@@ -183,7 +183,7 @@ def wait_profile(orders: DataFrame, lines: DataFrame, limits_s: Sequence[int] =
 def reconcile_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders whose total is not the sum of their lines, and the orders and lines that lack each other."""
     line_sums = (
-        _line_side(lines)
+        line_side(lines)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.evaluation import once
 from tillstream.functions.text import bm25, inverse_document_frequency, tokens
 from tillstream.operators.keyed import Order, lookup, top_rows, with_totals
 from tillstream.operators.ordered import rank_within
@@ -26,9 +27,8 @@ def match_text(docs: DataFrame, field: str, keyword: str) -> DataFrame:
 def score_matches(docs: DataFrame, field: str, keyword: str, collection: str) -> DataFrame:
     """The matching documents with their BM25 `score` among the documents of the same collection."""
     terms = F.array_distinct(tokens(F.lit(keyword)))
-    tokenized = docs.withColumn("_tokens", F.explode(F.array(tokens(field)))).withColumn(
-        "_found", F.array_intersect(terms, "_tokens")
-    )
+    tokenized = docs.withColumn("_tokens", once(tokens(field)))
+    tokenized = tokenized.withColumn("_found", F.array_intersect(terms, "_tokens"))
     # No token is empty, so the empty term can count all documents in the same pass as the real terms.
     statistics = (
         tokenized.where("size(_tokens) > 0")
@@ -79,13 +79,24 @@ def terms_facet(
 
 
 def postings(docs: DataFrame, field: str, collection: str, doc_id: str) -> DataFrame:
-    """One row per document and token: its `frequency` and `first_position`, and the text's `length`."""
+    """One row per document and distinct token: its `ordinal` and `frequency`, and the text's `length`.
+
+    Sorting a text's tokens puts equal ones side by side, so they are counted without a shuffle.
+    """
+    run_starts = "filter(sequence(0, size(tokens) - 1), at -> at = 0 OR tokens[at] != tokens[at - 1])"
     return (
-        docs.select(collection, doc_id, tokens(field).alias("tokens"))
-        .select(collection, doc_id, "tokens", F.size("tokens").alias("length"))
-        .select(collection, doc_id, "length", F.posexplode("tokens").alias("position", "token"))
-        .groupBy(collection, "token", doc_id, "length")
-        .agg(F.count("*").alias("frequency"), F.min("position").alias("first_position"))
+        docs.select(collection, doc_id, once(F.sort_array(tokens(field))).alias("tokens"))
+        .where("size(tokens) > 0")
+        .withColumn("starts", once(F.expr(run_starts)))
+        .select("*", F.posexplode("starts").alias("ordinal", "start"))
+        .selectExpr(
+            collection,
+            "tokens[start] AS token",
+            doc_id,
+            "ordinal",
+            "coalesce(get(starts, ordinal + 1), size(tokens)) - start AS frequency",
+            "size(tokens) AS length",
+        )
     )
 
 
@@ -95,7 +106,7 @@ def term_statistics(posted: DataFrame, collection: str) -> DataFrame:
         F.count("*").alias("doc_count"),
         F.sum("frequency").alias("occurrences"),
         # Every text has one first token, so these counts add up to the collection's documents.
-        F.expr("count_if(first_position = 0)").alias("opens"),
+        F.expr("count_if(ordinal = 0)").alias("opens"),
     )
     return (
         with_totals(

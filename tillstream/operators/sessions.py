@@ -39,14 +39,16 @@ def number_sessions(stretches: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     in_order = Window.partitionBy("mid").orderBy("start_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.try_subtract("start_ts", reached) > gap, F.lit(True))
-    return stretches.withColumn("_opens", opens).withColumn("session", F.count_if("_opens").over(in_order)).drop("_opens")
+    session = F.count_if("_opens").over(in_order)
+    return stretches.withColumn("_opens", opens).withColumn("session", session).drop("_opens")
 
 
 def count_accounts(sessions: DataFrame, slots: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Add `accounts`: the distinct accounts that `slots` lists for the device during the session."""
     covered = F.explode(F.sequence(floor_div("start_ts", gap), floor_div("end_ts", gap)))
+    owners = sessions.select("mid", "start_ts", covered.alias("slot"))
     accounts = (
-        lookup(slots.select("mid", "slot", "uid"), sessions.select("mid", "start_ts", covered.alias("slot")), ["mid", "slot"], "inner")
+        lookup(slots.select("mid", "slot", "uid"), owners, ["mid", "slot"], "inner")
         .groupBy("mid", "start_ts")
         .agg(F.count_distinct("uid").alias("accounts"))
     )

@@ -48,14 +48,14 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
     """From audience sketches: for every two days, the devices active on both and on either."""
     later_days = Window.orderBy("log_date").rowsBetween(1, Window.unboundedFollowing)
     days = sketches.select(F.col("log_date").alias("day_a"), F.collect_list("log_date").over(later_days).alias("later"))
-    either = f"theta_sketch_estimate(theta_union(a, b, {SKETCH_SIZE_LOG2}))"
     return (
         days.select("day_a", F.explode("later").alias("day_b"))
         .repartition("day_a", "day_b")
         .join(sketches.selectExpr("log_date AS day_a", "sketch AS a"), "day_a")
         .join(sketches.selectExpr("log_date AS day_b", "sketch AS b"), "day_b")
-        .selectExpr("day_a", "day_b", "theta_sketch_estimate(theta_intersection(a, b)) AS both", f"{either} AS on_either")
-        .selectExpr("day_a", "day_b", "least(both, on_either) AS on_both", "on_either")
+        .withColumn("on_either", F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_SIZE_LOG2)))
+        .withColumn("on_both", F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), "on_either"))
+        .select("day_a", "day_b", "on_both", "on_either")
     )
 
 
@@ -99,12 +99,12 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = 0.01, e
     """
     cutoff = share - error
     # The sketch is off by at most 3.5 / size of the total.
-    tracked = math.ceil(4 / error)
+    size, candidates = math.ceil(4 / error), math.ceil(1 / (cutoff - error))
     return (
         rows.unpivot([], list(fields), "field", "value")
         .where("value IS NOT NULL")
         .groupBy("field")
-        .agg(F.expr(f"approx_top_k(value, {math.ceil(1 / (cutoff - error))}, {tracked}) AS top"), F.count("*").alias("total"))
+        .agg(F.expr(f"approx_top_k(value, {candidates}, {size}) AS top"), F.count("*").alias("total"))
         .selectExpr("field", "inline(top) AS (value, estimate)", "total")
         .where(F.col("estimate") >= F.col("total") * cutoff)
     )

@@ -5,5 +5,5 @@ that store tables or run a streaming job do so in a fresh folder below `spark.ch
 plain SQL can state a result, it lies beside the module under the function's name.
 """
 
-# The predictive queries learn from the days before this one and are judged on the week that it begins.
+# The predictive queries learn from the days before this one and are measured on the week that it begins.
 HOLDOUT_START = "2025-03-24"

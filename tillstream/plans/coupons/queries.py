@@ -17,7 +17,7 @@ from tillstream.streaming.replay import replay, replay_chain
 from tillstream.streaming.watermarked import CLOSED_ALERT_WINDOWS, start_watermarked_alert_job
 from tillstream.tables import ALERTS
 
-# Verdicts from this day on are kept from the abuse model, to judge it by.
+# Verdicts from this day on are kept from the abuse model, to measure it by.
 VERDICT_HOLDOUT_START = "2025-04-09"
 
 

@@ -1,4 +1,4 @@
 SELECT index_name, doc_type, doc_id, seq, empid, name, gender, hobby, balance, age
 FROM (FROM staff_docs UNION ALL BY NAME FROM checked_actions WHERE outcome NOT LIKE 'bad%')
-QUALIFY outcome IS DISTINCT FROM 'deleted'
-    AND (doc_id IS NULL OR row_number() OVER (PARTITION BY index_name, doc_type, doc_id ORDER BY seq DESC NULLS LAST) = 1)
+WINDOW writes AS (PARTITION BY index_name, doc_type, doc_id ORDER BY seq DESC NULLS LAST)
+QUALIFY outcome IS DISTINCT FROM 'deleted' AND (doc_id IS NULL OR row_number() OVER writes = 1)

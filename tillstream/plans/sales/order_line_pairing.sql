@@ -1,5 +1,7 @@
 SELECT batch_start, order_id, order_offset, line_offset, line_id,
-       CASE WHEN line_id IS NULL THEN 'order_only' WHEN order_offset IS NULL THEN 'line_only' ELSE 'matched' END AS status
+       CASE WHEN line_id IS NULL THEN 'order_only'
+            WHEN order_offset IS NULL THEN 'line_only'
+            ELSE 'matched' END AS status
 FROM (
     SELECT DISTINCT epoch_us(arrived_at) // 5000000 * 5000 AS batch_start, id AS order_id, msg_offset AS order_offset
     FROM usable_orders

@@ -112,7 +112,7 @@ def sale_match_facets(spark: SparkSession, data_dir: str, keyword: str = KEYWORD
 
 def sale_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily token tables over product names and return each token's statistics."""
-    return sale_search.index_sales(Store.scratch(spark, "sale-terms"), History(spark, data_dir).sales())
+    return sale_search.index_sales(Store.scratch(spark, "sale-terms"), History(spark, data_dir).sales()).terms
 
 
 def sale_detail_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def sale_detail_search(spark: SparkSession, data_dir: str) -> DataFrame:
     The full responses, with the sales on each page, are written as JSON.
     """
     store, history = Store.scratch(spark, "sale-search"), History(spark, data_dir)
-    sale_search.index_sales(store, store.reload(SALES, history.sales_with_buyers()))
-    answers = materialize(sale_search.answer_requests(store, history.table("search_requests")))
+    index = sale_search.index_sales(store, store.reload(SALES, history.sales_with_buyers()))
+    answers = materialize(sale_search.answer_requests(index, history.table("search_requests")))
     sale_search.as_responses(answers).write.json(f"{store.path}/responses")
     return answers.withColumn("page_ids", F.col("detail.order_detail_id")).drop("detail")

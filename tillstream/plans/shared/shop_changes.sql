@@ -18,7 +18,8 @@ WITH images AS (
 )
 SELECT images.*, coalesce(records.doc, '{}') AS doc, records.doc ->> 'id' AS id,
        TRY_CAST(regexp_extract(
-           records.doc ->> if(table_name = 'order_info', 'total_amount', 'order_price'), '^-?[0-9]{1,12}(\.[0-9]{1,2})?$'
+           records.doc ->> if(table_name = 'order_info', 'total_amount', 'order_price'),
+           '^-?[0-9]{1,12}(\.[0-9]{1,2})?$'
        ) AS DECIMAL(18, 2)) AS amount,
        TRY_CAST(records.doc ->> 'create_time' AS TIMESTAMP) AS created,
        table_name = 'order_info' AND event_type = 'INSERT' AND id IS NOT NULL AND amount IS NOT NULL

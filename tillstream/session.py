@@ -5,16 +5,29 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # A micro-batch is small but touches many daily folders; keep its writes spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Split a large join partition as soon as it is twice the usual size, not five times.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Let adaptive execution coalesce and split the partitions of cached frames as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # JSON may repeat a name inside a nested object; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# On one machine a hot partition holds up the other cores long before it reaches the sizes meant for clusters.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+}
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the owner of the session has chosen."""
-    for key, value in PREFERRED_SETTINGS.items():
+    for key, value in (PREFERRED_SETTINGS | (SINGLE_MACHINE_SETTINGS if on_one_machine(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -26,7 +39,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         SparkSession.builder.appName("tillstream")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
+        # Every batch of a job runs the same plans; keep their compiled code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Recording the Python call site of every expression would slow the planning of each batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})

@@ -8,31 +8,32 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._new_path(self.path)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._system = self._child(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
-        return self._new_path(f"{self.path}/{name}")
+        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     def names(self, inside: str = ".") -> list[str]:
         """The entries of this folder or of one inside it; none if it does not exist yet."""
         folder = self._child(inside)
         if not self._system.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(folder)]
+        # Fetched as one text, a long listing costs one call into the JVM instead of several per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(folder))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def make(self, name: str) -> None:
         """Create a folder inside this one, unless it exists."""
         self._system.mkdirs(self._child(name))
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename an entry in one step."""
-        if not self._system.rename(self._child(name), self._child(new_name)):
+        """Rename an entry in one step, to a name that is still free."""
+        destination = self._child(new_name)
+        if self._system.exists(destination) or not self._system.rename(self._child(name), destination):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def size(self) -> int:
-        """The bytes stored below this folder."""
-        if not self._system.exists(self._root):
-            return 0
-        return self._system.getContentSummary(self._root).getLength()
+    def size(self, name: str) -> int:
+        """The bytes stored below an entry."""
+        return self._system.getContentSummary(self._child(name)).getLength()

@@ -1,12 +1,13 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import functools
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import on_one_machine
+
 
 @functools.cache
 def _private_folder() -> tempfile.TemporaryDirectory:
@@ -15,11 +16,10 @@ def _private_folder() -> tempfile.TemporaryDirectory:
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that has none gets a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not on_one_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return _private_folder().name
 

@@ -8,6 +8,7 @@ upserted into by adding rows: readers keep the winning row of each key. One job
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from tillstream.sources.files import Folder
 from tillstream.sources.scratch import scratch_folder
 
 REMOVED = "_removed"
-FOLD_WIDTH = 16
+FOLD_WIDTH = 8
 
 _LOAD, _RELOAD, _FOLD = "load", "reload", "fold"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,7 +33,8 @@ class Table:
     """The layout of a stored table.
 
     Among rows with one `key`, the highest `version` wins (the lowest with `lowest_wins`), then the one
-    written last. Files are sorted by `sort_by`, or else by the key, so that lookups can skip most of them.
+    written last. Files are sorted by `sort_by`, or else by the key, so that lookups can skip most of
+    them. A table that is not `clustered` is written by the tasks that hold the rows, without a shuffle.
     """
 
     name: str
@@ -42,6 +44,7 @@ class Table:
     version: tuple[str, ...] = ()
     lowest_wins: bool = False
     sort_by: tuple[str, ...] = ()
+    clustered: bool = True
     format: str = "parquet"
 
     def precedence(self) -> list[Column]:
@@ -86,6 +89,11 @@ class Store:
         """Whether nothing has been written to a table yet."""
         return not self._live(table)
 
+    def partitions(self, table: Table) -> set[str]:
+        """The non-null values of the first partition column that have a folder."""
+        folders = [paths[0].rpartition("=")[2] for paths in self._paths(table, self._live(table), None)]
+        return set(folders) - {_NULL_PARTITION}
+
     def read(
         self,
         table: Table,
@@ -99,15 +107,8 @@ class Store:
         one of its own rows and `where` those that meet a condition. Both apply before anything is
         shuffled, so on a table with a key they may only use columns that the key determines.
         """
-        increments = self._live(table)
-        rows = self._scan(table, increments, partitions)
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None and increments:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        if table.key:
-            rows = self._winners(table, rows, increments).where(f"{REMOVED} IS NOT TRUE")
-        return rows.select(*table.schema)
+        rows = self._rows(table, self._live(table), partitions, matching, where)
+        return (rows.where(f"{REMOVED} IS NOT TRUE") if table.key else rows).select(*table.schema)
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Append rows, or upsert them if the table has a key.
@@ -121,7 +122,7 @@ class Store:
         if partitions is None:
             self._publish(table, rows, _LOAD, since=0)
         else:
-            rows = rows.where(F.col(table.partition_by[0]).isin(*partitions))
+            rows = rows.where(F.col(table.partition_by[0]).isin(list(partitions)))
             self._publish(table, rows, _RELOAD, partitions=partitions)
         return self.read(table, partitions)
 
@@ -130,11 +131,10 @@ class Store:
         while len(newest := self._live(table)[:FOLD_WIDTH]) == FOLD_WIDTH:
             labels = {increment.label for increment in newest}
             levels = {int(label.removeprefix(_FOLD)) if label.startswith(_FOLD) else 0 for label in labels}
-            if len(levels) > 1 or _RELOAD in labels or self._written(table):
+            # A bulk load may dwarf the batches after it, and is left as it is.
+            if len(levels) > 1 or labels & {_LOAD, _RELOAD} or self._has_written(table):
                 return
-            rows = self._scan(table, newest, None)
-            rows = self._winners(table, rows, newest) if table.key else rows
-            self._publish(table, rows, f"{_FOLD}{levels.pop() + 1}", since=newest[-1].since)
+            self._publish(table, self._rows(table, newest), f"{_FOLD}{levels.pop() + 1}", since=newest[-1].since)
 
     def superseded(self, table: Table) -> list[str]:
         """The increment folders that new readers no longer open, for the owner's clean-up."""
@@ -143,8 +143,7 @@ class Store:
 
     def size(self, table: Table) -> int:
         """The bytes in the increments that readers open."""
-        paths = [f"{self.path}/{table.name}/{increment.folder}" for increment in self._live(table)]
-        return sum(Folder(self.spark, path).size() for path in paths)
+        return sum(self._folder(table).size(increment.folder) for increment in self._live(table))
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.path}/{table.name}")
@@ -155,7 +154,7 @@ class Store:
         parts = [name.removeprefix("increment=").split("-", 2) for name in sorted(names, reverse=True)]
         return [_Increment(int(number), int(since), label) for number, since, label in parts]
 
-    def _written(self, table: Table) -> bool:
+    def _has_written(self, table: Table) -> bool:
         return any(increment.label == self.label for increment in self._increments(table))
 
     def _live(self, table: Table) -> list[_Increment]:
@@ -169,42 +168,56 @@ class Store:
                 below = increment.since
         return live
 
-    def _scan(self, table: Table, increments: list[_Increment], partitions: Collection | None) -> DataFrame:
-        folder = self._folder(table)
-        if table.partition_by:
-            wanted = None if partitions is None else {table.partition_folder(value) for value in partitions}
-            paths, reloaded = [], set()
-            for increment in increments:
-                present = {name for name in folder.names(increment.folder) if "=" in name}
-                chosen = (present if wanted is None else present & wanted) - reloaded
-                paths += [f"{folder.path}/{increment.folder}/{name}" for name in sorted(chosen)]
-                if increment.label == _RELOAD:
-                    reloaded |= present
-        else:
-            paths = [f"{folder.path}/{increment.folder}" for increment in increments]
+    def _paths(self, table: Table, increments: list[_Increment], partitions: Collection | None) -> list[list[str]]:
+        """For each wanted partition, its folders in the increments since it was last reloaded."""
+        folder, paths, reloaded = self._folder(table), defaultdict(list), set()
+        wanted = None if partitions is None else {table.partition_folder(value) for value in partitions}
+        for increment in increments:
+            present = {name for name in folder.names(increment.folder) if "=" in name} if table.partition_by else {""}
+            for name in sorted((present if wanted is None else present & wanted) - reloaded):
+                paths[name].append(f"{folder.path}/{increment.folder}/{name}")
+            if increment.label == _RELOAD:
+                reloaded |= present
+        return list(paths.values())
+
+    def _rows(
+        self,
+        table: Table,
+        increments: list[_Increment],
+        partitions: Collection | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """The winning rows of some increments, removals included."""
         schema = table.schema | ({REMOVED: "boolean"} if table.key else {}) | {"increment": "string"}
-        if not paths:
-            columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
-            return self.spark.sql(f"SELECT {columns} WHERE false")
-        return self.spark.read.load(paths, table.format, ddl(schema), basePath=folder.path)
-
-    @staticmethod
-    def _winners(table: Table, rows: DataFrame, increments: list[_Increment]) -> DataFrame:
-        if len(increments) < 2:
-            return rows
-        key_in_partition = list(dict.fromkeys(table.partition_by + table.key))
-        return first_row(rows, key_in_partition, [*table.precedence(), F.desc("increment")])
+
+        def scan(paths: list[str]) -> DataFrame:
+            if not paths:
+                columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+                return self.spark.sql(f"SELECT {columns} WHERE false")
+            rows = self.spark.read.load(paths, table.format, ddl(schema), basePath=f"{self.path}/{table.name}")
+            rows = rows if where is None else rows.where(where)
+            return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
+
+        # Only a partition that several increments have written to needs the shuffle that picks winners.
+        settled, contested = [], []
+        for paths in self._paths(table, increments, partitions):
+            (contested if table.key and len(paths) > 1 else settled).extend(paths)
+        if not contested:
+            return scan(settled)
+        place = list(dict.fromkeys(table.partition_by + table.key))
+        return scan(settled).unionByName(first_row(scan(contested), place, [*table.precedence(), F.desc("increment")]))
 
     def _publish(
         self, table: Table, rows: DataFrame, label: str, since: int | None = None, partitions: Iterable = ()
     ) -> None:
-        increments = self._increments(table)
-        if any(increment.label == self.label for increment in increments):
+        if self._has_written(table):
             return
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items()]
         rows = rows.selectExpr(*columns, *([REMOVED] if REMOVED in rows.columns else []))
-        # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        rows = rows.hint("rebalance", *table.partition_by)
+        if table.clustered:
+            # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
+            rows = rows.hint("rebalance", *table.partition_by)
         if order := dict.fromkeys(table.partition_by + (table.sort_by or table.key)):
             rows = rows.sortWithinPartitions(*order)
 
@@ -212,5 +225,5 @@ class Store:
         rows.write.save(f"{folder.path}/{draft}", table.format, partitionBy=list(table.partition_by))
         for value in partitions:
             folder.make(f"{draft}/{table.partition_folder(value)}")
-        number = increments[0].number + 1 if increments else 0
+        number = max((increment.number + 1 for increment in self._increments(table)), default=0)
         folder.rename(draft, _Increment(number, number if since is None else since, label).folder)

@@ -12,7 +12,7 @@ from tillstream.sources.store import Store, Table
 KAFKA_PREFIX = "kafka://"
 
 # Streams follow these folders file by file, so the table is never folded.
-PUBLISHED = Table("topics", MESSAGE | text("name"), partition_by=("name",), sort_by=tuple(POSITION))
+PUBLISHED = Table("topics", MESSAGE | text("name"), partition_by=("name",), clustered=False)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators.activity import drop_seen_devices
 from tillstream.operators.records import accepted, date_logs
 from tillstream.sources.topics import read_topics
-from tillstream.streaming.runner import MicroBatch, start_job
+from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.tables import FIRST_LAUNCHES
 
 JOB, INTERVAL_S = "dau", 10
@@ -14,9 +14,9 @@ JOB, INTERVAL_S = "dau", 10
 
 def _keep_first_launches(batch: MicroBatch, messages: DataFrame) -> None:
     launches = date_logs(accepted(batch.decode(messages, "startup"), "startup"))
-    seen = batch.stored(FIRST_LAUNCHES, launches)
-    kept = batch.merge(FIRST_LAUNCHES, launches, seen)
-    batch.report(parsed=launches, unseen=drop_seen_devices(launches, seen), kept=kept)
+    seen = batch.keep(batch.stored(FIRST_LAUNCHES, launches))
+    batch.merge(FIRST_LAUNCHES, launches, seen, kept=EVERY_ROW)
+    batch.count(drop_seen_devices(launches, seen), unseen=EVERY_ROW)
 
 
 def start_dau_job(

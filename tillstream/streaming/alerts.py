@@ -23,7 +23,7 @@ from tillstream.schemas import ALERT, text
 from tillstream.sources.merging import read_time_spans, replacing, time_spans
 from tillstream.sources.store import Table
 from tillstream.sources.topics import read_topics
-from tillstream.streaming.runner import MicroBatch, start_job
+from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.tables import ALERTS
 
 JOB, INTERVAL_S = "alerts", 10
@@ -64,9 +64,8 @@ def start_alert_job(
             stored = read_time_spans(batch.store, ALERTS, "ts", spans).withColumn("block", floor_div("ts", span))
             windowed = windowed.unionByName(batch.keep(lookup(earlier, touched, touched.columns, "left_semi")))
             outdated = lookup(stored, touched, touched.columns, "left_semi")
-        alerts = batch.keep(coupon_alerts(windowed, rule, batch.keep))
+        alerts = batch.keep(coupon_alerts(windowed, rule, batch.keep), written=EVERY_ROW)
         batch.write(ALERTS, replacing(ALERTS, alerts, outdated))
-        batch.report(written=alerts)
 
     return start_job(JOB, read_topics(spark, source, "event"), process, target, interval_s)
 
@@ -97,8 +96,7 @@ def start_wall_clock_alert_job(
         windowed = sliding_events(events, rule, "arrival").unionByName(sliding_events(earlier, rule, "arrival"))
         current = alerting_windows(windowed, rule).where(F.col("window_end").between(first_end, last_end))
         evidence = claimer_events(windowed, latest(current, ["mid"], ["window_end"]), rule, batch.keep)
-        alerts = batch.keep(describe_alerts(evidence, F.lit(int(clock() * SECOND))))
+        alerts = batch.keep(describe_alerts(evidence, F.lit(int(clock() * SECOND))), written=EVERY_ROW)
         batch.write(WALL_CLOCK_ALERTS, alerts)
-        batch.report(written=alerts)
 
     return start_job("wall_clock_alerts", read_topics(spark, source, "event"), process, target, interval_s)

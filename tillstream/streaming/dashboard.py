@@ -33,8 +33,9 @@ def _signed(improved: DataFrame) -> DataFrame:
 
 def _update_figures(batch: MicroBatch, messages: DataFrame) -> None:
     decoded = batch.decode(messages, "startup", "order")
-    launches = date_logs(accepted(decoded, "startup")).withColumnsRenamed({"log_date": "day", "log_hour": "hour"})
-    orders = normalize_orders(accepted(decoded, "order")).withColumnsRenamed({"create_date": "day", "create_hour": "hour"})
+    names = {"log_date": "day", "log_hour": "hour", "create_date": "day", "create_hour": "hour"}
+    launches = date_logs(accepted(decoded, "startup")).withColumnsRenamed(names)
+    orders = normalize_orders(accepted(decoded, "order")).withColumnsRenamed(names)
     merges = [
         (batch.start(batch.merge, COUNTED_DEVICE_DAYS, launches), ["sign AS first_launches"]),
         (batch.start(batch.merge, COUNTED_DEVICES, launches), ["sign AS new_devices"]),

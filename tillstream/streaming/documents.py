@@ -10,10 +10,9 @@ from tillstream.tables import DOCUMENTS, FAILED_ITEMS
 
 
 def _apply_mutations(batch: MicroBatch, actions: DataFrame) -> None:
-    checked = batch.keep(check_actions(actions))
+    checked = batch.keep(check_actions(actions), written="NOT failed", failed="failed")
     batch.write(DOCUMENTS, last_mutations(checked))
     batch.write(FAILED_ITEMS, failed_items(checked))
-    batch.report(written=checked.where("NOT failed"), failed=checked.where("failed"))
 
 
 def start_document_job(

@@ -19,7 +19,7 @@ from tillstream.operators.records import usable
 from tillstream.operators.sliding import SlidingWindows
 from tillstream.schemas import EVENT, text
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.merging import read_time_spans, stored_matches, time_spans
+from tillstream.sources.merging import read_time_spans, time_spans
 from tillstream.sources.store import Table
 from tillstream.streaming.runner import MicroBatch, start_job
 
@@ -112,7 +112,7 @@ def start_roaming_job(
     def process(batch: MicroBatch, claims: DataFrame) -> None:
         spans = changed = batch.keep(claim_spans(claims))
         if not batch.store.is_new(CLAIM_SPANS):
-            spans = batch.keep(claim_spans(spans.unionByName(stored_matches(batch.store, CLAIM_SPANS, spans, "uid"))))
+            spans = batch.keep(claim_spans(spans.unionByName(batch.stored(CLAIM_SPANS, spans, "uid"))))
             changed = spans.join(changed, ["uid", "mid"], "left_semi")
         batch.write(CLAIM_SPANS, changed)
         batch.write(ROAMING_ACCOUNTS, roaming_accounts(spans, min_devices))
@@ -132,7 +132,7 @@ def start_window_load_job(
         block_start = F.try_multiply("block", F.lit(rule.windows.block_span))
         accounts = batch.keep(coupon_accounts(sliding_events(events, rule)).withColumn("day", local_day(block_start)))
         if not batch.store.is_new(ACCOUNT_WINDOWS):
-            known = stored_matches(batch.store, ACCOUNT_WINDOWS, accounts, "day", "block", "mid", "uid")
+            known = batch.stored(ACCOUNT_WINDOWS, accounts, "day", "block", "mid", "uid")
             accounts = batch.keep(without_known_windows(accounts, known))
         batch.write(ACCOUNT_WINDOWS, accounts)
         load = window_load(events, accounts, rule.windows)

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators.changes import SHOP_TABLES, distinct_entries, flatten_changes, route_changes
 from tillstream.operators.logs import stamp_logs
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.merging import stored_matches
 from tillstream.sources.store import Table
 from tillstream.sources.topics import open_topics
-from tillstream.streaming.runner import MicroBatch, start_job
+from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.tables import LOG_ARCHIVE
 
 
@@ -23,12 +22,10 @@ def start_log_ingest(
     destination = open_topics(topics or target)
 
     def process(batch: MicroBatch, posts: DataFrame) -> None:
-        stamped = batch.keep(stamp_logs(posts))
-        messages = stamped.where("reason IS NULL")
-        batch.quarantine(stamped)
+        messages = batch.screen(stamp_logs(posts), written="reason IS NULL").where("reason IS NULL")
         batch.start(destination.publish, messages, batch.store.label)
-        batch.write(LOG_ARCHIVE, messages)
-        batch.report(written=messages)
+        # The archive is only read to recover from a loss, so it is not worth folding.
+        batch.start(batch.store.write, LOG_ARCHIVE, messages)
 
     return start_job("log_ingest", stream_files(spark, source, "log_posts"), process, target, interval_s)
 
@@ -39,9 +36,9 @@ def first_deliveries(batch: MicroBatch, entries: DataFrame) -> DataFrame:
     The ledger is sorted by sequence number, so only its pages in the range of the batch are read.
     """
     ledger = Table(f"ledgers/{batch.job}", {"seq": "bigint"}, sort_by=("seq",))
-    fresh = batch.keep(distinct_entries(entries))
+    fresh = batch.keep(distinct_entries(entries), entries=EVERY_ROW)
     if not batch.store.is_new(ledger):
-        fresh = batch.keep(fresh.join(stored_matches(batch.store, ledger, fresh, "seq"), "seq", "left_anti"))
+        fresh = batch.keep(fresh.join(batch.stored(ledger, fresh, "seq"), "seq", "left_anti"), entries=EVERY_ROW)
     batch.write(ledger, fresh)
     return fresh
 
@@ -61,9 +58,7 @@ def start_change_ingest(
     destination = open_topics(topics or target)
 
     def process(batch: MicroBatch, routed: DataFrame) -> None:
-        entries = first_deliveries(batch, routed)
-        batch.start(destination.publish, flatten_changes(entries), batch.store.label)
-        batch.report(forwarded=entries)
+        batch.start(destination.publish, flatten_changes(first_deliveries(batch, routed)), batch.store.label)
 
     routed_entries = route_changes(stream_files(spark, source, "change_entries"), pattern)
     return start_job("change_ingest", routed_entries, process, target, interval_s)

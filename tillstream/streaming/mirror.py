@@ -8,7 +8,6 @@ from tillstream.functions.text import folder_name
 from tillstream.operators.changes import SHOP_DATABASE, changed_rows, row_changes
 from tillstream.schemas import ROW_IMAGE, text
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.merging import stored_matches
 from tillstream.sources.store import Store, Table
 from tillstream.streaming.ingest import first_deliveries
 from tillstream.streaming.runner import MicroBatch, start_job
@@ -32,7 +31,7 @@ def _merge_changes(batch: MicroBatch, entries: DataFrame) -> None:
         .select(*MIRROR.schema)
     )
     merged = (
-        changes.unionByName(stored_matches(batch.store, MIRROR, changes))
+        changes.unionByName(batch.stored(MIRROR, changes))
         .groupBy(*MIRROR.key)
         .agg(
             F.max_by(F.struct(*LAST_CHANGE), F.struct("seq", "row_pos")).alias("last"),

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.records import accepted, normalize_orders
 from tillstream.sources.topics import read_topics
-from tillstream.streaming.runner import MicroBatch, start_job
+from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.tables import ORDERS
 
 JOB, INTERVAL_S = "gmv", 10
@@ -13,7 +13,7 @@ JOB, INTERVAL_S = "gmv", 10
 
 def _keep_orders(batch: MicroBatch, messages: DataFrame) -> None:
     orders = normalize_orders(accepted(batch.decode(messages, "order"), "order"))
-    batch.report(written=batch.merge(ORDERS, orders))
+    batch.merge(ORDERS, orders, written=EVERY_ROW)
 
 
 def start_gmv_job(

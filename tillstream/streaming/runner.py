@@ -5,12 +5,12 @@ write of a batch carries the batch's label. When Spark repeats a batch after a s
 tables as they were before it, and makes only the writes that are still missing.
 """
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import Future
 from contextlib import ExitStack
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,12 +22,9 @@ from tillstream.tables import rejects_of, reports_of
 
 # As a batch interval: work off all that has arrived so far, then stop.
 CATCH_UP = None
+EVERY_ROW = "true"
 
-
-def stage_counts(stages: dict[str, DataFrame]) -> DataFrame:
-    """The `row_count` of each named `stage`."""
-    counts = [rows.selectExpr(f"'{stage}' AS stage", "count(*) AS row_count") for stage, rows in stages.items()]
-    return reduce(DataFrame.unionByName, counts)
+logger = logging.getLogger(__name__)
 
 
 class MicroBatch:
@@ -37,18 +34,20 @@ class MicroBatch:
         self.job = job
         self.store = store
         self.start = start
-        self.stages: dict[str, DataFrame] = {}
+        self.counts: dict[str, int] = {}
         self._cleanup = cleanup
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once and cache them until the batch ends. Joins are then planned on their true size."""
-        self._cleanup.callback(rows.persist().unpersist)
-        rows.count()
-        return rows
+    def count(self, rows: DataFrame, **stages: Column | str) -> int:
+        """Count rows, and note for the batch's report how many of them meet each stage's condition."""
+        conditions = [F.expr(test) if isinstance(test, str) else test for test in stages.values()]
+        total, *counts = rows.agg(F.count("*"), *map(F.count_if, conditions)).first()
+        self.counts.update(zip(stages, counts))
+        return total
 
-    def report(self, **stages: DataFrame) -> None:
-        """Have the number of rows in each stage recorded for this batch."""
-        self.stages |= stages
+    def keep(self, rows: DataFrame, **stages: Column | str) -> DataFrame:
+        """Compute, `count` and cache rows until the batch ends. Joins are then planned on their true size."""
+        self._cleanup.callback(rows.persist().unpersist)
+        return rows if self.count(rows, **stages) else rows.limit(0)
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Start the batch's one write to a table."""
@@ -59,39 +58,44 @@ class MicroBatch:
 
         self.start(fold_and_write)
 
-    def quarantine(self, checked: DataFrame) -> None:
-        """Set the messages that have a `reason` aside, and report them as failed."""
-        rejects = rejected(checked)
-        self.write(rejects_of(self.job), without_personal_data(rejects))
-        self.report(received=checked, failed=rejects)
+    def screen(self, messages: DataFrame, **stages: Column | str) -> DataFrame:
+        """`keep` checked messages, and quarantine those that have a `reason`."""
+        messages = self.keep(messages, received=EVERY_ROW, failed="reason IS NOT NULL", **stages)
+        if self.counts["failed"]:
+            self.write(rejects_of(self.job), without_personal_data(rejected(messages)))
+        return messages
 
     def decode(self, messages: DataFrame, *topics: str) -> DataFrame:
         """Decode the batch's messages once and quarantine the unusable ones."""
-        decoded = self.keep(decode(messages, *topics))
-        self.quarantine(decoded)
-        self.report(late=decoded.where(is_late(*topics)))
-        return decoded
+        return self.screen(decode(messages, *topics), parsed="reason IS NULL", late=is_late(*topics))
 
     def stored(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
         """What earlier batches stored for the keys of `rows`, or for their values in `columns`."""
-        matches = stored_matches(self.store, table, rows, *columns)
-        return matches if self.store.is_new(table) else self.keep(matches)
+        return stored_matches(self.store, table, rows, *columns)
 
-    def merge(self, table: Table, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    def merge(self, table: Table, rows: DataFrame, stored: DataFrame | None = None, **stages: str) -> DataFrame:
         """Upsert the rows that beat the stored version of their key; return them with that `previous` row."""
-        stored = stored_matches(self.store, table, rows) if stored is None else stored
-        improved = self.keep(improvements(table, rows, stored))
-        can_move = table.partition_by and table.partition_by[0] not in table.key
+        stored = self.stored(table, rows) if stored is None else stored
+        improved = self.keep(improvements(table, rows, stored), **stages)
+        can_move = table.partition_by and table.partition_by[0] not in table.key and not self.store.is_new(table)
         self.write(table, with_moves(table, improved) if can_move else improved)
         return improved
 
     def accumulate(self, table: Table, changes: DataFrame) -> None:
-        """Add changes to the stored figures of their key. All other columns of the table are figures."""
+        """Add one row of changes per key to the stored figures. All columns outside the key are figures."""
         if not self.store.is_new(table):
             changes = self.keep(changes)
-        figures = [F.sum(name).alias(name) for name in table.schema if name not in table.key]
-        both = changes.unionByName(stored_matches(self.store, table, changes))
-        self.write(table, both.groupBy(*table.key).agg(*figures))
+            figures = [F.sum(name).alias(name) for name in table.schema if name not in table.key]
+            changes = changes.unionByName(self.stored(table, changes)).groupBy(*table.key).agg(*figures)
+        self.write(table, changes)
+
+    def write_report(self, batch_id: int) -> None:
+        """Log and store the counts of the batch's stages."""
+        logger.info("%s, batch %d: %s", self.job, batch_id, self.counts)
+        if self.counts:
+            rows = ", ".join(f"({batch_id}, '{stage}', {count})" for stage, count in self.counts.items())
+            table = reports_of(self.job)
+            self.write(table, self.store.spark.sql(f"VALUES {rows}").toDF(*table.schema))
 
 
 def start_job(
@@ -112,8 +116,7 @@ def start_job(
         with ExitStack() as cleanup, background(spark) as start:
             batch = MicroBatch(job, store, start, cleanup)
             process(batch, rows)
-            if batch.stages:
-                batch.write(reports_of(job), stage_counts(batch.stages).withColumn("batch_id", F.lit(batch_id)))
+            batch.write_report(batch_id)
 
     trigger = {"availableNow": True} if interval_s is CATCH_UP else {"processingTime": f"{interval_s} seconds"}
     return (

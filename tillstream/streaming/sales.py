@@ -18,9 +18,9 @@ from tillstream.operators.sales import (
 from tillstream.schemas import DELIVERY, Schema, text
 from tillstream.sources.inputs import stream_files
 from tillstream.sources.merging import days_between, with_removals
-from tillstream.sources.store import Table
+from tillstream.sources.store import Store, Table
 from tillstream.sources.topics import read_topics
-from tillstream.streaming.runner import MicroBatch, start_job
+from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.tables import SALES, USERS
 
 JOB, INTERVAL_S = "sales", 5
@@ -47,12 +47,24 @@ def _days_in_reach(rows: DataFrame, limit: int) -> list:
     return days_between(rows, arrival - limit, arrival + limit)
 
 
+def upsert_sales(batch: MicroBatch, pairs: DataFrame, users: Store) -> None:
+    """Add the buyer, as the user table knows them now, to paired lines and merge them into the sale table."""
+    pairs = batch.keep(pairs)
+    buyers = users.read(USERS, matching=pairs.selectExpr("user_id AS id"))
+    batch.merge(SALES, enrich_sales(pairs, buyers), batch.stored(SALES, pairs), written=EVERY_ROW)
+
+
 def start_sale_job(
-    spark: SparkSession, source: str, target: str, interval_s: float | None = INTERVAL_S, limit: int = WAIT_LIMIT
+    spark: SparkSession,
+    source: str,
+    target: str,
+    interval_s: float | None = INTERVAL_S,
+    limit: int = WAIT_LIMIT,
+    users: str | None = None,
 ) -> StreamingQuery:
     """Pair lines with orders that arrived within `limit` of them, add the buyer, and upsert the sales.
 
-    Buyers come from the user table below `target`, which is read anew for every batch.
+    `users` is the user job's target, if that is not this job's own.
     """
 
     def process(batch: MicroBatch, messages: DataFrame) -> None:
@@ -66,9 +78,7 @@ def start_sale_job(
             early_orders = store.read(WAITING_ORDERS, days, matching=lines.selectExpr("order_id AS id"))
             early_lines = store.read(WAITING_LINES, days, matching=orders.selectExpr("id AS order_id"))
             orders, lines = orders.unionByName(early_orders), lines.unionByName(batch.keep(early_lines))
-        pairs = batch.keep(join_orders_lines(orders, lines, limit))
-        buyers = store.read(USERS, matching=pairs.selectExpr("user_id AS id"))
-        batch.report(written=batch.merge(SALES, enrich_sales(pairs, buyers), batch.stored(SALES, pairs)))
+        upsert_sales(batch, join_orders_lines(orders, lines, limit), Store(store.spark, users or target))
 
     return start_job(JOB, read_topics(spark, source, "order", "order_line"), process, target, interval_s)
 

@@ -17,8 +17,8 @@ from tillstream.operators.sessions import (
 )
 from tillstream.schemas import text
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.store import Store, Table
 from tillstream.sources.merging import replacing
+from tillstream.sources.store import Store, Table
 from tillstream.streaming.runner import MicroBatch, start_job
 
 SESSION = text("mid") | dict.fromkeys(("start_ts", "end_ts", *COUNTS, "accounts"), "bigint")
@@ -42,7 +42,8 @@ def _stored_since(store: Store, table: Table, rows: DataFrame, margin: int) -> D
     earliest = None if store.is_new(table) else rows.agg(F.min("start_ts")).first()[0]
     if earliest is None:
         return store.read(table, [])
-    return store.read(table, matching=rows.select("mid"), where=F.col("end_day") >= (earliest - margin) // DAY)
+    days = [day for day in store.partitions(table) if int(day) >= (earliest - margin) // DAY]
+    return store.read(table, days, matching=rows.select("mid"))
 
 
 def start_session_job(

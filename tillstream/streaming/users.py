@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators.keyed import latest
 from tillstream.operators.records import accepted
 from tillstream.sources.topics import read_topics
-from tillstream.streaming.runner import MicroBatch, start_job
+from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.tables import USERS
 
 JOB, INTERVAL_S = "users", 5
@@ -14,9 +14,8 @@ JOB, INTERVAL_S = "users", 5
 
 def _keep_users(batch: MicroBatch, messages: DataFrame) -> None:
     # Readers pick the version with the highest offset, so the batch needs no look at the table.
-    users = batch.keep(latest(accepted(batch.decode(messages, "user"), "user"), ["id"]))
-    batch.write(USERS, users)
-    batch.report(written=users)
+    users = latest(accepted(batch.decode(messages, "user"), "user"), ["id"])
+    batch.write(USERS, batch.keep(users, written=EVERY_ROW))
 
 
 def start_user_job(

@@ -2,7 +2,8 @@
 
 The main jobs accept any delay and pay for it by reading stored tables in every batch. These variants
 touch only the state of the keys in a batch and forget it as the watermark passes, but they drop rows
-that come later than `lateness`. The lateness profile shows how many that would be.
+that come later than `lateness`. The lateness profile shows how many that would be. They also
+pass over unusable messages without recording them; the message quarantine lists those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,12 @@ from tillstream.functions.clock import local_day
 from tillstream.operators.activity import DEVICE_DAY, LAUNCH_ORDER, first_launches
 from tillstream.operators.coupons import DEFAULT_RULE, IS_CLAIM, VIEW, CouponRule
 from tillstream.operators.records import accepted, date_logs, decode
+from tillstream.operators.sales import WAIT_LIMIT, line_side, order_side
 from tillstream.schemas import text
 from tillstream.sources.store import Table
 from tillstream.sources.topics import read_topics
 from tillstream.streaming.runner import MicroBatch, start_job
+from tillstream.streaming.sales import upsert_sales
 from tillstream.tables import FIRST_LAUNCHES
 
 CLOSED_ALERT_WINDOWS = Table(
@@ -26,6 +29,10 @@ CLOSED_ALERT_WINDOWS = Table(
 )
 
 
+def _records(spark: SparkSession, source: str, topic: str) -> DataFrame:
+    return accepted(decode(read_topics(spark, source, topic), topic), topic)
+
+
 def _on_event_time(logs: DataFrame, lateness: str) -> DataFrame:
     # A log from the future would drag the watermark along and make all honest logs late.
     plausible = logs.where("ts BETWEEN 0 AND unix_millis(arrived_at + INTERVAL 24 HOURS)")
@@ -63,6 +70,32 @@ def alerting_windows_stream(
     )
 
 
+def sale_pairs_stream(
+    orders: DataFrame, lines: DataFrame, lateness: str = "10 minutes", limit: int = WAIT_LIMIT, salts: int = 8
+) -> DataFrame:
+    """Append-mode stream of lines joined to the order messages that arrived within `limit` of them.
+
+    The lines of an order are dealt over `salts` state partitions, and the order is sent to each.
+    """
+    waiting_orders = (
+        order_side(orders)
+        .withColumnRenamed("order_id", "id")
+        .withColumn("order_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+        .withWatermark("order_arrived_at", lateness)
+    )
+    waiting_lines = (
+        line_side(lines)
+        .withColumn("line_salt", F.pmod(F.hash("line_offset", "line_pos"), F.lit(salts)))
+        .withWatermark("line_arrived_at", lateness)
+    )
+    reach = f"INTERVAL {limit} MILLISECONDS"
+    partners = F.expr(
+        "order_id = id AND line_salt = order_salt"
+        f" AND line_arrived_at >= order_arrived_at - {reach} AND line_arrived_at <= order_arrived_at + {reach}"
+    )
+    return waiting_lines.join(waiting_orders, partners).drop("id", "order_salt", "line_salt")
+
+
 def start_watermarked_dau_job(
     spark: SparkSession, source: str, target: str, interval_s: float | None = 10, lateness: str = "3 days"
 ) -> StreamingQuery:
@@ -71,8 +104,20 @@ def start_watermarked_dau_job(
     def process(batch: MicroBatch, updates: DataFrame) -> None:
         batch.write(FIRST_LAUNCHES, first_launches(batch.keep(updates)))
 
-    launches = accepted(decode(read_topics(spark, source, "startup"), "startup"), "startup")
-    return start_job("watermarked_dau", first_launches_stream(launches, lateness), process, target, interval_s, "update")
+    updates = first_launches_stream(_records(spark, source, "startup"), lateness)
+    return start_job("watermarked_dau", updates, process, target, interval_s, "update")
+
+
+def start_watermarked_sale_job(
+    spark: SparkSession, source: str, target: str, interval_s: float | None = 5, lateness: str = "10 minutes"
+) -> StreamingQuery:
+    """Keep the sale table, with waiting orders and lines held in the state store instead of in tables."""
+
+    def process(batch: MicroBatch, pairs: DataFrame) -> None:
+        upsert_sales(batch, pairs, batch.store)
+
+    pairs = sale_pairs_stream(_records(spark, source, "order"), _records(spark, source, "order_line"), lateness)
+    return start_job("watermarked_sales", pairs, process, target, interval_s)
 
 
 def start_watermarked_alert_job(
@@ -88,5 +133,5 @@ def start_watermarked_alert_job(
     def process(batch: MicroBatch, closed: DataFrame) -> None:
         batch.write(CLOSED_ALERT_WINDOWS, batch.keep(closed).withColumn("alert_date", local_day("window_end")))
 
-    events = accepted(decode(read_topics(spark, source, "event"), "event"), "event")
-    return start_job("watermarked_alerts", alerting_windows_stream(events, lateness, rule), process, target, interval_s)
+    windows = alerting_windows_stream(_records(spark, source, "event"), lateness, rule)
+    return start_job("watermarked_alerts", windows, process, target, interval_s)

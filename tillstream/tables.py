@@ -4,7 +4,9 @@ from tillstream import schemas
 from tillstream.schemas import ADDRESS, MONEY, POSITION, text
 from tillstream.sources.store import Table
 
-LOG_ARCHIVE = Table("log_archive", text("payload", "log_date"), partition_by=("log_date",), format="text")
+LOG_ARCHIVE = Table(
+    "log_archive", text("payload", "log_date"), partition_by=("log_date",), clustered=False, format="text"
+)
 
 FIRST_LAUNCHES = Table(
     "first_launches",
