@@ -4,8 +4,9 @@ import json
 
 import pytest
 
+from tests.support import rows_of
 from tillstream.cli import COMMANDS, main
-from tillstream.plans.catalog import all_queries
+from tillstream.plans.catalog import all_queries, all_tables
 from tillstream.sources.history import History
 
 DAY = "2025-03-09"
@@ -50,6 +51,26 @@ def test_backfilled_alerts_can_be_charted(run):
     assert len(run("superseded alerts --target {target}").splitlines()) == 1
 
 
+def test_stored_documents_can_be_searched(run):
+    run("load-documents --data {data} --target {target}")
+    run("stream documents --source {data}/doc_actions.parquet --target {target} --catch-up")
+    everywhere = json.loads(run("search-documents --target {target} --keyword chess --size 100"))
+    assert len(everywhere["hits"]) == everywhere["hits"][0]["total"]
+    in_one = json.loads(run("search-documents --target {target} --keyword chess --size 100 --collections staff"))
+    assert len(in_one["hits"]) == sum(hit["index_name"] == "staff" for hit in everywhere["hits"]) > 0
+    with_gender = [hit for hit in in_one["hits"] if hit["gender"] is not None]
+    assert sum(bucket["doc_count"] for bucket in in_one["genders"]) == len(with_gender)
+
+
+def test_a_query_keeps_its_table_below_a_target(spark, odd_data, run, tmp_path):
+    run("query new_devices --data {data} --set target={target}")
+    run("compact new_devices --target {target}")
+    run("read new_devices --target {target} --output {out}")
+    devices = History(spark, odd_data).launches().select("mid").distinct()
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "mid") == rows_of(devices)
+    assert len(run("tables").splitlines()) == len(all_tables())
+
+
 def test_a_query_takes_settings_and_writes_its_result(spark, run, tmp_path):
     run("query document_search_hits --data {data} --set keyword=chess --set size=3 --output {out}")
     assert [row.hobby for row in spark.read.parquet(str(tmp_path / "out")).collect()] == ["chess"] * 3
@@ -60,6 +81,8 @@ def test_a_query_takes_settings_and_writes_its_result(spark, run, tmp_path):
     "line",
     [
         "query nothing --data {data}",
+        "compact topics --target {target}",
+        "read users --target {target} --days {day}",
         "query new_devices --data {data} --set nothing=1",
         "hours --target {target} --date {day} --id gmv",
         "total --target {target} --date tomorrow",

@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tillstream.operators.ordered import earlier_max, rank_within, running_sum
+from tillstream.operators.ordered import MAX_PUSHED_LIMIT, earlier_max, first_ranks, rank_within, running_sum
 from tillstream.operators.sliding import SlidingWindows
 from tillstream.operators.temporal import any_within, best_so_far, best_within
 
@@ -87,6 +87,12 @@ def test_ranks_run_on_across_the_pieces_of_a_large_group(spark):
     assert by_number(rank_within(scores, ["key"], [F.desc("score"), "number"]), "rank") == expected
 
 
+@pytest.mark.parametrize("depth", [0, 7, MAX_PUSHED_LIMIT + 7])
+def test_first_ranks_agree_at_any_depth(spark, depth):
+    ranked = first_ranks(spark.range(3000).selectExpr("id AS number", "id % 2 AS key"), ["key"], ["number"], depth)
+    assert by_number(ranked, "rank") == {number: number // 2 + 1 for number in range(2 * depth)}
+
+
 @pytest.mark.parametrize("length, slide", [(300, 10), (10, 10), (70, 10), (950, 10)])
 def test_masks_hold_exactly_the_windows_of_an_instant(spark, length, slide):
     windows, instants = SlidingWindows(length, slide), range(-700, 700, 9)

@@ -1,7 +1,5 @@
 """Streaming results do not depend on batch boundaries, the order of batches, or a crash within a batch."""
 
-import threading
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +7,6 @@ from tests.support import assert_matches_sql, started_ahead
 from tillstream.plans.catalog import all_queries
 from tillstream.sources.files import Folder
 from tillstream.sources.inputs import BATCH_BYTES_SETTING
-from tillstream.sources.store import Store
 
 # Each query, and the table whose write fails in the second batch while the batch's other writes succeed.
 FAILING_WRITES = {
@@ -37,7 +34,7 @@ FAILING_WRITES = {
 
 @pytest.fixture(scope="module")
 def checks(request, spark, odd_data, tmp_path_factory):
-    root, current = tmp_path_factory.mktemp("recovery"), threading.local()
+    root = tmp_path_factory.mktemp("recovery")
     doomed = {f"{root}/{name}/{table}" for name, table in FAILING_WRITES.items()}
     rename = Folder.rename
 
@@ -48,16 +45,14 @@ def checks(request, spark, odd_data, tmp_path_factory):
         rename(folder, draft, increment)
 
     def check(name):
-        current.path, query, session = f"{root}/{name}", all_queries()[name], spark.newSession()
+        target, query, session = f"{root}/{name}", all_queries()[name], spark.newSession()
         session.conf.set(BATCH_BYTES_SETTING, "1")
         with pytest.raises(StreamingQueryException, match="staged crash"):
-            query(session, odd_data)
-        return assert_matches_sql(query(session, odd_data), query, odd_data)
+            query(session, odd_data, target=target)
+        return assert_matches_sql(query(session, odd_data, target=target), query, odd_data)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "rename", rename_or_crash)
-        # The second run finds the first one's checkpoint and tables.
-        patch.setattr(Store, "scratch", lambda session, purpose: Store(session, current.path))
         with started_ahead(request, check) as started:
             yield started
 

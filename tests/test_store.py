@@ -1,5 +1,6 @@
-"""Stored tables: upserts, repeated writes, reloads, folding and scratch space."""
+"""Stored tables: upserts, repeated writes, reloads, compaction and scratch space."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tillstream.functions.clock import HOUR, MINUTE, local_day
 from tillstream.schemas import ddl
-from tillstream.sources import merging, scratch
-from tillstream.sources import store as store_module
+from tillstream.sources import increments, merging, scratch
+from tillstream.sources.increments import Increment
 from tillstream.sources.store import Store, Table
 
 ITEMS = Table("items", {"id": "string", "day": "string", "at": "int"}, ("day",), key=("id",), version=("at",))
@@ -65,25 +67,83 @@ def test_a_failed_write_leaves_the_table_as_it_was(store, items):
     assert rows_of(store.read(LOG)) == [("a", "mon", 1)]
 
 
-def test_folding_keeps_the_rows_in_few_increments(spark, store, items, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_WIDTH", 2)
+def folders_in_use(store, table):
+    return len(list(Path(store.path, table.name).glob("increment=*"))) - len(store.superseded(table))
+
+
+@pytest.fixture
+def short_runs(monkeypatch):
+    monkeypatch.setattr(increments, "RUN_LENGTH", 2)
+
+
+def test_compaction_keeps_the_rows_in_few_increments(spark, store, items, short_runs):
     store.write(ITEMS, items(("gone", "mon", 0)))
     for number in range(9):
         batch = Store(spark, store.path, f"batch{number}")
-        batch.fold(ITEMS)
+        batch.compact(ITEMS)
         removed = items(("gone", "mon", 1)) if number == 1 else items()
         batch.write(ITEMS, merging.with_removals(items((str(number % 4), "mon", number)), removed))
     assert rows_of(store.read(ITEMS), "id", "at") == [("0", 8), ("1", 5), ("2", 6), ("3", 7)]
-    assert len(list(Path(store.path, ITEMS.name).glob("increment=*"))) - len(store.superseded(ITEMS)) == 3
+    assert folders_in_use(store, ITEMS) == 3
+
+
+def test_compaction_leaves_a_run_that_is_over_its_budget(spark, store, items, short_runs):
+    store.write(LOG, spark.range(20_000).selectExpr("md5(string(id)) AS id", "'mon' AS day", "0 AS at"))
+    for number in range(6):
+        store.write(LOG, items(("small", "mon", number)))
+    store.compact(LOG, max_bytes=100_000)
+    assert folders_in_use(store, LOG) == 6
+    store.compact(LOG)
+    assert folders_in_use(store, LOG) == 3
+    assert store.read(LOG).count() == 20_006
+
+
+def test_a_compacted_reload_still_replaces_older_rows(store, items, short_runs):
+    for number in range(4):
+        store.write(LOG, items(("old", "mon", number), ("old", "tue", number)))
+    store.reload(LOG, items(), ["mon"])
+    for number in range(2):
+        store.write(LOG, items(("new", "mon", number)))
+    before = rows_of(store.read(LOG))
+    store.compact(LOG)
+    assert folders_in_use(store, LOG) == 3
+    assert rows_of(store.read(LOG)) == before
+    assert {row[:2] for row in before} == {("new", "mon"), ("old", "tue")}
+
+
+def test_two_jobs_may_compact_the_same_run(spark, store, items, short_runs):
+    for number in range(3):
+        store.write(LOG, items(("a", "mon", number)))
+    batch = Store(spark, store.path, "batch3")
+    assert not batch.is_new(LOG)
+    store.compact(LOG)
+    batch.compact(LOG)
+    assert store.read(LOG).count() == 3
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_every_write_is_read_once_however_compactions_and_reloads_interleave(seed, short_runs):
+    pick, published, running = random.Random(seed), set(), []
+    for number in range(300):
+        published.add(Increment(0 if pick.random() < 0.02 else number, number, "load"))
+        runs = increments.completed_runs(increments.in_effect(published))
+        running += [Increment(run[-1].first, run[0].last, "merged") for run in runs if pick.random() < 0.3]
+        if running and pick.random() < 0.5:
+            published.add(running.pop(pick.randrange(len(running))))
+        read = [write for one in increments.in_effect(published) for write in range(one.first, one.last + 1)]
+        assert sorted(read) == list(range(number + 1))
 
 
 def test_many_time_spans_still_cover_all_their_rows(spark, store):
     times = Table("times", {"ts": "bigint", "day": "string"}, ("day",))
-    store.write(times, spark.range(1000).selectExpr("id AS ts", "'1970-01-01' AS day"))
-    spans = merging.time_spans(spark.range(0, 100, 2), "id", 10, before=3)
+    instants = [-(2**63), *range(-20 * HOUR, 80 * HOUR, MINUTE), 2**63 - 1]
+    stored = spark.createDataFrame([(ts,) for ts in instants], "ts bigint")
+    store.write(times, stored.withColumn("day", local_day("ts")))
+    asked = [instants[0], *instants[1::120], instants[-1]]
+    spans = merging.time_spans(stored.where(F.col("ts").isin(asked)), "ts", margin=3 * MINUTE)
     assert len(spans) > merging.MAX_SPANS
     found = {ts for (ts,) in rows_of(merging.read_time_spans(store, times, "ts", spans), "ts")}
-    assert {ts for start, end in spans for ts in range(max(start, 0), end)} <= found < set(range(1000))
+    assert {ts for ts in instants if any(abs(ts - near) <= 3 * MINUTE for near in asked)} <= found < set(instants)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

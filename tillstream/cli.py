@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import archive, backfills, collections, dashboard, maintenance, sale_search
 from tillstream.operators.coupons import top_alert_items
-from tillstream.plans.catalog import all_queries
+from tillstream.plans.catalog import all_queries, all_tables, find_table
 from tillstream.session import build_session
 from tillstream.sources.history import History
-from tillstream.sources.store import Store, Table
+from tillstream.sources.store import Store
 from tillstream.streaming import events, ingest, sales, watermarked
 from tillstream.streaming.active_devices import start_dau_job
 from tillstream.streaming.alerts import start_alert_job, start_wall_clock_alert_job
@@ -62,7 +62,7 @@ OPTIONS = {
     "job": {"choices": STREAMING_JOBS},
     "chain": {"choices": CHAINS},
     "query": {"help": "a name from the `queries` command"},
-    "table": {"help": "a table's folder below the target"},
+    "table": {"type": find_table, "help": "a name from the `tables` command, `rejects/JOB` or `reports/JOB`"},
     "--source": {"required": True, "help": "Parquet files, a folder of topics or kafka://host:port"},
     "--second-source": {"help": "the events for `sessions`, the order lines for `unmatched`"},
     "--data": {"required": True, "help": "the folder of input tables"},
@@ -71,10 +71,12 @@ OPTIONS = {
     "--interval": {"type": float, "help": "seconds between batches; each job has its own default"},
     "--catch-up": {"action": "store_true", "help": "stop once all that has arrived is processed"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an argument of the job or query"},
-    "--days": {"nargs": "+", "type": day, "help": "the days to replace; all by default"},
+    "--days": {"nargs": "+", "type": day, "help": "the days to work on; all by default"},
     "--date": {"required": True, "type": day, "help": "yyyy-MM-dd"},
     "--id": {"required": True, "choices": dashboard.SERIES},
     "--keyword": {"required": True},
+    "--field": {"default": "hobby", "help": "the text field to search"},
+    "--collections": {"nargs": "+", "default": (), "help": "the collections to search; all by default"},
     "--page": {"type": int, "default": 1},
     "--size": {"type": int, "default": 5},
     "--indexed": {"action": "store_true", "help": "use the day's token tables instead of reading every name"},
@@ -108,11 +110,23 @@ def _arguments(function: Callable, settings: Sequence[str]) -> dict[str, str | i
     return arguments
 
 
+def _records(answer: DataFrame) -> list[dict]:
+    """The rows of an answer whose size the question bounds."""
+    return [row.asDict(recursive=True) for row in answer.collect()]
+
+
 def _print_answer(answer: DataFrame, one_row: bool = False) -> None:
-    rows = [row.asDict(recursive=True) for row in answer.collect()]
+    rows = _records(answer)
     print(json.dumps(rows[0] if one_row else rows, ensure_ascii=False))
 
 
+def _write_or_show(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()
+
+
 @command("job", "--source", "--second-source", "--target", "--interval", "--catch-up", "--set")
 def stream(spark, args):
     """Run a streaming job; it resumes where it last stopped."""
@@ -232,17 +246,21 @@ def search(spark, args):
     _print_answer(sale_search.sale_detail_search(Store(spark, args.target), *request, args.indexed), one_row=True)
 
 
+@command("--target", "--field", "--keyword", "--collections", "--size")
+def search_documents(spark, args):
+    """Print the stored employee documents that best match a keyword, and all matches by gender."""
+    request = (collections.current_documents(Store(spark, args.target)), args.field, args.keyword, args.collections)
+    parts = {"hits": collections.search_documents(*request, args.size), "genders": collections.gender_facet(*request)}
+    print(json.dumps({name: _records(rows.orderBy("rank")) for name, rows in parts.items()}, ensure_ascii=False))
+
+
 @command("query", "--data", "--output", "--set")
 def query(spark, args):
     """Run a ready-made query over the input tables; without --output, show its first rows."""
     if args.query not in all_queries():
         raise SystemExit(f"there is no query {args.query!r}")
     run = all_queries()[args.query]
-    result = run(spark, args.data, **_arguments(run, args.set))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _write_or_show(run(spark, args.data, **_arguments(run, args.set)), args.output)
 
 
 @command()
@@ -252,10 +270,31 @@ def queries(spark, args):
         print(f"{name}: {_summary(run)}")
 
 
+@command()
+def tables(spark, args):
+    """List the stored tables and their columns."""
+    for name, table in sorted(all_tables().items()):
+        print(f"{name}: {', '.join(table.schema)}")
+
+
+@command("table", "--target", "--days", "--output")
+def read(spark, args):
+    """Write the present rows of a stored table as plain Parquet; without --output, show the first."""
+    if args.days and not args.table.partition_by:
+        raise SystemExit(f"{args.table.name} is not stored by day")
+    _write_or_show(Store(spark, args.target).read(args.table, args.days), args.output)
+
+
+@command("table", "--target")
+def compact(spark, args):
+    """Merge the increments of a stored table; its job may keep running."""
+    Store(spark, args.target).compact(args.table)
+
+
 @command("table", "--target")
 def superseded(spark, args):
     """List the folders of a table that new readers no longer open."""
-    for folder in Store(spark, args.target).superseded(Table(args.table, {})):
+    for folder in Store(spark, args.target).superseded(args.table):
         print(folder)
 
 

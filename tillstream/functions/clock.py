@@ -31,27 +31,41 @@ def batch_start(arrived_at: Column | str, interval: int) -> Column:
     return floor_div(F.unix_millis(arrived_at), interval) * interval
 
 
-def local_time(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    """The wall-clock reading of an instant; null for instants outside the calendar."""
+def calendar_hour(ts: Column | str) -> Column:
+    """The number of an instant's hour. All instants before the calendar share one, as do all after it."""
+    return floor_div(F.least(F.greatest(ts, F.lit(_FIRST_INSTANT - DAY)), F.lit(_LAST_INSTANT + DAY)), HOUR)
+
+
+def _wall_clock(ts: Column | str, zone: str) -> Column:
+    """An instant moved by the zone's offset, so that whole days begin at local midnight."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     in_calendar = F.when(ts.between(_FIRST_INSTANT, _LAST_INSTANT), ts)
-    utc = F.timestamp_add("MILLISECOND", in_calendar, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(in_calendar), zone))
+
+
+def _two_digits(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 2, "0")
 
 
 def local_day(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    """An instant's local day, as yyyy-MM-dd."""
-    return local_time(ts, zone).cast("date").cast("string")
+    """An instant's local day, as yyyy-MM-dd; null for instants outside the calendar."""
+    return F.date_from_unix_date(floor_div(_wall_clock(ts, zone), DAY).cast("int")).cast("string")
+
+
+def hour_of_day(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    """An instant's local hour, from 0 to 23."""
+    return F.pmod(floor_div(_wall_clock(ts, zone), HOUR), F.lit(24))
 
 
 def local_hour(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """An instant's local hour, as two digits."""
-    return F.lpad(F.hour(local_time(ts, zone)).cast("string"), 2, "0")
+    return _two_digits(hour_of_day(ts, zone))
 
 
 def local_minute(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """An instant's local minute, as yyyy-MM-dd HH:mm."""
-    return F.substring(local_time(ts, zone).cast("string"), 1, 16)
+    minute = _two_digits(F.pmod(floor_div(_wall_clock(ts, zone), MINUTE), F.lit(60)))
+    return F.concat(local_day(ts, zone), F.lit(" "), local_hour(ts, zone), F.lit(":"), minute)
 
 
 def local_day_hour(ts: Column | str, zone: str = LOCAL_ZONE) -> dict[str, Column]:

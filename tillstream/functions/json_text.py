@@ -67,8 +67,8 @@ def without_member(text: Column | str, name: str) -> Column:
 def with_integer_member(text: Column, name: str, value: Column) -> Column:
     """A readable object on one line with a member put first. The other members keep their exact text."""
     # Line breaks in standard JSON can only be white space between tokens.
-    rest = F.regexp_replace(text, r"\A\s*\{\s*|[\r\n]+", "")
-    comma = F.when(F.startswith(rest, F.lit("}")), "").otherwise(",")
+    rest = F.replace(F.replace(F.substr(text, F.instr(text, "{") + 1), F.lit("\n")), F.lit("\r"))
+    comma = F.when(text.contains('"'), ",").otherwise("")
     return F.concat(F.lit(f'{{"{name}":'), value.cast("string"), comma, rest)
 
 

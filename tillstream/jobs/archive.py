@@ -13,10 +13,9 @@ from tillstream.schemas import EVENT, LAUNCH, TOPIC_RECORDS, text
 from tillstream.sources.store import Store, Table
 from tillstream.tables import LOG_ARCHIVE
 
-REPLAYED = {
-    "startup": Table("replayed_launches", LAUNCH | text("log_date", "log_hour"), partition_by=("log_date",)),
-    "event": Table("replayed_events", EVENT | text("log_date", "log_hour"), partition_by=("log_date",)),
-}
+REPLAYED_LAUNCHES = Table("replayed_launches", LAUNCH | text("log_date", "log_hour"), partition_by=("log_date",))
+REPLAYED_EVENTS = Table("replayed_events", EVENT | text("log_date", "log_hour"), partition_by=("log_date",))
+REPLAYED = {"startup": REPLAYED_LAUNCHES, "event": REPLAYED_EVENTS}
 QUARANTINE = Table(
     "quarantine",
     {"topic": "string", "msg_offset": "bigint"} | text("reason", "payload", "source"),

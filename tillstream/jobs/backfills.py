@@ -14,10 +14,11 @@ from tillstream.operators.coupons import (
     alerting_windows,
     claimer_events,
     describe_alerts,
+    events_in,
     sliding_events,
     summarize_windows,
+    throttle_alerts,
 )
-from tillstream.operators.keyed import lookup
 from tillstream.operators.records import defect, rejected, without_personal_data
 from tillstream.parallel import background
 from tillstream.schemas import TOPIC_RECORDS
@@ -41,12 +42,10 @@ def backfill_alerts(
     alerting = alerting_windows(windowed, rule)
     if days is not None:
         alerting = alerting.where(local_day("window_end").isin(*days))
-    evidence = claimer_events(windowed, alerting, rule, materialize)
-    windows = materialize(summarize_windows(evidence))
-    stored = windows.where("stored").selectExpr("mid", "ts AS window_end")
-    alerts = describe_alerts(lookup(evidence, stored, stored.columns, "left_semi"), F.col("window_end"))
-    store.reload(ALERTS, alerts, days)
-    return windows
+    alerting = materialize(alerting)
+    evidence = materialize(claimer_events(windowed, alerting, materialize))
+    store.reload(ALERTS, describe_alerts(events_in(evidence, throttle_alerts(alerting)), rule), days)
+    return summarize_windows(evidence, rule)
 
 
 def _unusable_records(history: History) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Document collections: loading and writing employees, exporting sales, and reading all kinds as one."""
+"""Document collections: writing and searching employees, exporting sales, and reading all kinds as one."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillstream.operators.documents import (
     last_puts,
 )
 from tillstream.operators.sales import sale_fields
+from tillstream.operators.search import best_hits, match_text, score_matches, terms_facet
 from tillstream.parallel import background
 from tillstream.schemas import ADDRESS, DOCUMENT_ACTION, EMPLOYEE, SALE, text
 from tillstream.sources.scratch import materialize
@@ -63,6 +65,27 @@ def sort_bulk_items(store: Store, actions: DataFrame) -> DataFrame:
     return bulk_report(checked)
 
 
+def _in_named(documents: DataFrame, index_names: Collection[str]) -> DataFrame:
+    return documents.where(F.col("index_name").isin(*index_names)) if index_names else documents
+
+
+def search_documents(
+    documents: DataFrame, field: str, keyword: str, index_names: Collection[str] = (), size: int = 10
+) -> DataFrame:
+    """The best hits for a keyword with the hit total and the best score, in the named collections or in all."""
+    scored = score_matches(_in_named(documents, index_names), field, keyword, "index_name")
+    return best_hits(scored, list(ADDRESS), size).select("rank", *ADDRESS, "score", *EMPLOYEE, "total", "max_score")
+
+
+def gender_facet(
+    documents: DataFrame, field: str, keyword: str, index_names: Collection[str] = (), size: int = 10
+) -> DataFrame:
+    """The commonest genders among the hits for a keyword, each with its count and mean age."""
+    hits = match_text(_in_named(documents, index_names), field, keyword)
+    facet = terms_facet(hits, [], "gender", size, F.avg("age").alias("avg_age"))
+    return facet.select("gender", "rank", "doc_count", "avg_age")
+
+
 def address_sales(sales: DataFrame) -> DataFrame:
     """Sales as documents, each addressed by its line id in the collection of its day."""
     return sales.select(

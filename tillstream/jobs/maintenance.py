@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import local_day
 from tillstream.functions.numbers import money_total
+from tillstream.operators.activity import first_launches
 from tillstream.operators.keyed import latest
 from tillstream.operators.sales import outdated_buyers
 from tillstream.schemas import POSITION, text
-from tillstream.sources.merging import improvements, stored_matches
+from tillstream.sources.merging import improvements, stored_versions
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store, Table
 from tillstream.tables import FIRST_LAUNCHES, ORDERS, SALES
@@ -19,8 +20,9 @@ APPENDED_ORDERS = Table("appended_orders", ORDERS.schema | text("arrival_date"),
 
 def merge_launches(store: Store, launches: DataFrame) -> None:
     """Merge launches into the first-launch table. Only their days are read, and only changes written."""
-    stored = stored_matches(store, FIRST_LAUNCHES, launches)
-    store.write(FIRST_LAUNCHES, improvements(FIRST_LAUNCHES, launches, stored))
+    candidates = materialize(first_launches(launches))
+    stored = stored_versions(store, FIRST_LAUNCHES, candidates)
+    store.write(FIRST_LAUNCHES, improvements(FIRST_LAUNCHES, candidates, stored))
 
 
 def launch_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keyword search over a day's sales: the hit total, the buyers' age and gender shares, and one page.
 
 Searches are answered from token tables. For closed days these are stored, so that a search reads the
-sales that match and not every name; for a day that is still being written they are made on the fly.
+sales that match and not every name. Otherwise one pass over the names makes them for the tokens asked for.
 """
 
 import datetime
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import parse_date
 from tillstream.functions.text import bm25, tokens
 from tillstream.operators.keyed import lookup
-from tillstream.operators.ordered import rank_within
+from tillstream.operators.ordered import first_ranks
 from tillstream.operators.sales import age_shares, gender_shares, sale_fields
 from tillstream.operators.search import by_relevance, postings, term_statistics, terms_facet
-from tillstream.schemas import SALE, text
+from tillstream.schemas import SALE, ddl, text
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store, Table
 from tillstream.tables import SALES
@@ -45,10 +45,23 @@ TERMS = Table(
     partition_by=("dt",),
     sort_by=("token",),
 )
+RESPONSES = Table(
+    "search_responses",
+    {
+        "request_id": "bigint",
+        "error": "string",
+        "total": "bigint",
+        "stat": "array<struct<title string, options array<struct<name string, value double>>>>",
+        "detail": f"array<struct<{ddl(SALE | {'sku_price': 'double'} | text('es_metadata_id'))}>>",
+    },
+    format="json",
+)
 
-MAX_SCAN_TOKENS = 100
+# A list of up to this many tokens is handed to the scan of the postings, which skips all others.
+MAX_SCAN_TOKENS = 1000
 
 _SEARCH = ["dt", "terms"]
+_SALE_KEY = ["dt", "order_detail_id"]
 
 
 class SaleIndex(NamedTuple):
@@ -68,10 +81,30 @@ def _terms(posted: DataFrame) -> DataFrame:
     return term_statistics(posted, "dt").withColumnsRenamed(names)
 
 
-def index_sales(store: Store, sales: DataFrame, days: Collection[str] | None = None) -> SaleIndex:
-    """Rebuild the stored token tables of some days, or of all."""
-    posted = store.reload(POSTINGS, _postings(sales), days)
-    return SaleIndex(sales, posted, store.reload(TERMS, _terms(posted), days))
+def _asked_for(requests: DataFrame) -> Column:
+    """A condition that at least the tokens of the requests' keywords meet."""
+    found = requests.select(F.explode(tokens("keyword"))).distinct().take(MAX_SCAN_TOKENS + 1)
+    return F.col("token").isin([token for (token,) in found]) if len(found) <= MAX_SCAN_TOKENS else F.lit(True)
+
+
+def index_sales(store: Store, sales: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+    """Rebuild the stored token tables of some days, or of all, and return the token statistics."""
+    return store.reload(TERMS, _terms(store.reload(POSTINGS, _postings(sales), days)), days)
+
+
+def stored_index(store: Store, requests: DataFrame, days: Collection[str]) -> SaleIndex:
+    """What the stored token tables of some days hold for the requests."""
+    if missing := sorted(set(days) - store.partitions(TERMS)):
+        raise ValueError(f"the sales of {', '.join(missing)} have not been indexed")
+    wanted = _asked_for(requests)
+    return SaleIndex(store.read(SALES, days), *[store.read(table, days, where=wanted) for table in (POSTINGS, TERMS)])
+
+
+def scanned_index(sales: DataFrame, requests: DataFrame) -> SaleIndex:
+    """Token tables for just the requests, from one pass over the product names."""
+    wanted = _asked_for(requests)
+    posted = materialize(_postings(sales).where(wanted | (F.col("ordinal") == 0)))
+    return SaleIndex(sales, posted.where(wanted), _terms(posted).where(wanted))
 
 
 def buyer_facets(hits: DataFrame) -> DataFrame:
@@ -100,29 +133,47 @@ def _check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _postings_of(index: SaleIndex, weighted: DataFrame) -> DataFrame:
-    """The postings that searches need. A short list of tokens goes to the scan, which skips the others."""
-    wanted = [row.token for row in weighted.select("token").distinct().take(MAX_SCAN_TOKENS + 1)]
-    return index.postings.where(F.col("token").isin(wanted)) if len(wanted) <= MAX_SCAN_TOKENS else index.postings
-
-
-def _ranked_hits(index: SaleIndex, searches: DataFrame) -> DataFrame:
-    """Every sale that each distinct search matches, with its `rank`."""
+def _scored_hits(index: SaleIndex, searches: DataFrame) -> DataFrame:
+    """Every sale that each distinct search matches, with its `score` and its buyer's gender and age."""
     weighted = materialize(searches.withColumn("token", F.explode("terms")).join(index.terms, ["dt", "token"]))
     score = bm25(F.col("idf"), F.col("frequency"), F.col("length"), F.col("mean_length"))
     scored = (
-        lookup(_postings_of(index, weighted), weighted, ["dt", "token"], "inner")
+        lookup(index.postings, weighted, ["dt", "token"], "inner")
         .groupBy(*_SEARCH, "order_detail_id")
         # Decimals add up to the same score in any order, so a retried task ranks as the first did.
         .agg(F.sum(score.cast("decimal(28,18)")).alias("score"))
     )
-    ranked = rank_within(scored, _SEARCH, by_relevance("order_detail_id"))
-    return lookup(ranked, index.sales.select(*sale_fields()), ["dt", "order_detail_id"], "inner")
+    return lookup(scored, index.sales.select(*_SALE_KEY, "user_gender", "user_age"), _SALE_KEY, "inner")
+
+
+def _summaries(hits: DataFrame) -> DataFrame:
+    """Per search, the `total` of its hits and their shares by age and by gender."""
+    counts = hits.groupBy(*_SEARCH, "user_gender", "user_age").agg(F.count("*").alias("sales"))
+
+    def of_facet(facet: str, shares: list[Column]) -> DataFrame:
+        values = terms_facet(counts, _SEARCH, f"user_{facet}", FACET_SIZES[facet], weight="sales")
+        return values.withColumnRenamed("doc_count", "sale_count").groupBy(*_SEARCH).agg(*shares)
+
+    return (
+        counts.groupBy(*_SEARCH)
+        .agg(F.sum("sales").alias("total"))
+        .join(of_facet("age", age_shares()), _SEARCH, "left")
+        .join(of_facet("gender", gender_shares()), _SEARCH, "left")
+    )
 
 
-def _shares(hits: DataFrame, facet: str, shares: list[Column]) -> DataFrame:
-    counts = terms_facet(hits, _SEARCH, f"user_{facet}", FACET_SIZES[facet])
-    return counts.withColumnRenamed("doc_count", "sale_count").groupBy(*_SEARCH).agg(*shares)
+def _pages(answers: DataFrame, hits: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales on each request's page, as `detail`. Hits are ranked only as deep as some page reaches."""
+    paged = answers.where("page_size > 0 AND skipped < total")
+    paged = paged.withColumn("last", F.expr("least(skipped + page_size, total)"))
+    (depth,) = paged.agg(F.zeroifnull(F.max("last"))).first()
+    ranked = first_ranks(hits.drop("user_gender", "user_age"), _SEARCH, by_relevance("order_detail_id"), depth)
+    places = paged.selectExpr("request_id", *_SEARCH, "explode(sequence(skipped + 1, last)) AS rank")
+    return (
+        lookup(lookup(places, ranked, [*_SEARCH, "rank"], "inner"), sales.select(*sale_fields()), _SALE_KEY, "inner")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", F.struct(*SALE).alias("sale"))))["sale"].alias("detail"))
+    )
 
 
 def answer_requests(index: SaleIndex, requests: DataFrame) -> DataFrame:
@@ -131,23 +182,9 @@ def answer_requests(index: SaleIndex, requests: DataFrame) -> DataFrame:
     Total and shares cover all hits. Requests with the same day and tokens share one search.
     """
     checked = _check_requests(requests)
-    hits = materialize(_ranked_hits(index, checked.where("error IS NULL").select(*_SEARCH).distinct()))
-    summaries = (
-        hits.groupBy(*_SEARCH)
-        .agg(F.count("*").alias("total"))
-        .join(_shares(hits, "age", age_shares()), _SEARCH, "left")
-        .join(_shares(hits, "gender", gender_shares()), _SEARCH, "left")
-    )
-    answers = materialize(lookup(checked, summaries, _SEARCH))
-    wanted = answers.where("page_size > 0 AND skipped < total").selectExpr(
-        "request_id", *_SEARCH, "explode(sequence(skipped + 1, least(skipped + page_size, total))) AS rank"
-    )
-    pages = (
-        lookup(wanted, hits, [*_SEARCH, "rank"], "inner")
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", F.struct(*SALE).alias("sale"))))["sale"].alias("detail"))
-    )
-    return answers.join(pages, "request_id", "left").selectExpr(
+    hits = materialize(_scored_hits(index, checked.where("error IS NULL").select(*_SEARCH).distinct()))
+    answers = materialize(lookup(checked, _summaries(hits), _SEARCH))
+    return answers.join(_pages(answers, hits, index.sales), "request_id", "left").selectExpr(
         "request_id",
         "error",
         "if(error IS NULL, coalesce(total, 0), NULL) AS total",
@@ -182,11 +219,5 @@ def sale_detail_search(
     fields = {"req_date": date, "startpage": startpage, "page_size": size, "keyword": keyword}
     request = store.spark.range(1, numPartitions=1).toDF("request_id")
     request = request.withColumns({name: F.lit(value) for name, value in fields.items()})
-    sales = store.read(SALES, [date])
-    if not indexed:
-        index = SaleIndex(sales, _postings(sales), _terms(_postings(sales)))
-    elif date in store.partitions(TERMS):
-        index = SaleIndex(sales, store.read(POSTINGS, [date]), store.read(TERMS, [date]))
-    else:
-        raise ValueError(f"the sales of {date} have not been indexed")
+    index = stored_index(store, request, [date]) if indexed else scanned_index(store.read(SALES, [date]), request)
     return as_responses(answer_requests(index, request)).select("total", "stat", "detail")

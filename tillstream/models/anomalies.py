@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import MINUTE, floor_div, local_day, local_time
+from tillstream.functions.clock import MINUTE, floor_div, hour_of_day, local_day
 from tillstream.operators.coupons import IS_CLAIM, VIEW
 from tillstream.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def device_day_signals(launches: DataFrame, events: DataFrame) -> DataFrame:
     columns = ["mid", "uid", "ts"]
     actions = launches.select(*columns).unionByName(events.select(*columns, "evid"), allowMissingColumns=True)
     counts = {"launches": "evid IS NULL", "events": "evid IS NOT NULL", "claims": IS_CLAIM, "views": f"evid = '{VIEW}'"}
-    at_night = F.hour(local_time("ts")).between(*NIGHT_HOURS)
+    at_night = hour_of_day("ts").between(*NIGHT_HOURS)
     return (
         actions.groupBy("mid", "uid", floor_div("ts", MINUTE))
         .agg(F.min("ts").alias("ts"), *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()])

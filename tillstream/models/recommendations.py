@@ -1,24 +1,26 @@
-"""Recommending products from what the same buyers bought around the same time.
+"""Recommending products from what buyers of the same taste bought.
 
-Each product that a buyer owns votes for others, with the chance that they stand near it in someone's
-purchases. Where a product has little history, its vote leans on overall popularity instead. A
-purchase is linked only to the few that follow it, so the work grows with the sales and not their square.
+Each best-seller founds a taste group out of its buyers. Every buyer then joins the one group under
+which their own products are likeliest, as in a mixture of multinomials, and is offered the likeliest
+products of that group that they lack. Every product is ranked for every group, and neither buyers
+nor products are ever paired with each other, so the work grows with the sales.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.keyed import lookup, top_rows, with_totals
+from tillstream.operators.keyed import lookup, top_rows
 from tillstream.operators.ordered import rank_within
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store, Table
 
-# How many following purchases count as near, and how many of a product's companions the model keeps.
-REACH, COMPANIONS = 8, 40
-# Popularity weighs as much in a product's vote as this many observed links.
-PRIOR_LINKS = 20
-# A buyer with more products than this is dealt into several sequences of about this length.
-SEQUENCE_LENGTH = 1000
+# A buyer's groups are the bits of one number. The first group has no founder; it stands for plain popularity.
+GROUPS = range(33)
+POPULAR = 0
+# Popularity weighs as much in a group's taste as this many purchases of its own.
+PRIOR_PURCHASES = 1000
 
 OWNED = ["user_id", "sku_id"]
 RECOMMENDATIONS = Table(
@@ -29,52 +31,62 @@ RECOMMENDATIONS = Table(
 HITS = Table("recommendation_hits", {"start": "string", "method": "string", "users": "bigint"})
 
 
-def _companions(owned: DataFrame) -> DataFrame:
-    """Per product, its commonest companions: the `vote` for each, and what is left to popularity."""
-    sequence = F.pmod(F.xxhash64("sku_id"), F.ceil(F.col("products") / SEQUENCE_LENGTH))
-    following = Window.partitionBy("user_id", sequence).orderBy("since", F.xxhash64(*OWNED)).rowsBetween(1, REACH)
-    links = (
-        owned.withColumn("near", F.collect_list("sku_id").over(following))
-        .selectExpr("sku_id", "explode(near) AS companion")
-        .selectExpr("inline(array(struct(sku_id, companion), struct(companion AS sku_id, sku_id AS companion)))")
-        .groupBy("sku_id", "companion")
-        .agg(F.count("*").alias("links"))
-    )
-    totals = links.groupBy("sku_id").agg((F.sum("links") + PRIOR_LINKS).alias("total"))
-    return (
-        top_rows(links, ["sku_id"], [F.desc("links"), "companion"], COMPANIONS)
-        .join(totals, "sku_id")
-        .selectExpr("sku_id", "rank", "companion", "links / total AS vote", f"{PRIOR_LINKS} / total AS undecided")
-    )
+def _array(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
 
 
-def _popular_candidates(owned: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """For each buyer, enough of the most popular products that `n` are left without their own."""
-    places = owned.select("user_id", "products").distinct()
-    places = places.selectExpr("user_id", f"explode(sequence(1, products + {n})) AS place")
-    return lookup(places, popularity, ["place"], "inner").select(*OWNED, "place")
+def _founders(owned: DataFrame) -> DataFrame:
+    """The buyers of the best-sellers, each in the `groups` of all those that they own."""
+    products = owned.groupBy("sku_id").count()
+    best_sellers = top_rows(products, [], [F.desc("count"), "sku_id"], max(GROUPS), "group")
+    founders = lookup(owned, best_sellers, ["sku_id"], "inner")
+    return founders.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, group)) AS groups"))
 
 
-def _recommend(owned: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    companions = materialize(_companions(owned))
-    votes = lookup(owned, companions, ["sku_id"], "inner").selectExpr("user_id", "companion AS sku_id", "vote")
-    leaning = (
-        lookup(owned, companions.where("rank = 1"), ["sku_id"])
-        .groupBy("user_id")
-        .agg(F.expr("sum(CAST(coalesce(undecided, 1) AS decimal(8, 7)))").alias("undecided"))
+def _tastes(members: DataFrame, purchases: int) -> tuple[DataFrame, list[int]]:
+    """Each product with its `fans` per group and its `prior` number of them, and each group's purchases."""
+    fans = _array("0L" if group == POPULAR else f"sum(bit_get(groups, {group}))" for group in GROUPS)
+    prior = F.count("*") * (PRIOR_PURCHASES / max(purchases, 1))
+    tastes = materialize(members.groupBy("sku_id").agg(fans.alias("fans"), prior.alias("prior")))
+    sizes = dict(tastes.select(F.posexplode("fans").alias("group", "count")).groupBy("group").sum("count").collect())
+    return tastes, [sizes.get(group, 0) + PRIOR_PURCHASES for group in GROUPS]
+
+
+def _choose_groups(members: DataFrame, tastes: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each buyer with their likeliest `group` and their number of `products`.
+
+    A buyer's own purchases do not count toward a group's taste, or nobody would leave their first group.
+    """
+    # Whole numbers add up alike in any order, so that every run chooses the same group.
+    likelihoods = _array(
+        f"sum(bigint(1e6 * ln((fans[{group}] - bit_get(groups, {group}) + prior) / {size})))"
+        for group, size in zip(GROUPS, sizes)
     )
-    candidates = (
-        votes.unionByName(_popular_candidates(owned, popularity, n).select(*OWNED), allowMissingColumns=True)
-        .unionByName(owned.select(*OWNED, F.lit(True).alias("has_it")), allowMissingColumns=True)
-        .groupBy(*OWNED)
-        # Decimals add up alike in any order, which keeps ties and ranks the same from run to run.
-        .agg(F.expr("sum(CAST(vote AS decimal(8, 7)))").alias("votes"), F.max("has_it").alias("has_it"))
-        .where("has_it IS NULL")
+    return (
+        lookup(members, tastes, ["sku_id"])
+        .groupBy("user_id")
+        .agg(likelihoods.alias("fit"), F.count("*").alias("products"))
+        .selectExpr("user_id", "int(array_position(fit, array_max(fit))) - 1 AS group", "products")
     )
-    scored = lookup(lookup(candidates, popularity, ["sku_id"]), leaning, ["user_id"]).withColumn(
-        "score", F.expr("double(coalesce(votes, 0)) + double(undecided) * share")
+
+
+def _charts(tastes: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every product's `place` in every group, by its `score`: its chance of being the group's next purchase."""
+    scores = tastes.select("sku_id", "prior", F.posexplode("fans").alias("group", "count")).select(
+        "group", "sku_id", (F.expr("count + prior") / F.lit(sizes)[F.col("group")]).alias("score")
     )
-    return top_rows(scored, ["user_id"], [F.desc("score"), "sku_id"], n)
+    return rank_within(scores, ["group"], [F.desc("score"), "sku_id"], "place")
+
+
+def _offers(buyers: DataFrame, charts: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+    """Each buyer's first `n` new products by `method`: from their group's chart, and from the popular one.
+
+    A buyer's own products can fill no more places than they number, so the rest of a chart need not be read.
+    """
+    methods = f"stack(2, 'model', group, 'popular', {POPULAR}) AS (method, group)"
+    places = buyers.selectExpr("user_id", methods, f"explode(sequence(1, products + {n})) AS place")
+    unowned = lookup(places, charts, ["group", "place"], "inner").join(owned, OWNED, "left_anti")
+    return top_rows(unowned, ["user_id", "method"], ["place"], n).select("method", *RECOMMENDATIONS.schema)
 
 
 def recommend_products(store: Store, sales: DataFrame, start: str, n: int = 10) -> DataFrame:
@@ -83,21 +95,19 @@ def recommend_products(store: Store, sales: DataFrame, start: str, n: int = 10)
     Also stores how many buyers later bought one of them, and how many one of the `n` most popular.
     """
     known = sales.where("user_id IS NOT NULL AND sku_id IS NOT NULL")
-    purchases = materialize(known.groupBy(*OWNED).agg(F.min("create_time").alias("since")))
-    earlier = purchases.where(F.col("since") < start)
-    owned = materialize(with_totals(earlier, ["user_id"], F.count("*").alias("products")))
-    buyers = owned.groupBy("sku_id").agg((F.count("*") / max(owned.count(), 1)).alias("share"))
-    popularity = materialize(rank_within(buyers, [], [F.desc("share"), "sku_id"], "place"))
-    recommended = store.reload(RECOMMENDATIONS, _recommend(owned, popularity, n))
-
-    unowned = _popular_candidates(owned, popularity, n).join(owned, OWNED, "left_anti")
-    offers = recommended.select(*OWNED, F.lit("model").alias("method")).unionByName(
-        top_rows(unowned, ["user_id"], ["place"], n).select(*OWNED, F.lit("popular").alias("method"))
-    )
+    first_purchases = materialize(known.groupBy(*OWNED).agg(F.bool_or(F.col("dt") < start).alias("before_start")))
+    owned = first_purchases.where("before_start").select(*OWNED)
+    purchases = owned.count()
+
+    founding = materialize(lookup(owned, _founders(owned), ["user_id"]).fillna({"groups": 0}))
+    buyers = materialize(_choose_groups(founding, *_tastes(founding, purchases)))
+    settled = lookup(owned, buyers.selectExpr("user_id", "shiftleft(1L, group) AS groups"), ["user_id"])
+    offers = materialize(_offers(buyers, _charts(*_tastes(settled, purchases)), owned, n))
+
     hits = (
-        offers.join(purchases.where(F.col("since") >= start), OWNED, "left")
+        offers.join(first_purchases.where("NOT before_start"), OWNED, "left")
         .groupBy("method")
-        .agg(F.expr("count(DISTINCT if(since IS NULL, NULL, user_id)) AS users"))
+        .agg(F.expr("count(DISTINCT if(before_start IS NULL, NULL, user_id)) AS users"))
     )
     store.write(HITS, hits.withColumn("start", F.lit(start)))
-    return recommended
+    return store.reload(RECOMMENDATIONS, offers.where("method = 'model'"))

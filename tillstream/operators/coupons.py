@@ -51,9 +51,9 @@ def sliding_events(events: DataFrame, rule: CouponRule = DEFAULT_RULE, time: str
     return rule.windows.spread(events.select(*needed), time)
 
 
-def coupon_accounts(windowed: DataFrame) -> DataFrame:
+def coupon_accounts(windowed: DataFrame, block: str = "block") -> DataFrame:
     """Per device, account and block: the windows in which it was `active`, `claimed` and `viewed`."""
-    return windowed.groupBy("mid", "uid", "block").agg(
+    return windowed.groupBy("mid", "uid", block).agg(
         F.bit_or("mask").alias("active"),
         F.expr(f"bit_or(if({IS_CLAIM}, mask, 0))").alias("claimed"),
         F.expr(f"bit_or(if(evid = '{VIEW}', mask, 0))").alias("viewed"),
@@ -99,46 +99,61 @@ def throttle_alerts(windows: DataFrame, period: int = MINUTE) -> DataFrame:
     return latest(by_period, ["mid", "_period"], ["window_end"]).drop("_period")
 
 
-def claims_in(windowed: DataFrame, windows: DataFrame, *groups: str) -> DataFrame:
-    """The coupon events in the given windows of their device, with `mask` cut down to those windows."""
+def events_in(windowed: DataFrame, windows: DataFrame, *groups: str) -> DataFrame:
+    """The events in the given windows of their device, with `mask` cut down to those windows.
+
+    With `groups`, which are columns of the windows, an event comes once for each group that it is in.
+    """
     chosen = windows.groupBy("mid", "block", *groups).agg(mask_of_windows().alias("_chosen"))
     return (
-        lookup(windowed.where(IS_CLAIM), chosen, ["mid", "block"], "inner")
+        lookup(windowed, chosen, ["mid", "block"], "inner")
         .withColumn("mask", F.expr("mask & _chosen"))
         .where("mask != 0")
         .drop("_chosen")
     )
 
 
-def claimer_events(
-    windowed: DataFrame, windows: DataFrame, rule: CouponRule, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """One row per given window and event of one of its claimers.
+def claims_in(windowed: DataFrame, windows: DataFrame, *groups: str) -> DataFrame:
+    """The coupon events among `events_in` the given windows."""
+    return events_in(windowed.where(IS_CLAIM), windows, *groups)
+
+
+def claimer_events(windowed: DataFrame, windows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All events of the given windows' claimers, with `mask` cut down to the windows they claimed in.
 
     `keep` stores the claimers. They are few next to the events, and once Spark knows their size it
     can pick the events out without shuffling them.
     """
     account = ["mid", "uid", "block"]
     claimers = keep(claims_in(windowed, windows).groupBy(*account).agg(F.bit_or("mask").alias("claimed")))
-    theirs = lookup(windowed, claimers, account, "inner").withColumn("mask", F.expr("mask & claimed"))
-    return rule.windows.each_window(theirs, "mask")
+    theirs = lookup(windowed, claimers, account, "inner")
+    return theirs.withColumn("mask", F.expr("mask & claimed")).where("mask != 0").drop("claimed")
 
 
-def _describe_windows(evidence: DataFrame, detail: Column) -> DataFrame:
-    return evidence.groupBy("mid", "window_end").agg(
-        # The struct keeps the guests' null, which a set of plain values would drop.
-        F.expr("sort_array(collect_set(struct(uid))).uid AS uids"),
-        F.expr(f"sort_array(collect_set(if({IS_CLAIM}, itemid, NULL))) AS item_ids"),
-        detail,
+def _describe_windows(evidence: DataFrame, rule: CouponRule, detail: Column) -> DataFrame:
+    return (
+        rule.windows.each_window(evidence, "mask")
+        .groupBy("mid", "window_end")
+        .agg(
+            # The struct keeps the guests' null, which a set of plain values would drop.
+            F.expr("sort_array(collect_set(struct(uid))).uid AS uids"),
+            F.expr(f"sort_array(collect_set(if({IS_CLAIM}, itemid, NULL))) AS item_ids"),
+            detail,
+        )
     )
 
 
-def describe_alerts(evidence: DataFrame, ts: Column) -> DataFrame:
-    """One alert, timed `ts`, per window of `claimer_events`: its accounts, items and actions in order."""
+def _addressed(alerts: DataFrame, ts: Column) -> DataFrame:
+    return alerts.withColumns({"ts": ts, "alert_id": alert_id("mid", ts), "alert_date": local_day(ts)})
+
+
+def describe_alerts(evidence: DataFrame, rule: CouponRule, ts: Column | None = None) -> DataFrame:
+    """One alert per window of `claimer_events`, with its accounts, its items and its actions in order.
+
+    An alert is timed `ts`, or else at the end of its window.
+    """
     actions = F.expr("sort_array(collect_list(struct(ts, uid, evid))).evid AS events")
-    return _describe_windows(evidence, actions).withColumns(
-        {"ts": ts, "alert_id": alert_id("mid", ts), "alert_date": local_day(ts)}
-    )
+    return _addressed(_describe_windows(evidence, rule, actions), F.col("window_end") if ts is None else ts)
 
 
 def coupon_alerts(
@@ -146,14 +161,20 @@ def coupon_alerts(
 ) -> DataFrame:
     """The alerts to store: one per device and minute, timed at the end of its last alerting window."""
     windows = throttle_alerts(alerting_windows(windowed, rule))
-    return describe_alerts(claimer_events(windowed, windows, rule, keep), F.col("window_end"))
+    return describe_alerts(claimer_events(windowed, windows, keep), rule)
+
+
+def brief_alerts(windowed: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
+    """The same alerts without their lists of actions, which saves a pass over all events."""
+    claims = claims_in(windowed, materialize(throttle_alerts(alerting_windows(windowed, rule))))
+    return _addressed(_describe_windows(claims, rule, F.lit(None).alias("events")), F.col("window_end"))
 
 
-def summarize_windows(evidence: DataFrame) -> DataFrame:
+def summarize_windows(evidence: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
     """Every window of `claimer_events` with its accounts and items, and whether its alert is `stored`."""
     last_of_minute = F.max("ts").over(Window.partitionBy("alert_id"))
     return (
-        _describe_windows(evidence, F.count("*").alias("event_count"))
+        _describe_windows(evidence, rule, F.count("*").alias("event_count"))
         .withColumnRenamed("window_end", "ts")
         .select("mid", "ts", alert_id("mid", "ts").alias("alert_id"), "uids", "item_ids", "event_count")
         .withColumn("stored", F.col("ts") == last_of_minute)
@@ -180,7 +201,7 @@ def alerted_devices(alerts: DataFrame) -> DataFrame:
 
 def flagged_accounts(windowed: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
     """Each account that an alerting window names, with the end of the first such window."""
-    claims = claims_in(windowed.where("uid IS NOT NULL"), alerting_windows(windowed, rule))
+    claims = claims_in(windowed.where("uid IS NOT NULL"), materialize(alerting_windows(windowed, rule)))
     return rule.windows.each_window(claims, "mask").groupBy("uid").agg(F.min("window_end").alias("flagged_ts"))
 
 

@@ -145,7 +145,7 @@ def _extrapolate(vector: DataFrame, previous: DataFrame) -> DataFrame:
     return both.selectExpr("node", f"mass + {stride or 0.0}D * (mass - old_mass) AS mass")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, steps_per_pass: int = 4) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, steps_per_pass: int = 8) -> DataFrame:
     """The long-run share of visits of each `node`, over weighted edges (`source`, `target`, `weight`).
 
     The mass that dead ends lose would return evenly to all nodes, so it only changes the scale, which

@@ -10,9 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.keyed import Order, lookup
+from tillstream.operators.keyed import Order, lookup, top_rows
 from tillstream.sources.scratch import materialize
 
+# Up to this many rows per group, Spark by default applies a rank limit before the shuffle.
+MAX_PUSHED_LIMIT = 1000
+
 
 def _over_earlier_rows(
     rows: DataFrame,
@@ -61,3 +64,10 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str =
     """
     pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()))
     return running_sum(pieces, keys, "_piece", order, F.lit(1), name).drop("_piece")
+
+
+def first_ranks(rows: DataFrame, keys: Sequence[str], order: Order, depth: int) -> DataFrame:
+    """The first `depth` rows of each group with their `rank`. Only a deep limit costs a full sort."""
+    if depth <= MAX_PUSHED_LIMIT:
+        return top_rows(rows, keys, order, depth)
+    return rank_within(rows, keys, order).where(F.col("rank") <= depth)

@@ -74,12 +74,12 @@ def join_orders_lines(orders: DataFrame, lines: DataFrame, limit: int = WAIT_LIM
     )
 
 
-def _buyer_columns(buyer: Column) -> dict[str, Column]:
+def _buyer_columns(buyer: Column, as_of: Column | str = "dt") -> dict[str, Column]:
     return {
         "buyer_known": buyer.isNotNull(),
         "user_gender": buyer["gender"],
         "user_level": buyer["user_level"],
-        "user_age": age_years(buyer["birthday"], "dt"),
+        "user_age": age_years(buyer["birthday"], as_of),
     }
 
 
@@ -88,10 +88,13 @@ def _buyers(users: DataFrame, *columns: Column) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), buyer.alias("_buyer"), *columns)
 
 
-def enrich_sales(sales: DataFrame, users: DataFrame) -> DataFrame:
-    """Set each sale's buyer fields from current users. An unknown buyer has age 0 and nothing else."""
+def enrich_sales(sales: DataFrame, users: DataFrame, as_of: Column | str = "dt") -> DataFrame:
+    """Set each sale's buyer fields from current users, with the age on the day `as_of`.
+
+    An unknown buyer has age 0 and nothing else.
+    """
     joined = lookup(sales, _buyers(users), ["user_id"])
-    return joined.withColumns(_buyer_columns(F.col("_buyer"))).drop("_buyer")
+    return joined.withColumns(_buyer_columns(F.col("_buyer"), as_of)).drop("_buyer")
 
 
 def enrich_as_first_written(sales: DataFrame, user_versions: DataFrame) -> DataFrame:

@@ -101,20 +101,17 @@ def postings(docs: DataFrame, field: str, collection: str, doc_id: str) -> DataF
 
 
 def term_statistics(posted: DataFrame, collection: str) -> DataFrame:
-    """From postings: per collection and token, the counts and the `idf` that scoring needs."""
+    """From postings: per collection and token, the counts and the `idf` that scoring needs.
+
+    Every text has one posting of ordinal 0, and those alone give the size and mean length of a collection.
+    """
     terms = posted.groupBy(collection, "token").agg(
-        F.count("*").alias("doc_count"),
-        F.sum("frequency").alias("occurrences"),
-        # Every text has one first token, so these counts add up to the collection's documents.
-        F.expr("count_if(ordinal = 0)").alias("opens"),
+        F.count("*").alias("doc_count"), F.sum("frequency").alias("occurrences")
     )
-    return (
-        with_totals(
-            terms,
-            [collection],
-            F.sum("opens").alias("collection_docs"),
-            F.expr("sum(occurrences) / sum(opens)").alias("mean_length"),
-        )
-        .withColumn("idf", inverse_document_frequency(F.col("doc_count"), F.col("collection_docs")))
-        .drop("opens")
+    collections = (
+        posted.where("ordinal = 0")
+        .groupBy(collection)
+        .agg(F.count("*").alias("collection_docs"), F.avg("length").alias("mean_length"))
     )
+    idf = inverse_document_frequency(F.col("doc_count"), F.col("collection_docs"))
+    return lookup(terms, collections, [collection]).withColumn("idf", idf)

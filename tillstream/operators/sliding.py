@@ -82,7 +82,7 @@ def mask_of_windows() -> Column:
     return F.expr("bit_or(shiftleft(1L, bit))")
 
 
-def count_per_window(mask: str, weight: str = "1") -> Column:
+def count_per_window(mask: str, weight: str = "1", size: int = BLOCK) -> Column:
     """Aggregate: for each window of a block, how many masks hold it. Index the array with `bit`."""
-    sums = ", ".join(f"sum(bit_get(`{mask}`, {bit}) * {weight})" for bit in range(BLOCK))
+    sums = ", ".join(f"sum(bit_get(`{mask}`, {bit}) * {weight})" for bit in range(size))
     return F.expr(f"array({sums})")

@@ -1,8 +1,9 @@
 """Ready-made runs over a folder of input tables, by subject.
 
 Each subject's `queries` module holds functions of `(spark, data_dir)` that return a DataFrame. Those
-that store tables or run a streaming job do so in a fresh folder below `spark.checkpoint.dir`. Where
-plain SQL can state a result, it lies beside the module under the function's name.
+that store tables or run a streaming job do so below their `target`, or else in a fresh folder below
+`spark.checkpoint.dir`. Where plain SQL can state a result, it lies beside the module under the
+function's name.
 """
 
 # The predictive queries learn from the days before this one and are measured on the week that it begins.

@@ -12,15 +12,15 @@ from tillstream.streaming.users import start_user_job
 from tillstream.tables import USER_HISTORY, USERS
 
 
-def user_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_dimension_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The user table after the whole user topic: the latest five public fields of every account."""
-    return replay(spark, start_user_job, data_dir, "topic_messages").read(USERS).select(*USER)
+    return replay(spark, start_user_job, data_dir, "topic_messages", target=target).read(USERS).select(*USER)
 
 
-def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of every account's public fields, with the period in which it held."""
     versions = accounts.user_history(History(spark, data_dir).user_messages())
-    return Store.scratch(spark, "user-history").reload(USER_HISTORY, versions)
+    return Store(spark, target).reload(USER_HISTORY, versions)
 
 
 def buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,6 @@ def buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.buyer_profiles(history.users(), history.launches(), history.events(), history.orders())
 
 
-def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_segments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Buyers divided into five segments by how recently, how often and how much they order."""
-    return segment_buyers(Store.scratch(spark, "segments"), History(spark, data_dir).orders())
+    return segment_buyers(Store(spark, target), History(spark, data_dir).orders())

@@ -1,4 +1,4 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made queries and the stored tables by name."""
 
 import importlib
 import inspect
@@ -7,7 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillstream import plans
+from tillstream import jobs, models, plans, streaming, tables
+from tillstream.sources.store import Table
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -20,3 +21,23 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_tables() -> dict[str, Table]:
+    """The tables that jobs and models write, apart from each job's own rejects and reports."""
+    modules = [
+        importlib.import_module(f"{package.__name__}.{found.name}")
+        for package in (jobs, models, streaming)
+        for found in pkgutil.iter_modules(package.__path__)
+    ]
+    values = [value for module in (tables, *modules) for value in vars(module).values()]
+    return {value.name: value for value in values if isinstance(value, Table)}
+
+
+def find_table(name: str) -> Table:
+    """The table stored in the folder of this name, such as `orders` or `rejects/gmv`."""
+    job = name.partition("/")[2]
+    of_job = {table.name: table for table in (tables.rejects_of(job), tables.reports_of(job), tables.ledger_of(job))}
+    if table := (all_tables() | of_job).get(name):
+        return table
+    raise ValueError(f"there is no table {name!r}")

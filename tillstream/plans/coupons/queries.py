@@ -25,35 +25,37 @@ def _windowed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return coupons.sliding_events(History(spark, data_dir).events())
 
 
-def coupon_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_alert_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The alerts after the whole event topic: three claimers on a device in five minutes, none browsing."""
-    return replay(spark, start_alert_job, data_dir, "topic_messages").read(ALERTS)
+    return replay(spark, start_alert_job, data_dir, "topic_messages", target=target).read(ALERTS)
 
 
-def coupon_alert_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_alert_wall_clock(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Alerts over windows of arrival time, raised at once and stamped with the current time."""
-    return replay(spark, start_wall_clock_alert_job, data_dir, "topic_messages").read(WALL_CLOCK_ALERTS)
+    store = replay(spark, start_wall_clock_alert_job, data_dir, "topic_messages", target=target)
+    return store.read(WALL_CLOCK_ALERTS)
 
 
-def closed_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_alert_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The alerting windows that a one-minute watermark has closed, each reported once and for good."""
-    return replay(spark, start_watermarked_alert_job, data_dir, "topic_messages").read(CLOSED_ALERT_WINDOWS)
+    store = replay(spark, start_watermarked_alert_job, data_dir, "topic_messages", target=target)
+    return store.read(CLOSED_ALERT_WINDOWS)
 
 
-def posts_to_alerted_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_to_alerted_devices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each day's alerted devices, all the way from posted logs through the event topic."""
-    return coupons.alerted_devices(replay_chain(spark, "alerts", data_dir, "log_posts").read(ALERTS))
+    return coupons.alerted_devices(replay_chain(spark, "alerts", data_dir, "log_posts", target).read(ALERTS))
 
 
-def coupon_alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_alert_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every alerting window of the whole history, and which of them are stored as alerts."""
-    return backfill_alerts(Store.scratch(spark, "alert-backfill"), History(spark, data_dir).events())
+    return backfill_alerts(Store(spark, target), History(spark, data_dir).events())
 
 
 def top_alert_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten items that appear in the most stored alerts."""
-    alerts = coupons.coupon_alerts(_windowed_events(spark, data_dir))
-    return coupons.top_alert_items(Store.scratch(spark, "alerts").reload(ALERTS, alerts))
+    alerts = coupons.brief_alerts(_windowed_events(spark, data_dir))
+    return coupons.top_alert_items(Store(spark).reload(ALERTS, alerts))
 
 
 def coupon_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,21 +74,22 @@ def alerted_account_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged_revenue(History(spark, data_dir).orders(), flags)
 
 
-def alert_stage_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_stage_counts_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The load on the alert job: events, accounts and claimers in every sliding window."""
-    store = replay(spark, event_jobs.start_window_load_job, data_dir, "event_logs")
+    store = replay(spark, event_jobs.start_window_load_job, data_dir, "event_logs", target=target)
     return store.read(event_jobs.WINDOW_LOAD).drop("day")
 
 
-def trending_coupon_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_coupon_items_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every five minutes, the ten items with the most coupon claims in the last hour."""
-    store = replay(spark, event_jobs.start_trending_job, data_dir, "event_logs")
+    store = replay(spark, event_jobs.start_trending_job, data_dir, "event_logs", target=target)
     return store.read(event_jobs.TRENDING_ITEMS).drop("day")
 
 
-def roaming_accounts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def roaming_accounts_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The accounts that claim coupons on three or more devices, which the per-device rule cannot see."""
-    return replay(spark, event_jobs.start_roaming_job, data_dir, "event_logs").read(event_jobs.ROAMING_ACCOUNTS)
+    store = replay(spark, event_jobs.start_roaming_job, data_dir, "event_logs", target=target)
+    return store.read(event_jobs.ROAMING_ACCOUNTS)
 
 
 def coupon_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +109,12 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(claims, ["mid", "uid", "itemid"]).withColumnRenamed("estimate", "claims")
 
 
-def abuse_device_classifier(spark: SparkSession, data_dir: str, start: str = VERDICT_HOLDOUT_START) -> DataFrame:
+def abuse_device_classifier(
+    spark: SparkSession, data_dir: str, start: str = VERDICT_HOLDOUT_START, target: str | None = None
+) -> DataFrame:
     """An abuse score for every device, learned from the verdicts given before `start`."""
     history = History(spark, data_dir)
-    return score_devices(Store.scratch(spark, "abuse-model"), history.events(), history.table("device_reviews"), start)
+    return score_devices(Store(spark, target), history.events(), history.table("device_reviews"), start)
 
 
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

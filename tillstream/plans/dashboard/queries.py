@@ -11,7 +11,7 @@ from tillstream.streaming.replay import replay
 
 
 def _loaded_store(spark: SparkSession, data_dir: str) -> Store:
-    store, history = Store.scratch(spark, "dashboard"), History(spark, data_dir)
+    store, history = Store(spark), History(spark, data_dir)
     load_tables(store, history.launches(), history.orders())
     return store
 
@@ -29,6 +29,6 @@ def realtime_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return series
 
 
-def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The hourly figures as the live job leaves them, corrected for late launches and changed orders."""
-    return hourly_figures(replay(spark, start_dashboard_job, data_dir, "topic_messages"))
+    return hourly_figures(replay(spark, start_dashboard_job, data_dir, "topic_messages", target=target))

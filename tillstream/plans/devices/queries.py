@@ -28,19 +28,20 @@ def _first_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.first_launches(History(spark, data_dir).launches())
 
 
-def dau_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dau_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The first-launch table after the whole launch topic: one row per device and day."""
-    return _first_launch_table(replay(spark, start_dau_job, data_dir, "topic_messages"))
+    return _first_launch_table(replay(spark, start_dau_job, data_dir, "topic_messages", target=target))
 
 
-def watermarked_dau_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermarked_dau_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The first-launch table as the variant with bounded state in Spark's state store keeps it."""
-    return _first_launch_table(replay(spark, start_watermarked_dau_job, data_dir, "topic_messages"))
+    store = replay(spark, start_watermarked_dau_job, data_dir, "topic_messages", target=target)
+    return _first_launch_table(store)
 
 
-def posts_to_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_to_active_devices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Hourly active and new devices, all the way from posted logs through the launch topic."""
-    store = replay_chain(spark, "active-devices", data_dir, "log_posts")
+    store = replay_chain(spark, "active-devices", data_dir, "log_posts", target)
     return activity.count_devices(store.read(FIRST_LAUNCHES), "log_hour")
 
 
@@ -51,7 +52,7 @@ def dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_launch_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the launches that came on their own day, merge in the later ones, and show what changed."""
-    store, launches = Store.scratch(spark, "late-merge"), History(spark, data_dir).launches()
+    store, launches = Store(spark), History(spark, data_dir).launches()
     is_late = F.coalesce(local_day(F.unix_millis("arrived_at")) > F.col("log_date"), F.lit(False))
     before = store.reload(FIRST_LAUNCHES, activity.first_launches(launches.where(~is_late)))
     merge_launches(store, launches.where(is_late))
@@ -68,9 +69,9 @@ def launch_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.launch_stage_counts(read_table(spark, data_dir, "startup_logs"))
 
 
-def new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_devices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every device under the day it first appeared, with the account, area and version it started on."""
-    return audiences.store_new_devices(Store.scratch(spark, "new-devices"), History(spark, data_dir).launches())
+    return audiences.store_new_devices(Store(spark, target), History(spark, data_dir).launches())
 
 
 def dau_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,30 +89,33 @@ def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rolling_active(History(spark, data_dir).launches())
 
 
-def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_sessions_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each device's launches and events, grouped into sessions that end after 30 idle minutes."""
-    return replay(spark, start_session_job, data_dir, "startup_logs", "event_logs").read(SESSIONS).select(*SESSION)
+    store = replay(spark, start_session_job, data_dir, "startup_logs", "event_logs", target=target)
+    return store.read(SESSIONS).select(*SESSION)
 
 
-def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_devices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimated daily, weekly and monthly devices per channel, from stored daily sketches."""
-    store = Store.scratch(spark, "channel-sketches")
+    store = Store(spark, target)
     audiences.store_channel_sketches(store, History(spark, data_dir).launches())
     return audiences.active_devices(store)
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """For every two days, the estimated devices active on both and on either, from stored sketches."""
-    store = Store.scratch(spark, "audience-sketches")
+    store = Store(spark, target)
     audiences.store_audience_sketches(store, History(spark, data_dir).launches())
     return audiences.audience_overlaps(store)
 
 
-def approx_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_new_devices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each day's new devices, counted against a stored Bloom filter instead of all earlier ids."""
-    return audiences.count_new_devices(Store.scratch(spark, "seen-filter"), History(spark, data_dir).launches())
+    return audiences.count_new_devices(Store(spark, target), History(spark, data_dir).launches())
 
 
-def device_return_prediction(spark: SparkSession, data_dir: str, start: str = HOLDOUT_START) -> DataFrame:
+def device_return_prediction(
+    spark: SparkSession, data_dir: str, start: str = HOLDOUT_START, target: str | None = None
+) -> DataFrame:
     """For each device known before `start`, the chance that it is active in the week from then on."""
-    return predict_returns(Store.scratch(spark, "return-model"), History(spark, data_dir).launches(), start)
+    return predict_returns(Store(spark, target), History(spark, data_dir).launches(), start)

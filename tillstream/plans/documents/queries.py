@@ -3,39 +3,35 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.jobs import collections
-from tillstream.operators.search import best_hits, match_text, score_matches, terms_facet
 from tillstream.parallel import background
-from tillstream.schemas import ADDRESS, EMPLOYEE
 from tillstream.sources.history import History
-from tillstream.sources.inputs import read_table, table_path
+from tillstream.sources.inputs import read_table
 from tillstream.sources.scratch import scratch_folder
 from tillstream.sources.store import Store
 from tillstream.streaming.documents import start_document_job
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.replay import replay
 
 KEYWORD = "购物"
 
 
-def document_put_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_put_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The collections after typed and raw JSON documents were written under explicit ids."""
     typed, actions = read_table(spark, data_dir, "staff_docs"), read_table(spark, data_dir, "doc_actions")
-    return collections.put_documents(Store.scratch(spark, "put-documents"), typed, actions)
+    return collections.put_documents(Store(spark, target), typed, actions)
 
 
-def document_bulk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_bulk_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The collections after the whole feed of bulk upserts and deletes."""
-    store = Store.scratch(spark, "documents")
+    store = Store(spark, target)
     collections.load_documents(store, read_table(spark, data_dir, "staff_docs"))
-    start_document_job(spark, table_path(data_dir, "doc_actions"), store.path, CATCH_UP).awaitTermination()
-    return collections.current_documents(store)
+    return collections.current_documents(replay(spark, start_document_job, data_dir, "doc_actions", target=store.path))
 
 
-def bulk_write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_write_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """For each bulk request, how many items landed and why the others failed."""
-    return collections.sort_bulk_items(Store.scratch(spark, "bulk-items"), read_table(spark, data_dir, "doc_actions"))
+    return collections.sort_bulk_items(Store(spark, target), read_table(spark, data_dir, "doc_actions"))
 
 
 def document_search_hits(
@@ -47,20 +43,14 @@ def document_search_hits(
     size: int = 10,
 ) -> DataFrame:
     """The best hits for a keyword with the hit total and the best score; in all collections by default."""
-    documents = read_table(spark, data_dir, "staff_docs")
-    if index_names:
-        documents = documents.where(F.col("index_name").isin(*index_names))
-    hits = best_hits(score_matches(documents, field, keyword, "index_name"), list(ADDRESS), size)
-    return hits.select("rank", *ADDRESS, "score", *EMPLOYEE, "total", "max_score")
+    return collections.search_documents(read_table(spark, data_dir, "staff_docs"), field, keyword, index_names, size)
 
 
 def document_search_facets(
     spark: SparkSession, data_dir: str, field: str = "hobby", keyword: str = KEYWORD
 ) -> DataFrame:
     """The employees who match a keyword, counted by gender, with their mean age."""
-    hits = match_text(read_table(spark, data_dir, "staff_docs"), field, keyword)
-    facet = terms_facet(hits, [], "gender", 10, F.avg("age").alias("avg_age"))
-    return facet.select("gender", "rank", "doc_count", "avg_age")
+    return collections.gender_facet(read_table(spark, data_dir, "staff_docs"), field, keyword)
 
 
 def all_collections_scan(spark: SparkSession, data_dir: str) -> DataFrame:

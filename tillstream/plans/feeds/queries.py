@@ -19,10 +19,11 @@ from tillstream.streaming.replay import replay
 from tillstream.streaming.runner import CATCH_UP
 
 
-def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_ingest_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The launch and event topics after all posted logs have been stamped, routed and archived."""
     ts = F.unix_millis("arrived_at")
-    return replay(spark, start_log_ingest, data_dir, "log_posts").read(PUBLISHED).select(
+    store = replay(spark, start_log_ingest, data_dir, "log_posts", target=target)
+    return store.read(PUBLISHED).select(
         F.col("msg_offset").alias("post_id"),
         "topic",
         ts.alias("ts"),
@@ -32,9 +33,10 @@ def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_ingest_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The order, line and user topics after the whole change log has been turned into messages."""
-    return replay(spark, start_change_ingest, data_dir, "change_entries").read(PUBLISHED).selectExpr(
+    store = replay(spark, start_change_ingest, data_dir, "change_entries", target=target)
+    return store.read(PUBLISHED).selectExpr(
         "msg_offset AS seq",
         "row_pos",
         "topic",
@@ -44,27 +46,28 @@ def change_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def change_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_table_mirror(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The present rows of every shop table, with the updates and deletes that the topics leave out."""
-    return mirrored_rows(replay(spark, start_mirror_job, data_dir, "change_entries"))
+    return mirrored_rows(replay(spark, start_mirror_job, data_dir, "change_entries", target=target))
 
 
-def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_dedup_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The event stream without its redelivered and resent copies."""
-    return replay(spark, start_dedup_job, data_dir, "event_logs").read(CLEAN_EVENTS).drop("log_date")
+    store = replay(spark, start_dedup_job, data_dir, "event_logs", target=target)
+    return store.read(CLEAN_EVENTS).drop("log_date")
 
 
-def log_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_archive_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive the posts as text, recover the logs from the archive alone, and account for every line."""
-    store = Store.scratch(spark, "archive")
+    store = Store(spark, target)
     archive_logs(store, read_table(spark, data_dir, "log_posts"))
     replay_archive(store)
     return replay_summary(store)
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every message of the five topics that no job can use, with the reason."""
-    return quarantine_messages(Store.scratch(spark, "quarantine"), read_table(spark, data_dir, "topic_messages"))
+    return quarantine_messages(Store(spark, target), read_table(spark, data_dir, "topic_messages"))
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +89,9 @@ def log_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_profile(launches.unionByName(events))
 
 
-def stream_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_health_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the five topic jobs side by side and report how well each keeps to its batch interval."""
-    store, source = Store.scratch(spark, "health"), table_path(data_dir, "topic_messages")
+    store, source = Store(spark, target), table_path(data_dir, "topic_messages")
     queries = {name: job.start(spark, source, store.path, CATCH_UP) for name, job in WATCHED_JOBS.items()}
     for query in queries.values():
         query.awaitTermination()

@@ -17,15 +17,16 @@ from tillstream.streaming.replay import replay, replay_chain
 from tillstream.tables import ORDERS
 
 
-def gmv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def gmv_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The order table after the whole order topic: each order's latest usable version, phone masked."""
-    orders = replay(spark, start_gmv_job, data_dir, "topic_messages").read(ORDERS)
+    orders = replay(spark, start_gmv_job, data_dir, "topic_messages", target=target).read(ORDERS)
     return orders.withColumn("total_amount", F.col("total_amount").cast("double")).drop(*POSITION)
 
 
-def changes_to_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def changes_to_hourly_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Hourly revenue, all the way from the change log through the order topic and the order table."""
-    return revenue.gmv_by_hour(replay_chain(spark, "revenue", data_dir, "change_entries").read(ORDERS))
+    store = replay_chain(spark, "revenue", data_dir, "change_entries", target)
+    return revenue.gmv_by_hour(store.read(ORDERS))
 
 
 def gmv_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,9 @@ def gmv_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all order versions as they arrived, compact them to one row each, and account for every day."""
-    appended = Store.scratch(spark, "appended-orders")
+    appended = Store(spark)
     append_orders(appended, normalize_orders(History(spark, data_dir).order_messages()))
-    return compact_orders(appended, Store.scratch(spark, "compacted-orders"))
+    return compact_orders(appended, Store(spark))
 
 
 def phone_mask_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,8 @@ def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.amount_quantiles(History(spark, data_dir).orders(), "create_date", "payment_way")
 
 
-def hourly_revenue_forecast(spark: SparkSession, data_dir: str, start: str = HOLDOUT_START) -> DataFrame:
+def hourly_revenue_forecast(
+    spark: SparkSession, data_dir: str, start: str = HOLDOUT_START, target: str | None = None
+) -> DataFrame:
     """The expected revenue of each hour of the week from `start`, beside what it turned out to be."""
-    return forecast_week(Store.scratch(spark, "forecast"), History(spark, data_dir).orders(), start)
+    return forecast_week(Store(spark, target), History(spark, data_dir).orders(), start)

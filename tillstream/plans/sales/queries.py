@@ -12,53 +12,61 @@ from tillstream.operators import sales
 from tillstream.operators.baskets import frequent_sets
 from tillstream.operators.search import match_text, page_hits, score_matches
 from tillstream.plans import HOLDOUT_START
+from tillstream.schemas import SALE
 from tillstream.sources.history import History
-from tillstream.sources.inputs import table_path
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store
 from tillstream.streaming.replay import replay, replay_chain
-from tillstream.streaming.runner import CATCH_UP
 from tillstream.streaming.sales import ARRIVAL, UNMATCHED, start_sale_job, start_unmatched_job
 from tillstream.streaming.users import start_user_job
+from tillstream.streaming.watermarked import start_watermarked_sale_job
 from tillstream.tables import SALES
 
 KEYWORD = "red 手机"
 
 
-def sale_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_detail_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The sale table after the user topic and then the order and line topics, paired within five minutes."""
-    store = replay(spark, start_user_job, data_dir, "topic_messages")
-    start_sale_job(spark, table_path(data_dir, "topic_messages"), store.path, CATCH_UP).awaitTermination()
+    store = replay(spark, start_user_job, data_dir, "topic_messages", target=target)
+    replay(spark, start_sale_job, data_dir, "topic_messages", target=store.path)
     return store.read(SALES).select(*sales.sale_fields())
 
 
-def changes_to_sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermarked_sale_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The sale table as the variant with a stream-stream join in Spark's state store keeps it."""
+    store = replay(spark, start_user_job, data_dir, "topic_messages", target=target)
+    replay(spark, start_watermarked_sale_job, data_dir, "topic_messages", target=store.path)
+    return store.read(SALES).select(*sales.sale_fields())
+
+
+def changes_to_sale_detail(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The sale table, all the way from the change log through three topics and the user table."""
-    return replay_chain(spark, "sales", data_dir, "change_entries").read(SALES).select(*sales.sale_fields())
+    store = replay_chain(spark, "sales", data_dir, "change_entries", target)
+    return store.read(SALES).select(*sales.sale_fields())
 
 
-def unmatched_orders_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_orders_lines_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The orders and lines that wait five minutes in vain, which the sale job passes over in silence."""
-    store = replay(spark, start_unmatched_job, data_dir, "order_info", "order_detail")
+    store = replay(spark, start_unmatched_job, data_dir, "order_info", "order_detail", target=target)
     return store.read(UNMATCHED).select(*ARRIVAL)
 
 
-def sale_detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_detail_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The sale table rebuilt with no waiting limit, marking the sales that the live job would miss."""
-    stored = backfill_sales(Store.scratch(spark, "sale-backfill"), History(spark, data_dir))
+    stored = backfill_sales(Store(spark, target), History(spark, data_dir))
     return stored.select(*sales.sale_fields(), sales.arrived_apart().alias("beyond_limit"))
 
 
 def sale_buyer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales with the buyers known when they were first written, then repair the outdated ones."""
-    store, history = Store.scratch(spark, "buyer-repair"), History(spark, data_dir)
+    store, history = Store(spark), History(spark, data_dir)
     store.reload(SALES, sales.enrich_as_first_written(history.sales(), history.user_messages()))
     return repair_buyers(store, history.users())
 
 
-def sale_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_bulk_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """All sales as JSON documents addressed to daily collections, ready for a search store's bulk load."""
-    return export_sales(Store.scratch(spark, "sale-export"), History(spark, data_dir).sales_with_buyers())
+    return export_sales(Store(spark, target), History(spark, data_dir).sales_with_buyers())
 
 
 def order_line_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +102,11 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_sets(History(spark, data_dir).sales())
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, start: str = HOLDOUT_START) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, start: str = HOLDOUT_START, target: str | None = None
+) -> DataFrame:
     """Ten products for every buyer that they have not bought yet, learned from the sales before `start`."""
-    return recommend_products(Store.scratch(spark, "recommendations"), History(spark, data_dir).sales(), start)
+    return recommend_products(Store(spark, target), History(spark, data_dir).sales(), start)
 
 
 def sale_match_scores(spark: SparkSession, data_dir: str, keyword: str = KEYWORD, page_size: int = 5) -> DataFrame:
@@ -110,18 +120,19 @@ def sale_match_facets(spark: SparkSession, data_dir: str, keyword: str = KEYWORD
     return sale_search.buyer_facets(match_text(History(spark, data_dir).sales_with_buyers(), "sku_name", keyword))
 
 
-def sale_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_term_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the daily token tables over product names and return each token's statistics."""
-    return sale_search.index_sales(Store.scratch(spark, "sale-terms"), History(spark, data_dir).sales()).terms
+    return sale_search.index_sales(Store(spark, target), History(spark, data_dir).sales())
 
 
-def sale_detail_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_detail_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Answer every stored search request: hit total, age and gender shares, and the ids on its page.
 
     The full responses, with the sales on each page, are written as JSON.
     """
-    store, history = Store.scratch(spark, "sale-search"), History(spark, data_dir)
-    index = sale_search.index_sales(store, store.reload(SALES, history.sales_with_buyers()))
-    answers = materialize(sale_search.answer_requests(index, history.table("search_requests")))
-    sale_search.as_responses(answers).write.json(f"{store.path}/responses")
+    store, history = Store(spark, target), History(spark, data_dir)
+    requests = history.table("search_requests")
+    index = sale_search.scanned_index(materialize(history.sales_with_buyers().select(*SALE)), requests)
+    answers = materialize(sale_search.answer_requests(index, requests))
+    store.reload(sale_search.RESPONSES, sale_search.as_responses(answers))
     return answers.withColumn("page_ids", F.col("detail.order_detail_id")).drop("detail")

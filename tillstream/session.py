@@ -9,12 +9,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Let adaptive execution coalesce and split the partitions of cached frames as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Parquet files grow severalfold when read. Allow for that before taking a table for small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # JSON may repeat a name inside a nested object; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# On one machine a hot partition holds up the other cores long before it reaches the sizes meant for clusters.
+# On one machine a file or a hot partition holds up the other cores long before it has the size meant for clusters.
 SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
 }

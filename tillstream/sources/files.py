@@ -31,7 +31,9 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Rename an entry in one step, to a name that is still free."""
         destination = self._child(new_name)
-        if self._system.exists(destination) or not self._system.rename(self._child(name), destination):
+        if self._system.exists(destination):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._system.rename(self._child(name), destination):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
     def size(self, name: str) -> int:

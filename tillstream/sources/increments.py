@@ -1,0 +1,61 @@
+"""The names of a stored table's folders, which say all there is to know about its writes."""
+
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
+
+PREFIX = "increment="
+
+# Compaction merges runs of this many writes, then runs of this many such runs, and so on.
+RUN_LENGTH = 8
+
+
+class Increment(NamedTuple):
+    """A folder that stands for the writes numbered `first` to `last`."""
+
+    first: int
+    last: int
+    label: str
+
+    @property
+    def name(self) -> str:
+        """The folder's name. Later increments sort after earlier ones."""
+        return f"{PREFIX}{self.last:010d}-{self.first}-{self.label}"
+
+    def replaces(self, other: "Increment") -> bool:
+        """Whether this increment stands for all of the other's writes and more."""
+        covers = self.first <= other.first and other.last <= self.last
+        return covers and (self.first, self.last) != (other.first, other.last)
+
+
+def parse_increments(names: Iterable[str]) -> list[Increment]:
+    """The increments among the entries of a table's folder."""
+    parts = [name.removeprefix(PREFIX).split("-", 2) for name in names if name.startswith(PREFIX)]
+    return [Increment(int(first), int(last), label) for last, first, label in parts]
+
+
+def in_effect(increments: Iterable[Increment]) -> list[Increment]:
+    """The increments that no other replaces, newest first."""
+    kept = []
+    for increment in sorted(increments, key=lambda one: (-one.last, one.first)):
+        if not (kept and kept[-1].replaces(increment)):
+            kept.append(increment)
+    return kept
+
+
+def completed_runs(increments: list[Increment]) -> Iterator[list[Increment]]:
+    """From the increments in effect, the runs that are ready to be merged, newest first.
+
+    Runs begin at multiples of their length, so two jobs that compact one table never choose runs that
+    overlap in part. The newest write is in no run, since its batch may still be repeated.
+    """
+
+    def longest_run(increment: Increment) -> tuple[int, int]:
+        length = 1
+        while increment.last // (length * RUN_LENGTH) < increments[0].last // (length * RUN_LENGTH):
+            length *= RUN_LENGTH
+        return length, increment.last // length
+
+    for (length, _), members in groupby(increments, longest_run):
+        if length > 1 and len(run := list(members)) > 1:
+            yield run

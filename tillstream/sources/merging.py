@@ -3,49 +3,41 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import local_days, local_time
+from tillstream.functions.clock import calendar_hour, local_days
 from tillstream.operators.keyed import first_row, lookup
 from tillstream.sources.store import REMOVED, Store, Table
 
-# A scan is given at most this many time ranges to skip by; the oldest ones are read as one.
-MAX_SPANS = 32
-
-
-def distinct_values(rows: DataFrame, column: Column | str) -> list:
-    """The partitions or time slots that rows touch. Their number follows the calendar, not the rows."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
+# Two instants and all that lie between them.
+Span = tuple[int, int]
 
+# A scan is given at most this many spans to skip by; the oldest ones are read as one.
+MAX_SPANS = 32
 
-def days_between(rows: DataFrame, start: Column, end: Column) -> list[str]:
-    """The local days that any row's stretch from `start` to `end` reaches into."""
-    days = F.sequence(local_time(start).cast("date"), local_time(end).cast("date"))
-    return [day.isoformat() for day in distinct_values(rows, F.explode(days))]
 
+def time_spans(rows: DataFrame, time: str, margin: int = 0) -> list[Span]:
+    """Spans, oldest first, that cover every instant within `margin` of any row's time.
 
-def time_spans(rows: DataFrame, slot: str, width: int, before: int = 0) -> list[tuple[int, int]]:
-    """The half-open stretches of time covered by the rows' slots and by the `before` that precedes each."""
+    Spark sums the rows up per hour, so the length of the list follows the calendar and not the rows.
+    """
+    hours = rows.groupBy(calendar_hour(time)).agg(F.min(time).alias("first"), F.max(time).alias("last"))
     spans = []
-    for number in sorted(distinct_values(rows, slot)):
-        start, end = number * width - before, (number + 1) * width
-        if spans and start <= spans[-1][1]:
+    for first, last in sorted(hours.select("first", "last").dropna().collect()):
+        start = first - margin
+        if spans and start <= spans[-1][1] + 1:
             start = spans.pop()[0]
-        spans.append((start, end))
+        spans.append((start, last + margin))
     return spans
 
 
-def read_time_spans(store: Store, table: Table, time: str, spans: list[tuple[int, int]]) -> DataFrame:
-    """At least the rows in the spans, from a table stored by the day of `time` and sorted by it."""
-    days = {day for start, end in spans for day in local_days(start, end - 1)}
+def read_time_spans(
+    store: Store, table: Table, time: str, spans: list[Span], matching: DataFrame | None = None
+) -> DataFrame:
+    """At least the rows in the spans, from a table stored by the day of `time`."""
+    days = {day for span in spans for day in local_days(*span)}
     if len(spans) > MAX_SPANS:
         spans = [(spans[0][0], spans[-MAX_SPANS][1]), *spans[1 - MAX_SPANS :]]
-    inside = " OR ".join(f"({time} >= {start} AND {time} < {end})" for start, end in spans)
-    return store.read(table, days).where(inside or "false")
-
-
-def value_range(rows: DataFrame, column: str) -> Column:
-    """A condition for "between the lowest and the highest value in `rows`" that Parquet can skip by."""
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(lowest), F.lit(highest))
+    inside = " OR ".join(f"({time} >= {start} AND {time} <= {end})" for start, end in spans)
+    return store.read(table, days, matching).where(inside or "false")
 
 
 def stored_matches(store: Store, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
@@ -59,14 +51,21 @@ def stored_matches(store: Store, table: Table, rows: DataFrame, *columns: str) -
         return store.read(table)
     wanted = rows.select(*columns)
     if table.partition_by and table.partition_by[0] in columns:
-        return store.read(table, distinct_values(wanted, table.partition_by[0]), matching=wanted)
-    return store.read(table, matching=wanted, where=value_range(wanted, columns[0]))
+        partitions = [value for (value,) in wanted.select(table.partition_by[0]).distinct().collect()]
+        return store.read(table, partitions, matching=wanted)
+    lowest, highest = wanted.agg(F.min(columns[0]), F.max(columns[0])).first()
+    return store.read(table, matching=wanted, where=F.col(columns[0]).between(F.lit(lowest), F.lit(highest)))
+
+
+def stored_versions(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Where and in which version the keys of `rows` are stored. The table's other columns are not read."""
+    return stored_matches(store, table, rows).select(*table.place, *table.version)
 
 
 def improvements(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The best of `rows` for each key where it beats the stored row, which is added as `previous`."""
+    """The best of `rows` for each key where it beats the `stored` row, which is added as `previous`."""
     best = first_row(rows.select(*table.schema), table.key, table.precedence())
-    previous = stored.select(*table.key, F.struct(*table.schema).alias("previous"))
+    previous = stored.select(*table.key, F.struct(*stored.columns).alias("previous"))
     new = F.struct(*table.version)
     old = F.struct(*[F.col("previous")[name].alias(name) for name in table.version])
     return lookup(best, previous, table.key).where(
@@ -92,5 +91,5 @@ def with_removals(rows: DataFrame, removed: DataFrame) -> DataFrame:
 
 def replacing(table: Table, rows: DataFrame, outdated: DataFrame) -> DataFrame:
     """An upsert that puts `rows` in the place of the `outdated` ones."""
-    place = list(dict.fromkeys(table.partition_by + table.key))
-    return with_removals(rows, lookup(outdated.select(*place), rows.select(*place), place, "left_anti"))
+    gone = lookup(outdated.select(*table.place), rows.select(*table.place), table.place, "left_anti")
+    return with_removals(rows, gone)

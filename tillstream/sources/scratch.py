@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import on_one_machine
 
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @functools.cache
 def _private_folder() -> tempfile.TemporaryDirectory:
@@ -36,5 +38,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so it broadcasts the result in a join only if it really is small.
     """
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

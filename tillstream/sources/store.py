@@ -1,17 +1,18 @@
-"""Result tables as plain folders of Parquet increments.
+"""Result tables as plain folders of Parquet files.
 
-    <store>/<table>/increment=<number>-<since>-<label>/<partition>=<value>/part-*.parquet
+    <store>/<table>/increment=<number>/<partition>=<value>/part-*.parquet
 
 Every write adds one increment and makes it visible with a single rename. Nothing is overwritten or
 deleted, so readers always see whole writes and a writer may stop at any point. A table with a key is
-upserted into by adding rows: readers keep the winning row of each key. One job writes a table at a time.
+upserted into by adding rows: readers keep the winning row of each key. One job writes a table at a
+time; only compaction may run beside it.
 """
 
+import contextlib
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from tillstream.operators.keyed import first_row, lookup
 from tillstream.schemas import Schema, ddl
 from tillstream.sources.files import Folder
-from tillstream.sources.scratch import scratch_folder
+from tillstream.sources.increments import Increment, completed_runs, in_effect, parse_increments
+from tillstream.sources.scratch import NO_SUCCESS_FILE, scratch_folder
 
+# The column that marks a row of an upsert as the removal of its key.
 REMOVED = "_removed"
-FOLD_WIDTH = 8
 
-_LOAD, _RELOAD, _FOLD = "load", "reload", "fold"
+# An increment holds an empty folder with this prefix for each partition whose older rows it replaces.
+_REPLACES = "_replaces."
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -47,6 +50,11 @@ class Table:
     clustered: bool = True
     format: str = "parquet"
 
+    @property
+    def place(self) -> list[str]:
+        """The columns that say which stored row an upserted one competes with."""
+        return list(dict.fromkeys(self.partition_by + self.key))
+
     def precedence(self) -> list[Column]:
         """The sort order that puts the winning version of a key first."""
         return [F.asc(name) if self.lowest_wins else F.desc(name) for name in self.version]
@@ -56,34 +64,18 @@ class Table:
         return f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
 
 
-class _Increment(NamedTuple):
-    """One write. It stands in for the earlier increments from number `since` on."""
-
-    number: int
-    since: int
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"increment={self.number:010d}-{self.since}-{self.label}"
-
-
 class Store:
-    """The tables below one folder.
+    """The tables below one folder; without a `path`, below a new one in the cluster's shared folder.
 
     A store opened with a `label` makes one repeatable write to each table: it reads every table as it
     was before that write, and skips the write where an earlier attempt has already made it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, label: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, label: str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = (path or scratch_folder(spark, "tables")).rstrip("/")
         self.label = label
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
-        """An empty store in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, purpose))
+        self._snapshots: dict[str, list[Increment]] = {}
 
     def is_new(self, table: Table) -> bool:
         """Whether nothing has been written to a table yet."""
@@ -91,8 +83,7 @@ class Store:
 
     def partitions(self, table: Table) -> set[str]:
         """The non-null values of the first partition column that have a folder."""
-        folders = [paths[0].rpartition("=")[2] for paths in self._paths(table, self._live(table), None)]
-        return set(folders) - {_NULL_PARTITION}
+        return {name.partition("=")[2] for name in self._paths(table, self._live(table))} - {_NULL_PARTITION}
 
     def read(
         self,
@@ -115,75 +106,84 @@ class Store:
 
         An upsert holds a key at most once per partition; rows with `_removed` set take their key out.
         """
-        self._publish(table, rows, self.label or _LOAD)
+        self._add(table, rows)
 
     def reload(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Replace the given partitions, or else the whole table, by their `rows`; return them as stored."""
         if partitions is None:
-            self._publish(table, rows, _LOAD, since=0)
+            self._add(table, rows, replaces_all=True)
         else:
             rows = rows.where(F.col(table.partition_by[0]).isin(list(partitions)))
-            self._publish(table, rows, _RELOAD, partitions=partitions)
+            self._add(table, rows, replaces=map(table.partition_folder, partitions))
         return self.read(table, partitions)
 
-    def fold(self, table: Table) -> None:
-        """Merge every `FOLD_WIDTH` increments of a size into one, so that readers open few folders."""
-        while len(newest := self._live(table)[:FOLD_WIDTH]) == FOLD_WIDTH:
-            labels = {increment.label for increment in newest}
-            levels = {int(label.removeprefix(_FOLD)) if label.startswith(_FOLD) else 0 for label in labels}
-            # A bulk load may dwarf the batches after it, and is left as it is.
-            if len(levels) > 1 or labels & {_LOAD, _RELOAD} or self._has_written(table):
+    def compact(self, table: Table, max_bytes: int | None = None) -> None:
+        """Rewrite runs of increments as one each, so that readers open few folders and see the same rows.
+
+        With `max_bytes`, it stops at the first run that is larger.
+        """
+        folder = self._folder(table)
+        for run in completed_runs(self._live(table)):
+            if max_bytes is not None and self._size(table, run) > max_bytes:
                 return
-            self._publish(table, self._rows(table, newest), f"{_FOLD}{levels.pop() + 1}", since=newest[-1].since)
+            replaces = {name for increment in run for name in _replaced(folder.names(increment.name))}
+            draft = self._draft(table, self._rows(table, run).hint("rebalance", *table.partition_by), replaces)
+            # Another job may have merged the same run in the meantime, with the same result.
+            with contextlib.suppress(FileExistsError):
+                folder.rename(draft, Increment(run[-1].first, run[0].last, "merged").name)
 
     def superseded(self, table: Table) -> list[str]:
         """The increment folders that new readers no longer open, for the owner's clean-up."""
-        unused = set(self._increments(table)) - set(self._live(table))
-        return [f"{self.path}/{table.name}/{increment.folder}" for increment in sorted(unused)]
+        increments = self._list(table)
+        unused = set(increments) - set(in_effect(increments))
+        return [f"{self.path}/{table.name}/{increment.name}" for increment in sorted(unused)]
 
     def size(self, table: Table) -> int:
         """The bytes in the increments that readers open."""
-        return sum(self._folder(table).size(increment.folder) for increment in self._live(table))
+        return self._size(table, self._live(table))
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.path}/{table.name}")
 
-    def _increments(self, table: Table) -> list[_Increment]:
-        """All increments, newest first."""
-        names = [name for name in self._folder(table).names() if name.startswith("increment=")]
-        parts = [name.removeprefix("increment=").split("-", 2) for name in sorted(names, reverse=True)]
-        return [_Increment(int(number), int(since), label) for number, since, label in parts]
+    def _size(self, table: Table, increments: list[Increment]) -> int:
+        folder = self._folder(table)
+        return sum(folder.size(increment.name) for increment in increments)
+
+    def _list(self, table: Table) -> list[Increment]:
+        return parse_increments(self._folder(table).names())
 
-    def _has_written(self, table: Table) -> bool:
-        return any(increment.label == self.label for increment in self._increments(table))
+    def _snapshot(self, table: Table) -> list[Increment]:
+        """A table's increments. A labelled store lists them once, so that all its reads agree."""
+        if self.label is None:
+            return self._list(table)
+        if table.name not in self._snapshots:
+            self._snapshots[table.name] = self._list(table)
+        return self._snapshots[table.name]
 
-    def _live(self, table: Table) -> list[_Increment]:
+    def _live(self, table: Table) -> list[Increment]:
         """The increments to read, newest first."""
-        increments = self._increments(table)
-        below = next((own.number for own in increments if own.label == self.label), float("inf"))
-        live = []
+        increments = self._snapshot(table)
+        own = [increment.last for increment in increments if increment.label == self.label]
+        return in_effect(increment for increment in increments if not own or increment.last < own[0])
+
+    def _paths(self, table: Table, increments: list[Increment]) -> dict[str, list[str]]:
+        """For each partition folder, its paths in the increments since it was last replaced."""
+        folder = self._folder(table)
+        if not table.partition_by:
+            return {"": [f"{folder.path}/{increment.name}" for increment in increments]}
+        paths, replaced = defaultdict(list), set()
         for increment in increments:
-            if increment.number < below:
-                live.append(increment)
-                below = increment.since
-        return live
-
-    def _paths(self, table: Table, increments: list[_Increment], partitions: Collection | None) -> list[list[str]]:
-        """For each wanted partition, its folders in the increments since it was last reloaded."""
-        folder, paths, reloaded = self._folder(table), defaultdict(list), set()
-        wanted = None if partitions is None else {table.partition_folder(value) for value in partitions}
-        for increment in increments:
-            present = {name for name in folder.names(increment.folder) if "=" in name} if table.partition_by else {""}
-            for name in sorted((present if wanted is None else present & wanted) - reloaded):
-                paths[name].append(f"{folder.path}/{increment.folder}/{name}")
-            if increment.label == _RELOAD:
-                reloaded |= present
-        return list(paths.values())
+            names = folder.names(increment.name)
+            for name in sorted(set(names) - replaced):
+                if name.startswith(f"{table.partition_by[0]}="):
+                    paths[name].append(f"{folder.path}/{increment.name}/{name}")
+            replaced.update(_replaced(names))
+        return paths
 
     def _rows(
         self,
         table: Table,
-        increments: list[_Increment],
+        increments: list[Increment],
         partitions: Collection | None = None,
         matching: DataFrame | None = None,
         where: Column | None = None,
@@ -200,30 +200,38 @@ class Store:
             return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
         # Only a partition that several increments have written to needs the shuffle that picks winners.
+        wanted = None if partitions is None else set(map(table.partition_folder, partitions))
         settled, contested = [], []
-        for paths in self._paths(table, increments, partitions):
-            (contested if table.key and len(paths) > 1 else settled).extend(paths)
+        for name, paths in self._paths(table, increments).items():
+            if wanted is None or name in wanted:
+                (contested if table.key and len(paths) > 1 else settled).extend(paths)
         if not contested:
             return scan(settled)
-        place = list(dict.fromkeys(table.partition_by + table.key))
-        return scan(settled).unionByName(first_row(scan(contested), place, [*table.precedence(), F.desc("increment")]))
+        winners = first_row(scan(contested), table.place, [*table.precedence(), F.desc("increment")])
+        return scan(settled).unionByName(winners) if settled else winners
 
-    def _publish(
-        self, table: Table, rows: DataFrame, label: str, since: int | None = None, partitions: Iterable = ()
-    ) -> None:
-        if self._has_written(table):
-            return
+    def _draft(self, table: Table, rows: DataFrame, replaces: Iterable[str]) -> str:
+        """Write rows to a new folder that readers ignore, and return its name."""
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items()]
         rows = rows.selectExpr(*columns, *([REMOVED] if REMOVED in rows.columns else []))
-        if table.clustered:
-            # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
         if order := dict.fromkeys(table.partition_by + (table.sort_by or table.key)):
             rows = rows.sortWithinPartitions(*order)
-
         folder, draft = self._folder(table), f"_draft-{uuid.uuid4().hex}"
-        rows.write.save(f"{folder.path}/{draft}", table.format, partitionBy=list(table.partition_by))
-        for value in partitions:
-            folder.make(f"{draft}/{table.partition_folder(value)}")
-        number = max((increment.number + 1 for increment in self._increments(table)), default=0)
-        folder.rename(draft, _Increment(number, number if since is None else since, label).folder)
+        rows.write.save(f"{folder.path}/{draft}", table.format, partitionBy=list(table.partition_by), **NO_SUCCESS_FILE)
+        for name in replaces:
+            folder.make(f"{draft}/{_REPLACES}{name}")
+        return draft
+
+    def _add(self, table: Table, rows: DataFrame, replaces: Iterable[str] = (), replaces_all: bool = False) -> None:
+        """Publish rows as the table's next increment."""
+        if self.label and any(increment.label == self.label for increment in self._snapshot(table)):
+            return
+        # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
+        draft = self._draft(table, rows.hint("rebalance", *table.partition_by) if table.clustered else rows, replaces)
+        number = max((increment.last + 1 for increment in self._list(table)), default=0)
+        self._folder(table).rename(draft, Increment(0 if replaces_all else number, number, self.label or "load").name)
+
+
+def _replaced(names: Iterable[str]) -> list[str]:
+    """The partition folders that an increment with these entries replaces."""
+    return [name.removeprefix(_REPLACES) for name in names if name.startswith(_REPLACES)]

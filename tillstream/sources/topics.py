@@ -11,7 +11,7 @@ from tillstream.sources.store import Store, Table
 
 KAFKA_PREFIX = "kafka://"
 
-# Streams follow these folders file by file, so the table is never folded.
+# Streams follow these folders file by file, so the table is never compacted.
 PUBLISHED = Table("topics", MESSAGE | text("name"), partition_by=("name",), clustered=False)
 
 

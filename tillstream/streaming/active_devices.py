@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.activity import drop_seen_devices
 from tillstream.operators.records import accepted, date_logs
+from tillstream.sources.merging import stored_versions
 from tillstream.sources.topics import read_topics
 from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.tables import FIRST_LAUNCHES
@@ -14,7 +15,7 @@ JOB, INTERVAL_S = "dau", 10
 
 def _keep_first_launches(batch: MicroBatch, messages: DataFrame) -> None:
     launches = date_logs(accepted(batch.decode(messages, "startup"), "startup"))
-    seen = batch.keep(batch.stored(FIRST_LAUNCHES, launches))
+    seen = batch.keep(stored_versions(batch.store, FIRST_LAUNCHES, launches))
     batch.merge(FIRST_LAUNCHES, launches, seen, kept=EVERY_ROW)
     batch.count(drop_seen_devices(launches, seen), unseen=EVERY_ROW)
 

@@ -59,7 +59,7 @@ def start_alert_job(
         windowed, outdated = sliding_events(events, rule), batch.store.read(ALERTS, [])
         if not batch.store.is_new(SEEN_EVENTS):
             touched = batch.keep(windowed.select("mid", "block").distinct())
-            spans = time_spans(touched, "block", span, before=rule.windows.length)
+            spans = time_spans(events, "ts", margin=span + rule.windows.length)
             earlier = sliding_events(read_time_spans(batch.store, SEEN_EVENTS, "ts", spans), rule)
             stored = read_time_spans(batch.store, ALERTS, "ts", spans).withColumn("block", floor_div("ts", span))
             windowed = windowed.unionByName(batch.keep(lookup(earlier, touched, touched.columns, "left_semi")))
@@ -95,8 +95,8 @@ def start_wall_clock_alert_job(
         earlier = read_time_spans(batch.store, RECENT_ARRIVALS, "arrival", [(first_end - windows.length, last_end)])
         windowed = sliding_events(events, rule, "arrival").unionByName(sliding_events(earlier, rule, "arrival"))
         current = alerting_windows(windowed, rule).where(F.col("window_end").between(first_end, last_end))
-        evidence = claimer_events(windowed, latest(current, ["mid"], ["window_end"]), rule, batch.keep)
-        alerts = batch.keep(describe_alerts(evidence, F.lit(int(clock() * SECOND))), written=EVERY_ROW)
+        evidence = claimer_events(windowed, latest(current, ["mid"], ["window_end"]), batch.keep)
+        alerts = batch.keep(describe_alerts(evidence, rule, F.lit(int(clock() * SECOND))), written=EVERY_ROW)
         batch.write(WALL_CLOCK_ALERTS, alerts)
 
     return start_job("wall_clock_alerts", read_topics(spark, source, "event"), process, target, interval_s)

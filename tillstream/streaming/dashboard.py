@@ -25,8 +25,9 @@ COUNTED_ORDERS = Table(
 HOURLY_FIGURES = Table("hourly_figures", {"day": "string", "hour": "int"} | _FIGURES, key=("day", "hour"))
 
 
-def _signed(improved: DataFrame) -> DataFrame:
-    """Each merged row with `sign` 1, and the row that it replaced with `sign` -1."""
+def _merge_signed(batch: MicroBatch, table: Table, rows: DataFrame) -> DataFrame:
+    """Merge rows into a table. Return each winner with `sign` 1, and the row that it replaced with -1."""
+    improved = batch.merge(table, rows, batch.stored(table, rows))
     replaced = improved.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS sign")
     return improved.drop("previous").withColumn("sign", F.lit(1)).unionByName(replaced)
 
@@ -36,12 +37,13 @@ def _update_figures(batch: MicroBatch, messages: DataFrame) -> None:
     names = {"log_date": "day", "log_hour": "hour", "create_date": "day", "create_hour": "hour"}
     launches = date_logs(accepted(decoded, "startup")).withColumnsRenamed(names)
     orders = normalize_orders(accepted(decoded, "order")).withColumnsRenamed(names)
-    merges = [
-        (batch.start(batch.merge, COUNTED_DEVICE_DAYS, launches), ["sign AS first_launches"]),
-        (batch.start(batch.merge, COUNTED_DEVICES, launches), ["sign AS new_devices"]),
-        (batch.start(batch.merge, COUNTED_ORDERS, orders), ["sign AS order_count", "sign * total_amount AS gmv"]),
+    counted = [
+        (COUNTED_DEVICE_DAYS, launches, ["sign AS first_launches"]),
+        (COUNTED_DEVICES, launches, ["sign AS new_devices"]),
+        (COUNTED_ORDERS, orders, ["sign AS order_count", "sign * total_amount AS gmv"]),
     ]
-    parts = [_signed(merge.result()).selectExpr("day", "int(hour) AS hour", *figures) for merge, figures in merges]
+    merges = [(batch.start(_merge_signed, batch, table, rows), figures) for table, rows, figures in counted]
+    parts = [merge.result().selectExpr("day", "int(hour) AS hour", *figures) for merge, figures in merges]
     changes = (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
         .groupBy("day", "hour")

@@ -61,14 +61,13 @@ def _events(spark: SparkSession, source: str) -> DataFrame:
 
 
 def start_dedup_job(spark: SparkSession, source: str, target: str, interval_s: float | None = 10) -> StreamingQuery:
-    """Keep each event once, by day. Copies share their `ts`, so only the batch's minutes are compared."""
+    """Keep each event once, by day. Copies share their `ts`, so only the batch's stretches of time are read."""
 
     def process(batch: MicroBatch, rows: DataFrame) -> None:
         events = rows.select(*EVENT).distinct()
         if not batch.store.is_new(CLEAN_EVENTS):
             events = batch.keep(events)
-            spans = time_spans(events.select(floor_div("ts", MINUTE).alias("minute")), "minute", MINUTE)
-            known = read_time_spans(batch.store, CLEAN_EVENTS, "ts", spans)
+            known = read_time_spans(batch.store, CLEAN_EVENTS, "ts", time_spans(events, "ts"))
             events = lookup(events, known.select(*EVENT), list(EVENT), "left_anti")
         batch.write(CLEAN_EVENTS, events.withColumn("log_date", local_day("ts")))
 
@@ -95,7 +94,7 @@ def start_trending_job(
         touched = None
         if not batch.store.is_new(ITEM_CLAIMS):
             touched = batch.keep(windows.copy_to_windows(counts.select("ts").distinct()).select("window").distinct())
-            spans = time_spans(touched, "window", windows.slide, before=windows.length)
+            spans = time_spans(counts, "ts", margin=windows.length)
             counts = counts.unionByName(read_time_spans(batch.store, ITEM_CLAIMS, "ts", spans).drop("day"))
         ranking = trending_items(counts, windows, n, touched)
         batch.write(TRENDING_ITEMS, ranking.withColumn("day", local_day("window_end")))

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators.changes import SHOP_TABLES, distinct_entries, flatten_changes, route_changes
 from tillstream.operators.logs import stamp_logs
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.store import Table
 from tillstream.sources.topics import open_topics
 from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
-from tillstream.tables import LOG_ARCHIVE
+from tillstream.tables import LOG_ARCHIVE, ledger_of
 
 
 def start_log_ingest(
@@ -24,18 +23,15 @@ def start_log_ingest(
     def process(batch: MicroBatch, posts: DataFrame) -> None:
         messages = batch.screen(stamp_logs(posts), written="reason IS NULL").where("reason IS NULL")
         batch.start(destination.publish, messages, batch.store.label)
-        # The archive is only read to recover from a loss, so it is not worth folding.
+        # The archive is only read to recover from a loss, so it is not worth compacting.
         batch.start(batch.store.write, LOG_ARCHIVE, messages)
 
     return start_job("log_ingest", stream_files(spark, source, "log_posts"), process, target, interval_s)
 
 
 def first_deliveries(batch: MicroBatch, entries: DataFrame) -> DataFrame:
-    """The change entries that this job has not met before, each once, however late a copy comes.
-
-    The ledger is sorted by sequence number, so only its pages in the range of the batch are read.
-    """
-    ledger = Table(f"ledgers/{batch.job}", {"seq": "bigint"}, sort_by=("seq",))
+    """The change entries that this job has not met before, each once, however late a copy comes."""
+    ledger = ledger_of(batch.job)
     fresh = batch.keep(distinct_entries(entries), entries=EVERY_ROW)
     if not batch.store.is_new(ledger):
         fresh = batch.keep(fresh.join(batch.stored(ledger, fresh, "seq"), "seq", "left_anti"), entries=EVERY_ROW)

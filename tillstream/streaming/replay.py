@@ -11,15 +11,20 @@ from tillstream.streaming.chains import run_chain
 from tillstream.streaming.runner import CATCH_UP
 
 
-def replay(spark: SparkSession, start: Callable[..., StreamingQuery], data_dir: str, *tables: str) -> Store:
-    """Stream input tables through a job into a fresh store, and return the store once all are read."""
-    store = Store.scratch(spark, "replay")
+def replay(
+    spark: SparkSession, start: Callable[..., StreamingQuery], data_dir: str, *tables: str, target: str | None = None
+) -> Store:
+    """Stream input tables through a job and return its store once all are read.
+
+    With the `target` of an earlier run, the job resumes and reads only the files that are new.
+    """
+    store = Store(spark, target)
     start(spark, *[table_path(data_dir, table) for table in tables], store.path, CATCH_UP).awaitTermination()
     return store
 
 
-def replay_chain(spark: SparkSession, chain: str, data_dir: str, table: str) -> Store:
-    """Stream a raw feed through all stages of a chain into a fresh store, and return the store."""
-    store = Store.scratch(spark, chain)
+def replay_chain(spark: SparkSession, chain: str, data_dir: str, table: str, target: str | None = None) -> Store:
+    """Stream a raw feed through all stages of a chain, and return their store."""
+    store = Store(spark, target)
     run_chain(spark, chain, table_path(data_dir, table), store.path)
     return store

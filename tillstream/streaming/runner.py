@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.records import decode, is_late, rejected, without_personal_data
 from tillstream.parallel import background
-from tillstream.sources.merging import improvements, stored_matches, with_moves
+from tillstream.sources.merging import improvements, stored_matches, stored_versions, with_moves
 from tillstream.sources.store import Store, Table
 from tillstream.tables import rejects_of, reports_of
 
@@ -24,6 +24,9 @@ from tillstream.tables import rejects_of, reports_of
 CATCH_UP = None
 EVERY_ROW = "true"
 
+# A batch compacts no more of a table than fits into its interval. Larger runs wait for the compaction job.
+COMPACTION_BYTES_PER_CORE = 2 << 20
+
 logger = logging.getLogger(__name__)
 
 
@@ -50,13 +53,10 @@ class MicroBatch:
         return rows if self.count(rows, **stages) else rows.limit(0)
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Start the batch's one write to a table."""
-
-        def fold_and_write():
-            self.store.fold(table)
-            self.store.write(table, rows)
-
-        self.start(fold_and_write)
+        """Start the batch's one write to a table, and the compaction of its latest small increments."""
+        self.start(self.store.write, table, rows)
+        cores = self.store.spark.sparkContext.defaultParallelism
+        self.start(self.store.compact, table, COMPACTION_BYTES_PER_CORE * cores)
 
     def screen(self, messages: DataFrame, **stages: Column | str) -> DataFrame:
         """`keep` checked messages, and quarantine those that have a `reason`."""
@@ -74,8 +74,8 @@ class MicroBatch:
         return stored_matches(self.store, table, rows, *columns)
 
     def merge(self, table: Table, rows: DataFrame, stored: DataFrame | None = None, **stages: str) -> DataFrame:
-        """Upsert the rows that beat the stored version of their key; return them with that `previous` row."""
-        stored = self.stored(table, rows) if stored is None else stored
+        """Upsert the rows that beat the `stored` version of their key; return them with that as `previous`."""
+        stored = stored_versions(self.store, table, rows) if stored is None else stored
         improved = self.keep(improvements(table, rows, stored), **stages)
         can_move = table.partition_by and table.partition_by[0] not in table.key and not self.store.is_new(table)
         self.write(table, with_moves(table, improved) if can_move else improved)
@@ -95,7 +95,7 @@ class MicroBatch:
         if self.counts:
             rows = ", ".join(f"({batch_id}, '{stage}', {count})" for stage, count in self.counts.items())
             table = reports_of(self.job)
-            self.write(table, self.store.spark.sql(f"VALUES {rows}").toDF(*table.schema))
+            self.write(table, self.store.spark.sql(f"VALUES {rows}").toDF(*table.schema).coalesce(1))
 
 
 def start_job(
@@ -109,7 +109,9 @@ def start_job(
     """Run `process` on each batch of a stream. Tables, reports and the checkpoint all lie below `target`."""
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
+        # The query has a session of its own. What a batch caches is gone too soon to be worth compressing.
         spark = rows.sparkSession
+        spark.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         # The query id lasts as long as the checkpoint, so a new checkpoint never takes old writes for its own.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store = Store(spark, target, f"batch{batch_id}.{query_id[:8]}")

@@ -17,7 +17,7 @@ from tillstream.operators.sales import (
 )
 from tillstream.schemas import DELIVERY, Schema, text
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.merging import days_between, with_removals
+from tillstream.sources.merging import read_time_spans, stored_versions, time_spans, with_removals
 from tillstream.sources.store import Store, Table
 from tillstream.sources.topics import read_topics
 from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
@@ -26,32 +26,30 @@ from tillstream.tables import SALES, USERS
 JOB, INTERVAL_S = "sales", 5
 
 
-def _by_arrival(name: str, schema: Schema, **layout) -> Table:
-    return Table(name, schema | text("arrival_date"), partition_by=("arrival_date",), **layout)
+def _by_arrival(name: str, schema: Schema, key: tuple[str, ...] = ()) -> Table:
+    """A table in the order of arrival, of which a batch reads only the minutes around its own messages."""
+    timed = schema | {"arrival": "bigint", "arrival_date": "string"}
+    return Table(name, timed, partition_by=("arrival_date",), key=key, sort_by=("arrival",))
 
 
 ARRIVAL = {"side": "string", "msg_offset": "bigint"} | text("order_id", "line_id") | {"arrived_at": "timestamp"}
 
-WAITING_ORDERS = _by_arrival("waiting_orders", DELIVERY | text(*ORDER_FIELDS), sort_by=("id",))
-WAITING_LINES = _by_arrival("waiting_lines", DELIVERY | text(*LINE_FIELDS), sort_by=("order_id",))
-ARRIVALS = _by_arrival("arrivals", ARRIVAL, sort_by=("order_id",))
+WAITING_ORDERS = _by_arrival("waiting_orders", DELIVERY | text(*ORDER_FIELDS))
+WAITING_LINES = _by_arrival("waiting_lines", DELIVERY | text(*LINE_FIELDS))
+ARRIVALS = _by_arrival("arrivals", ARRIVAL)
 UNMATCHED = _by_arrival("unmatched", ARRIVAL, key=("order_id", "side", "msg_offset"))
 
 
 def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("arrival_date", local_day(F.unix_millis("arrived_at")))
-
-
-def _days_in_reach(rows: DataFrame, limit: int) -> list:
     arrival = F.unix_millis("arrived_at")
-    return days_between(rows, arrival - limit, arrival + limit)
+    return rows.withColumns({"arrival": arrival, "arrival_date": local_day(arrival)})
 
 
 def upsert_sales(batch: MicroBatch, pairs: DataFrame, users: Store) -> None:
     """Add the buyer, as the user table knows them now, to paired lines and merge them into the sale table."""
     pairs = batch.keep(pairs)
     buyers = users.read(USERS, matching=pairs.selectExpr("user_id AS id"))
-    batch.merge(SALES, enrich_sales(pairs, buyers), batch.stored(SALES, pairs), written=EVERY_ROW)
+    batch.merge(SALES, enrich_sales(pairs, buyers), stored_versions(batch.store, SALES, pairs), written=EVERY_ROW)
 
 
 def start_sale_job(
@@ -74,9 +72,9 @@ def start_sale_job(
         batch.write(WAITING_ORDERS, orders)
         batch.write(WAITING_LINES, lines)
         if not store.is_new(WAITING_ORDERS):
-            days = _days_in_reach(decoded, limit)
-            early_orders = store.read(WAITING_ORDERS, days, matching=lines.selectExpr("order_id AS id"))
-            early_lines = store.read(WAITING_LINES, days, matching=orders.selectExpr("id AS order_id"))
+            spans = time_spans(_dated(decoded), "arrival", margin=limit)
+            early_orders = read_time_spans(store, WAITING_ORDERS, "arrival", spans, lines.selectExpr("order_id AS id"))
+            early_lines = read_time_spans(store, WAITING_LINES, "arrival", spans, orders.selectExpr("id AS order_id"))
             orders, lines = orders.unionByName(early_orders), lines.unionByName(batch.keep(early_lines))
         upsert_sales(batch, join_orders_lines(orders, lines, limit), Store(store.spark, users or target))
 
@@ -96,9 +94,9 @@ def start_unmatched_job(
     def process(batch: MicroBatch, rows: DataFrame) -> None:
         store, new = batch.store, batch.keep(_dated(rows.distinct()))
         batch.write(ARRIVALS, new)
-        days = [] if store.is_new(ARRIVALS) else _days_in_reach(new, limit)
-        earlier = store.read(ARRIVALS, days, matching=new.select("order_id"))
-        waiting = store.read(UNMATCHED, days, matching=new.select("order_id"))
+        spans = [] if store.is_new(ARRIVALS) else time_spans(new, "arrival", margin=limit)
+        earlier = read_time_spans(store, ARRIVALS, "arrival", spans, matching=new.select("order_id"))
+        waiting = read_time_spans(store, UNMATCHED, "arrival", spans, matching=new.select("order_id"))
         alone = mark_partnered(new, new.unionByName(earlier), limit).where("NOT partnered")
         relieved = mark_partnered(waiting, new, limit).where("partnered")
         batch.write(UNMATCHED, with_removals(alone, relieved))

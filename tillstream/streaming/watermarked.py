@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import local_day
 from tillstream.operators.activity import DEVICE_DAY, LAUNCH_ORDER, first_launches
-from tillstream.operators.coupons import DEFAULT_RULE, IS_CLAIM, VIEW, CouponRule
+from tillstream.operators.coupons import DEFAULT_RULE, IS_CLAIM, VIEW, CouponRule, coupon_accounts
 from tillstream.operators.records import accepted, date_logs, decode
 from tillstream.operators.sales import WAIT_LIMIT, line_side, order_side
+from tillstream.operators.sliding import count_per_window, has_window
 from tillstream.schemas import text
 from tillstream.sources.store import Table
 from tillstream.sources.topics import read_topics
@@ -54,19 +55,31 @@ def first_launches_stream(launches: DataFrame, lateness: str = "3 days") -> Data
 
 
 def alerting_windows_stream(
-    events: DataFrame, lateness: str = "1 minute", rule: CouponRule = DEFAULT_RULE
+    events: DataFrame, lateness: str = "1 minute", rule: CouponRule = DEFAULT_RULE, together: int = 6
 ) -> DataFrame:
-    """Append-mode stream of the windows that alert, each sent once when the watermark has passed it."""
-    sliding = F.window("event_time", f"{rule.windows.length} milliseconds", f"{rule.windows.slide} milliseconds")
+    """Append-mode stream of the windows that alert, each sent once when the watermark has passed it.
+
+    So many consecutive windows are kept `together` in one state row, with one bit each. An event is
+    then copied five or six times instead of thirty, and a window waits for the last of its group.
+    """
+    slide, overlap = rule.windows.slide, rule.windows.overlap
+    step, span = together * slide, (overlap + together - 1) * slide
+    group = F.window("event_time", *[f"{duration} milliseconds" for duration in (span, step, -span % step)])
+    # Bit 0 is the group's last window. An event is in it if it lies fewer than `overlap` slides back.
+    back = f"int((unix_millis(window.end) - 1 - ts) div {slide})"
+    mask = f"shiftleft(1L, least(back + 1, {together})) - shiftleft(1L, greatest(back + 1 - {overlap}, 0))"
     return (
         _on_event_time(events.where(f"{IS_CLAIM} OR evid = '{VIEW}'"), lateness)
-        .groupBy(sliding, "mid", "uid")
-        .agg(F.expr(f"bool_or({IS_CLAIM}) AS claimed"), F.expr(f"bool_or(evid = '{VIEW}') AS viewed"))
-        .where("claimed")
+        .select(group, "mid", "uid", "evid", "ts")
+        .withColumn("back", F.expr(back))
+        .withColumn("mask", F.expr(mask))
+        .transform(coupon_accounts, "window")
+        .where("claimed != 0")
         .groupBy("window", "mid")
-        .agg(F.count("*").alias("accounts"), F.bool_or("viewed").alias("viewed"))
-        .where(f"accounts >= {rule.min_accounts} AND NOT viewed")
-        .select("mid", F.unix_millis("window.end").alias("window_end"), "accounts")
+        .agg(count_per_window("claimed", size=together).alias("claimers"), F.expr("bit_or(claimed & viewed) AS viewed"))
+        .select("*", F.posexplode("claimers").alias("bit", "accounts"))
+        .where((F.col("accounts") >= rule.min_accounts) & ~has_window("viewed"))
+        .selectExpr("mid", f"unix_millis(window.end) - bit * {slide}L AS window_end", "accounts")
     )
 
 

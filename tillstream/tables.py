@@ -71,6 +71,11 @@ def rejects_of(job: str) -> Table:
     return Table(f"rejects/{job}", text("topic") | POSITION | text("reason", "payload"))
 
 
+def ledger_of(job: str) -> Table:
+    """Where a job notes the change entries that it has met. Sorted, so that a batch reads only its range."""
+    return Table(f"ledgers/{job}", {"seq": "bigint"}, sort_by=("seq",))
+
+
 def reports_of(job: str) -> Table:
     """Where a streaming job records how many rows reached each of its stages in each batch."""
-    return Table(f"reports/{job}", {"batch_id": "bigint", "stage": "string", "row_count": "bigint"})
+    return Table(f"reports/{job}", {"batch_id": "bigint", "stage": "string", "row_count": "bigint"}, clustered=False)
