@@ -13,7 +13,7 @@ from tillstream.operators.changes import flatten_changes, route_changes
 from tillstream.operators.logs import field_inventory, stamp_logs
 from tillstream.operators.records import decode, rejected, without_personal_data
 from tillstream.schemas import CHANGE_ENTRY, MESSAGE, POST, TOPIC_RECORDS
-from tillstream.sources.topics import from_kafka_records, to_kafka_records
+from tillstream.sources.topics import open_topics
 
 RECEIVED = "2021-04-23 23:59:59.999"
 BODIES = [
@@ -117,11 +117,14 @@ def test_a_pattern_chooses_the_subscribed_tables(spark):
     assert rows_of(messages, "msg_offset", "row_pos", "topic", "payload") == [(1, 1, "order", '{"id":"1"}')]
 
 
-def test_positions_survive_the_trip_through_kafka_records(spark):
-    sent = frame(spark, MESSAGE, [message("user", 2**40, id="设备") | {"row_pos": 3}])
+def test_topics_and_positions_survive_the_trip_through_kafka_records(spark):
+    kafka = open_topics("kafka://broker.invalid:9092?user=accounts")
+    assert kafka.servers == "broker.invalid:9092"
+    sent = frame(spark, MESSAGE, [message(topic, 2**40, id="设备") | {"row_pos": 3} for topic in ("user", "order")])
     from_broker = {"offset": F.lit(9), "partition": F.lit(1), "timestamp": F.now(), "key": F.lit(None)}
-    records = to_kafka_records(sent).withColumns(from_broker | {"value": F.col("value").cast("binary")})
+    records = kafka.to_records(sent).withColumns(from_broker | {"value": F.col("value").cast("binary")})
+    assert rows_of(records, "topic") == [("accounts",), ("order",)]
     columns = ("topic", "msg_offset", "row_pos", "payload")
-    assert rows_of(from_kafka_records(records), *columns) == rows_of(sent, *columns)
+    assert rows_of(kafka.from_records(records), *columns) == rows_of(sent, *columns)
     foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert rows_of(from_kafka_records(foreign), "msg_offset", "row_pos") == [(9, 1)]
+    assert rows_of(kafka.from_records(foreign), "msg_offset", "row_pos") == [(9, 1)] * 2

@@ -14,6 +14,7 @@ FAILING_WRITES = {
     "change_table_mirror": "mirror",
     "event_dedup_stream": "clean_events",
     "dau_job": "reports/dau",
+    "watermarked_dau_job": "first_launches",
     "posts_to_active_devices": "log_archive",
     "device_sessions_stream": "session_accounts",
     "gmv_job": "orders",

@@ -5,9 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import add_file, connect, local, message, millis, rows_of
-from tillstream.functions.clock import SECOND
+from tests.support import add_file, assert_matches_sql, connect, local, message, millis, rows_of
+from tillstream.functions.clock import MINUTE, SECOND
+from tillstream.operators.coupons import alerting_windows, sliding_events
+from tillstream.operators.records import accepted, decode
+from tillstream.plans.coupons.queries import closed_alert_windows
 from tillstream.plans.feeds.queries import log_ingest_job
+from tillstream.plans.sales.queries import sale_detail_job, watermarked_sale_job
 from tillstream.sources.inputs import read_table
 from tillstream.sources.topics import PUBLISHED
 from tillstream.streaming import watermarked
@@ -16,7 +20,7 @@ from tillstream.streaming.alerts import WALL_CLOCK_ALERTS, start_alert_job, star
 from tillstream.streaming.chains import run_chain
 from tillstream.streaming.dashboard import hourly_figures, start_dashboard_job
 from tillstream.streaming.health import health_report
-from tillstream.streaming.ingest import start_log_ingest
+from tillstream.streaming.ingest import start_change_ingest, start_log_ingest
 from tillstream.streaming.runner import CATCH_UP
 from tillstream.streaming.sales import start_sale_job
 from tillstream.streaming.users import start_user_job
@@ -90,6 +94,14 @@ def test_an_earlier_launch_replaces_the_stored_one(feed, store, start):
     ]
 
 
+def test_a_device_that_the_state_has_forgotten_keeps_its_first_launch(feed, store):
+    for offset, time in enumerate(["08:30:00", "11:00:00"]):
+        messages = [launch(offset, "m1", f"2021-04-23 {time}")]
+        feed(watermarked.start_watermarked_dau_job, messages, memory="1 millisecond")
+    assert len(store.read(FIRST_LAUNCHES).inputFiles()) == 2
+    assert rows_of(store.read(FIRST_LAUNCHES), "mid", "log_hour") == [("m1", "08")]
+
+
 def test_batch_reports_and_health(spark, feed, store, tmp_path):
     feed(start_dau_job, [launch(1, "m1", "2021-04-24 00:00:00")])
     repeats = [launch(2, "m1", "2021-04-24 00:00:05"), *[launch(at, "m2", "2021-04-23 09:00:00") for at in (3, 4)]]
@@ -152,6 +164,19 @@ def test_either_side_of_a_sale_waits_five_minutes(feed, store, start):
     ]
 
 
+def test_watermarked_sales_are_exact_while_nothing_is_late(spark, odd_data):
+    assert assert_matches_sql(watermarked_sale_job(spark, odd_data), sale_detail_job, odd_data) > 0
+
+
+def test_closed_windows_are_those_of_the_exact_rule(spark, odd_data):
+    events = accepted(decode(read_table(spark, odd_data, "topic_messages"), "event"), "event")
+    timely = events.where("ts <= unix_millis(arrived_at + INTERVAL 24 HOURS) AND evid IN ('coupon', 'clickItem')")
+    closed_until = (timely.selectExpr("max(ts)").first()[0] - MINUTE) // MINUTE * MINUTE
+    expected = alerting_windows(sliding_events(timely)).where(f"window_end <= {closed_until}")
+    columns = ("mid", "window_end", "accounts")
+    assert rows_of(closed_alert_windows(spark, odd_data), *columns) == rows_of(expected, *columns) != []
+
+
 def test_corrections_empty_an_hour_of_the_dashboard(feed, store):
     feed(start_dashboard_job, [launch(1, "m1", "2021-04-23 08:30:00"), order(1, "o1")])
     assert rows_of(hourly_figures(store)) == [("2021-04-23", 8, 1, 1, 0, 0.0), ("2021-04-28", 16, 0, 0, 1, 9.5)]
@@ -171,6 +196,16 @@ def test_every_post_is_published_and_archived_or_else_rejected(spark, store, tmp
     assert archived == sorted(rows_of(store.read(PUBLISHED), "payload"))
 
 
+def test_a_change_log_may_come_as_json_lines(spark, store, tmp_path):
+    entry = {"seq": 7, "logged_at": f"{START}+08:00", "db_name": "shop", "table_name": "user_info"}
+    entry |= {"entry_type": "ROWDATA", "event_type": "UPDATE", "row_images": [[{"name": "id", "value": "u"}]]}
+    source = tmp_path / "changes.json"
+    source.write_text(json.dumps(entry))
+    start_change_ingest(spark, str(source), store.path, CATCH_UP).awaitTermination()
+    published = store.read(PUBLISHED).selectExpr("topic", "msg_offset", "unix_millis(arrived_at)", "payload")
+    assert rows_of(published) == [("user", 7, millis(START), '{"id":"u"}')]
+
+
 def test_published_messages_are_the_posted_bodies_with_a_new_ts(spark, odd_data):
     posted = connect(odd_data).sql(
         "SELECT post_id, body, epoch_us(received_at) // 1000 FROM log_posts WHERE json_type(TRY(body::JSON)) = 'OBJECT'"

@@ -1,4 +1,7 @@
-"""The dashboard's two questions, answered from the first-launch and order tables."""
+"""The dashboard's two questions, answered from the first-launch and order tables.
+
+A launch whose time lies outside the calendar is stored without a day, and so is shown on none.
+"""
 
 import datetime
 from collections.abc import Collection
@@ -50,7 +53,7 @@ def _merged_figures() -> list[Column]:
 
 def daily_totals(store: Store) -> DataFrame:
     """The three totals of every day that has a launch or an order."""
-    figures = _figures(store.read(FIRST_LAUNCHES), store.read(ORDERS))
+    figures = _figures(store.read(FIRST_LAUNCHES).where("log_date IS NOT NULL"), store.read(ORDERS))
     return _as_total_rows(figures.groupBy("day").agg(*_merged_figures()))
 
 
@@ -77,6 +80,7 @@ def _hours(store: Store, series: str, days: Collection[str] | None = None) -> Da
         raise ValueError(f"unknown series {series!r}; choose one of {', '.join(SERIES)}")
     return (
         hours.toDF("shown", "hour", "value")
+        .where("shown IS NOT NULL")
         .select("*", F.posexplode(F.lit(list(reversed(PERIODS)))).alias("days_ago", "period"))
         .select(
             shift_day("shown", F.col("days_ago")).alias("day"),

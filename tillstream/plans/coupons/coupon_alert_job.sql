@@ -1,6 +1,6 @@
 WITH windowed AS (
     SELECT doc ->> 'mid' AS mid, doc ->> 'uid' AS uid, doc ->> 'evid' AS evid, doc ->> 'itemid' AS itemid,
-           ts AS event_ts, (ts // 10000 + unnest(range(1, 31))) * 10000 AS window_end
+           ts AS event_ts, (floor(ts / 10000)::BIGINT + unnest(range(1, 31))) * 10000 AS window_end
     FROM checked_messages
     WHERE topic = 'event' AND reason IS NULL
 ), of_claimers AS (

@@ -1,7 +1,7 @@
 WITH logs AS (
-    SELECT 'startup' AS topic, ts, epoch_us(arrived_at) // 10000000 AS batch FROM startup_logs
+    SELECT 'startup' AS topic, ts, floor(epoch_us(arrived_at) / 10000000)::BIGINT AS batch FROM startup_logs
     UNION ALL
-    SELECT 'event', ts, epoch_us(arrived_at) // 10000000 FROM event_logs
+    SELECT 'event', ts, floor(epoch_us(arrived_at) / 10000000)::BIGINT FROM event_logs
 ), lags AS (
     SELECT topic, greatest(max(ts) OVER earlier - ts, 0) AS lag_ms
     FROM logs

@@ -11,5 +11,5 @@ WITH alerting AS (
     GROUP BY ALL
 )
 SELECT *, strftime(epoch_ms(window_end) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M') AS end_minute,
-       window_end = max(window_end) OVER (PARTITION BY mid, window_end // 60000) AS is_stored
+       window_end = max(window_end) OVER (PARTITION BY mid, floor(window_end / 60000)::BIGINT) AS is_stored
 FROM alerting JOIN items USING (mid, window_end)

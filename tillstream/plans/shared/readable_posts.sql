@@ -1,4 +1,4 @@
-SELECT post_id, doc, epoch_us(received_at) // 1000 AS ts,
+SELECT post_id, doc, floor(epoch_us(received_at) / 1000)::BIGINT AS ts,
        strftime(epoch_ms(ts) + INTERVAL 8 HOUR, '%Y-%m-%d') AS log_date,
        if((doc ->> 'type') = 'startup', 'startup', 'event') AS topic,
        doc ->> 'mid' AS mid, doc ->> 'uid' AS uid, doc ->> 'evid' AS evid

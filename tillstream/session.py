@@ -30,7 +30,11 @@ def on_one_machine(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the owner of the session has chosen."""
-    for key, value in (PREFERRED_SETTINGS | (SINGLE_MACHINE_SETTINGS if on_one_machine(spark) else {})).items():
+    settings = dict(PREFERRED_SETTINGS)
+    if on_one_machine(spark):
+        settings |= SINGLE_MACHINE_SETTINGS
+        settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

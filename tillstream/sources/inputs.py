@@ -21,19 +21,24 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _with_row_position(rows, table)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one batch may take: `spark.tillstream.maxBytesPerBatch`, or 64 MB per core."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+
+
 def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A stream over the present and future Parquet files at `path`, which hold rows like `table`'s.
+    """A stream over the present and future files at `path`, which hold rows like `table`'s.
 
-    A backlog is worked off in batches of at most `spark.tillstream.maxBytesPerBatch` bytes.
+    The files are JSON lines if the path ends in `.json`, and Parquet otherwise.
     """
-    default_bytes = str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source wants a folder or a pattern. As a pattern, the path may also name one file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     rows = (
         tune(spark)
-        .readStream.schema(ddl(INPUT_TABLES[table]))
-        .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, default_bytes))
-        .parquet(f"{parent}{slash}{{{name}}}")
+        .readStream.format("json" if name.endswith(".json") else "parquet")
+        .schema(ddl(INPUT_TABLES[table]))
+        .options(maxBytesPerTrigger=batch_bytes(spark), mode="FAILFAST")
+        .load(f"{parent}{slash}{{{name}}}")
     )
     return _with_row_position(rows, table)
 

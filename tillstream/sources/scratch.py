@@ -27,8 +27,8 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. All of an application's lie together, for the owner's clean-up."""
+    return f"{scratch_root(spark)}/tillstream-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

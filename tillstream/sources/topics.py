@@ -1,23 +1,40 @@
-"""Topics of JSON messages: in Kafka, in folders that the ingest jobs publish, or in a Parquet capture."""
+"""Topics of JSON messages: in Kafka, in folders that the ingest jobs publish, or in a capture."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import MESSAGE, POSITION, text
-from tillstream.sources.inputs import stream_files
+from tillstream.session import tune
+from tillstream.sources import increments
+from tillstream.sources.inputs import batch_bytes, stream_files
 from tillstream.sources.store import Store, Table
 
 KAFKA_PREFIX = "kafka://"
+# Kafka limits a batch by messages, not by bytes.
+TYPICAL_MESSAGE_BYTES = 256
 
 # Streams follow these folders file by file, so the table is never compacted.
 PUBLISHED = Table("topics", MESSAGE | text("name"), partition_by=("name",), clustered=False)
 
 
+class Topics(Protocol):
+    """A place where topics lie."""
+
+    def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """The messages of some topics, from their earliest offset."""
+
+    def publish(self, messages: DataFrame, label: str) -> None:
+        """Add the messages of the batch with this label, each to its `topic`."""
+
+
 @dataclass(frozen=True)
 class CapturedTopics:
-    """Parquet files that hold the messages of any topics."""
+    """Files that hold the messages of any topics."""
 
     path: str
 
@@ -35,7 +52,7 @@ class FolderTopics:
     path: str
 
     def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
-        folders = f"{self.path}/{PUBLISHED.name}/increment=*/name={{{','.join(topics)}}}"
+        folders = f"{self.path}/{PUBLISHED.name}/{increments.PREFIX}*/name={{{','.join(topics)}}}"
         return stream_files(spark, folders, "topic_messages")
 
     def publish(self, messages: DataFrame, label: str) -> None:
@@ -45,58 +62,71 @@ class FolderTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """A Kafka cluster; needs Spark's Kafka connector. A repeated batch is published again."""
+    """A Kafka cluster; needs Spark's Kafka connector. A repeated batch is published again.
+
+    `names` holds the cluster's own name for each topic that it calls differently.
+    """
 
     servers: str
+    names: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
-        records = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .options(subscribe=",".join(topics), startingOffsets="earliest", includeHeaders=True)
-            .load()
-        )
-        return from_kafka_records(records)
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(self.names.get(topic, topic) for topic in topics),
+            "startingOffsets": "earliest",
+            "includeHeaders": True,
+            "maxOffsetsPerTrigger": max(batch_bytes(spark) // TYPICAL_MESSAGE_BYTES, 1),
+            # Without this, a hot Kafka partition would be decoded by one task.
+            "minPartitions": spark.sparkContext.defaultParallelism,
+        }
+        return self.from_records(tune(spark).readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+        self.to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+
+    def to_records(self, messages: DataFrame) -> DataFrame:
+        """Messages as the Kafka sink takes them. Their position at the source travels in headers."""
+        headers = [
+            F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+            for name in POSITION
+        ]
+        return messages.select(_renamed(self.names), F.col("payload").alias("value"), F.array(headers).alias("headers"))
+
+    def from_records(self, records: DataFrame) -> DataFrame:
+        """Kafka records as messages. Without position headers, the record's own offset orders it."""
+
+        def header(name: str) -> Column:
+            found = F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)
+            return found["value"].cast("string").try_cast(POSITION[name])
+
+        return records.select(
+            _renamed({name: topic for topic, name in self.names.items()}),
+            F.coalesce(header("msg_offset"), "offset").alias("msg_offset"),
+            F.coalesce(header("row_pos"), "partition").alias("row_pos"),
+            F.col("timestamp").alias("arrived_at"),
+            F.col("key").cast("string"),
+            F.col("value").cast("string").alias("payload"),
+        )
 
 
-def open_topics(location: str) -> CapturedTopics | FolderTopics | KafkaTopics:
-    """The topics at `kafka://host:port`, in a capture named `*.parquet`, or below any other folder."""
+def _renamed(names: Mapping[str, str]) -> Column:
+    return F.coalesce(*[F.when(F.col("topic") == old, new) for old, new in names.items()], "topic").alias("topic")
+
+
+def open_topics(location: str) -> Topics:
+    """The topics at a location.
+
+    That is `kafka://host:port`, optionally followed by `?topic=name&...`, or a capture named `*.parquet`
+    or `*.json`, or else the target folder of an ingest job.
+    """
     location = location.rstrip("/")
     if location.startswith(KAFKA_PREFIX):
-        return KafkaTopics(location.removeprefix(KAFKA_PREFIX))
-    return CapturedTopics(location) if location.endswith(".parquet") else FolderTopics(location)
+        servers, _, names = location.removeprefix(KAFKA_PREFIX).partition("?")
+        return KafkaTopics(servers, dict(parse_qsl(names)))
+    return CapturedTopics(location) if location.endswith((".parquet", ".json")) else FolderTopics(location)
 
 
 def read_topics(spark: SparkSession, location: str, *topics: str) -> DataFrame:
     """A stream of the messages of some topics, from their earliest offset."""
     return open_topics(location).stream(spark, *topics)
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as the Kafka sink takes them. Their position at the source travels in headers."""
-    headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in POSITION
-    ]
-    return messages.select("topic", F.col("payload").alias("value"), F.array(*headers).alias("headers"))
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Without position headers, the record's own offset orders it."""
-
-    def header(name: str) -> Column:
-        found = F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)
-        return found["value"].cast("string").try_cast(POSITION[name])
-
-    return records.select(
-        "topic",
-        F.coalesce(header("msg_offset"), "offset").alias("msg_offset"),
-        F.coalesce(header("row_pos"), "partition").alias("row_pos"),
-        F.col("timestamp").alias("arrived_at"),
-        F.col("key").cast("string"),
-        F.col("value").cast("string").alias("payload"),
-    )

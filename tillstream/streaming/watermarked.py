@@ -1,8 +1,8 @@
-"""The stateful operators on Spark's own state store, for feeds whose lateness has a known bound.
+"""The three stateful jobs on Spark's own state store, with state that a watermark bounds.
 
 The main jobs accept any delay and pay for it by reading stored tables in every batch. These variants
-touch only the state of the keys in a batch and forget it as the watermark passes, but they drop rows
-that come later than `lateness`. The lateness profile shows how many that would be. They also
+touch only the state of the keys in a batch. The launch job still loses nothing. The alert and sale jobs
+drop rows that come later than `lateness`; the lateness profile shows how many that would be. All three
 pass over unusable messages without recording them; the message quarantine lists those.
 """
 
@@ -40,17 +40,21 @@ def _on_event_time(logs: DataFrame, lateness: str) -> DataFrame:
     return plausible.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness)
 
 
-def first_launches_stream(launches: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Update-mode stream of each device's earliest launch per hour, sent again when an earlier one comes.
+def first_launches_stream(launches: DataFrame, memory: str = "1 day") -> DataFrame:
+    """Update-mode stream of each device's earliest launch of a day, sent again when an earlier one comes.
 
-    Hours, unlike days, line up with the calendar of any zone; the table keeps the day's earliest.
+    The watermark follows the clock, so no launch is ever too late. The state starts afresh after each
+    period of `memory`; a device is then sent once more, and the table keeps the earlier of the two.
     """
-    earliest = F.min_by(F.struct(*FIRST_LAUNCHES.schema), F.struct(*LAUNCH_ORDER))
+    earliest = F.min_by(F.struct(*FIRST_LAUNCHES.schema, "batch_time"), F.struct(*LAUNCH_ORDER))
     return (
-        _on_event_time(date_logs(launches), lateness)
-        .groupBy(F.window("event_time", "1 hour"), *DEVICE_DAY)
-        .agg(earliest.alias("launch"))
-        .select("launch.*")
+        date_logs(launches)
+        .withColumn("batch_time", F.current_timestamp())
+        .withWatermark("batch_time", "1 minute")
+        .groupBy(F.window("batch_time", memory), *DEVICE_DAY)
+        .agg(earliest.alias("launch"), F.max("batch_time").alias("last_seen"))
+        .where("launch.batch_time = last_seen")
+        .select(*[f"launch.{name}" for name in FIRST_LAUNCHES.schema])
     )
 
 
@@ -110,14 +114,14 @@ def sale_pairs_stream(
 
 
 def start_watermarked_dau_job(
-    spark: SparkSession, source: str, target: str, interval_s: float | None = 10, lateness: str = "3 days"
+    spark: SparkSession, source: str, target: str, interval_s: float | None = 10, memory: str = "1 day"
 ) -> StreamingQuery:
     """Keep the first-launch table without ever reading it."""
 
     def process(batch: MicroBatch, updates: DataFrame) -> None:
         batch.write(FIRST_LAUNCHES, first_launches(batch.keep(updates)))
 
-    updates = first_launches_stream(_records(spark, source, "startup"), lateness)
+    updates = first_launches_stream(_records(spark, source, "startup"), memory)
     return start_job("watermarked_dau", updates, process, target, interval_s, "update")
 
 
