@@ -34,9 +34,8 @@ def feed(spark, store, tmp_path):
     """Add messages to the topics and let a job catch up with them."""
 
     def run(start, messages, **options):
-        query = start(spark, add_file(tmp_path, "topic_messages", messages), store.path, CATCH_UP, **options)
-        query.awaitTermination()
-        return query
+        source = add_file(tmp_path, "topic_messages", messages)
+        start(spark, source, store.path, CATCH_UP, **options).awaitTermination()
 
     return run
 
@@ -102,19 +101,25 @@ def test_a_device_that_the_state_has_forgotten_keeps_its_first_launch(feed, stor
     assert rows_of(store.read(FIRST_LAUNCHES), "mid", "log_hour") == [("m1", "08")]
 
 
-def test_batch_reports_and_health(spark, feed, store, tmp_path):
+def test_batch_reports_and_health(feed, store, tmp_path):
     feed(start_dau_job, [launch(1, "m1", "2021-04-24 00:00:00")])
     repeats = [launch(2, "m1", "2021-04-24 00:00:05"), *[launch(at, "m2", "2021-04-23 09:00:00") for at in (3, 4)]]
-    query = feed(start_dau_job, [*repeats, message("startup", 5, mid="m3")])
-    counts = dict(rows_of(store.read(reports_of("dau")).where("batch_id = 1"), "stage", "row_count"))
-    assert counts == {"received": 4, "failed": 1, "parsed": 3, "late": 2, "unseen": 2, "kept": 1}
+    feed(start_dau_job, [*repeats, message("startup", 5, mid="m3")])
+    (report,) = store.read(reports_of("dau")).where("batch_id = 1").collect()
+    assert report.counts == {"received": 4, "failed": 1, "parsed": 3, "late": 2, "unseen": 2, "kept": 1}
     assert rows_of(store.read(rejects_of("dau")), "msg_offset", "reason") == [(5, "bad_time")]
 
-    add_file(tmp_path, "topic_messages", [launch(6, "m4", "2021-04-24 00:00:00"), order(1, "other topic")])
-    (health,) = health_report(store, {"dau": query}, read_table(spark, str(tmp_path), "topic_messages")).collect()
+    source = add_file(tmp_path, "topic_messages", [launch(6, "m4", "2021-04-24 00:00:00"), order(1, "other topic")])
+    jobs = {row.job: row for row in health_report(store, source).collect()}
+    health = jobs["dau"]
     assert (health.received_rows, health.backlog_rows, health.failed_rows, health.late_rows) == (5, 1, 1, 2)
-    assert (health.interval_s, health.recent_batches) == (10, 1)
-    assert health.state_bytes > 0 and health.overruns == (health.max_batch_ms > 10_000)
+    assert (health.interval_s, health.recent_batches) == (10, 2)
+    durations = [duration for (duration,) in rows_of(store.read(reports_of("dau")), "duration_ms")]
+    assert health.state_bytes > 0 and health.max_batch_ms == max(durations) > 0
+    assert health.overruns == sum(duration > 10_000 for duration in durations)
+    assert health.status == ("slow" if health.overruns else "ok")
+    assert (jobs["gmv"].status, jobs["users"].status) == ("stalled", "idle")
+    assert health_report(store, source, ["dau"], recent=1).first().status == "stalled"
 
 
 def test_alerts_are_throttled_and_corrected_by_late_events(feed, store):

@@ -22,6 +22,7 @@ from tillstream.streaming.alerts import start_alert_job, start_wall_clock_alert_
 from tillstream.streaming.chains import CHAINS, run_chain
 from tillstream.streaming.dashboard import start_dashboard_job
 from tillstream.streaming.documents import start_document_job
+from tillstream.streaming.health import health_report
 from tillstream.streaming.mirror import start_mirror_job
 from tillstream.streaming.orders import start_gmv_job
 from tillstream.streaming.runner import CATCH_UP
@@ -150,6 +151,12 @@ def chain(spark, args):
             break
 
 
+@command("--source", "--target")
+def health(spark, args):
+    """Print how well the five topic jobs keep up."""
+    _print_answer(health_report(Store(spark, args.target), args.source))
+
+
 @command("--data", "--target")
 def load_dashboard(spark, args):
     """Fill the first-launch and order tables from history."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import folder_name
 from tillstream.operators.logs import route_logs, stamp_logs
 from tillstream.operators.records import date_logs, decode, defect, read_json, record_fields, rejected
-from tillstream.parallel import background
+from tillstream.parallel import Background
 from tillstream.schemas import EVENT, LAUNCH, TOPIC_RECORDS, text
 from tillstream.sources.store import Store, Table
 from tillstream.tables import LOG_ARCHIVE
@@ -33,9 +33,9 @@ def replay_archive(store: Store, days: Collection[str] | None = None) -> None:
     lines = read_json(store.read(LOG_ARCHIVE, days), "payload", LAUNCH | EVENT)
     logs = date_logs(lines.withColumns(record_fields(LAUNCH | EVENT))).drop("payload", "record").persist()
     try:
-        with background(store.spark) as start:
+        with Background(store.spark) as background:
             for topic, table in REPLAYED.items():
-                start(store.reload, table, logs.where(route_logs(F.col("type")) == topic), days)
+                background.start(store.reload, table, logs.where(route_logs(F.col("type")) == topic), days)
     finally:
         logs.unpersist()
 

@@ -20,7 +20,7 @@ from tillstream.operators.coupons import (
     throttle_alerts,
 )
 from tillstream.operators.records import defect, rejected, without_personal_data
-from tillstream.parallel import background
+from tillstream.parallel import Background
 from tillstream.schemas import TOPIC_RECORDS
 from tillstream.sources.history import History
 from tillstream.sources.scratch import materialize
@@ -62,7 +62,7 @@ def _unusable_records(history: History) -> DataFrame:
 
 def backfill_sales(store: Store, history: History, days: Collection[str] | None = None) -> DataFrame:
     """Rebuild the sales of some days, or of all, with no waiting limit, and return them as stored."""
-    with background(store.spark) as start:
-        start(store.reload, SALE_REJECTS, _unusable_records(history))
+    with Background(store.spark) as background:
+        background.start(store.reload, SALE_REJECTS, _unusable_records(history))
         sales = store.reload(SALES, history.sales_with_buyers(), days)
     return sales

@@ -16,7 +16,7 @@ from tillstream.operators.documents import (
 )
 from tillstream.operators.sales import sale_fields
 from tillstream.operators.search import best_hits, match_text, score_matches, terms_facet
-from tillstream.parallel import background
+from tillstream.parallel import Background
 from tillstream.schemas import ADDRESS, DOCUMENT_ACTION, EMPLOYEE, SALE, text
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store, Table
@@ -50,8 +50,8 @@ def current_documents(store: Store) -> DataFrame:
 def put_documents(store: Store, typed: DataFrame, actions: DataFrame) -> DataFrame:
     """Upsert typed documents and then the JSON ones that name an id; return all that is stored."""
     checked = materialize(check_actions(actions.where("op = 'index'")))
-    with background(store.spark) as start:
-        start(store.write, FAILED_ITEMS, failed_items(checked))
+    with Background(store.spark) as background:
+        background.start(store.write, FAILED_ITEMS, failed_items(checked))
         store.write(PUT_DOCUMENTS, in_collections(last_puts(typed, checked)))
     return store.read(PUT_DOCUMENTS).drop("collection")
 
@@ -59,8 +59,8 @@ def put_documents(store: Store, typed: DataFrame, actions: DataFrame) -> DataFra
 def sort_bulk_items(store: Store, actions: DataFrame) -> DataFrame:
     """Store accepted and failed actions apart, and report the outcomes of each bulk request."""
     checked = materialize(check_actions(actions))
-    with background(store.spark) as start:
-        start(store.write, FAILED_ITEMS, failed_items(checked))
+    with Background(store.spark) as background:
+        background.start(store.write, FAILED_ITEMS, failed_items(checked))
         store.write(ACCEPTED_ITEMS, checked.where("NOT failed"))
     return bulk_report(checked)
 

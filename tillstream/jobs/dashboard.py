@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import shift_day
 from tillstream.operators.activity import count_devices, dau_by_hour, first_launches
 from tillstream.operators.revenue import gmv_by, gmv_by_hour
-from tillstream.parallel import background
+from tillstream.parallel import Background
 from tillstream.schemas import text
 from tillstream.sources.store import Store, Table
 from tillstream.tables import FIRST_LAUNCHES, ORDERS
@@ -27,9 +27,9 @@ HOUR_ANSWERS = Table("hour_answers", text("day", "id") | dict.fromkeys(PERIODS,
 
 def load_tables(store: Store, launches: DataFrame, orders: DataFrame) -> None:
     """Fill the first-launch and order tables from history."""
-    with background(store.spark) as start:
-        start(store.reload, FIRST_LAUNCHES, first_launches(launches))
-        start(store.reload, ORDERS, orders)
+    with Background(store.spark) as background:
+        background.start(store.reload, FIRST_LAUNCHES, first_launches(launches))
+        background.start(store.reload, ORDERS, orders)
 
 
 def _as_total_rows(figures: DataFrame) -> DataFrame:

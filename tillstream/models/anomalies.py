@@ -6,7 +6,6 @@ logarithm of the share of days that reach at least as high, and the score is the
 """
 
 import math
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,23 +56,25 @@ def device_day_signals(launches: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def score_device_days(launches: DataFrame, events: DataFrame) -> DataFrame:
-    """Each device's day with its signals, its `score` from 0 up, and the `main_signal` behind it."""
-    days = materialize(device_day_signals(launches, events))
+def _surprises(days: DataFrame) -> dict[str, list[float]]:
+    """For each signal, the surprise of every bin up to the highest one that occurs."""
     histograms = {name: [0] * BIN_COUNT for name in SIGNALS}
     bins = days.unpivot([], list(SIGNALS), "signal", "value").groupBy("signal", _bin("value")).count()
     for name, at, size in bins.collect():
         histograms[name][at] = size
+    return {
+        name: [math.log(sum(sizes) / sum(sizes[at:])) for at in range(BIN_COUNT) if any(sizes[at:])] or [0.0]
+        for name, sizes in histograms.items()
+    }
 
-    def surprise(name: str) -> Column:
-        reaching = [size for size in reversed(list(accumulate(reversed(histograms[name])))) if size] or [1]
-        table = ", ".join(f"{math.log(reaching[0] / size)!r}D" for size in reaching)
-        return F.struct(F.get(F.expr(f"array({table})"), _bin(name)).alias("surprise"), F.lit(name).alias("signal"))
 
-    return days.withColumn("surprises", F.array(*map(surprise, SIGNALS))).selectExpr(
-        "mid",
-        "log_date",
-        "aggregate(surprises.surprise, 0D, (score, surprise) -> score + surprise) AS score",
-        "array_max(surprises).signal AS main_signal",
-        *SIGNALS,
-    )
+def score_device_days(launches: DataFrame, events: DataFrame) -> DataFrame:
+    """Each device's day with its signals, its `score` from 0 up, and the `main_signal` behind it."""
+    days = materialize(device_day_signals(launches, events))
+    surprises = {
+        name: F.get(F.expr(f"array({', '.join(f'{surprise!r}D' for surprise in table)})"), _bin(name))
+        for name, table in _surprises(days).items()
+    }
+    named = [F.struct(surprise.alias("surprise"), F.lit(name).alias("signal")) for name, surprise in surprises.items()]
+    score, main_signal = sum(surprises.values()), F.greatest(*named)["signal"]
+    return days.select("mid", "log_date", score.alias("score"), main_signal.alias("main_signal"), *SIGNALS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.accounts import order_summaries
-from tillstream.parallel import background
+from tillstream.parallel import Background
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store, Table
 
@@ -36,8 +36,8 @@ def segment_buyers(store: Store, orders: DataFrame, segments: int = 5) -> DataFr
     if buyer_count:
         points = _standardized(buyers)
         learners = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.003, predictionCol="segment") for seed in SEEDS]
-        with background(store.spark) as start:
-            fits = [start(learner.fit, points) for learner in learners]
+        with Background(store.spark) as background:
+            fits = [background.start(learner.fit, points) for learner in learners]
         model = min((fit.result() for fit in fits), key=lambda fitted: fitted.summary.trainingCost)
         assigned = model.transform(points).drop("features")
     else:

@@ -34,6 +34,7 @@ def _over_earlier_rows(
         rows.groupBy(*keys, piece)
         .agg(aggregate(value).alias("_carried"))
         .withColumn("_carried", aggregate("_carried").over(earlier(keys, [piece])))
+        .where("_carried IS NOT NULL")
     )
     inside = rows.withColumn("_inside", aggregate(value).over(earlier([*keys, piece], order)))
     return lookup(inside, carried, [*keys, piece])

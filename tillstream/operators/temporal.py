@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import floor_div
 from tillstream.operators.keyed import lookup
 from tillstream.operators.ordered import earlier_max
+from tillstream.sources.scratch import materialize
 
 
 def _timeline(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -31,7 +32,8 @@ def best_so_far(
 
     No task sorts more than `piece_width` instants of one key.
     """
-    timeline = _timeline(rows, offers, keys, time, value).withColumn("_piece", floor_div(time, piece_width))
+    timeline = materialize(_timeline(rows, offers, keys, time, value))
+    timeline = timeline.withColumn("_piece", floor_div(time, piece_width))
     answers = (
         earlier_max(timeline, keys, "_piece", [time], F.col(value), "_earlier")
         .where("_asked")

@@ -1,26 +1,38 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
-    """Yield `start(action, *args)`. Leaving the block waits for all actions and raises the first failure.
+class Background:
+    """Actions that run in threads. Leaving the `with` block waits for all and raises the first failure.
 
     The actions inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    started = []
-    with ThreadPoolExecutor() as pool:
 
-        def start(action: Callable, *args) -> Future:
-            started.append(pool.submit(inheritable_thread_target(spark)(action), *args))
-            return started[-1]
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor()
+        self._started: list[Future] = []
 
-        yield start
-    for future in started:
-        future.result()
+    def start(self, action: Callable, *args) -> Future:
+        """Begin to run `action(*args)`."""
+        future = self._pool.submit(inheritable_thread_target(self._spark)(action), *args)
+        self._started.append(future)
+        return future
+
+    def wait(self) -> None:
+        """Wait for the actions started so far, and raise the first failure."""
+        for future in self._started:
+            future.result()
+
+    def __enter__(self) -> "Background":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self._pool.shutdown()
+        if error is None:
+            self.wait()

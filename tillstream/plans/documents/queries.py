@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import collections
-from tillstream.parallel import background
+from tillstream.parallel import Background
 from tillstream.sources.history import History
 from tillstream.sources.inputs import read_table
 from tillstream.sources.scratch import scratch_folder
@@ -57,8 +57,8 @@ def all_collections_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store employees and sales, each with its own schema, and read all their collections back as one."""
     root, history = scratch_folder(spark, "collections"), History(spark, data_dir)
     kinds = {"staff": history.table("staff_docs"), "sale": collections.address_sales(history.sales_with_buyers())}
-    with background(spark) as start:
+    with Background(spark) as background:
         for kind, documents in kinds.items():
-            start(collections.write_collections, documents, root, kind)
+            background.start(collections.write_collections, documents, root, kind)
     fields = dict.fromkeys(name for documents in kinds.values() for name in documents.columns)
     return collections.scan_collections(spark, root).select("kind", *fields)

@@ -7,7 +7,6 @@ from tillstream.functions.clock import local_day
 from tillstream.jobs.archive import archive_logs, quarantine_messages, replay_archive, replay_summary
 from tillstream.operators.changes import feed_audit
 from tillstream.operators.logs import field_inventory, lateness_profile
-from tillstream.sources.history import History
 from tillstream.sources.inputs import read_table, table_path
 from tillstream.sources.store import Store
 from tillstream.sources.topics import PUBLISHED
@@ -92,7 +91,6 @@ def log_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_health_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the five topic jobs side by side and report how well each keeps to its batch interval."""
     store, source = Store(spark, target), table_path(data_dir, "topic_messages")
-    queries = {name: job.start(spark, source, store.path, CATCH_UP) for name, job in WATCHED_JOBS.items()}
-    for query in queries.values():
+    for query in [job.start(spark, source, store.path, CATCH_UP) for job in WATCHED_JOBS.values()]:
         query.awaitTermination()
-    return health_report(store, queries, History(spark, data_dir).table("topic_messages"))
+    return health_report(store, source)

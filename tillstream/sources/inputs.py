@@ -1,4 +1,4 @@
-"""The input tables, read whole or as streams of files."""
+"""The input tables, read whole or as streams: Parquet files, or JSON lines at a path that ends in `.json`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
-    rows = tune(spark).read.schema(ddl(INPUT_TABLES[table])).parquet(table_path(data_dir, table))
+    return read_files(spark, table_path(data_dir, table), table)
+
+
+def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The present files at `path`, which hold rows like `table`'s."""
+    rows = tune(spark).read.load(path, _file_format(path), ddl(INPUT_TABLES[table]), mode="FAILFAST")
     return _with_row_position(rows, table)
 
 
@@ -27,22 +32,18 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A stream over the present and future files at `path`, which hold rows like `table`'s.
-
-    The files are JSON lines if the path ends in `.json`, and Parquet otherwise.
-    """
+    """A stream over the present and future files at `path`, which hold rows like `table`'s."""
     # The file source wants a folder or a pattern. As a pattern, the path may also name one file.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    rows = (
-        tune(spark)
-        .readStream.format("json" if name.endswith(".json") else "parquet")
-        .schema(ddl(INPUT_TABLES[table]))
-        .options(maxBytesPerTrigger=batch_bytes(spark), mode="FAILFAST")
-        .load(f"{parent}{slash}{{{name}}}")
-    )
+    reader = tune(spark).readStream.options(maxBytesPerTrigger=batch_bytes(spark), mode="FAILFAST")
+    rows = reader.load(f"{parent}{slash}{{{name}}}", _file_format(path), ddl(INPUT_TABLES[table]))
     return _with_row_position(rows, table)
 
 
+def _file_format(path: str) -> str:
+    return "json" if path.rstrip("/").endswith(".json") else "parquet"
+
+
 def _with_row_position(rows: DataFrame, table: str) -> DataFrame:
     """Only messages made from database changes carry `row_pos`; all others stand at position 0."""
     if "row_pos" not in INPUT_TABLES[table]:

@@ -8,10 +8,10 @@ from urllib.parse import parse_qsl
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schemas import MESSAGE, POSITION, text
+from tillstream.schemas import MESSAGE, POSITION, TOPIC_RECORDS, text
 from tillstream.session import tune
 from tillstream.sources import increments
-from tillstream.sources.inputs import batch_bytes, stream_files
+from tillstream.sources.inputs import batch_bytes, read_files, stream_files
 from tillstream.sources.store import Store, Table
 
 KAFKA_PREFIX = "kafka://"
@@ -31,6 +31,9 @@ class Topics(Protocol):
     def publish(self, messages: DataFrame, label: str) -> None:
         """Add the messages of the batch with this label, each to its `topic`."""
 
+    def sizes(self, spark: SparkSession) -> dict[str, int] | None:
+        """How many messages each of the shop's topics has had so far, if that can be told."""
+
 
 @dataclass(frozen=True)
 class CapturedTopics:
@@ -44,6 +47,9 @@ class CapturedTopics:
     def publish(self, messages: DataFrame, label: str) -> None:
         raise ValueError(f"{self.path} is a capture; publish to a folder or to Kafka")
 
+    def sizes(self, spark: SparkSession) -> dict[str, int]:
+        return _count_messages(read_files(spark, self.path, "topic_messages"))
+
 
 @dataclass(frozen=True)
 class FolderTopics:
@@ -59,6 +65,9 @@ class FolderTopics:
         store = Store(messages.sparkSession, self.path, label)
         store.write(PUBLISHED, messages.withColumn("name", F.col("topic")))
 
+    def sizes(self, spark: SparkSession) -> dict[str, int]:
+        return _count_messages(Store(spark, self.path).read(PUBLISHED))
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -85,6 +94,9 @@ class KafkaTopics:
     def publish(self, messages: DataFrame, label: str) -> None:
         self.to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
 
+    def sizes(self, spark: SparkSession) -> None:
+        """Unknown, since brokers forget old messages."""
+
     def to_records(self, messages: DataFrame) -> DataFrame:
         """Messages as the Kafka sink takes them. Their position at the source travels in headers."""
         headers = [
@@ -110,6 +122,10 @@ class KafkaTopics:
         )
 
 
+def _count_messages(messages: DataFrame) -> dict[str, int]:
+    return dict(messages.where(F.col("topic").isin(*TOPIC_RECORDS)).groupBy("topic").count().collect())
+
+
 def _renamed(names: Mapping[str, str]) -> Column:
     return F.coalesce(*[F.when(F.col("topic") == old, new) for old, new in names.items()], "topic").alias("topic")
 

@@ -1,14 +1,16 @@
-"""Whether the five topic jobs keep up with their batch intervals."""
+"""Whether the five topic jobs keep up with their batch intervals, from the reports that they store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.clock import HOUR, SECOND
 from tillstream.sources.store import Store, Table
+from tillstream.sources.topics import open_topics
 from tillstream.streaming import active_devices, alerts, orders, sales, users
 from tillstream.tables import FIRST_LAUNCHES, ORDERS, USERS, reports_of
 
@@ -36,38 +38,42 @@ WATCHED_JOBS = {
 }
 
 
-def _job_health(store: Store, name: str, query: StreamingQuery, topic_sizes: dict[str, int]) -> DataFrame:
-    job = WATCHED_JOBS[name]
-    durations = [batch.batchDuration for batch in query.recentProgress if "addBatch" in batch.durationMs]
-    overruns = sum(duration > job.interval_s * 1000 for duration in durations)
-    available = sum(topic_sizes.get(topic, 0) for topic in job.topics)
-    failed = query.exception() is not None
+def _total(stage: str) -> Column:
+    return F.zeroifnull(F.sum(F.col("counts")[stage]))
 
-    def total(stage: str):
-        return F.expr(f"coalesce(sum(if(stage = '{stage}', row_count, 0)), 0)")
 
+def _job_health(store: Store, name: str, topic_sizes: dict[str, int] | None, recent: int) -> DataFrame:
+    job = WATCHED_JOBS[name]
+    available = None if topic_sizes is None else sum(topic_sizes.get(topic, 0) for topic in job.topics)
+    backlog = F.lit(None) if available is None else F.greatest(available - _total("received"), F.lit(0))
+    duration = F.when(F.unix_millis("ended_at") > F.unix_millis(F.now()) - recent, F.col("duration_ms"))
     return store.read(reports_of(name)).agg(
         F.lit(name).alias("job"),
-        F.lit("failed" if failed else "slow" if overruns else "ok").alias("status"),
         F.lit(job.interval_s).alias("interval_s"),
-        F.lit(len(durations)).alias("recent_batches"),
-        F.lit(overruns).alias("overruns"),
-        F.lit(sum(durations) / len(durations) if durations else None).cast("double").alias("mean_batch_ms"),
-        F.lit(max(durations, default=None)).cast("bigint").alias("max_batch_ms"),
-        total("received").alias("received_rows"),
-        F.greatest(available - total("received"), F.lit(0)).alias("backlog_rows"),
-        total("failed").alias("failed_rows"),
-        total("late").alias("late_rows"),
+        F.count(duration).alias("recent_batches"),
+        F.count_if(duration > job.interval_s * SECOND).alias("overruns"),
+        F.avg(duration).alias("mean_batch_ms"),
+        F.max(duration).alias("max_batch_ms"),
+        _total("received").alias("received_rows"),
+        backlog.cast("bigint").alias("backlog_rows"),
+        _total("failed").alias("failed_rows"),
+        _total("late").alias("late_rows"),
         F.lit(sum(store.size(table) for table in job.state)).cast("bigint").alias("state_bytes"),
     )
 
 
-def health_report(store: Store, queries: dict[str, StreamingQuery], messages: DataFrame) -> DataFrame:
-    """One row per job: its recent batch durations against its interval, backlog, late rows and state.
+def health_report(store: Store, source: str, jobs: Collection[str] = WATCHED_JOBS, recent: int = HOUR) -> DataFrame:
+    """One row per job: its `recent` batch durations against its interval, backlog, late rows and state.
 
-    `messages` is what the topics hold; what a job has not yet received of it is its backlog. A row is
-    late if it arrived more than a minute after its own time. The jobs count such rows like any other.
+    The jobs may be running elsewhere. Their backlog is what the topics at `source` hold beyond what they
+    have received. A row is late if it arrived more than a minute after its own time; it still counts.
     """
-    topics = [topic for name in queries for topic in WATCHED_JOBS[name].topics]
-    topic_sizes = dict(messages.where(F.col("topic").isin(topics)).groupBy("topic").count().collect())
-    return reduce(DataFrame.unionByName, [_job_health(store, *job, topic_sizes) for job in queries.items()])
+    status = (
+        F.when(F.col("overruns") > 0, "slow")
+        .when(F.col("recent_batches") > 0, "ok")
+        .when(F.col("backlog_rows") > 0, "stalled")
+        .otherwise("idle")
+    )
+    topic_sizes = open_topics(source).sizes(store.spark)
+    figures = reduce(DataFrame.unionByName, [_job_health(store, name, topic_sizes, recent) for name in jobs])
+    return figures.select("job", status.alias("status"), *figures.columns[1:])

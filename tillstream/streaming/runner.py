@@ -6,6 +6,7 @@ tables as they were before it, and makes only the writes that are still missing.
 """
 
 import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from contextlib import ExitStack
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.clock import SECOND
 from tillstream.operators.records import decode, is_late, rejected, without_personal_data
-from tillstream.parallel import background
+from tillstream.parallel import Background
 from tillstream.sources.merging import improvements, stored_matches, stored_versions, with_moves
 from tillstream.sources.store import Store, Table
 from tillstream.tables import rejects_of, reports_of
@@ -33,12 +35,17 @@ logger = logging.getLogger(__name__)
 class MicroBatch:
     """One batch of a job. Its writes run side by side and all end before the batch is committed."""
 
-    def __init__(self, job: str, store: Store, start: Callable[..., Future], cleanup: ExitStack):
+    def __init__(self, job: str, store: Store, actions: Background, cleanup: ExitStack):
         self.job = job
         self.store = store
-        self.start = start
         self.counts: dict[str, int] = {}
+        self._actions = actions
         self._cleanup = cleanup
+        self._started_at = time.monotonic()
+
+    def start(self, action: Callable, *args) -> Future:
+        """Run an action beside the rest of the batch. If it fails, so does the batch."""
+        return self._actions.start(action, *args)
 
     def count(self, rows: DataFrame, **stages: Column | str) -> int:
         """Count rows, and note for the batch's report how many of them meet each stage's condition."""
@@ -89,13 +96,15 @@ class MicroBatch:
             changes = changes.unionByName(self.stored(table, changes)).groupBy(*table.key).agg(*figures)
         self.write(table, changes)
 
-    def write_report(self, batch_id: int) -> None:
-        """Log and store the counts of the batch's stages."""
-        logger.info("%s, batch %d: %s", self.job, batch_id, self.counts)
-        if self.counts:
-            rows = ", ".join(f"({batch_id}, '{stage}', {count})" for stage, count in self.counts.items())
-            table = reports_of(self.job)
-            self.write(table, self.store.spark.sql(f"VALUES {rows}").toDF(*table.schema).coalesce(1))
+    def report(self, batch_id: int) -> None:
+        """Wait for the batch's writes, then log and store its duration and the counts of its stages."""
+        self._actions.wait()
+        duration_ms = round((time.monotonic() - self._started_at) * SECOND)
+        logger.info("%s, batch %d, %d ms: %s", self.job, batch_id, duration_ms, self.counts)
+        counts = F.create_map(*[F.lit(part) for entry in self.counts.items() for part in entry])
+        row = self.store.spark.range(1, numPartitions=1).select(F.lit(batch_id), F.now(), F.lit(duration_ms), counts)
+        table = reports_of(self.job)
+        self.write(table, row.toDF(*table.schema))
 
 
 def start_job(
@@ -115,10 +124,10 @@ def start_job(
         # The query id lasts as long as the checkpoint, so a new checkpoint never takes old writes for its own.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store = Store(spark, target, f"batch{batch_id}.{query_id[:8]}")
-        with ExitStack() as cleanup, background(spark) as start:
-            batch = MicroBatch(job, store, start, cleanup)
+        with ExitStack() as cleanup, Background(spark) as actions:
+            batch = MicroBatch(job, store, actions, cleanup)
             process(batch, rows)
-            batch.write_report(batch_id)
+            batch.report(batch_id)
 
     trigger = {"availableNow": True} if interval_s is CATCH_UP else {"processingTime": f"{interval_s} seconds"}
     return (

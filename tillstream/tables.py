@@ -77,5 +77,6 @@ def ledger_of(job: str) -> Table:
 
 
 def reports_of(job: str) -> Table:
-    """Where a streaming job records how many rows reached each of its stages in each batch."""
-    return Table(f"reports/{job}", {"batch_id": "bigint", "stage": "string", "row_count": "bigint"}, clustered=False)
+    """Where a streaming job records how long each batch took and how many rows reached each of its stages."""
+    schema = {"batch_id": "bigint", "ended_at": "timestamp", "duration_ms": "bigint", "counts": "map<string,bigint>"}
+    return Table(f"reports/{job}", schema, clustered=False)
