@@ -32,6 +32,14 @@ def test_streaming_jobs_feed_the_dashboard(run):
         assert sum(hours["today"].values()) == pytest.approx(totals[series]) and hours["yesterday"]
 
 
+def test_one_chain_keeps_all_products_of_a_feed(run):
+    run("chain logs --source {data}/log_posts.parquet --target {target} --catch-up")
+    assert json.loads(run("alert-items --target {target} --date {day}"))
+    jobs = {row["job"]: row for row in json.loads(run("health --source {target} --target {target}"))}
+    assert {name for name, job in jobs.items() if job["received_rows"]} == {"dau", "alerts"}
+    assert not any(job["backlog_rows"] for job in jobs.values())
+
+
 def test_backfilled_sales_can_be_repaired_searched_and_exported(spark, odd_data, run, tmp_path):
     run("backfill-sales --data {data} --target {target}")
     run("stream users --source {data}/topic_messages.parquet --target {target} --catch-up")

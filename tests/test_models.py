@@ -1,6 +1,9 @@
 """The models beat simple baselines on held-out data, and never learn from it."""
 
+import datetime
+import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import islice
 
 import numpy as np
@@ -13,8 +16,9 @@ from tillstream.models.anomalies import score_device_days
 from tillstream.models.device_return import predict_returns
 from tillstream.plans import HOLDOUT_START
 from tillstream.plans.coupons.queries import VERDICT_HOLDOUT_START
-from tillstream.schemas import EVENT, LAUNCH
+from tillstream.schemas import EVENT, INPUT_TABLES, LAUNCH, SALE
 from tillstream.sources.history import History
+from tillstream.tables import ORDERS
 
 
 @pytest.fixture
@@ -139,6 +143,57 @@ def test_segments_are_tight_and_settled(store, shop):
     assert ((points - means[labels]) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
+def test_slow_abuse_is_told_from_honest_sharing(spark, store):
+    def claims(mid, *actions):
+        return [{"mid": mid, "uid": uid, "evid": evid} for uid in ("1", "2", "3", None) for evid in actions]
+
+    farms, families = [f"farm{at}" for at in range(20)], [f"family{at}" for at in range(20)]
+    events = [event for mid in farms for event in claims(mid, "coupon", "coupon")]
+    events += [event for mid in [*families, ""] for event in claims(mid, "clickItem", "coupon")]
+    verdicts = {mid: mid in farms for mid in farms[2:] + families[2:]} | {"farm1": None, "never seen": True}
+    day = datetime.date(2025, 4, 2)
+    reviews = [{"mid": mid, "reviewed_on": day, "abusive": verdict} for mid, verdict in verdicts.items()]
+    inputs = frame(spark, EVENT, events), frame(spark, INPUT_TABLES["device_reviews"], reviews)
+    scored = abuse.score_devices(store, *inputs, VERDICT_HOLDOUT_START).where("split = 'unlabelled'")
+    suspected = {mid: score > 0.5 for mid, score in rows_of(scored, "mid", "score")}
+    assert suspected == {"farm0": True, "farm1": True, "family0": False, "family1": False, "": False}
+
+
+def test_daily_devices_are_expected_back_and_lapsed_ones_are_not(spark, store):
+    days = {f"daily{at}": range(3, 24) for at in range(20)} | {f"lapsed{at}": [3 + at % 5] * 2 for at in range(20)}
+    days |= {"": [4], "only later": [25]}
+    launches = [(mid, f"2025-03-{day:02}") for mid, active in days.items() for day in active] + [("no day", None)]
+    predicted = predict_returns(store, spark.createDataFrame(launches, ["mid", "log_date"]), HOLDOUT_START)
+    expected_back = {mid: chance > 0.5 for mid, chance in rows_of(predicted, "mid", "probability")}
+    assert expected_back == {mid: mid.startswith("daily") for mid in days if mid != "only later"}
+
+
+def test_the_forecast_repeats_a_weekly_pattern_and_ignores_a_rush(spark, store):
+    def orders_of(day):
+        count = 50 if day == 18 else 1 + day % 7
+        order = {"create_date": f"2025-03-{day:02}", "total_amount": Decimal(-5 if day == 5 else 10)}
+        return [order | {"create_hour": hour} for hour in ["0", "20", "20"] * count]
+
+    orders = frame(spark, ORDERS.schema, [order for day in range(3, 31) for order in orders_of(day)])
+    week = revenue_forecast.forecast_week(store, orders, HOLDOUT_START).collect()
+    assert [row.forecast for row in week] == pytest.approx([row.actual for row in week])
+
+
+def test_buyers_are_offered_the_products_of_their_own_taste(spark, store):
+    pick, shelves = random.Random(6), {taste: [f"{taste}{at}" for at in range(10)] for taste in "ab"}
+    bought = [
+        (f"{taste}-fan{at}", product)
+        for taste, shelf in shelves.items()
+        for at in range(500 if taste == "a" else 400)
+        for product in pick.sample(shelf, 6)
+    ]
+    bought += [("", product) for shelf in shelves.values() for product in shelf] + [(None, "a1"), ("a-fan1", None)]
+    sales = [{"user_id": user, "sku_id": product, "dt": "2025-03-03"} for user, product in bought + bought[:9]]
+    offers = recommendations.recommend_products(store, frame(spark, SALE, sales), HOLDOUT_START, n=1).collect()
+    assert len(offers) == 900 and not {(row.user_id, row.sku_id) for row in offers} & set(bought)
+    assert np.mean([row.user_id[0] == row.sku_id[0] for row in offers]) > 0.9
+
+
 def test_planted_oddities_score_highest_and_are_named(spark):
     noon, night = millis("2025-03-05 12:00:00"), millis("2025-03-05 03:00:00")
     usual = [

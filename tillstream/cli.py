@@ -116,9 +116,12 @@ def _records(answer: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in answer.collect()]
 
 
-def _print_answer(answer: DataFrame, one_row: bool = False) -> None:
-    rows = _records(answer)
-    print(json.dumps(rows[0] if one_row else rows, ensure_ascii=False))
+def _print_json(answer: object) -> None:
+    print(json.dumps(answer, ensure_ascii=False))
+
+
+def _print_answer(answer: DataFrame) -> None:
+    _print_json(_records(answer))
 
 
 def _write_or_show(rows: DataFrame, output: str | None) -> None:
@@ -237,7 +240,8 @@ def total(spark, args):
 @command("--target", "--date", "--id")
 def hours(spark, args):
     """Print the hourly series of a day and of the day before."""
-    _print_answer(dashboard.realtime_hours(Store(spark, args.target), args.date, args.id), one_row=True)
+    (periods,) = _records(dashboard.realtime_hours(Store(spark, args.target), args.date, args.id))
+    _print_json({name: {hour: series[hour] for hour in sorted(series, key=int)} for name, series in periods.items()})
 
 
 @command("--target", "--date")
@@ -250,7 +254,8 @@ def alert_items(spark, args):
 def search(spark, args):
     """Print one page of a day's sales that match a keyword, with the buyers' age and gender shares."""
     request = (args.date, args.keyword, args.page, args.size)
-    _print_answer(sale_search.sale_detail_search(Store(spark, args.target), *request, args.indexed), one_row=True)
+    (response,) = _records(sale_search.sale_detail_search(Store(spark, args.target), *request, args.indexed))
+    _print_json(response)
 
 
 @command("--target", "--field", "--keyword", "--collections", "--size")
@@ -258,7 +263,7 @@ def search_documents(spark, args):
     """Print the stored employee documents that best match a keyword, and all matches by gender."""
     request = (collections.current_documents(Store(spark, args.target)), args.field, args.keyword, args.collections)
     parts = {"hits": collections.search_documents(*request, args.size), "genders": collections.gender_facet(*request)}
-    print(json.dumps({name: _records(rows.orderBy("rank")) for name, rows in parts.items()}, ensure_ascii=False))
+    _print_json({name: _records(rows.orderBy("rank")) for name, rows in parts.items()})
 
 
 @command("query", "--data", "--output", "--set")
@@ -311,10 +316,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=_summary(run), description=_summary(run))
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, needs_spark=bool(options))
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    args.run(build_session() if args.needs_spark else None, args)

@@ -1,5 +1,6 @@
 WITH batched AS (
-    SELECT mid, floor((ts + 28800000) / 86400000)::BIGINT AS day, floor(epoch_us(arrived_at) / 10000000)::BIGINT * 10000 AS batch_start,
+    SELECT mid, floor((ts + 28800000) / 86400000)::BIGINT AS day,
+           floor(epoch_us(arrived_at) / 10000000)::BIGINT * 10000 AS batch_start,
            mid IS NOT NULL AND ts IS NOT NULL AS is_usable,
            is_usable AND batch_start = min(batch_start) OVER (PARTITION BY mid, day) AS is_unseen
     FROM startup_logs

@@ -13,12 +13,15 @@ from tillstream.streaming.runner import CATCH_UP
 from tillstream.streaming.sales import start_sale_job
 from tillstream.streaming.users import start_user_job
 
-# The first stage reads the feed and publishes topics; the others read those topics.
+# The first stage reads the feed and publishes topics; the others read those topics. A stage can run only
+# once per target at a time, so to follow several products of one feed, take `logs` or `changes`.
 CHAINS: dict[str, tuple[Callable[..., StreamingQuery], ...]] = {
     "active-devices": (start_log_ingest, start_dau_job),
     "alerts": (start_log_ingest, start_alert_job),
     "revenue": (start_change_ingest, start_gmv_job),
     "sales": (start_change_ingest, start_user_job, start_sale_job),
+    "logs": (start_log_ingest, start_dau_job, start_alert_job),
+    "changes": (start_change_ingest, start_gmv_job, start_user_job, start_sale_job),
 }
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import SECOND
 from tillstream.operators.records import decode, is_late, rejected, without_personal_data
 from tillstream.parallel import Background
+from tillstream.session import configured
 from tillstream.sources.merging import improvements, stored_matches, stored_versions, with_moves
 from tillstream.sources.store import Store, Table
 from tillstream.tables import rejects_of, reports_of
@@ -29,6 +30,14 @@ EVERY_ROW = "true"
 # A batch compacts no more of a table than fits into its interval. Larger runs wait for the compaction job.
 COMPACTION_BYTES_PER_CORE = 2 << 20
 
+# These apply to the query's own session while a batch is processed.
+BATCH_SETTINGS = {
+    # Spark turns this off for stateful queries, but the sink's joins and writes need it to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    # What a batch caches is gone too soon to be worth compressing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -118,13 +127,11 @@ def start_job(
     """Run `process` on each batch of a stream. Tables, reports and the checkpoint all lie below `target`."""
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
-        # The query has a session of its own. What a batch caches is gone too soon to be worth compressing.
         spark = rows.sparkSession
-        spark.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         # The query id lasts as long as the checkpoint, so a new checkpoint never takes old writes for its own.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store = Store(spark, target, f"batch{batch_id}.{query_id[:8]}")
-        with ExitStack() as cleanup, Background(spark) as actions:
+        with configured(spark, BATCH_SETTINGS), ExitStack() as cleanup, Background(spark) as actions:
             batch = MicroBatch(job, store, actions, cleanup)
             process(batch, rows)
             batch.report(batch_id)
