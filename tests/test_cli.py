@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import rows_of
 from tillstream.cli import COMMANDS, main
+from tillstream.operators.activity import count_devices, first_launches
 from tillstream.plans.catalog import all_queries, all_tables
 from tillstream.sources.history import History
 
@@ -59,6 +60,15 @@ def test_backfilled_alerts_can_be_charted(run):
     assert len(run("superseded alerts --target {target}").splitlines()) == 1
 
 
+def test_sketches_grow_day_by_day(spark, odd_data, run):
+    exact = count_devices(first_launches(History(spark, odd_data).launches())).orderBy("log_date").collect()
+    first, *later = (row.log_date for row in exact)
+    counted = json.loads(run("sketch-devices --data {data} --target {target} --days " + first))
+    for _ in range(2):
+        added = json.loads(run("sketch-devices --data {data} --target {target} --days " + " ".join(later)))
+        assert counted + added == [row.asDict() for row in exact]
+
+
 def test_stored_documents_can_be_searched(run):
     run("load-documents --data {data} --target {target}")
     run("stream documents --source {data}/doc_actions.parquet --target {target} --catch-up")

@@ -107,6 +107,10 @@ class TestSaleSearch:
         assert [[option.value for option in chart.options] for chart in response.stat] == shares
         assert [sale.es_metadata_id for sale in response.detail] == ids
 
+    def test_an_indexed_day_without_sales_has_no_hits(self, store):
+        sale_search.index_sales(store, store.read(SALES), ["2021-04-28"])
+        assert sale_search.sale_detail_search(store, "2021-04-28", "red", indexed=True).first().total == 0
+
     @pytest.mark.parametrize("date, page", [("2021-04-29", 0), ("2021-05-01", 1)])
     def test_page_zero_and_days_without_an_index_are_refused(self, store, date, page):
         with pytest.raises(ValueError):

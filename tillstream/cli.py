@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import archive, backfills, collections, dashboard, maintenance, sale_search
+from tillstream.jobs import archive, audiences, backfills, collections, dashboard, maintenance, sale_search
 from tillstream.operators.coupons import top_alert_items
 from tillstream.plans.catalog import all_queries, all_tables, find_table
 from tillstream.session import build_session
@@ -185,6 +185,15 @@ def merge_launches(spark, args):
     maintenance.merge_launches(Store(spark, args.target), History(spark, args.data).launches())
 
 
+@command("--data", "--target", "--days")
+def sketch_devices(spark, args):
+    """Update the stored summaries of active devices, and print each day's estimated new devices."""
+    store, launches = Store(spark, args.target), History(spark, args.data).launches()
+    audiences.store_channel_sketches(store, launches, args.days)
+    audiences.store_audience_sketches(store, launches, args.days)
+    _print_answer(audiences.count_new_devices(store, launches, args.days).orderBy("log_date"))
+
+
 @command("--target")
 def repair_buyers(spark, args):
     """Bring the buyers of stored sales up to date with the stored user table."""

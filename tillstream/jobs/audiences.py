@@ -18,7 +18,9 @@ NEW_DEVICES = Table(
 )
 CHANNEL_SKETCHES = Table("channel_sketches", text("log_date", "ch") | {"sketch": "binary"}, **_BY_DAY)
 AUDIENCE_SKETCHES = Table("audience_sketches", text("log_date") | {"sketch": "binary"}, **_BY_DAY)
-SEEN_FILTER = Table("seen_filter", text("log_date") | dict.fromkeys(("word", "before", "after"), "bigint"), **_BY_DAY)
+SEEN_FILTER = Table("seen_filter", text("log_date") | dict.fromkeys(("word", "bits", "words"), "bigint"), **_BY_DAY)
+
+FILTER_HEADROOM = 2
 
 
 def store_new_devices(store: Store, launches: DataFrame) -> DataFrame:
@@ -46,8 +48,20 @@ def audience_overlaps(store: Store) -> DataFrame:
     return sketches.estimate_overlaps(store.read(AUDIENCE_SKETCHES))
 
 
-def count_new_devices(store: Store, launches: DataFrame) -> DataFrame:
-    """Store a Bloom filter sized for the devices, and count each day's new devices against it."""
+def count_new_devices(store: Store, launches: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+    """Count the new devices of some days against the stored Bloom filter, and add those days to it.
+
+    Days are to be added in order. Without `days`, the filter is rebuilt from all launches, with room for
+    `FILTER_HEADROOM` times their devices; rebuild it when the shop has outgrown that.
+    """
+    if days is not None:
+        launches = launches.where(F.col("log_date").isin(*days))
     device_days = materialize(launches.select(*DEVICE_DAY).distinct())
-    marks = sketches.device_marks(device_days, device_days.agg(F.approx_count_distinct("mid")).first()[0])
-    return sketches.estimate_new_devices(marks, store.reload(SEEN_FILTER, sketches.seen_filter(marks)))
+    known = store.read(SEEN_FILTER, [] if days is None else store.partitions(SEEN_FILTER) - set(days))
+    if any_row := known.first():
+        words = any_row.words
+    else:
+        words = sketches.filter_words(FILTER_HEADROOM * device_days.agg(F.approx_count_distinct("mid")).first()[0])
+    marks = sketches.device_marks(device_days, words)
+    seen = sketches.seen_filter(marks.unionByName(known.drop("words"))).withColumn("words", F.lit(words))
+    return sketches.estimate_new_devices(marks, store.reload(SEEN_FILTER, seen, days))

@@ -23,6 +23,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    # Listing a local folder is quicker than starting a task for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
 }
 
 

@@ -82,7 +82,7 @@ class Store:
         return not self._live(table)
 
     def partitions(self, table: Table) -> set[str]:
-        """The non-null values of the first partition column that have a folder."""
+        """The non-null values of the first partition column that have been written."""
         return {name.partition("=")[2] for name in self._paths(table, self._live(table))} - {_NULL_PARTITION}
 
     def read(
@@ -178,7 +178,7 @@ class Store:
                 if name.startswith(f"{table.partition_by[0]}="):
                     paths[name].append(f"{folder.path}/{increment.name}/{name}")
             replaced.update(_replaced(names))
-        return paths
+        return {name: [] for name in replaced} | paths
 
     def _rows(
         self,
