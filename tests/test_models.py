@@ -179,6 +179,15 @@ def test_the_forecast_repeats_a_weekly_pattern_and_ignores_a_rush(spark, store):
     assert [row.forecast for row in week] == pytest.approx([row.actual for row in week])
 
 
+def test_a_rush_in_one_hour_barely_shifts_the_forecast(spark, store):
+    hours = [(day, hour) for day in range(3, 31) for hour in ("9", "20")] + [(18, "0")] * 500
+    orders = [
+        {"create_date": f"2025-03-{day:02}", "create_hour": hour, "total_amount": Decimal(10)} for day, hour in hours
+    ]
+    week = revenue_forecast.forecast_week(store, frame(spark, ORDERS.schema, orders), HOLDOUT_START).collect()
+    assert [row.forecast for row in week] == pytest.approx([row.actual for row in week], abs=1)
+
+
 def test_buyers_are_offered_the_products_of_their_own_taste(spark, store):
     pick, shelves = random.Random(6), {taste: [f"{taste}{at}" for at in range(10)] for taste in "ab"}
     bought = [

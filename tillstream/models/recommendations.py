@@ -19,8 +19,10 @@ from tillstream.sources.store import Store, Table
 # A buyer's groups are the bits of one number. The first group has no founder; it stands for plain popularity.
 GROUPS = range(33)
 POPULAR = 0
-# Popularity weighs as much in a group's taste as this many purchases of its own.
-PRIOR_PURCHASES = 1000
+# A group's taste also holds this share of everyone's purchases, so that a few alike buyers cannot skew it.
+PRIOR_SHARE = 1 / 16
+# How often the buyers choose their group, each time from the tastes that the last choice left.
+PASSES = 2
 
 OWNED = ["user_id", "sku_id"]
 RECOMMENDATIONS = Table(
@@ -43,23 +45,28 @@ def _founders(owned: DataFrame) -> DataFrame:
     return founders.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, group)) AS groups"))
 
 
-def _tastes(members: DataFrame, purchases: int) -> tuple[DataFrame, list[int]]:
-    """Each product with its `fans` per group and its `prior` number of them, and each group's purchases."""
+def _weights(tastes: DataFrame) -> DataFrame:
+    """One row per group and product, with the product's `weight` in the group's taste."""
+    counts = tastes.select("sku_id", "prior", F.posexplode("fans").alias("group", "count"))
+    return counts.selectExpr("group", "sku_id", "count + prior AS weight")
+
+
+def _tastes(members: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Each product with its `fans` per group and its `prior` number of them, and each group's total weight."""
     fans = _array("0L" if group == POPULAR else f"sum(bit_get(groups, {group}))" for group in GROUPS)
-    prior = F.count("*") * (PRIOR_PURCHASES / max(purchases, 1))
-    tastes = materialize(members.groupBy("sku_id").agg(fans.alias("fans"), prior.alias("prior")))
-    sizes = dict(tastes.select(F.posexplode("fans").alias("group", "count")).groupBy("group").sum("count").collect())
-    return tastes, [sizes.get(group, 0) + PRIOR_PURCHASES for group in GROUPS]
+    tastes = materialize(members.groupBy("sku_id").agg(fans.alias("fans"), (F.count("*") * PRIOR_SHARE).alias("prior")))
+    sizes = dict(_weights(tastes).groupBy("group").sum("weight").collect())
+    return tastes, [sizes.get(group, 1.0) for group in GROUPS]
 
 
-def _choose_groups(members: DataFrame, tastes: DataFrame, sizes: list[int]) -> DataFrame:
+def _choose_groups(members: DataFrame, tastes: DataFrame, sizes: list[float]) -> DataFrame:
     """Each buyer with their likeliest `group` and their number of `products`.
 
     A buyer's own purchases do not count toward a group's taste, or nobody would leave their first group.
     """
     # Whole numbers add up alike in any order, so that every run chooses the same group.
     likelihoods = _array(
-        f"sum(bigint(1e6 * ln((fans[{group}] - bit_get(groups, {group}) + prior) / {size})))"
+        f"sum(bigint(1e6 * ln((fans[{group}] - bit_get(groups, {group}) + prior) / {size}D)))"
         for group, size in zip(GROUPS, sizes)
     )
     return (
@@ -70,11 +77,9 @@ def _choose_groups(members: DataFrame, tastes: DataFrame, sizes: list[int]) -> D
     )
 
 
-def _charts(tastes: DataFrame, sizes: list[int]) -> DataFrame:
+def _charts(tastes: DataFrame, sizes: list[float]) -> DataFrame:
     """Every product's `place` in every group, by its `score`: its chance of being the group's next purchase."""
-    scores = tastes.select("sku_id", "prior", F.posexplode("fans").alias("group", "count")).select(
-        "group", "sku_id", (F.expr("count + prior") / F.lit(sizes)[F.col("group")]).alias("score")
-    )
+    scores = _weights(tastes).select("group", "sku_id", (F.col("weight") / F.lit(sizes)[F.col("group")]).alias("score"))
     return rank_within(scores, ["group"], [F.desc("score"), "sku_id"], "place")
 
 
@@ -97,12 +102,12 @@ def recommend_products(store: Store, sales: DataFrame, start: str, n: int = 10)
     known = sales.where("user_id IS NOT NULL AND sku_id IS NOT NULL")
     first_purchases = materialize(known.groupBy(*OWNED).agg(F.bool_or(F.col("dt") < start).alias("before_start")))
     owned = first_purchases.where("before_start").select(*OWNED)
-    purchases = owned.count()
 
-    founding = materialize(lookup(owned, _founders(owned), ["user_id"]).fillna({"groups": 0}))
-    buyers = materialize(_choose_groups(founding, *_tastes(founding, purchases)))
-    settled = lookup(owned, buyers.selectExpr("user_id", "shiftleft(1L, group) AS groups"), ["user_id"])
-    offers = materialize(_offers(buyers, _charts(*_tastes(settled, purchases)), owned, n))
+    members = materialize(lookup(owned, _founders(owned), ["user_id"]).fillna({"groups": 0}))
+    for _ in range(PASSES):
+        buyers = materialize(_choose_groups(members, *_tastes(members)))
+        members = lookup(owned, buyers.selectExpr("user_id", "shiftleft(1L, group) AS groups"), ["user_id"])
+    offers = materialize(_offers(buyers, _charts(*_tastes(members)), owned, n))
 
     hits = (
         offers.join(first_purchases.where("NOT before_start"), OWNED, "left")

@@ -1,7 +1,8 @@
 """Forecasting a week of hourly revenue.
 
 An hour's forecast is the orders of a typical such weekday, times the hour's share of a day's orders,
-times the typical order amount. Counts are steadier than sums, and medians over days ignore a rush.
+times the typical order amount. Counts are steadier than sums. The typical values are medians over days,
+and all days weigh alike in the shares, so a rush counts as no more than one day.
 """
 
 from pyspark.sql import DataFrame
@@ -35,19 +36,23 @@ def forecast_week(store: Store, orders: DataFrame, start: str, history_days: int
     typical = days.selectExpr(
         "coalesce(median(orders), 0) AS day_orders",
         "greatest(median(amount / orders), 0) AS order_amount",
-        "coalesce(sum(orders), 1) AS all_orders",
+        "greatest(count(*), 1) AS day_count",
         f"coalesce(sum(amount), 0) / {history_days * 24} AS hour_amount",
     ).first()
 
-    expected_orders = (
-        F.coalesce("day_orders", F.lit(typical.day_orders)) * F.zeroifnull("hour_orders") / typical.all_orders
+    hour_shares = (
+        past.selectExpr("hour", "orders / sum(orders) OVER (PARTITION BY create_date) AS share")
+        .groupBy("hour")
+        # Decimals add up alike in any order, so the forecast is the same in every run.
+        .agg(F.expr(f"double(sum(CAST(share AS decimal(13, 12)))) / {typical.day_count} AS hour_share"))
     )
+    expected_orders = F.coalesce("day_orders", F.lit(typical.day_orders)) * F.zeroifnull("hour_share")
     week = materialize(
         store.spark.range(HOURS_AHEAD, numPartitions=1)
         .select(shift_day(F.lit(start), F.expr("int(id div 24)")).alias("create_date"), F.expr("int(id % 24) AS hour"))
         .select("*", weekday)
         .join(days.groupBy(weekday).agg(F.median("orders").alias("day_orders")), "weekday", "left")
-        .join(past.groupBy("hour").agg(F.sum("orders").alias("hour_orders")), "hour", "left")
+        .join(hour_shares, "hour", "left")
         .join(hours, ["create_date", "hour"], "left")
         .select(
             "create_date",
