@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import DAY, HOUR, MINUTE, local_day
 from tillstream.operators.keyed import latest, lookup
 from tillstream.plans.devices.queries import dau_by_hour
 from tillstream.plans.sales.queries import top_products_daily
 from tillstream.session import tune
+from tillstream.sources.merging import read_time_spans, stored_versions, time_spans
 from tillstream.sources.store import Store, Table
 
 
@@ -46,6 +48,24 @@ def test_a_hot_partition_is_written_by_several_tasks(cramped, tmp_path):
     assert sum("day=0" in file for file in stored.inputFiles()) > 3
 
 
+def test_an_upsert_reads_only_the_keys_and_versions_in_its_range(cramped, tmp_path):
+    table = Table("notes", {"id": "bigint", "at": "int", "note": "string"}, key=("id",), version=("at",))
+    store = Store(cramped, str(tmp_path))
+    store.write(table, cramped.range(100).selectExpr("id", "1 AS at", "'long text' AS note"))
+    plan = plan_of(stored_versions(store, table, cramped.range(40, 50)))
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan
+    assert "ReadSchema: struct<id:bigint,at:int,_removed:boolean>" in plan
+
+
+def test_a_batch_reads_only_the_day_and_minutes_around_it(cramped, tmp_path):
+    table = Table("times", {"ts": "bigint", "day": "string"}, partition_by=("day",), sort_by=("ts",))
+    store = Store(cramped, str(tmp_path))
+    store.write(table, cramped.range(0, 5 * DAY, MINUTE).toDF("ts").withColumn("day", local_day("ts")))
+    nearby = read_time_spans(store, table, "ts", time_spans(cramped.range(HOUR, HOUR + 1), "id", margin=MINUTE))
+    assert all("day=1970-01-01" in file for file in nearby.inputFiles())
+    assert f"GreaterThanOrEqual(ts,{HOUR - MINUTE}), LessThanOrEqual(ts,{HOUR + MINUTE})" in plan_of(nearby)
+
+
 def test_first_launches_are_filtered_in_the_scan_and_reduced_before_the_shuffle(cramped, odd_data):
     plan = plan_of(dau_by_hour(cramped, odd_data))
     assert "PushedFilters: [IsNotNull(mid), IsNotNull(ts)]" in plan

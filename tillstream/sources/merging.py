@@ -80,8 +80,9 @@ def with_moves(table: Table, improved: DataFrame) -> DataFrame:
     """
     partition = table.partition_by[0]
     left_behind = F.col("previous")[partition]
-    moved = improved.where(left_behind != F.col(partition)).withColumn(partition, left_behind)
-    return with_removals(improved, moved)
+    is_removal = F.explode(F.when(left_behind != F.col(partition), F.lit([False, True])).otherwise(F.lit([False])))
+    destination = F.when(F.col(REMOVED), left_behind).otherwise(F.col(partition))
+    return improved.withColumn(REMOVED, is_removal).withColumn(partition, destination)
 
 
 def with_removals(rows: DataFrame, removed: DataFrame) -> DataFrame:
