@@ -7,9 +7,20 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tillstream.operators.ordered import MAX_PUSHED_LIMIT, earlier_max, first_ranks, rank_within, running_sum
+from tests.support import assert_matches_sql
+from tillstream.operators.ordered import (
+    MAX_PUSHED_LIMIT,
+    PIECE,
+    earlier_max,
+    first_ranks,
+    in_pieces,
+    rank_within,
+    running_sum,
+)
 from tillstream.operators.sliding import SlidingWindows
 from tillstream.operators.temporal import any_within, best_so_far, best_within
+from tillstream.plans.accounts.queries import user_history
+from tillstream.session import configured
 
 KEYS = ["hot", "hot", "hot", "a", "", None]
 
@@ -39,11 +50,30 @@ def by_number(result, column):
     return dict(rows)
 
 
-@pytest.mark.parametrize("piece_width", [1, 16, 1000])
-def test_best_so_far(timed, piece_width):
+def cut_into(spark, pieces):
+    """Keep so many pieces, although the rows would fit into one."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(pieces)}
+    return configured(spark, settings)
+
+
+@pytest.mark.parametrize("pieces", [1, 7, 60])
+def test_best_so_far(spark, timed, pieces):
     frames, offered = timed
     expected = {number: max(values, default=None) for number, values in offered(1000, 0).items()}
-    assert by_number(best_so_far(*frames, ["key"], "at", "value", piece_width), "value") == expected
+    with cut_into(spark, pieces):
+        assert by_number(best_so_far(*frames, ["key"], "at", "value"), "value") == expected
+
+
+def test_a_burst_of_one_key_is_cut_into_even_pieces(spark):
+    rows = spark.range(30_000).selectExpr("if(id < 10000, 0, id) AS key", "id AS at")
+    with cut_into(spark, 20):
+        sizes = [size for _, size in in_pieces(rows, ["key"], ["at"]).groupBy(PIECE).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 3000
+
+
+def test_account_versions_run_on_across_pieces(spark, odd_data):
+    with cut_into(spark, 25):
+        assert assert_matches_sql(user_history(spark, odd_data), user_history, odd_data) > 0
 
 
 @pytest.mark.parametrize("reach", [1, 7, 40])

@@ -64,7 +64,7 @@ OPTIONS = {
     "chain": {"choices": CHAINS},
     "query": {"help": "a name from the `queries` command"},
     "table": {"type": find_table, "help": "a name from the `tables` command, `rejects/JOB` or `reports/JOB`"},
-    "--source": {"required": True, "help": "Parquet files, a folder of topics or kafka://host:port"},
+    "--source": {"required": True, "help": "Parquet or JSON files, a folder of topics or kafka://host:port"},
     "--second-source": {"help": "the events for `sessions`, the order lines for `unmatched`"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--target": {"required": True, "help": "the folder of stored tables"},

@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import floor_div
 from tillstream.functions.numbers import money_total
 from tillstream.operators.coupons import IS_CLAIM
-from tillstream.operators.ordered import earlier_max, running_sum
+from tillstream.operators.ordered import PIECE, earlier_max, in_pieces, running_sum
 from tillstream.schemas import USER
 from tillstream.sources.scratch import materialize
 
-# Offsets are unique, so no task sorts more messages of one account than this.
-OFFSETS_PER_PIECE = 1 << 16
 
-
-def user_history(user_messages: DataFrame, offsets_per_piece: int = OFFSETS_PER_PIECE) -> DataFrame:
+def user_history(user_messages: DataFrame) -> DataFrame:
     """One row for each stretch of an account's messages in which its public fields stayed the same."""
     fields = F.struct(*[name for name in USER if name != "id"]).alias("fields")
-    piece = floor_div("msg_offset", offsets_per_piece).alias("piece")
-    messages = user_messages.select("id", "msg_offset", "arrived_at", fields, piece).distinct()
-    along = {"keys": ["id"], "piece": "piece", "order": ["msg_offset"]}
+    messages = user_messages.select("id", "msg_offset", "arrived_at", fields).distinct()
+    messages = in_pieces(messages, ["id"], ["msg_offset"])
+    along = {"keys": ["id"], "piece": PIECE, "order": ["msg_offset"]}
 
     compared = earlier_max(messages, **along, value=F.struct("msg_offset", "fields"), name="previous")
     starts = F.expr("int(previous IS NULL OR NOT previous.fields <=> fields)")

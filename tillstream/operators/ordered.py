@@ -1,6 +1,6 @@
 """Running figures and ranks over groups of any size.
 
-A plain window sorts a whole group in one task. Here the caller cuts each group into consecutive
+A plain window sorts a whole group in one task. Here each group is first cut into consecutive
 pieces; a window runs inside each piece, and a second one over one row per piece carries the figure
 from piece to piece.
 """
@@ -16,6 +16,17 @@ from tillstream.sources.scratch import materialize
 # Up to this many rows per group, Spark by default applies a rank limit before the shuffle.
 MAX_PUSHED_LIMIT = 1000
 
+PIECE = "_piece"
+
+
+def in_pieces(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add the number of each row's `PIECE`. Pieces are even whatever the groups look like, if rows do not tie.
+
+    Range partitioning cuts them. Its sampled bounds differ from run to run, which is why the pieces are
+    written down before they are used twice.
+    """
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(PIECE, F.spark_partition_id()))
+
 
 def _over_earlier_rows(
     rows: DataFrame,
@@ -58,13 +69,8 @@ def running_sum(
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
-    """Number all rows of each group from 1. `order` must have no ties within a group.
-
-    Range partitioning cuts the pieces, so they are even whatever the groups look like. Its sampled
-    bounds differ from run to run, which is why the pieces are written down before they are used twice.
-    """
-    pieces = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()))
-    return running_sum(pieces, keys, "_piece", order, F.lit(1), name).drop("_piece")
+    """Number all rows of each group from 1. `order` must have no ties within a group."""
+    return running_sum(in_pieces(rows, keys, order), keys, PIECE, order, F.lit(1), name).drop(PIECE)
 
 
 def first_ranks(rows: DataFrame, keys: Sequence[str], order: Order, depth: int) -> DataFrame:

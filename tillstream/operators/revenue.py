@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, instant_of, order_day_hour, shift_day
+from tillstream.functions.clock import instant_of, order_day_hour, shift_day
 from tillstream.functions.numbers import money_total, parse_amount
 from tillstream.functions.people import mask_outcome
 from tillstream.operators.changes import changed_rows, row_changes
@@ -102,7 +102,7 @@ def revenue_by_last_launch(orders: DataFrame, launches: DataFrame) -> DataFrame:
     offers = launches.where("uid IS NOT NULL").select(
         F.col("uid").alias("user_id"), "ts", F.struct("ts", "msg_offset", "ch", "os").alias("launch")
     )
-    credited = best_so_far(placed, offers, ["user_id"], "ts", "launch", HOUR)
+    credited = best_so_far(placed, offers, ["user_id"], "ts", "launch")
     return gmv_by(credited, F.isnotnull("launch").alias("attributed"), "launch.ch", "launch.os")
 
 

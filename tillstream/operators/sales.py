@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, MICROS_PER_MILLI, MINUTE, SECOND, batch_start, order_day_hour
+from tillstream.functions.clock import MICROS_PER_MILLI, MINUTE, SECOND, batch_start, order_day_hour
 from tillstream.functions.numbers import parse_amount, parse_units, percent
 from tillstream.functions.people import age_years
 from tillstream.operators.keyed import lookup, top_rows
@@ -101,7 +101,7 @@ def enrich_as_first_written(sales: DataFrame, user_versions: DataFrame) -> DataF
     """Set each sale's buyer fields from what was known when the later of its line and order arrived."""
     written = sales.withColumn("_at", F.unix_micros(F.greatest("line_arrived_at", "order_arrived_at")))
     known = _buyers(user_versions, F.unix_micros("arrived_at").alias("_at"))
-    joined = best_so_far(written, known, ["user_id"], "_at", "_buyer", HOUR * MICROS_PER_MILLI)
+    joined = best_so_far(written, known, ["user_id"], "_at", "_buyer")
     return joined.withColumns(_buyer_columns(F.col("_buyer"))).drop("_buyer", "_at")
 
 

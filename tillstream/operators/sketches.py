@@ -46,6 +46,7 @@ def audience_sketches(launches: DataFrame) -> DataFrame:
 
 def estimate_overlaps(sketches: DataFrame) -> DataFrame:
     """From audience sketches: for every two days, the devices active on both and on either."""
+    # Only the names of the days pass through this window; their sketches are joined in afterwards.
     later_days = Window.orderBy("log_date").rowsBetween(1, Window.unboundedFollowing)
     days = sketches.select(F.col("log_date").alias("day_a"), F.collect_list("log_date").over(later_days).alias("later"))
     return (

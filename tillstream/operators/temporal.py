@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import floor_div
 from tillstream.operators.keyed import lookup
-from tillstream.operators.ordered import earlier_max
-from tillstream.sources.scratch import materialize
+from tillstream.operators.ordered import PIECE, earlier_max, in_pieces
 
 
 def _timeline(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -25,17 +24,11 @@ def _timeline(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str
     )
 
 
-def best_so_far(
-    rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, value: str, piece_width: int
-) -> DataFrame:
-    """As-of join: add the largest `value` offered for the row's key at or before its time, or null.
-
-    No task sorts more than `piece_width` instants of one key.
-    """
-    timeline = materialize(_timeline(rows, offers, keys, time, value))
-    timeline = timeline.withColumn("_piece", floor_div(time, piece_width))
+def best_so_far(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """As-of join: add the largest `value` offered for the row's key at or before its time, or null."""
+    timeline = in_pieces(_timeline(rows, offers, keys, time, value), keys, [time])
     answers = (
-        earlier_max(timeline, keys, "_piece", [time], F.col(value), "_earlier")
+        earlier_max(timeline, keys, PIECE, [time], F.col(value), "_earlier")
         .where("_asked")
         .select(*keys, time, F.greatest(value, "_earlier").alias(value))
     )
