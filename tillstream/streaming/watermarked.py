@@ -6,11 +6,11 @@ drop rows that come later than `lateness`; the lateness profile shows how many t
 pass over unusable messages without recording them; the message quarantine lists those.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import local_day
+from tillstream.functions.clock import floor_div, local_day
 from tillstream.operators.activity import DEVICE_DAY, LAUNCH_ORDER, first_launches
 from tillstream.operators.coupons import DEFAULT_RULE, IS_CLAIM, VIEW, CouponRule, coupon_accounts
 from tillstream.operators.records import accepted, date_logs, decode
@@ -88,29 +88,36 @@ def alerting_windows_stream(
 
 
 def sale_pairs_stream(
-    orders: DataFrame, lines: DataFrame, lateness: str = "10 minutes", limit: int = WAIT_LIMIT, salts: int = 8
+    orders: DataFrame, lines: DataFrame, lateness: str = "10 minutes", limit: int = WAIT_LIMIT, salts: int = 4
 ) -> DataFrame:
     """Append-mode stream of lines joined to the order messages that arrived within `limit` of them.
 
-    The lines of an order are dealt over `salts` state partitions, and the order is sent to each.
+    The join compares all stored rows of a key, so the key also holds a slot of arrival time. The lines of
+    an order are dealt over `salts` state partitions, and the order is sent to each, in both slots it reaches.
     """
+
+    def slot(arrived_at: str, shift: int = 0) -> Column:
+        return floor_div(F.unix_millis(arrived_at) + shift, 2 * limit)
+
     waiting_orders = (
         order_side(orders)
         .withColumnRenamed("order_id", "id")
+        .withColumn("order_slot", F.explode(F.array(slot("order_arrived_at", -limit), slot("order_arrived_at", limit))))
         .withColumn("order_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
         .withWatermark("order_arrived_at", lateness)
     )
     waiting_lines = (
         line_side(lines)
+        .withColumn("line_slot", slot("line_arrived_at"))
         .withColumn("line_salt", F.pmod(F.hash("line_offset", "line_pos"), F.lit(salts)))
         .withWatermark("line_arrived_at", lateness)
     )
     reach = f"INTERVAL {limit} MILLISECONDS"
     partners = F.expr(
-        "order_id = id AND line_salt = order_salt"
+        "order_id = id AND line_slot = order_slot AND line_salt = order_salt"
         f" AND line_arrived_at >= order_arrived_at - {reach} AND line_arrived_at <= order_arrived_at + {reach}"
     )
-    return waiting_lines.join(waiting_orders, partners).drop("id", "order_salt", "line_salt")
+    return waiting_lines.join(waiting_orders, partners).drop("id", "order_slot", "line_slot", "order_salt", "line_salt")
 
 
 def start_watermarked_dau_job(
