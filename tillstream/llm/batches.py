@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillstream.llm.steps import ship_library
 
 SLICE_BYTES = 1 << 20
+ID_LISTS = pa.list_(pa.int32())
 
 
 def slices(values: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
@@ -65,15 +66,16 @@ def map_rows(rows: DataFrame, compute: Callable, schema: pa.Schema, size: Callab
     return map_batches(rows, apply, from_arrow_schema(schema))
 
 
-def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of a partition as tuples, converted a thousand at a time."""
+def values_of(column: pa.Array) -> list:
+    """A column's values as Python objects."""
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
 
-    def values(column: pa.Array) -> list:
-        return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
 
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a partition as tuples, converted a thousand at a time."""
     for batch in batches:
         for first in range(0, len(batch), 1000):
-            yield from zip(*map(values, batch.slice(first, 1000).columns))
+            yield from zip(*map(values_of, batch.slice(first, 1000).columns))
 
 
 def packed(items: Iterable, size: Callable, limit: int) -> Iterator[list]:
@@ -122,6 +124,12 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binaries_of(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """The bytes from each offset to the next as one value, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def lists_of(values, offsets: np.ndarray) -> pa.ListArray:
     """The values from each offset to the next as one list."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

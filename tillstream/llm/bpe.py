@@ -10,7 +10,6 @@ import functools
 import json
 import math
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,16 +18,22 @@ import regex
 from pyspark.sql import Column, DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillstream.llm.batches import SLICE_BYTES, batch_function, bytes_of, offsets_of, packed, slices, text_function
+from tillstream.llm.batches import (
+    ID_LISTS,
+    SLICE_BYTES,
+    batch_function,
+    bytes_of,
+    offsets_of,
+    packed,
+    slices,
+    text_function,
+    values_of,
+)
 from tillstream.llm.chunks import CHUNK_SLICE_BYTES, ChunkEncoder, per_worker
-from tillstream.llm.vocabulary import read_definition
+from tillstream.llm.vocabulary import READING, read_definition
 
 # The words of the byte-level pre-tokenizer.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))}
-_READING = {character: byte for byte, character in _SPELLING.items()}
 _WORD_END = ""
 _TRIE_BYTES = 1 << 17
 
@@ -56,11 +61,11 @@ class TrieEncoder:
     def __init__(self, definition: str):
         settings = _byte_level_settings(definition)
         spelled = settings["model"]["vocab"]
-        self._added = {token["content"]: array("i", [token["id"]]).tobytes() for token in settings["added_tokens"]}
+        self._added = {token["content"]: (token["id"],) for token in settings["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._split_added = re.compile(f"({longest_first or '(?!)'})").split
         self._split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._tokens = {token.translate(_READING): number for token, number in spelled.items() if len(token) == 1}
+        self._tokens = {token.translate(READING): number for token, number in spelled.items() if len(token) == 1}
         self._ranks: dict[tuple[int, int], int] = {}
         self._origins = dict.fromkeys(self._tokens.values(), (-1, None, None))
         for rank, merge in enumerate(settings["model"]["merges"]):
@@ -70,7 +75,7 @@ class TrieEncoder:
             if left in self._origins and right in self._origins and self._stay_apart(left, right):
                 self._ranks[left, right] = rank
                 self._origins[spelled[token]] = (rank, left, right)
-                self._tokens[token.translate(_READING)] = spelled[token]
+                self._tokens[token.translate(READING)] = spelled[token]
         self._beginnings = {token[:size] for token in self._tokens for size in range(1, len(token) + 1)}
         self._may_follow = functools.lru_cache(1 << 17)(self._stay_apart)
 
@@ -88,8 +93,8 @@ class TrieEncoder:
                 return True
         return False
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The packed ids of each word, from one depth-first walk over their trie."""
+    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+        """The ids of each word, from one depth-first walk over their trie."""
         trie: dict = {}
         for word in words:
             node = trie
@@ -113,16 +118,16 @@ class TrieEncoder:
                     break
             path.append((token, start, ending))
             if word := node.pop(_WORD_END, None):
-                ids = array("i", [token])
+                ids = [token]
                 while start:
                     token, start, _ = path[start]
                     ids.append(token)
-                encoded[word] = ids[::-1].tobytes()
+                encoded[word] = ids[::-1]
             pending += [(depth + 1, *branch) for branch in node.items()]
         return encoded
 
-    def _words(self, chunk: str) -> Iterator[str | bytes]:
-        """A chunk's words, and between them the packed ids of its added tokens."""
+    def _words(self, chunk: str) -> Iterator[str | tuple[int]]:
+        """A chunk's words, and between them the ids of its added tokens."""
         for place, piece in enumerate(self._split_added(chunk)):
             if place % 2:
                 yield self._added[piece]
@@ -130,15 +135,15 @@ class TrieEncoder:
                 yield from _WORD.findall(piece)
             else:
                 # Which characters are letters depends on the Unicode version; the tokenizer's own counts.
-                yield from (word.translate(_READING) for word, _ in self._split_words(piece))
+                yield from (word.translate(READING) for word, _ in self._split_words(piece))
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """The packed ids of each chunk of text."""
-        split = [list(self._words(chunk)) for chunk in chunks]
+    def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each chunk of text."""
+        split = [tuple(self._words(chunk)) for chunk in values_of(chunks)]
         distinct, encoded = {word for words in split for word in words if isinstance(word, str)}, {}
         for words in packed(sorted(distinct), len, _TRIE_BYTES):
             encoded |= self.encode_words(words)
-        return [b"".join([encoded.get(word, word) for word in words]) for words in split]
+        return pa.array([[token for word in words for token in encoded.get(word, word)] for words in split], ID_LISTS)
 
 
 def _text_encoder(definition: str) -> ChunkEncoder:
@@ -153,7 +158,7 @@ class ByteDecoder:
         tokens = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         for token, number in settings["model"]["vocab"].items():
             if number not in tokens:
-                tokens[number] = token.translate(_READING).encode("latin-1")
+                tokens[number] = token.translate(READING).encode("latin-1")
         self._unknown = max(tokens) + 1
         self._tokens = pa.array([tokens.get(number, b"") for number in range(self._unknown + 1)], pa.binary())
 

@@ -1,18 +1,19 @@
 """Encoding texts chunk by chunk, so that each distinct chunk is worked out once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from tillstream.llm.batches import bytes_of, lists_of
+from tillstream.llm.batches import binaries_of, bytes_of, lists_of, mix, offsets_of
 
 # More text per slice means fewer look-ups of the same frequent chunks.
-CHUNK_SLICE_BYTES = 4 << 20
-_ENTRY_BYTES = 130
-_MEMORY_BYTES = 96 << 20
+CHUNK_SLICE_BYTES = 2 << 20
+_MEMORY_BYTES = 48 << 20
+_SLOT_BITS = 23
 
 _SPACE, _STOP, _LETTER = 1, 2, 4
 _CLASSES = bytes(
@@ -35,31 +36,51 @@ def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts).astype(np.int32)
 
 
+def _slots(chunks: pa.Array) -> np.ndarray:
+    """A hash of each chunk's length and its first and last eight bytes."""
+    data, offsets = bytes_of(chunks)
+    words, lengths = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1), np.diff(offsets)
+    head = words[offsets[:-1]] << (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
+    tail = words[np.maximum(offsets[1:] - 8, 0)] * (lengths > 8)
+    return (mix(mix(mix(head) + tail) + lengths.astype(np.uint64)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 class ChunkEncoder:
     """Turns texts into lists of ids, given an encoding whose tokens never span the cuts of `_chunk_offsets`.
 
-    `encode_chunks` gets only chunks that are not remembered, and answers with their ids as packed 32-bit
-    integers. The memory is emptied when it is full, which costs time but changes no result.
+    `encode_chunks` gets only chunks that are not remembered, and answers with a list of 32-bit ids for each. A
+    chunk is forgotten when another takes its slot or the memory is full, which costs time but changes no result.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.ListArray]):
         self._encode_chunks = encode_chunks
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._entry_of = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._chunks, self._packed_ids = pa.array([""]), pa.array([b""])
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where each chunk is in the memory, after adding those that were not."""
+        slots = _slots(distinct)
+        entries = self._entry_of[slots]
+        new = np.flatnonzero(pc.not_equal(self._chunks.take(entries), distinct))
+        if len(new):
+            self._entry_of[slots[new]] = entries[new] = len(self._chunks) + np.arange(len(new))
+            ids = self._encode_chunks(unknown := distinct.take(new))
+            packed = binaries_of(ids.flatten().to_numpy(), 4 * offsets_of(ids.value_lengths()))
+            self._chunks = pa.concat_arrays([self._chunks, unknown])
+            self._packed_ids = pa.concat_arrays([self._packed_ids, packed])
+        return entries
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if self._bytes > _MEMORY_BYTES:
-            self._known, self._bytes = {}, 0
+        if self._chunks.nbytes + self._packed_ids.nbytes > _MEMORY_BYTES:
+            self._forget()
         data, offsets = bytes_of(texts)
         cuts = _chunk_offsets(data, offsets)
-        chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_chunks([distinct[place] for place in new]), strict=True):
-            encoded[place] = self._known[distinct[place]] = ids
-            self._bytes += _ENTRY_BYTES + len(distinct[place]) + len(ids)
-        ids, bounds = bytes_of(pa.array(encoded, pa.binary()).take(chunks.indices))
+        chunks = binaries_of(data, cuts).view(pa.string()).dictionary_encode()
+        entries = self._entries(chunks.dictionary)
+        ids, bounds = bytes_of(self._packed_ids.take(entries).take(chunks.indices))
         return lists_of(ids.view(np.int32), bounds[np.searchsorted(cuts, offsets)] // 4)
 
 

@@ -12,7 +12,7 @@ from tillstream.llm.steps import settle, spare_name, text_digest
 from tillstream.operators.keyed import lookup
 from tillstream.operators.ordered import PIECE, in_pieces, running_sum
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 _MATCHES = "array<struct<item_id: bigint, distance: int>>"
 
 

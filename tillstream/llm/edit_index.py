@@ -9,7 +9,6 @@ exact edit distance decides.
 
 import itertools
 import math
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -18,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from tillstream.llm.batches import mix, offsets_of, run_starts
+from tillstream.llm.batches import ID_LISTS, mix, offsets_of, run_starts, values_of
 from tillstream.llm.chunks import ChunkEncoder
 
 # Each Han character, and each run of other letters, marks and digits.
@@ -144,15 +143,20 @@ class _SizeClass:
         signatures = np.hstack([found for _, found in self._walks.each_lot(windows, np.arange(len(items)))])
         order = np.argsort(signatures, axis=None)
         self._signatures, self._items = signatures.ravel()[order], np.array(list(items), np.int32)[order % len(items)]
+        # Most signatures of texts are those of no item, which one look into this table shows.
+        self._taken = np.zeros(8 << len(order).bit_length(), bool)
+        self._taken[self._slots(self._signatures)] = True
+
+    def _slots(self, signatures: np.ndarray) -> np.ndarray:
+        return signatures.view(np.int64) & len(self._taken) - 1
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of item and window start, for the windows at `starts` that share a signature with an item."""
         for lot, signatures in self._walks.each_lot(np.lib.stride_tricks.sliding_window_view(words, self.size), starts):
-            signatures = signatures.ravel()
-            firsts = np.searchsorted(self._signatures, signatures)
-            hits = np.flatnonzero(self._signatures.take(firsts, mode="clip") == signatures)
-            counts = np.searchsorted(self._signatures, signatures[hits], "right") - firsts[hits]
-            entries = np.arange(counts.sum()) + np.repeat(firsts[hits] - offsets_of(counts)[:-1], counts)
+            hits = np.flatnonzero(self._taken[self._slots(signatures)])
+            firsts, lasts = (np.searchsorted(self._signatures, signatures.flat[hits], side) for side in ("left", "right"))
+            counts = lasts - firsts
+            entries = np.arange(counts.sum()) + np.repeat(firsts - offsets_of(counts)[:-1], counts)
             yield np.stack((self._items[entries], np.repeat(lot[hits % len(lot)], counts)))
 
 
@@ -180,10 +184,10 @@ class EditIndex:
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
         return words[:-1] * np.uint32(0x9E3779B1) + words[1:] & np.uint32(len(self._known_pairs) - 1)
 
-    def encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        """The packed codes of each chunk's words. All words that no item has share one code."""
+    def encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The codes of each chunk's words. All words that no item has share one code."""
         code = self._codes.get
-        return (array("i", [code(word, _UNKNOWN) for word in normal_words(chunk)]).tobytes() for chunk in chunks)
+        return pa.array([[code(word, _UNKNOWN) for word in normal_words(text)] for text in values_of(chunks)], ID_LISTS)
 
     def _candidates(self, words: np.ndarray) -> np.ndarray:
         """Sorted rows of item and window start. A window with too few of the items' word pairs is not embedded."""

@@ -1,14 +1,9 @@
 """Ready-made queries that apply each corpus operator to a whole table and return a compact digest of its output."""
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import bpe
-from tillstream.llm.batches import batch_function
 from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.jaccard_join import near_duplicate_groups
 from tillstream.llm.language_id import identify_languages, learn_languages
@@ -47,21 +42,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _crc32s(lists: pa.ListArray) -> Iterator[pa.Array]:
-    ids, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
-    yield pa.array([zlib.crc32(ids[first:last]) for first, last in zip(offsets, offsets[1:])], pa.int64())
-
-
 def token_file_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all documents as compressed token files, and return where each lies in what is read back."""
     path = target or scratch_folder(spark, "tokens")
     write_token_files(read_corpus(spark, data_dir), path, tokenizer_path(WORD_BPE), END_OF_DOCUMENT)
-    return read_token_files(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        batch_function(_crc32s, "bigint")("ids").alias("ids_crc32"),
-    )
+    return read_token_files(spark, path, with_ids=False)
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ The probability of the next id is a weighted sum of three predictions:
 - order 1: the id that last followed the one id before it,
 - order 0: how often each id has occurred in the block so far.
 
-The weights are the hit rates of the predictions so far. Every block starts from nothing, so any block can be
-read alone, and many blocks are coded in step, one per *lane* of a numpy array.
+The weights are the hit rates of the predictions so far. The model learns after each of a dozen stretches of
+growing length. Every block starts from nothing, so any block can be read alone, and many blocks are coded
+in step, one per *lane* of a numpy array.
 
 A block is stored as: the CRC-32 of the rest, the CRC-32 of its ids, their number, the length of the alphabet
 (all unsigned 32-bit, little-endian), the alphabet as gaps between the distinct ids, and the code.
@@ -15,7 +16,7 @@ A block is stored as: the CRC-32 of the rest, the CRC-32 of its ids, their numbe
 
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -33,8 +34,8 @@ _PAIR_BITS = 11
 _GOLDEN = 40503
 # Symbol 0 of every lane stands for "no prediction", and pads a block that is shorter than the others.
 _NONE = 0
-# What a lane knows before a step: whether order 1 predicts, whether order 2 does, and whether they agree.
-_SITUATIONS = 8
+# So many symbols are modelled at once, and in the encoder so many lanes, to stay within the processor's cache.
+_SYMBOLS_AT_ONCE, _LANES_AT_ONCE = 1 << 15, 64
 
 
 class CorruptBlock(ValueError):
@@ -42,7 +43,7 @@ class CorruptBlock(ValueError):
 
 
 def _stretches(steps: int) -> Iterator[range]:
-    """The steps between two updates of counts and weights. Each stretch is half as long as all before it."""
+    """The steps between two updates of the model. Each stretch is half as long as all before it."""
     first = 0
     while first < steps:
         last = first + max(32, first // 2)
@@ -51,130 +52,156 @@ def _stretches(steps: int) -> Iterator[range]:
 
 
 class _Model:
-    """The mixed distribution of every lane. Encoder and decoder feed it the same symbols, in integers only."""
-
-    def __init__(self, alphabet_sizes: Sequence[int], steps: int):
-        sizes = np.array(alphabet_sizes) + 1
-        lanes = np.arange(len(sizes))
-        self._sizes, self._bases = sizes, offsets_of(sizes)[:-1]
-        self._pair_bases, self._situation_bases = lanes << _PAIR_BITS, lanes * _SITUATIONS
-        self._counts = np.ones(sizes.sum(), np.int32)
-        self._after_one = np.zeros(sizes.sum(), np.uint16)
+    """The mixed distribution of every lane, in integers only.
+
+    Order 0 gives each symbol an interval of the probability scale, and orders 1 and 2 each widen the interval of
+    the symbol that they predict by their weight. A *prediction* is where those two intervals start in order 0.
+
+    `symbols` has a row per step and a column per lane, after two rows of no history. The decoder fills it step
+    by step; the encoder knows it all, and so can ask for many steps of a stretch at once.
+    """
+
+    def __init__(self, symbols: np.ndarray, alphabet_sizes: Sequence[int]):
+        self._before_last, self._last, self._symbols = symbols, symbols[1:], symbols[2:]
+        self._sizes = np.array(alphabet_sizes) + 1
+        lanes = np.arange(len(self._sizes))
+        self._bases, self._pair_bases = offsets_of(self._sizes)[:-1], lanes << _PAIR_BITS
+        self._counts = np.ones(self._sizes.sum(), np.int32)
+        self._after_one = np.repeat(self._bases, self._sizes)
         self._after_two = np.zeros(len(lanes) << _PAIR_BITS, np.uint16)
-        self._last = np.zeros(len(lanes), np.uint16)
-        self._one_slot, self._two_slot = self._bases, self._pair_bases
-        self._hits = np.zeros((len(lanes), _SITUATIONS, 4), np.int64)
-        self._outcomes = np.zeros((steps, len(lanes)), np.uint8)
-
-    def adapt(self, symbols: np.ndarray, steps: range) -> None:
-        """Count the symbols and hits of a finished stretch, and set the distribution for the next."""
-        for first in range(steps.start, steps.stop, 256):
-            part = slice(first, min(first + 256, steps.stop))
-            np.add.at(self._counts, (symbols[part] + self._bases).T.ravel(), np.int32(2))
-            np.add.at(self._hits.reshape(-1), (self._outcomes[part] + 4 * self._situation_bases).ravel(), 1)
-        self._running = np.cumsum(self._counts, dtype=np.int32) - self._counts
-        below = self._running - np.repeat(self._running[self._bases], self._sizes)
-        self._intervals = below << 16 | self._counts
-
-        situation, seen = np.arange(_SITUATIONS), self._hits.sum(axis=2) + 8
-        one = (self._hits[..., 1] + 1 << _PROBABILITY_BITS) // seen * (situation & 5 == 1)
-        two = (self._hits[..., 2:].sum(axis=2) + 1 << _PROBABILITY_BITS) // seen * (situation & 2 == 2)
-        one, two = one - (one >> 7), two - (two >> 7)
-        unit = ((1 << _PROBABILITY_BITS) - one - two) // np.add.reduceat(self._counts, self._bases)[:, None]
-        self._weights = [weights.astype(np.int32).ravel() for weights in (one, two, unit)]
-
-    def predict(self) -> None:
-        """Look up both predictions, and the weights for their situation."""
-        self._one, self._two = self._after_one.take(self._one_slot), self._after_two.take(self._two_slot)
-        known = (self._one != _NONE).view(np.uint8) | (self._two != _NONE).view(np.uint8) << 1
-        self._situation = known | (self._one == self._two).view(np.uint8) << 2
-        slot = self._situation_bases + self._situation
-        self._one_weight, self._two_weight, self._unit = (weights.take(slot) for weights in self._weights)
-
-    def symbol_finder(self):
-        """For this stretch, a function from a point of the probability scale to the symbol that covers it."""
-        symbols = (np.arange(len(self._counts)) - np.repeat(self._bases, self._sizes)).astype(np.uint16)
-        by_count, count_bases = np.repeat(symbols, self._counts), self._running[self._bases]
-
-        def symbol_at(point: np.ndarray) -> np.ndarray:
-            two_first = self._two < self._one
-            past_one = point - (self._intervals.take(self._bases + self._one) >> 16) * self._unit
-            past_two = point - (self._intervals.take(self._bases + self._two) >> 16) * self._unit
-            point = point - np.minimum(np.maximum(past_one - self._two_weight * two_first, 0), self._one_weight)
-            point -= np.minimum(np.maximum(past_two - self._one_weight * ~two_first, 0), self._two_weight)
-            return by_count.take(count_bases + point // self._unit)
-
-        return symbol_at
-
-    def observe(self, symbol: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of each lane's symbol on the probability scale. The contexts then move on."""
-        slot = self._bases + symbol
-        interval, one_hit, two_hit = self._intervals.take(slot), self._one == symbol, self._two == symbol
-        start = (interval >> 16) * self._unit + self._one_weight * (self._one < symbol)
-        start += self._two_weight * (self._two < symbol)
-        width = (interval & 0xFFFF) * self._unit + self._one_weight * one_hit + self._two_weight * two_hit
-        self._outcomes[step] = self._situation << 2 | two_hit.view(np.uint8) << 1 | one_hit.view(np.uint8)
-        self._after_one[self._one_slot] = self._after_two[self._two_slot] = symbol
-        pair = (self._last * _GOLDEN + symbol) * _GOLDEN >> 16 - _PAIR_BITS
-        self._one_slot, self._two_slot, self._last = slot, self._pair_bases + pair, symbol
+        self._hits, self._hit_totals = np.empty((2, *symbols.shape), bool), np.zeros((2, len(lanes)), np.int64)
+        # For each symbol: the start and the width of its interval, and the start of what last followed it.
+        self._entries = np.zeros((len(self._counts), 4), np.int32)
+        self.learn(range(0))
+
+    def parts(self, stretch: range) -> Iterator[slice]:
+        """A stretch in parts of bounded size."""
+        size = max(128, _SYMBOLS_AT_ONCE // len(self._sizes))
+        return (slice(first, min(first + size, stretch.stop)) for first in stretch[::size])
+
+    def _pair_slots(self, steps: slice | int) -> np.ndarray:
+        pair = (self._before_last[steps] * _GOLDEN + self._last[steps]) * _GOLDEN >> 16 - _PAIR_BITS
+        return self._pair_bases + pair
+
+    def learn(self, stretch: range) -> None:
+        """Take in the symbols and hits of a finished stretch, and set the distribution for the next."""
+        for steps in self.parts(stretch):
+            slots = np.add(self._last[steps.start : steps.stop + 1].T, self._bases[:, None], order="C")
+            self._after_one[slots[:, :-1].ravel()] = followers = slots[:, 1:].ravel()
+            self._after_two[self._pair_slots(steps).ravel()] = self._symbols[steps].ravel()
+            np.add.at(self._counts, followers, np.int32(1))
+            one_hit, two_hit = self._hits[:, steps]
+            self._hit_totals += np.sum([one_hit & ~two_hit, two_hit], axis=1, dtype=np.int16)
+
+        # Order 0 keeps at least 1/256 of the scale, which is enough to give every count a place.
+        whole = 1 << _PROBABILITY_BITS
+        self._weights = ((whole - (whole >> 8)) * (self._hit_totals + 1) // (stretch.stop + 16)).astype(np.int32)
+        totals = self._sizes + stretch.stop
+        self._unit = ((whole - self._weights.sum(axis=0)) // totals).astype(np.uint32)
+        self._last_point = (self._unit * totals - 1 + self._weights.sum(axis=0)).astype(np.uint32)
+        self._entries[:, 1] = widths = self._counts.view(np.uint32) * np.repeat(self._unit, self._sizes)
+        starts = np.cumsum(widths, dtype=np.uint32) - widths
+        self._entries[:, 0] = starts = starts - np.repeat(starts[self._bases], self._sizes)
+        self._entries[:, 2] = starts[self._after_one]
+
+    def entries_before(self, steps: slice | int) -> np.ndarray:
+        """The entries of the symbols that precede these steps."""
+        return self._entries.take(self._bases + self._last[steps], axis=0)
+
+    def predict(self, steps: slice | int, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The prediction for steps of the present stretch, given the entries of the symbols `before` them."""
+        two = self._bases + self._after_two[self._pair_slots(steps)]
+        return before[..., 2].copy(), self._entries[:, 0][two]
+
+    def interval(self, steps: slice | int, entries: np.ndarray, prediction: tuple) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width on the probability scale of the symbols with these entries."""
+        own, width = entries[..., 0].copy(), entries[..., 1]
+        start = own
+        for predicted, weight, hits in zip(prediction, self._weights, self._hits):
+            start = start + weight * (predicted < own)
+            width = width + weight * np.equal(predicted, own, out=hits[steps])
         return start, width
 
+    def symbol_finder(self) -> Callable[[np.ndarray, tuple], np.ndarray]:
+        """For the present stretch, a function from a point of the probability scale to the symbol that covers it."""
+        symbols = (np.arange(len(self._counts)) - np.repeat(self._bases, self._sizes)).astype(np.uint16)
+        by_count = np.repeat(symbols, self._counts)
+        count_bases = offsets_of(np.add.reduceat(self._counts, self._bases))[:-1]
+        (one_weight, two_weight), both = self._weights, self._weights.sum(axis=0, dtype=np.int32)
+
+        def symbol_at(point: np.ndarray, prediction: tuple) -> np.ndarray:
+            # A lane whose block has ended reads on in the next one's code, so its point may be anywhere.
+            point, (one, two) = np.minimum(point, self._last_point).view(np.int32), prediction
+            lower_weight = np.where(one < two, one_weight, two_weight)
+            point = np.minimum(point, np.maximum(point - lower_weight, np.minimum(one, two)))
+            point = np.minimum(point, np.maximum(point - (both - lower_weight), np.maximum(one, two)))
+            return by_count[count_bases + point.view(np.uint32) // self._unit]
 
-def _encode_lanes(symbols: np.ndarray, lengths: list[int], alphabet_sizes: list[int]) -> list[bytes]:
-    """The code of each column of `symbols`, as far as its length."""
-    steps, lanes = symbols.shape
-    model, done = _Model(alphabet_sizes, steps), range(0)
-    low, span = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
-    # A step writes at most one word. Carries out of a word are added at the end.
-    words, carries = np.zeros(lanes * steps, ">u4"), np.zeros(lanes * steps, bool)
-    firsts = np.arange(lanes) * steps
-    cursor, last_low, last_cursor = firsts.copy(), low.copy(), firsts.copy()
-    ending = {length: np.flatnonzero(np.equal(lengths, length)) for length in set(lengths)}
-    for stretch in _stretches(steps):
-        model.adapt(symbols, done)
-        for step in (done := stretch):
-            model.predict()
-            start, width = model.observe(symbols[step], step)
-            span >>= _PROBABILITY_BITS
-            low += span * start
-            span *= width
-            (narrow,) = (span < 1 << _LOW_BITS).nonzero()
-            settled, at = low[narrow], cursor[narrow]
-            words[at], carries[at] = settled >> _LOW_BITS, settled >= _FULL_RANGE
-            low[narrow], cursor[narrow] = (settled & (1 << _LOW_BITS) - 1) << 32, at + 1
-            span[narrow] <<= 32
-            if (ended := ending.get(step + 1)) is not None:
-                last_low[ended], last_cursor[ended] = low[ended], cursor[ended]
-
-    def code(first: int, last: int, rest: int) -> bytes:
-        number = int.from_bytes(words[first:last]) + (int.from_bytes(carries[first:last].astype(">u4")) << 32)
-        return (number * _FULL_RANGE + rest).to_bytes(8 + 4 * (last - first))
-
-    return list(map(code, firsts.tolist(), last_cursor.tolist(), last_low.tolist()))
+        return symbol_at
 
 
-def _decode_lanes(codes: list[bytes], steps: int, lengths: list[int], alphabet_sizes: list[int]) -> np.ndarray:
-    """The symbols of each code as a column."""
-    model, done = _Model(alphabet_sizes, steps), range(0)
-    words = np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
+def _all_intervals(symbols: np.ndarray, alphabet_sizes: list[int]) -> np.ndarray:
+    """The starts and the widths of all symbols, by step and lane."""
+    intervals = np.empty((2, len(symbols) - 2, len(alphabet_sizes)), np.int32)
+    for first in range(0, len(alphabet_sizes), _LANES_AT_ONCE):
+        lanes = slice(first, first + _LANES_AT_ONCE)
+        model = _Model(np.ascontiguousarray(symbols[:, lanes]), alphabet_sizes[lanes])
+        for stretch in _stretches(len(symbols) - 2):
+            for steps in model.parts(stretch):
+                entries = model.entries_before(slice(steps.start, steps.stop + 1))
+                found = model.interval(steps, entries[1:], model.predict(steps, entries[:-1]))
+                intervals[0, steps, lanes], intervals[1, steps, lanes] = found
+            if stretch.stop < len(symbols) - 2:
+                model.learn(stretch)
+    return intervals
+
+
+def _encode_lanes(starts: np.ndarray, widths: np.ndarray) -> list[bytes]:
+    """The code of each lane: a number within all its nested intervals."""
+    lanes = starts.shape[1]
+    low, span, writers, settled = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE), [], []
+    for start, width in zip(starts, widths):
+        span >>= _PROBABILITY_BITS
+        low += span * start
+        span *= width
+        (narrow,) = (span < 1 << _LOW_BITS).nonzero()
+        writers.append(narrow.astype(np.min_scalar_type(lanes)))
+        settled.append(low[narrow])
+        low[narrow] = (settled[-1] & (1 << _LOW_BITS) - 1) << 32
+        span[narrow] <<= 32
+
+    def code(words: np.ndarray, rest: int) -> bytes:
+        # The 33rd bit of a word is a carry into the words before it.
+        number = int.from_bytes(words.astype(">u4")) + (int.from_bytes((words >> 32).astype(">u4")) << 32)
+        return (number * _FULL_RANGE + rest).to_bytes(8 + 4 * len(words))
+
+    writers = np.concatenate(writers)
+    words = np.concatenate(settled)[np.argsort(writers, kind="stable")] >> _LOW_BITS
+    return list(map(code, np.split(words, np.cumsum(np.bincount(writers, minlength=lanes))), low.tolist()))
+
+
+def _decode_lanes(codes: list[bytes], lengths: list[int], alphabet_sizes: list[int]) -> np.ndarray:
+    """The symbols of each code, by step and lane."""
+    symbols, lengths = np.zeros((max(lengths) + 2, len(codes)), np.uint16), np.array(lengths, np.int16)
+    model, words = _Model(symbols, alphabet_sizes), np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
     cursor = offsets_of([len(code) // 4 for code in codes])[:-1] + 2
     value, span = words[cursor - 2].astype(np.int64) << 32 | words[cursor - 1], np.full(len(codes), _FULL_RANGE)
-    symbols, lengths = np.zeros((steps, len(codes)), np.uint16), np.array(lengths, np.int16)
-    for stretch in _stretches(steps):
-        model.adapt(symbols, done)
-        symbol_at = model.symbol_finder()
-        for step in (done := stretch):
-            model.predict()
+    for stretch in _stretches(len(symbols) - 2):
+        symbol_at, entries = model.symbol_finder(), model.entries_before(stretch.start)
+        for step in stretch:
+            prediction = model.predict(step, entries)
             span >>= _PROBABILITY_BITS
-            symbols[step] = symbol = symbol_at((value // span).astype(np.int32) * (step < lengths))
-            start, width = model.observe(symbol, step)
+            symbols[step + 2] = symbol_at((value.view(np.uint64) // span.view(np.uint64)).astype(np.uint32), prediction)
+            start, width = model.interval(step, entries := model.entries_before(step + 1), prediction)
             value -= span * start
             span *= width
             (narrow,) = (span < 1 << _LOW_BITS).nonzero()
             at = cursor[narrow]
             value[narrow], cursor[narrow] = value[narrow] << 32 | words.take(at, mode="clip"), at + 1
             span[narrow] <<= 32
-    return symbols
+        if stretch.stop < len(symbols) - 2:
+            model.learn(stretch)
+    return symbols[2:]
 
 
 def _pack_alphabet(ids: np.ndarray) -> bytes:
@@ -198,14 +225,18 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     blocks, lengths = [np.asarray(ids).astype("<u4", copy=False) for ids in blocks], list(map(len, blocks))
     if not 0 < min(lengths) <= max(lengths) <= BLOCK_IDS or (top := max(ids.max() for ids in blocks)) > MAX_ID:
         raise ValueError(f"a block holds 1 to {BLOCK_IDS} ids from 0 to {MAX_ID}")
-    symbols, symbol_of, alphabets = np.zeros((len(blocks), max(lengths)), np.uint16), np.zeros(top + 1, np.uint16), []
+    symbols, alphabets = np.zeros((len(blocks), max(lengths) + 2), np.uint16), []
+    symbol_of = np.zeros(top + 1, np.uint16)
     for lane, ids in enumerate(blocks):
         present = np.zeros(top + 1, bool)
         present[places := ids.astype(np.intp)] = True
         alphabets.append(alphabet := np.flatnonzero(present))
         symbol_of[alphabet] = np.arange(1, len(alphabet) + 1)
-        symbols[lane, : len(ids)] = symbol_of[places]
-    codes = _encode_lanes(np.ascontiguousarray(symbols.T), lengths, list(map(len, alphabets)))
+        symbols[lane, 2 : 2 + len(ids)] = symbol_of[places]
+    starts, widths = _all_intervals(symbols.T, list(map(len, alphabets)))
+    for lane, length in enumerate(lengths):
+        starts[length:, lane], widths[length:, lane] = 0, 1 << _PROBABILITY_BITS
+    codes = _encode_lanes(starts, widths)
 
     def stored(ids: np.ndarray, alphabet: bytes, code: bytes) -> bytes:
         rest = _HEADER.pack(0, zlib.crc32(ids), len(ids), len(alphabet))[4:] + alphabet + code
@@ -227,7 +258,7 @@ def decode_blocks(stored: Sequence[bytes]) -> list[np.ndarray]:
         lengths.append(length)
         alphabets.append(_unpack_alphabet(block[_HEADER.size : _HEADER.size + alphabet_bytes]))
         codes.append(block[_HEADER.size + alphabet_bytes :])
-    symbols = np.ascontiguousarray(_decode_lanes(codes, max(lengths), lengths, list(map(len, alphabets))).T)
+    symbols = np.ascontiguousarray(_decode_lanes(codes, lengths, list(map(len, alphabets))).T)
     blocks = [alphabet.take(lane[:length] - 1) for alphabet, lane, length in zip(alphabets, symbols, lengths)]
     if list(map(zlib.crc32, blocks)) != checksums:
         raise CorruptBlock("a block's ids do not match their checksum")

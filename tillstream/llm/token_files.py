@@ -9,9 +9,9 @@ uncompressed Parquet files, so that Spark commits, splits and reads them on any
     blocks array<binary>        their ids
 """
 
+import functools
 import itertools
-import json
-from array import array
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,49 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import lists_of, map_batches, offsets_of, packed, slices
-from tillstream.llm.chunks import CHUNK_SLICE_BYTES, ChunkEncoder, per_worker
+from tillstream.llm.chunks import CHUNK_SLICE_BYTES, per_worker
+from tillstream.llm.library_encoder import library_encoder
 from tillstream.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
-from tillstream.llm.vocabulary import load_tokenizer, read_definition
+from tillstream.llm.vocabulary import read_definition
 
 FRAME_IDS = 64 * BLOCK_IDS
 # So many blocks are coded in step. More of them cost less time per id, and more memory.
-_LANES = 1536
+_LANES = 1792
 _FRAME = "offset bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
 
-# The normalisers and the word pattern of lower-casing word-end tokenizers. No token of theirs spans two chunks.
-_WORDWISE_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORDWISE_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-
-
-def _works_by_chunk(settings: dict) -> bool:
-    """Whether a tokenizer is known to give the same ids for a text and for its chunks."""
-    return (
-        (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
-        and (settings["pre_tokenizer"] or {}).get("pretokenizers", [None])[0] == _WORDWISE_SPLIT
-        and not any(mark.isspace() or mark in ".," for token in settings["added_tokens"] for mark in token["content"])
-    )
-
-
-def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = load_tokenizer(definition)
-
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for some in packed(texts, lambda text: len(text) + 50, 1 << 16):
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-    if _works_by_chunk(json.loads(definition)):
-        return ChunkEncoder(lambda chunks: (array("i", ids).tobytes() for ids in encode(chunks)))
-    return lambda texts: pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
-
 
 def _frames(batches: Iterator[pa.RecordBatch], encoder: Callable, end_id: int) -> Iterator[pa.RecordBatch]:
     """The documents of each frame with their `ids`."""
@@ -95,15 +62,20 @@ def _code_frames(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = offsets[-1]
 
 
-def _decode_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_frames(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     frames = (frame for batch in batches for frame in batch.to_struct_array())
     for some in packed(frames, lambda frame: len(frame["blocks"]), _LANES):
         blocks = iter(decode_blocks([block for frame in some for block in frame["blocks"].as_py()]))
         for frame in some:
             ids = np.concatenate(list(itertools.islice(blocks, len(frame["blocks"])))).view(np.int32)
             offsets = offsets_of(frame["lengths"].values)
-            starts = frame["start"].as_py() + offsets[:-1]
-            yield pa.record_batch({"doc_id": frame["doc_ids"].values, "start": starts, "ids": lists_of(ids, offsets)})
+            documents = {
+                "doc_id": frame["doc_ids"].values,
+                "start": frame["start"].as_py() + offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "ids_crc32": [zlib.crc32(ids[first:last]) for first, last in itertools.pairwise(offsets.tolist())],
+            }
+            yield pa.record_batch(documents | ({"ids": lists_of(ids, offsets)} if with_ids else {}))
 
 
 def write_token_files(
@@ -115,7 +87,7 @@ def write_token_files(
     are ordered by a hash of the text, so repeated rows are all written. A null text counts as empty and is just `end_id`.
     Other columns are not read. An empty table gives files without frames.
     """
-    encoder = per_worker(_text_encoder, read_definition(tokenizer_file))
+    encoder = per_worker(library_encoder, read_definition(tokenizer_file))
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # The last two keys spread an id that many rows have; `origin` only tells equal rows apart.
     order = ["doc_id", "text_hash", "origin"]
@@ -127,8 +99,11 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's `doc_id`, `ids` and `start`, the number of ids before it. Damaged blocks raise."""
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Decode each document: `doc_id`, `start` (the number of ids before it), `n_tokens`, `ids_crc32` and `ids`.
+
+    A damaged block raises. Without `with_ids` all is decoded and checked just the same, but `ids` is left out.
+    """
     frames = spark.read.schema(f"{_FRAME}, part int").parquet(path)
     # One row per file, so this window is small.
     earlier_files = Window.partitionBy(F.lit(0)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -138,4 +113,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         .select("part", F.zeroifnull(F.sum("n_ids").over(earlier_files)).alias("earlier"))
     )
     placed = frames.join(files, "part").selectExpr("earlier + offset AS start", "doc_ids", "lengths", "blocks")
-    return map_batches(placed, _decode_frames, "doc_id bigint, start bigint, ids array<int>")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
+    return map_batches(placed, functools.partial(_decode_frames, with_ids=with_ids), schema)

@@ -9,6 +9,11 @@ BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
 
+# Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SPELLING = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)))}
+READING = {character: byte for byte, character in SPELLING.items()}
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
