@@ -26,11 +26,20 @@ def slices(values: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array
         first = last
 
 
+def _keep_freed_memory() -> None:
+    """Make a worker reuse the memory of numpy's temporaries instead of faulting it in again for each slice.
+
+    The C allocator returns freed blocks to the system, unless it has seen a larger one freed before.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def batch_function(compute: Callable[[pa.Array], Iterable[pa.Array]], schema: str) -> Callable[[Column], Column]:
     """A column function that answers each Arrow batch of values with one or more batches of results."""
     ship_library(SparkSession.active().sparkContext)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _keep_freed_memory()
         for values in batches:
             yield from compute(values)
 
@@ -53,7 +62,12 @@ def text_function(
 def map_batches(rows: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
     ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(compute, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_freed_memory()
+        return compute(batches)
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_rows(rows: DataFrame, compute: Callable, schema: pa.Schema, size: Callable = lambda row: 100) -> DataFrame:
