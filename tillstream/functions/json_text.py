@@ -1,5 +1,7 @@
 """Strict reading and careful editing of JSON objects."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,15 +9,46 @@ from tillstream.schemas import Schema, ddl
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DAMAGE = "_damage"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER_MARK = "#"
+# Standard JSON cannot hold this character unescaped.
+_CUT = "\x01"
 
 
 def parse_object(text: Column | str, fields: Schema) -> Column:
     """The declared fields of a JSON text, plus what `is_readable` needs to tell whether they count.
 
-    Fields that are not strings are read as variants, so that a wrong type is not taken for damage.
+    All are read as strings, so that a wrong type is not taken for damage.
     """
-    declared = {name: "string" if kind == "string" else "variant" for name, kind in fields.items()}
-    return F.from_json(text, ddl(declared | {_DAMAGE: "string"}), _STANDARD | {"columnNameOfCorruptRecord": _DAMAGE})
+    declared = dict.fromkeys([*fields, _DAMAGE], "string")
+    return F.from_json(text, ddl(declared), _STANDARD | {"columnNameOfCorruptRecord": _DAMAGE})
+
+
+def _name_pattern(name: str) -> str:
+    """A regular expression for a member's ASCII name and its colon, however the name is escaped."""
+    return '"' + "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name) + r'"\s*+:\s*+'
+
+
+def parse_spellings(text: Column, fields: Schema) -> Column:
+    """The fields again, with each number as a marked string; null where `parse_object` leaves no doubt.
+
+    The parser passes fractions through a double, and does not tell the number 1 from the string "1".
+    """
+    doubts = [r":\s*+(?:-?\d++[.eE]|-0)", *(_name_pattern(name) + '"' for name in fields if fields[name] != "string")]
+    marked = F.regexp_replace(text, rf'\G((?:[^"\d-]++|{_STRING})*+)([\d-][\d.eE+-]*+)', f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike("|".join(doubts)), parse_object(marked, fields))
+
+
+def as_written(parsed: str, spellings: str, fields: Schema) -> Column:
+    """The fields of two named columns, with numbers as they were written and strings in number fields quoted."""
+
+    def field(name: str) -> str:
+        value, spelling = f"{parsed}.`{name}`", f"{spellings}.`{name}`"
+        string = "" if fields[name] == "string" else f"WHEN {spelling} = {value} THEN concat('\"', {value}, '\"')"
+        number = f"WHEN startswith({spelling}, '{_NUMBER_MARK}') AND {spelling} != {value} THEN substr({spelling}, 2)"
+        return f"CASE {number} {string} ELSE {value} END AS `{name}`"
+
+    return F.expr(f"struct({', '.join(map(field, fields))}, {parsed}.{_DAMAGE})")
 
 
 def is_readable(text: Column, parsed: Column) -> Column:
@@ -32,17 +65,9 @@ def is_readable(text: Column, parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_DAMAGE].isNull() & stands_alone
 
 
-def json_type(value: Column) -> Column:
-    """A variant's JSON type: string, number, boolean, object, array, or null (also when it is absent)."""
-    names = F.expr("map('VOI', 'null', 'STR', 'string', 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array')")
-    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    return F.coalesce(names[F.substring(spark_type, 1, 3)], F.lit("number"))
-
-
 def json_number(value: Column, kind: str) -> Column:
-    """A variant as an int, bigint or double; null unless the JSON held a number that fits the type."""
-    fits = json_type(value) == "number" if kind == "double" else F.schema_of_variant(value) == "BIGINT"
-    return F.when(fits, F.try_variant_get(value, "$", kind))
+    """A value `as_written` as an int, bigint or double; null unless the JSON held a number that fits the type."""
+    return F.when(value.rlike(r"\A-?\d" if kind == "double" else r"\A-?\d++\z"), value.try_cast(kind))
 
 
 def last_per_name(pairs: Column, name: str) -> Column:
@@ -54,14 +79,31 @@ def last_per_name(pairs: Column, name: str) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(last_only)
 
 
-def members(text: Column | str) -> Column:
-    """The top-level members of a readable object, as a map from name to variant."""
-    return F.from_json(text, "map<string,variant>", _STANDARD)
+def member_texts(text: Column | str) -> Column:
+    """The top-level members of a readable object in their order, each exactly as it is written."""
+    inside = F.regexp_extract(text, r"(?s)\{\s*+(.*)\}", 1)
+    pieces = F.regexp_extract_all(inside, F.lit(rf'(?:[^"\[\]{{}},]++|{_STRING})++|.'), 0)
+
+    def follow(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")
+        cut = F.when((piece == ",") & (state["depth"] == 0), _CUT).otherwise(piece)
+        return F.struct(depth.alias("depth"), F.concat(state["text"], cut).alias("text"))
+
+    joined = F.aggregate(pieces, F.expr("struct(0 AS depth, '' AS text)"), follow)["text"]
+    return F.array_remove(F.split(joined, _CUT), "")
+
+
+def json_type(member: Column) -> Column:
+    """The type of the value in one of the `member_texts`: string, number, boolean, object, array or null."""
+    names = F.expr("map('n', 'null', '\"', 'string', 't', 'boolean', 'f', 'boolean', '{', 'object', '[', 'array')")
+    return F.coalesce(names[F.regexp_extract(member, rf"{_STRING}\s*+:\s*+(.)", 1)], F.lit("number"))
 
 
-def without_member(text: Column | str, name: str) -> Column:
-    """A readable object written again without its top-level members of one name."""
-    return F.to_json(F.map_filter(members(text), lambda key, _: key != name))
+def without_member(text: Column, name: str) -> Column:
+    """A readable object without its top-level members of one name. The others keep their exact text."""
+    others = F.filter(member_texts(text), lambda member: ~member.rlike(rf"\A\s*+{_name_pattern(name)}"))
+    rewritten = F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}"))
+    return F.when(text.rlike(_name_pattern(name)), rewritten).otherwise(text)
 
 
 def with_integer_member(text: Column, name: str, value: Column) -> Column:

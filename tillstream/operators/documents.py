@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import json_type
 from tillstream.functions.text import folder_name
 from tillstream.operators.keyed import first_row, latest
 from tillstream.operators.records import read_json, record_fields
@@ -20,7 +19,7 @@ FAILURES = {
 def check_actions(actions: DataFrame) -> DataFrame:
     """Each action once, with its document's fields, its `outcome` and whether it `failed`."""
     is_delete = F.col("op") == "delete"
-    mistyped = [F.isnull(name) & (json_type(F.col("record")[name]) != "null") for name in ("age", "balance")]
+    mistyped = [F.isnull(name) & F.col("record")[name].isNotNull() for name in ("age", "balance")]
     outcome = (
         F.when(F.expr("op IS NULL OR op NOT IN ('index', 'delete')"), "bad_op")
         .when(F.isnull("index_name") | F.isnull("doc_type") | (is_delete & F.isnull("doc_id")), "bad_address")

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, SECOND, batch_start, floor_div, local_day
+from tillstream.functions.evaluation import once
 from tillstream.functions.json_text import (
     json_type,
     last_per_name,
-    members,
+    member_texts,
     with_integer_member,
     without_member,
 )
@@ -34,8 +35,8 @@ def stamp_logs(posts: DataFrame) -> DataFrame:
     """
     readable = F.col("record").isNotNull()
     ts = F.unix_millis("received_at")
-    unstamped = F.when(F.isnull("record.ts"), F.col("body")).otherwise(without_member("body", "ts"))
-    return read_json(posts, "body", text("mid", "type") | {"ts": "bigint"}).select(
+    unstamped = without_member(F.col("body"), "ts")
+    return read_json(posts, "body", text("mid", "type")).select(
         F.when(readable, route_logs(F.col("record.type"))).alias("topic"),
         F.col("post_id").alias("msg_offset"),
         F.lit(0).alias("row_pos"),
@@ -50,6 +51,7 @@ def stamp_logs(posts: DataFrame) -> DataFrame:
 def field_inventory(posts: DataFrame) -> DataFrame:
     """Count the readable posts per topic, top-level field and JSON type, with the days they span."""
     field = F.col("field")
+    members = F.arrays_zip(F.json_object_keys("body").alias("key"), member_texts("body").alias("value"))
     declared = F.when(F.col("topic") == "startup", field.isin(*LAUNCH)).otherwise(field.isin(*EVENT))
     return (
         read_json(posts, "body", text("type"))
@@ -57,7 +59,7 @@ def field_inventory(posts: DataFrame) -> DataFrame:
         .select(
             route_logs(F.col("record.type")).alias("topic"),
             "received_at",
-            F.map_entries(members("body")).alias("members"),
+            once(members).alias("members"),
         )
         .select("topic", "received_at", F.inline(last_per_name(F.col("members"), "key")))
         .groupBy("topic", F.col("key").alias("field"), json_type(F.col("value")).alias("json_type"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import MINUTE, instant_of, is_valid_time, local_day_hour, order_day_hour
 from tillstream.functions.evaluation import once
-from tillstream.functions.json_text import is_readable, json_number, parse_object
+from tillstream.functions.json_text import as_written, is_readable, json_number, parse_object, parse_spellings
 from tillstream.functions.numbers import parse_amount
 from tillstream.functions.people import mask_phone
 from tillstream.schemas import DELIVERY, TOPIC_RECORDS, Schema
@@ -13,9 +13,13 @@ from tillstream.schemas import DELIVERY, TOPIC_RECORDS, Schema
 
 def read_json(rows: DataFrame, column: str, fields: Schema) -> DataFrame:
     """Add `record`, the declared fields of a JSON column; null if the text is not one standard object."""
-    parsed = rows.withColumn("_parsed", once(parse_object(column, fields)))
-    record = F.when(is_readable(F.col(column), F.col("_parsed")), F.col("_parsed"))
-    return parsed.withColumn("record", record).drop("_parsed")
+    text = F.col(column)
+    readings = F.struct(parse_object(text, fields).alias("parsed"), parse_spellings(text, fields).alias("spellings"))
+    exact = F.when(F.isnull("_json.spellings"), F.col("_json.parsed")).otherwise(
+        as_written("_json.parsed", "_json.spellings", fields)
+    )
+    record = F.when(is_readable(text, F.col("_json.parsed")), exact)
+    return rows.withColumn("_json", once(readings)).withColumn("record", once(record)).drop("_json")
 
 
 def record_fields(fields: Schema) -> dict[str, Column]:
@@ -41,8 +45,11 @@ def defect(topic: str) -> Column:
     return reason
 
 
-def decode(messages: DataFrame, *topics: str) -> DataFrame:
-    """Add the declared fields of these topics to messages, and a `reason` to the unusable ones."""
+def decode(messages: DataFrame, *topics: str, refusal: Column | None = None) -> DataFrame:
+    """Add the declared fields of these topics to messages, and a `reason` to the unusable ones.
+
+    `refusal` gives a job's own reason for not using a sound message.
+    """
     fields = {name: kind for topic in topics for name, kind in TOPIC_RECORDS[topic].items()}
     reason = F.when(~F.col("topic").isin(*topics), "unknown_topic").when(F.isnull("record"), "unreadable")
     for topic in topics:
@@ -50,7 +57,7 @@ def decode(messages: DataFrame, *topics: str) -> DataFrame:
     return (
         read_json(messages, "payload", fields)
         .withColumns(record_fields(fields))
-        .withColumn("reason", reason)
+        .withColumn("reason", reason if refusal is None else F.coalesce(reason, refusal))
         .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         .drop("record")
     )
