@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, HOUR, MINUTE, local_day
 from tillstream.operators.keyed import latest, lookup
-from tillstream.plans.devices.queries import dau_by_hour
+from tillstream.plans.devices.queries import dau_by_hour, dau_job
 from tillstream.plans.sales.queries import top_products_daily
 from tillstream.session import tune
 from tillstream.sources.merging import read_time_spans, stored_versions, time_spans
@@ -48,12 +48,12 @@ def test_a_hot_partition_is_written_by_several_tasks(cramped, tmp_path):
     assert sum("day=0" in file for file in stored.inputFiles()) > 3
 
 
-def test_an_upsert_reads_only_the_keys_and_versions_in_its_range(cramped, tmp_path):
+def test_an_upsert_reads_only_the_versions_of_its_own_keys(cramped, tmp_path):
     table = Table("notes", {"id": "bigint", "at": "int", "note": "string"}, key=("id",), version=("at",))
     store = Store(cramped, str(tmp_path))
     store.write(table, cramped.range(100).selectExpr("id", "1 AS at", "'long text' AS note"))
     plan = plan_of(stored_versions(store, table, cramped.range(40, 50)))
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan
+    assert "In(id, [40,41,42,43,44,45,46,47,48,49])" in plan
     assert "ReadSchema: struct<id:bigint,at:int,_removed:boolean>" in plan
 
 
@@ -77,3 +77,11 @@ def test_sale_reports_do_not_read_the_wide_columns(cramped, odd_data):
     scanned = " ".join(re.findall(r"ReadSchema: (\S+)", plan_of(top_products_daily(cramped, odd_data))))
     assert "order_price" in scanned
     assert not re.search("order_comment|sku_name|img_url|consignee", scanned)
+
+
+def test_queries_and_jobs_leave_the_callers_settings_alone(spark, odd_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    for query in (dau_by_hour, dau_job):
+        query(session, odd_data).collect()
+    assert session.conf.getAll == before

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, local, message, millis, rows_of
 from tillstream.operators.changes import flatten_changes, route_changes
+from tillstream.operators.keyed import latest
 from tillstream.operators.logs import field_inventory, stamp_logs
 from tillstream.operators.records import decode, rejected, without_personal_data
 from tillstream.schemas import CHANGE_ENTRY, MESSAGE, POST, TOPIC_RECORDS
@@ -98,6 +99,14 @@ def test_ts_must_be_a_64_bit_integer_and_other_values_read_as_text(spark):
     ]
 
 
+def test_numbers_inside_strings_and_nested_values_are_not_touched(spark):
+    payload = r'{"area":"x\":1.50","uid":"#1.50","os":{"a":[2.5]},"ch":-0,"vs":1.0E+2,"mid":"m","t\u0073":"7"}'
+    (row,) = decode(frame(spark, MESSAGE, [message("startup", 1) | {"payload": payload}]), "startup").collect()
+    assert (row.area, row.uid, row.os, row.ch, row.vs, row.ts) == (
+        'x":1.50', "#1.50", '{"a":[2.5]}', "-0", "1.0E+2", None
+    )
+
+
 def test_kept_rejects_hold_no_password_or_phone(spark):
     cut_off = message("order", 3) | {"payload": '{"id":"1","consignee_tel" : "139000011'}
     rows = [message("user", 1, passwd="made-up"), message("order", 2, consignee_tel='139"00001111', x=1), cut_off]
@@ -117,14 +126,30 @@ def test_a_pattern_chooses_the_subscribed_tables(spark):
     assert rows_of(messages, "msg_offset", "row_pos", "topic", "payload") == [(1, 1, "order", '{"id":"1"}')]
 
 
-def test_topics_and_positions_survive_the_trip_through_kafka_records(spark):
+def test_messages_survive_the_trip_through_kafka_records(spark):
     kafka = open_topics("kafka://broker.invalid:9092?user=accounts")
     assert kafka.servers == "broker.invalid:9092"
-    sent = frame(spark, MESSAGE, [message(topic, 2**40, id="设备") | {"row_pos": 3} for topic in ("user", "order")])
-    from_broker = {"offset": F.lit(9), "partition": F.lit(1), "timestamp": F.now(), "key": F.lit(None)}
-    records = kafka.to_records(sent).withColumns(from_broker | {"value": F.col("value").cast("binary")})
+    extras = {"row_pos": 3, "key": "设备"}
+    sent = frame(
+        spark, MESSAGE, [message(topic, 2**40, f"{RECEIVED}999", id="设备") | extras for topic in ("user", "order")]
+    )
+    from_broker = {"offset": F.lit(9), "partition": F.lit(1), "timestamp": F.now()}
+    records = kafka.to_records(sent).withColumns(
+        from_broker | {name: F.col(name).cast("binary") for name in ("key", "value")}
+    )
     assert rows_of(records, "topic") == [("accounts",), ("order",)]
-    columns = ("topic", "msg_offset", "row_pos", "payload")
-    assert rows_of(kafka.from_records(records), *columns) == rows_of(sent, *columns)
-    foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert rows_of(kafka.from_records(foreign), "msg_offset", "row_pos") == [(9, 1)] * 2
+    assert rows_of(kafka.from_records(records), *MESSAGE) == rows_of(sent, *MESSAGE)
+
+
+def test_without_headers_the_newer_record_wins_across_partitions(spark):
+    rows = [("old", 0, 9000, "10:00:00"), ("new", 1, 4, "10:00:01"), ("newest", 1, 5, "10:00:01")]
+    records = spark.createDataFrame(
+        [
+            ("user", b"7", value.encode(), partition, offset, local(f"2021-04-23 {at}"), None)
+            for value, partition, offset, at in rows
+        ],
+        "topic string, key binary, value binary, partition int, offset bigint, timestamp timestamp,"
+        " headers array<struct<key: string, value: binary>>",
+    )
+    messages = open_topics("kafka://broker.invalid:9092").from_records(records)
+    assert rows_of(latest(messages, ["key"]), "payload") == [("newest",)]

@@ -1,6 +1,5 @@
 """Stored tables: upserts, repeated writes, reloads, compaction and scratch space."""
 
-import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tillstream.functions.clock import HOUR, MINUTE, local_day
 from tillstream.schemas import ddl
-from tillstream.sources import increments, merging, scratch
-from tillstream.sources.increments import Increment
+from tillstream.sources import merging, scratch
+from tillstream.sources.files import Folder
 from tillstream.sources.store import Store, Table
 
 ITEMS = Table("items", {"id": "string", "day": "string", "at": "int"}, ("day",), key=("id",), version=("at",))
@@ -57,7 +56,7 @@ def test_a_reload_replaces_its_days_even_by_nothing(store, items):
     store.reload(LOG, items(("d", "mon", 1), ("ignored", "wed", 1)), ["mon", "tue"])
     assert rows_of(store.read(LOG)) == [("c", "wed", 1), ("d", "mon", 1)]
     assert rows_of(store.reload(LOG, items(("e", "fri", 1)))) == [("e", "fri", 1)]
-    assert [Path(folder).is_dir() for folder in store.superseded(LOG)] == [True, True]
+    assert [Path(folder).is_dir() for folder in store.superseded(LOG)] == [True] * 4
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(store, items):
@@ -67,71 +66,66 @@ def test_a_failed_write_leaves_the_table_as_it_was(store, items):
     assert rows_of(store.read(LOG)) == [("a", "mon", 1)]
 
 
-def folders_in_use(store, table):
-    return len(list(Path(store.path, table.name).glob("increment=*"))) - len(store.superseded(table))
-
-
-@pytest.fixture
-def short_runs(monkeypatch):
-    monkeypatch.setattr(increments, "RUN_LENGTH", 2)
-
-
-def test_compaction_keeps_the_rows_in_few_increments(spark, store, items, short_runs):
-    store.write(ITEMS, items(("gone", "mon", 0)))
-    for number in range(9):
-        batch = Store(spark, store.path, f"batch{number}")
-        batch.compact(ITEMS)
+def test_compaction_leaves_one_folder_per_day_and_spares_untouched_days(store, items):
+    store.write(ITEMS, items(("gone", "mon", 0), ("alone", "tue", 0)))
+    tuesday = store.folders(ITEMS, ["tue"])
+    for number in range(3):
         removed = items(("gone", "mon", 1)) if number == 1 else items()
-        batch.write(ITEMS, merging.with_removals(items((str(number % 4), "mon", number)), removed))
-    assert rows_of(store.read(ITEMS), "id", "at") == [("0", 8), ("1", 5), ("2", 6), ("3", 7)]
-    assert folders_in_use(store, ITEMS) == 3
-
-
-def test_compaction_leaves_a_run_that_is_over_its_budget(spark, store, items, short_runs):
-    store.write(LOG, spark.range(20_000).selectExpr("md5(string(id)) AS id", "'mon' AS day", "0 AS at"))
-    for number in range(6):
-        store.write(LOG, items(("small", "mon", number)))
-    store.compact(LOG, max_bytes=100_000)
-    assert folders_in_use(store, LOG) == 6
-    store.compact(LOG)
-    assert folders_in_use(store, LOG) == 3
-    assert store.read(LOG).count() == 20_006
+        store.write(ITEMS, merging.with_removals(items((str(number % 2), "mon", number)), removed))
+    for _ in range(2):
+        store.compact(ITEMS)
+        assert rows_of(store.read(ITEMS), "id", "at") == [("0", 2), ("1", 1), ("alone", 0)]
+        assert len(store.folders(ITEMS, ["mon"])) == 1 and store.folders(ITEMS, ["tue"]) == tuesday
+    assert len(store.superseded(ITEMS)) == 4
 
 
-def test_a_compacted_reload_still_replaces_older_rows(store, items, short_runs):
-    for number in range(4):
+def test_a_compacted_reload_still_replaces_older_rows(store, items):
+    for number in range(2):
         store.write(LOG, items(("old", "mon", number), ("old", "tue", number)))
     store.reload(LOG, items(), ["mon"])
     for number in range(2):
         store.write(LOG, items(("new", "mon", number)))
     before = rows_of(store.read(LOG))
     store.compact(LOG)
-    assert folders_in_use(store, LOG) == 3
-    assert rows_of(store.read(LOG)) == before
+    assert len(store.folders(LOG)) == 2 and rows_of(store.read(LOG)) == before
     assert {row[:2] for row in before} == {("new", "mon"), ("old", "tue")}
 
 
-def test_two_jobs_may_compact_the_same_run(spark, store, items, short_runs):
+@pytest.mark.parametrize("table", [LOG, Table("flat", LOG.schema)], ids=["by day", "flat"])
+def test_a_job_may_write_and_repeat_a_batch_during_compaction(spark, store, items, table, monkeypatch):
+    def write(number):
+        batch = Store(spark, store.path, f"batch{number}")
+        batch.write(table, items(("a", "mon", number)))
+        return batch
+
+    def rename_after_a_batch(folder, draft, name):
+        monkeypatch.undo()
+        write(3)
+        folder.rename(draft, name)
+
     for number in range(3):
+        write(number)
+    monkeypatch.setattr(Folder, "rename", rename_after_a_batch)
+    store.compact(table)
+    assert rows_of(write(2).read(table), "at") == [(0,), (1,)]
+    assert rows_of(store.read(table), "at") == [(0,), (1,), (2,), (3,)] and len(store.folders(table)) == 3
+
+
+def test_a_read_lists_the_table_twice_however_many_writes_it_has(store, items, monkeypatch):
+    for number in range(4):
         store.write(LOG, items(("a", "mon", number)))
-    batch = Store(spark, store.path, "batch3")
-    assert not batch.is_new(LOG)
-    store.compact(LOG)
-    batch.compact(LOG)
-    assert store.read(LOG).count() == 3
-
-
-@pytest.mark.parametrize("seed", range(5))
-def test_every_write_is_read_once_however_compactions_and_reloads_interleave(seed, short_runs):
-    pick, published, running = random.Random(seed), set(), []
-    for number in range(300):
-        published.add(Increment(0 if pick.random() < 0.02 else number, number, "load"))
-        runs = increments.completed_runs(increments.in_effect(published))
-        running += [Increment(run[-1].first, run[0].last, "merged") for run in runs if pick.random() < 0.3]
-        if running and pick.random() < 0.5:
-            published.add(running.pop(pick.randrange(len(running))))
-        read = [write for one in increments.in_effect(published) for write in range(one.first, one.last + 1)]
-        assert sorted(read) == list(range(number + 1))
+    patterns, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: patterns.append(pattern) or glob(folder, pattern))
+    assert store.read(LOG, ["mon"]).count() == 4 and len(patterns) == 2
+
+
+@pytest.mark.parametrize("limit", [3, 100])
+def test_a_lookup_finds_keys_of_any_spelling_and_number(store, items, limit, monkeypatch):
+    keys = ["", None, "it's", "a\\b", "${x}", "设备", " 1", "1"]
+    monkeypatch.setattr(merging, "MAX_PUSHED_KEYS", limit)
+    store.write(ITEMS, items(*((key, "mon", 1) for key in [*keys, "other"])))
+    asked = items(*((key, "tue", 2) for key in keys))
+    assert rows_of(merging.stored_matches(store, ITEMS, asked), "id") == rows_of(asked, "id")
 
 
 def test_many_time_spans_still_cover_all_their_rows(spark, store):

@@ -33,6 +33,9 @@ class Background:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        # An action may start others, so the pool stays open until the last has ended.
+        for future in self._started:
+            future.exception()
         self._pool.shutdown()
         if error is None:
             self.wait()

@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillstream import jobs, models, plans, streaming, tables
-from tillstream.sources.store import Table
+from tillstream.sources.files import Folder
+from tillstream.sources.store import Store, Table
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -37,7 +38,15 @@ def all_tables() -> dict[str, Table]:
 def find_table(name: str) -> Table:
     """The table stored in the folder of this name, such as `orders` or `rejects/gmv`."""
     job = name.partition("/")[2]
-    of_job = {table.name: table for table in (tables.rejects_of(job), tables.reports_of(job), tables.ledger_of(job))}
+    own = (tables.rejects_of(job), tables.reports_of(job), tables.ledger_of(job), tables.horizon_of(job))
+    of_job = {table.name: table for table in own}
     if table := (all_tables() | of_job).get(name):
         return table
     raise ValueError(f"there is no table {name!r}")
+
+
+def tables_in(store: Store) -> list[Table]:
+    """The Parquet tables that have been written below a store, apart from its topics."""
+    of_jobs = Folder(store.spark, store.path).glob("{rejects,reports,ledgers}/*")
+    known = [*all_tables().values(), *(find_table("/".join(names)) for names in of_jobs)]
+    return [table for table in known if table.format == "parquet" and not store.is_new(table)]

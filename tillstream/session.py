@@ -14,8 +14,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Parquet files grow severalfold when read. Allow for that before taking a table for small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
-    # JSON may repeat a name inside a nested object; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # On one machine a file or a hot partition holds up the other cores long before it has the size meant for clusters.
@@ -33,29 +31,36 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the preferred settings, except those that the owner of the session has chosen."""
+def unchosen_settings(spark: SparkSession) -> dict[str, str]:
+    """The preferred settings, except those that the owner of the session has chosen."""
     settings = dict(PREFERRED_SETTINGS)
     if on_one_machine(spark):
         settings |= SINGLE_MACHINE_SETTINGS
         settings["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the `unchosen_settings` for good. They only affect speed, and no job or query does this by itself."""
+    for key, value in unchosen_settings(spark).items():
+        spark.conf.set(key, value)
     return spark
 
 
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

@@ -1,5 +1,7 @@
 """The few folder operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,15 +16,20 @@ class Folder:
     def _child(self, name: str):
         return getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
-    def names(self, inside: str = ".") -> list[str]:
-        """The entries of this folder or of one inside it; none if it does not exist yet."""
-        folder = self._child(inside)
-        if not self._system.exists(folder):
-            return []
+    def _paths(self, statuses) -> list[str]:
         # Fetched as one text, a long listing costs one call into the JVM instead of several per entry.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(folder))
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.splitlines()]
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+    def names(self) -> list[str]:
+        """The entries of this folder; none if it does not exist yet."""
+        return [name for (name,) in self.glob("*")]
+
+    def glob(self, pattern: str) -> list[list[str]]:
+        """The entries that match a pattern with a wildcard, each as its names from this folder down."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._system.globStatus(getattr(self._jvm, "org.apache.hadoop.fs.Path")(f"{literal}/{pattern}"))
+        return [path.split("/")[-1 - pattern.count("/") :] for path in self._paths(found)]
 
     def make(self, name: str) -> None:
         """Create a folder inside this one, unless it exists."""
@@ -36,6 +43,10 @@ class Folder:
         if not self._system.rename(self._child(name), destination):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
-    def size(self, name: str) -> int:
-        """The bytes stored below an entry."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def set_modified(self, name: str, ts: int) -> None:
+        """Set the time at which an entry counts as last changed."""
+        self._system.setTimes(self._child(name), ts, -1)
+
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that it holds. Only for what the caller itself has made."""
+        self._system.delete(self._child(name), True)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import INPUT_TABLES, ddl
-from tillstream.session import tune
 
 BATCH_BYTES_SETTING = "spark.tillstream.maxBytesPerBatch"
 _BATCH_BYTES_PER_CORE = 64 << 20
@@ -22,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The present files at `path`, which hold rows like `table`'s."""
-    rows = tune(spark).read.load(path, _file_format(path), ddl(INPUT_TABLES[table]), mode="FAILFAST")
+    rows = spark.read.load(path, _file_format(path), ddl(INPUT_TABLES[table]), mode="FAILFAST")
     return _with_row_position(rows, table)
 
 
@@ -35,7 +34,7 @@ def stream_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stream over the present and future files at `path`, which hold rows like `table`'s."""
     # The file source wants a folder or a pattern. As a pattern, the path may also name one file.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = tune(spark).readStream.options(maxBytesPerTrigger=batch_bytes(spark), mode="FAILFAST")
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), mode="FAILFAST")
     rows = reader.load(f"{parent}{slash}{{{name}}}", _file_format(path), ddl(INPUT_TABLES[table]))
     return _with_row_position(rows, table)
 

@@ -1,6 +1,9 @@
 """Reading just the part of a stored table that new rows touch, and working out what to write back."""
 
-from pyspark.sql import DataFrame
+import heapq
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import calendar_hour, local_days
@@ -10,8 +13,10 @@ from tillstream.sources.store import REMOVED, Store, Table
 # Two instants and all that lie between them.
 Span = tuple[int, int]
 
-# A scan is given at most this many spans to skip by; the oldest ones are read as one.
+# A scan is given at most this many spans to skip by; beyond that, the narrowest gaps are read as well.
 MAX_SPANS = 32
+# A scan is given up to this many keys to look for, in lists of a length that Parquet checks value by value.
+MAX_PUSHED_KEYS, KEYS_PER_LIST = 2048, 64
 
 
 def time_spans(rows: DataFrame, time: str, margin: int = 0) -> list[Span]:
@@ -35,31 +40,50 @@ def read_time_spans(
     """At least the rows in the spans, from a table stored by the day of `time`."""
     days = {day for span in spans for day in local_days(*span)}
     if len(spans) > MAX_SPANS:
-        spans = [(spans[0][0], spans[-MAX_SPANS][1]), *spans[1 - MAX_SPANS :]]
+        cuts = sorted(heapq.nlargest(MAX_SPANS - 1, range(1, len(spans)), lambda at: spans[at][0] - spans[at - 1][1]))
+        spans = [(spans[first][0], spans[last - 1][1]) for first, last in pairwise([0, *cuts, len(spans)])]
     inside = " OR ".join(f"({time} >= {start} AND {time} <= {end})" for start, end in spans)
     return store.read(table, days, matching).where(inside or "false")
 
 
+def _literal(key: str | int) -> str:
+    if isinstance(key, int):
+        return f"{key}L"
+    return f"'{key}'" if key.replace("_", "").isalnum() else f"CAST(X'{key.encode().hex()}' AS STRING)"
+
+
+def among_keys(rows: DataFrame, column: str) -> Column:
+    """A condition for a scan that at least the values of a text or integer column meet.
+
+    It lists them, so that Parquet skips every file and page without one. Too many are given as their range.
+    """
+    found = [key for (key,) in rows.select(column).distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(found) > MAX_PUSHED_KEYS:
+        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+        return F.col(column).between(F.lit(lowest), F.lit(highest)) | F.isnull(column)
+    keys = [_literal(key) for key in found if key is not None]
+    lists = [f"`{column}` IN ({', '.join(keys[at : at + KEYS_PER_LIST])})" for at in range(0, len(keys), KEYS_PER_LIST)]
+    return F.expr(" OR ".join([*lists, f"`{column}` IS NULL" if None in found else "false"]))
+
+
 def stored_matches(store: Store, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
     """The stored rows that agree with any of `rows` in `columns`, which default to the table's key.
 
-    If the partition column is among them, only its folders are read. Otherwise files and pages are
-    skipped by the range of the first column, which is narrow for ids that grow over time.
+    If the partition column is among them, only its folders are opened. The first other column, by which the
+    table should be sorted, is handed to the scan, so the rows read follow `rows` and not the table.
     """
-    columns = columns or table.key
     if store.is_new(table):
         return store.read(table)
-    wanted = rows.select(*columns)
-    if table.partition_by and table.partition_by[0] in columns:
+    wanted, partitions = rows.select(*columns or table.key), None
+    if table.partition_by and table.partition_by[0] in wanted.columns:
         partitions = [value for (value,) in wanted.select(table.partition_by[0]).distinct().collect()]
-        return store.read(table, partitions, matching=wanted)
-    lowest, highest = wanted.agg(F.min(columns[0]), F.max(columns[0])).first()
-    return store.read(table, matching=wanted, where=F.col(columns[0]).between(F.lit(lowest), F.lit(highest)))
+    searched = next(name for name in wanted.columns if name not in table.partition_by)
+    return store.read(table, partitions, matching=wanted, where=among_keys(wanted, searched))
 
 
 def stored_versions(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Where and in which version the keys of `rows` are stored. The table's other columns are not read."""
-    return stored_matches(store, table, rows).select(*table.place, *table.version)
+    return stored_matches(store, table, rows).select(*dict.fromkeys([*table.place, *table.version]))
 
 
 def improvements(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,17 +2,16 @@
 
     <store>/<table>/increment=<number>/<partition>=<value>/part-*.parquet
 
-Every write adds one increment and makes it visible with a single rename. Nothing is overwritten or
-deleted, so readers always see whole writes and a writer may stop at any point. A table with a key is
-upserted into by adding rows: readers keep the winning row of each key. One job writes a table at a
-time; only compaction may run beside it.
+Every write adds one folder and makes it visible with a single rename, so readers always see whole
+writes and a writer may stop at any point. A table with a key is upserted into by adding rows: readers
+keep the winning row of each key. One job writes a table at a time; only compaction may run beside it.
 """
 
-import contextlib
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +19,17 @@ from pyspark.sql import functions as F
 from tillstream.operators.keyed import first_row, lookup
 from tillstream.schemas import Schema, ddl
 from tillstream.sources.files import Folder
-from tillstream.sources.increments import Increment, completed_runs, in_effect, parse_increments
 from tillstream.sources.scratch import NO_SUCCESS_FILE, scratch_folder
 
 # The column that marks a row of an upsert as the removal of its key.
 REMOVED = "_removed"
 
+INCREMENT = "increment="
+BATCH_LABEL = "batch"
+
 # An increment holds an empty folder with this prefix for each partition whose older rows it replaces.
 _REPLACES = "_replaces."
+_WHOLE_TABLE = "all"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -63,6 +65,18 @@ class Table:
         """The folder that holds one value of the first partition column."""
         return f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
 
+    def file_options(self) -> dict[str, str]:
+        """Small pages and a Bloom filter on the sort column, so that a lookup reads little beside its own rows."""
+        column = next((name for name in self.sort_by or self.key if name not in self.partition_by), None)
+        if column is None:
+            return {}
+        return {
+            "parquet.page.row.count.limit": "1000",
+            f"parquet.bloom.filter.enabled#{column}": str(self.schema[column] == "string"),
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.bloom.filter.candidates.number#{column}": "12",
+        }
+
 
 class Store:
     """The tables below one folder; without a `path`, below a new one in the cluster's shared folder.
@@ -75,15 +89,22 @@ class Store:
         self.spark = spark
         self.path = (path or scratch_folder(spark, "tables")).rstrip("/")
         self.label = label
-        self._snapshots: dict[str, list[Increment]] = {}
+        self._listed: dict[str, list[str]] = {}
+        self._written: dict[str, list[str]] = defaultdict(list)
 
     def is_new(self, table: Table) -> bool:
         """Whether nothing has been written to a table yet."""
-        return not self._live(table)
+        return not self._readable(table)
 
     def partitions(self, table: Table) -> set[str]:
-        """The non-null values of the first partition column that have been written."""
-        return {name.partition("=")[2] for name in self._paths(table, self._live(table))} - {_NULL_PARTITION}
+        """The non-null values of the first partition column that have rows."""
+        return {name.partition("=")[2] for name in self._paths(table, self._readable(table))} - {_NULL_PARTITION}
+
+    def folders(self, table: Table, partitions: Collection | None = None) -> list[str]:
+        """The folders that a reader of these partitions opens. They change whenever the rows do."""
+        return sorted(
+            path for paths in self._paths(table, self._readable(table), partitions).values() for path in paths
+        )
 
     def read(
         self,
@@ -98,9 +119,14 @@ class Store:
         one of its own rows and `where` those that meet a condition. Both apply before anything is
         shuffled, so on a table with a key they may only use columns that the key determines.
         """
-        rows = self._rows(table, self._live(table), partitions, matching, where)
+        rows = self._rows(table, self._paths(table, self._readable(table), partitions), matching, where)
         return (rows.where(f"{REMOVED} IS NOT TRUE") if table.key else rows).select(*table.schema)
 
+    def ever_held(self, table: Table, matching: DataFrame) -> bool:
+        """Whether any row in the folders that readers open, present or outdated, agrees with one of `matching`."""
+        every_version = replace(table, key=())
+        return not self.read(every_version, matching=matching).isEmpty()
+
     def write(self, table: Table, rows: DataFrame) -> None:
         """Append rows, or upsert them if the table has a key.
 
@@ -111,84 +137,97 @@ class Store:
     def reload(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Replace the given partitions, or else the whole table, by their `rows`; return them as stored."""
         if partitions is None:
-            self._add(table, rows, replaces_all=True)
+            self._add(table, rows, replaces=[_WHOLE_TABLE])
         else:
             rows = rows.where(F.col(table.partition_by[0]).isin(list(partitions)))
             self._add(table, rows, replaces=map(table.partition_folder, partitions))
         return self.read(table, partitions)
 
-    def compact(self, table: Table, max_bytes: int | None = None) -> None:
-        """Rewrite runs of increments as one each, so that readers open few folders and see the same rows.
+    def compact(self, table: Table) -> None:
+        """Rewrite each partition that several writes have touched, so that readers open one folder for it.
 
-        With `max_bytes`, it stops at the first run that is larger.
+        The result sorts right after the last write that it holds, so a job may go on writing meanwhile. A
+        streaming job's latest write is left out, as its batch may still be repeated.
         """
-        folder = self._folder(table)
-        for run in completed_runs(self._live(table)):
-            if max_bytes is not None and self._size(table, run) > max_bytes:
-                return
-            replaces = {name for increment in run for name in _replaced(folder.names(increment.name))}
-            draft = self._draft(table, self._rows(table, run).hint("rebalance", *table.partition_by), replaces)
-            # Another job may have merged the same run in the meantime, with the same result.
-            with contextlib.suppress(FileExistsError):
-                folder.rename(draft, Increment(run[-1].first, run[0].last, "merged").name)
+        increments = self._list(table)
+        if increments and _label(increments[-1]).startswith(BATCH_LABEL):
+            increments.pop()
+        scattered = {name: paths for name, paths in self._paths(table, increments).items() if len(paths) > 1}
+        if scattered:
+            rows, order = self._rows(table, scattered), table.sort_by or table.key
+            rows = rows.repartitionByRange(*table.partition_by, *order) if order else _rebalanced(table, rows)
+            self._folder(table).rename(self._draft(table, rows, scattered), f"{increments[-1]}.compacted")
 
     def superseded(self, table: Table) -> list[str]:
-        """The increment folders that new readers no longer open, for the owner's clean-up."""
-        increments = self._list(table)
-        unused = set(increments) - set(in_effect(increments))
-        return [f"{self.path}/{table.name}/{increment.name}" for increment in sorted(unused)]
+        """The folders that new readers no longer open, for the owner's clean-up."""
+        folder, increments = self._folder(table), self._list(table)
+        used = {path for paths in self._paths(table, increments).values() for path in paths}
+        held = folder.glob(f"{INCREMENT}*/{table.partition_by[0]}=*") if table.partition_by else zip(increments)
+        return sorted({"/".join((folder.path, *parts)) for parts in held if parts[0] <= increments[-1]} - used)
+
+    def rewrite(self, table: Table, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Replace a whole table by `rows` if they pass `check` as written, and remove this object's older writes.
+
+        What other runs wrote is never removed; it is listed as `superseded`.
+        """
+        folder, own = self._folder(table), list(self._written[table.name])
+        draft = self._draft(table, _rebalanced(table, rows), [_WHOLE_TABLE])
+        if check:
+            check(self.spark.read.load(f"{folder.path}/{draft}", table.format, ddl(table.schema)))
+        self._publish(table, draft)
+        for name in own:
+            folder.remove(name)
 
     def size(self, table: Table) -> int:
-        """The bytes in the increments that readers open."""
-        return self._size(table, self._live(table))
+        """The bytes in the files that readers open."""
+        folders = self.folders(table)
+        files = folders and self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.zeroifnull(F.sum("length"))).first()[0] if folders else 0
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.path}/{table.name}")
 
-    def _size(self, table: Table, increments: list[Increment]) -> int:
-        folder = self._folder(table)
-        return sum(folder.size(increment.name) for increment in increments)
-
-    def _list(self, table: Table) -> list[Increment]:
-        return parse_increments(self._folder(table).names())
-
-    def _snapshot(self, table: Table) -> list[Increment]:
-        """A table's increments. A labelled store lists them once, so that all its reads agree."""
-        if self.label is None:
-            return self._list(table)
-        if table.name not in self._snapshots:
-            self._snapshots[table.name] = self._list(table)
-        return self._snapshots[table.name]
-
-    def _live(self, table: Table) -> list[Increment]:
-        """The increments to read, newest first."""
-        increments = self._snapshot(table)
-        own = [increment.last for increment in increments if increment.label == self.label]
-        return in_effect(increment for increment in increments if not own or increment.last < own[0])
-
-    def _paths(self, table: Table, increments: list[Increment]) -> dict[str, list[str]]:
-        """For each partition folder, its paths in the increments since it was last replaced."""
-        folder = self._folder(table)
-        if not table.partition_by:
-            return {"": [f"{folder.path}/{increment.name}" for increment in increments]}
-        paths, replaced = defaultdict(list), set()
+    def _list(self, table: Table) -> list[str]:
+        return sorted(name for name in self._folder(table).names() if name.startswith(INCREMENT))
+
+    def _known(self, table: Table) -> list[str]:
+        """A table's increments, oldest first. A labelled store lists them once, so that all its reads agree."""
+        if self.label is None or table.name not in self._listed:
+            self._listed[table.name] = self._list(table)
+        return self._listed[table.name]
+
+    def _readable(self, table: Table) -> list[str]:
+        return list(takewhile(lambda name: _label(name) != self.label, self._known(table)))
+
+    def _paths(self, table: Table, increments: list[str], partitions: Collection | None = None) -> dict[str, list[str]]:
+        """For each wanted partition, its folders since it was last replaced. One pattern finds them all."""
+        folder, entries = self._folder(table), defaultdict(set)
+        wanted = None if partitions is None else set(map(table.partition_folder, partitions))
+        if increments and wanted != set():
+            names = ",".join([f"{_REPLACES}*", *(f"{column}=*" for column in table.partition_by[:1])])
+            for increment, name in folder.glob(f"{INCREMENT}*/{{{names}}}"):
+                entries[increment].add(name)
+        paths = defaultdict(list)
         for increment in increments:
-            names = folder.names(increment.name)
-            for name in sorted(set(names) - replaced):
-                if name.startswith(f"{table.partition_by[0]}="):
-                    paths[name].append(f"{folder.path}/{increment.name}/{name}")
-            replaced.update(_replaced(names))
-        return {name: [] for name in replaced} | paths
+            replaced = {name for name in entries[increment] if name.startswith(_REPLACES)}
+            if _REPLACES + _WHOLE_TABLE in replaced:
+                paths.clear()
+            for name in replaced:
+                paths.pop(name.removeprefix(_REPLACES), None)
+            for name in entries[increment] - replaced:
+                paths[name].append(f"{folder.path}/{increment}/{name}")
+            if not table.partition_by:
+                paths[_WHOLE_TABLE].append(f"{folder.path}/{increment}")
+        return {name: found for name, found in paths.items() if wanted is None or name in wanted}
 
     def _rows(
         self,
         table: Table,
-        increments: list[Increment],
-        partitions: Collection | None = None,
+        partitions: dict[str, list[str]],
         matching: DataFrame | None = None,
         where: Column | None = None,
     ) -> DataFrame:
-        """The winning rows of some increments, removals included."""
+        """The winning rows in the folders of some partitions, removals included."""
         schema = table.schema | ({REMOVED: "boolean"} if table.key else {}) | {"increment": "string"}
 
         def scan(paths: list[str]) -> DataFrame:
@@ -200,11 +239,9 @@ class Store:
             return rows if matching is None else lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
         # Only a partition that several increments have written to needs the shuffle that picks winners.
-        wanted = None if partitions is None else set(map(table.partition_folder, partitions))
         settled, contested = [], []
-        for name, paths in self._paths(table, increments).items():
-            if wanted is None or name in wanted:
-                (contested if table.key and len(paths) > 1 else settled).extend(paths)
+        for paths in partitions.values():
+            (contested if table.key and len(paths) > 1 else settled).extend(paths)
         if not contested:
             return scan(settled)
         winners = first_row(scan(contested), table.place, [*table.precedence(), F.desc("increment")])
@@ -216,22 +253,29 @@ class Store:
         rows = rows.selectExpr(*columns, *([REMOVED] if REMOVED in rows.columns else []))
         if order := dict.fromkeys(table.partition_by + (table.sort_by or table.key)):
             rows = rows.sortWithinPartitions(*order)
-        folder, draft = self._folder(table), f"_draft-{uuid.uuid4().hex}"
-        rows.write.save(f"{folder.path}/{draft}", table.format, partitionBy=list(table.partition_by), **NO_SUCCESS_FILE)
+        folder, draft = self._folder(table), f"draft-{uuid.uuid4().hex}"
+        writer = rows.write.options(**table.file_options(), **NO_SUCCESS_FILE)
+        writer.save(f"{folder.path}/{draft}", table.format, partitionBy=list(table.partition_by))
         for name in replaces:
             folder.make(f"{draft}/{_REPLACES}{name}")
         return draft
 
-    def _add(self, table: Table, rows: DataFrame, replaces: Iterable[str] = (), replaces_all: bool = False) -> None:
-        """Publish rows as the table's next increment."""
-        if self.label and any(increment.label == self.label for increment in self._snapshot(table)):
-            return
-        # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        draft = self._draft(table, rows.hint("rebalance", *table.partition_by) if table.clustered else rows, replaces)
-        number = max((increment.last + 1 for increment in self._list(table)), default=0)
-        self._folder(table).rename(draft, Increment(0 if replaces_all else number, number, self.label or "load").name)
+    def _publish(self, table: Table, draft: str) -> None:
+        """Make a draft the table's next increment."""
+        numbers = [int(name.removeprefix(INCREMENT).partition("-")[0]) for name in self._list(table)]
+        name = f"{INCREMENT}{max(numbers, default=-1) + 1:010d}-{self.label or 'load'}"
+        self._folder(table).rename(draft, name)
+        self._written[table.name].append(name)
+
+    def _add(self, table: Table, rows: DataFrame, replaces: Iterable[str] = ()) -> None:
+        if self.label is None or self.label not in map(_label, self._known(table)):
+            self._publish(table, self._draft(table, _rebalanced(table, rows) if table.clustered else rows, replaces))
+
+
+def _label(increment: str) -> str:
+    return increment.partition("-")[2]
 
 
-def _replaced(names: Iterable[str]) -> list[str]:
-    """The partition folders that an increment with these entries replaces."""
-    return [name.removeprefix(_REPLACES) for name in names if name.startswith(_REPLACES)]
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather small partitions into few files, and split a hot one over many tasks."""
+    return rows.hint("rebalance", *table.partition_by)

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import MESSAGE, POSITION, TOPIC_RECORDS, text
-from tillstream.session import tune
-from tillstream.sources import increments
 from tillstream.sources.inputs import batch_bytes, read_files, stream_files
-from tillstream.sources.store import Store, Table
+from tillstream.sources.store import INCREMENT, Store, Table
 
 KAFKA_PREFIX = "kafka://"
 # Kafka limits a batch by messages, not by bytes.
 TYPICAL_MESSAGE_BYTES = 256
+_PARTITION_BITS = 16
 
 # Streams follow these folders file by file, so the table is never compacted.
 PUBLISHED = Table("topics", MESSAGE | text("name"), partition_by=("name",), clustered=False)
@@ -26,7 +25,7 @@ class Topics(Protocol):
     """A place where topics lie."""
 
     def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
-        """The messages of some topics, from their earliest offset."""
+        """The messages of some topics, or else of all, from their earliest offset."""
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Add the messages of the batch with this label, each to its `topic`."""
@@ -42,7 +41,8 @@ class CapturedTopics:
     path: str
 
     def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
-        return stream_files(spark, self.path, "topic_messages").where(F.col("topic").isin(*topics))
+        messages = stream_files(spark, self.path, "topic_messages")
+        return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
     def publish(self, messages: DataFrame, label: str) -> None:
         raise ValueError(f"{self.path} is a capture; publish to a folder or to Kafka")
@@ -58,7 +58,7 @@ class FolderTopics:
     path: str
 
     def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
-        folders = f"{self.path}/{PUBLISHED.name}/{increments.PREFIX}*/name={{{','.join(topics)}}}"
+        folders = f"{self.path}/{PUBLISHED.name}/{INCREMENT}*/name={{{','.join(topics or TOPIC_RECORDS)}}}"
         return stream_files(spark, folders, "topic_messages")
 
     def publish(self, messages: DataFrame, label: str) -> None:
@@ -82,14 +82,14 @@ class KafkaTopics:
     def stream(self, spark: SparkSession, *topics: str) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(self.names.get(topic, topic) for topic in topics),
+            "subscribe": ",".join(self.names.get(topic, topic) for topic in topics or TOPIC_RECORDS),
             "startingOffsets": "earliest",
             "includeHeaders": True,
             "maxOffsetsPerTrigger": max(batch_bytes(spark) // TYPICAL_MESSAGE_BYTES, 1),
             # Without this, a hot Kafka partition would be decoded by one task.
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
-        return self.from_records(tune(spark).readStream.format("kafka").options(**options).load())
+        return self.from_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, label: str) -> None:
         self.to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
@@ -98,25 +98,32 @@ class KafkaTopics:
         """Unknown, since brokers forget old messages."""
 
     def to_records(self, messages: DataFrame) -> DataFrame:
-        """Messages as the Kafka sink takes them. Their position at the source travels in headers."""
+        """Messages as the Kafka sink takes them. Their position and arrival at the source travel in headers."""
+        carried = {name: F.col(name) for name in POSITION} | {"arrived_at": F.unix_micros("arrived_at")}
         headers = [
-            F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-            for name in POSITION
+            F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+            for name, value in carried.items()
         ]
-        return messages.select(_renamed(self.names), F.col("payload").alias("value"), F.array(headers).alias("headers"))
+        value = F.col("payload").alias("value")
+        return messages.select(_renamed(self.names), "key", value, F.array(headers).alias("headers"))
 
     def from_records(self, records: DataFrame) -> DataFrame:
-        """Kafka records as messages. Without position headers, the record's own offset orders it."""
+        """Kafka records as messages.
 
-        def header(name: str) -> Column:
+        Offsets of different partitions say nothing about which is later. So a record without headers is
+        positioned by its timestamp, then its partition, and only then by its offset.
+        """
+
+        def header(name: str, kind: str) -> Column:
             found = F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)
-            return found["value"].cast("string").try_cast(POSITION[name])
+            return found["value"].cast("string").try_cast(kind)
 
+        by_time = F.shiftleft(F.unix_millis("timestamp"), _PARTITION_BITS) + F.col("partition")
         return records.select(
             _renamed({name: topic for topic, name in self.names.items()}),
-            F.coalesce(header("msg_offset"), "offset").alias("msg_offset"),
-            F.coalesce(header("row_pos"), "partition").alias("row_pos"),
-            F.col("timestamp").alias("arrived_at"),
+            F.coalesce(header("msg_offset", "bigint"), by_time).alias("msg_offset"),
+            F.coalesce(header("row_pos", "int"), F.pmod("offset", F.lit(1 << 31)).cast("int")).alias("row_pos"),
+            F.coalesce(F.timestamp_micros(header("arrived_at", "bigint")), "timestamp").alias("arrived_at"),
             F.col("key").cast("string"),
             F.col("value").cast("string").alias("payload"),
         )
@@ -144,5 +151,5 @@ def open_topics(location: str) -> Topics:
 
 
 def read_topics(spark: SparkSession, location: str, *topics: str) -> DataFrame:
-    """A stream of the messages of some topics, from their earliest offset."""
+    """A stream of the messages of some topics, or else of all, from their earliest offset."""
     return open_topics(location).stream(spark, *topics)

@@ -19,7 +19,7 @@ MIRROR = Table(
     "mirror",
     text("table", "table_name", "id") | LAST_CHANGE | {"change_count": "bigint"},
     partition_by=("table",),
-    key=("table", "table_name", "id"),
+    key=("table", "id", "table_name"),
 )
 
 

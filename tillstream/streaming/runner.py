@@ -18,24 +18,23 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import SECOND
 from tillstream.operators.records import decode, is_late, rejected, without_personal_data
 from tillstream.parallel import Background
-from tillstream.session import configured
-from tillstream.sources.merging import improvements, stored_matches, stored_versions, with_moves
-from tillstream.sources.store import Store, Table
-from tillstream.tables import rejects_of, reports_of
+from tillstream.session import configured, unchosen_settings
+from tillstream.sources.merging import KEYS_PER_LIST, improvements, stored_matches, stored_versions, with_moves
+from tillstream.sources.store import BATCH_LABEL, Store, Table
+from tillstream.tables import horizon_of, rejects_of, reports_of
 
 # As a batch interval: work off all that has arrived so far, then stop.
 CATCH_UP = None
 EVERY_ROW = "true"
 
-# A batch compacts no more of a table than fits into its interval. Larger runs wait for the compaction job.
-COMPACTION_BYTES_PER_CORE = 2 << 20
-
 # These apply to the query's own session while a batch is processed.
 BATCH_SETTINGS = {
     # Spark turns this off for stateful queries, but the sink's joins and writes need it to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     # What a batch caches is gone too soon to be worth compressing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Parquet would reduce a longer list of keys to its range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
 }
 
 logger = logging.getLogger(__name__)
@@ -69,10 +68,24 @@ class MicroBatch:
         return rows if self.count(rows, **stages) else rows.limit(0)
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Start the batch's one write to a table, and the compaction of its latest small increments."""
+        """Start the batch's one write to a table."""
         self.start(self.store.write, table, rows)
-        cores = self.store.spark.sparkContext.defaultParallelism
-        self.start(self.store.compact, table, COMPACTION_BYTES_PER_CORE * cores)
+
+    def wait(self) -> None:
+        """Wait for the actions that the batch has started so far."""
+        self._actions.wait()
+
+    def advance(self, messages: DataFrame) -> tuple[int | None, int | None]:
+        """Move the job's horizon, the latest arrival that it has met. Returns it before and after this batch."""
+        table = horizon_of(self.job)
+        arrivals = messages.select(F.unix_millis("arrived_at").alias("arrival"))
+        known = arrivals.unionByName(self.store.read(table), allowMissingColumns=True)
+        before, after = known.selectExpr("max(horizon)", "greatest(max(horizon), max(arrival))").first()
+        self.start(self.store.reload, table, self._one_row(F.lit(after).alias("horizon")))
+        return before, after
+
+    def _one_row(self, *columns: Column) -> DataFrame:
+        return self.store.spark.range(1, numPartitions=1).select(*columns)
 
     def screen(self, messages: DataFrame, **stages: Column | str) -> DataFrame:
         """`keep` checked messages, and quarantine those that have a `reason`."""
@@ -81,9 +94,10 @@ class MicroBatch:
             self.write(rejects_of(self.job), without_personal_data(rejected(messages)))
         return messages
 
-    def decode(self, messages: DataFrame, *topics: str) -> DataFrame:
-        """Decode the batch's messages once and quarantine the unusable ones."""
-        return self.screen(decode(messages, *topics), parsed="reason IS NULL", late=is_late(*topics))
+    def decode(self, messages: DataFrame, *topics: str, refusal: Column | None = None, **stages: str) -> DataFrame:
+        """Decode the batch's messages once, and quarantine the unusable ones and those with a `refusal`."""
+        decoded = decode(messages, *topics, refusal=refusal)
+        return self.screen(decoded, parsed="reason IS NULL", late=is_late(*topics), **stages)
 
     def stored(self, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
         """What earlier batches stored for the keys of `rows`, or for their values in `columns`."""
@@ -107,11 +121,11 @@ class MicroBatch:
 
     def report(self, batch_id: int) -> None:
         """Wait for the batch's writes, then log and store its duration and the counts of its stages."""
-        self._actions.wait()
+        self.wait()
         duration_ms = round((time.monotonic() - self._started_at) * SECOND)
         logger.info("%s, batch %d, %d ms: %s", self.job, batch_id, duration_ms, self.counts)
         counts = F.create_map(*[F.lit(part) for entry in self.counts.items() for part in entry])
-        row = self.store.spark.range(1, numPartitions=1).select(F.lit(batch_id), F.now(), F.lit(duration_ms), counts)
+        row = self._one_row(F.lit(batch_id), F.now(), F.lit(duration_ms), counts)
         table = reports_of(self.job)
         self.write(table, row.toDF(*table.schema))
 
@@ -130,18 +144,20 @@ def start_job(
         spark = rows.sparkSession
         # The query id lasts as long as the checkpoint, so a new checkpoint never takes old writes for its own.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store = Store(spark, target, f"batch{batch_id}.{query_id[:8]}")
+        store = Store(spark, target, f"{BATCH_LABEL}{batch_id}.{query_id[:8]}")
         with configured(spark, BATCH_SETTINGS), ExitStack() as cleanup, Background(spark) as actions:
             batch = MicroBatch(job, store, actions, cleanup)
             process(batch, rows)
             batch.report(batch_id)
 
     trigger = {"availableNow": True} if interval_s is CATCH_UP else {"processingTime": f"{interval_s} seconds"}
-    return (
+    writer = (
         stream.writeStream.queryName(f"{job} -> {target}")
         .outputMode(output_mode)
         .foreachBatch(run_batch)
         .option("checkpointLocation", f"{target}/_checkpoints/{job}")
         .trigger(**trigger)
-        .start()
     )
+    # The query takes a copy of the session, so the caller's own keeps its settings.
+    with configured(stream.sparkSession, unchosen_settings(stream.sparkSession)):
+        return writer.start()

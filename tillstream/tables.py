@@ -17,6 +17,11 @@ FIRST_LAUNCHES = Table(
     lowest_wins=True,
 )
 
+# Each device under the day of its first launch of all, so that one folder tells a day's new devices.
+FIRST_SEEN = Table(
+    "first_seen", text("mid", "log_date"), ("log_date",), key=("mid",), version=("log_date",), lowest_wins=True
+)
+
 ORDERS = Table(
     "orders",
     schemas.ORDER | {"total_amount": MONEY} | text("create_date", "create_hour") | POSITION,
@@ -76,6 +81,11 @@ def ledger_of(job: str) -> Table:
     return Table(f"ledgers/{job}", {"seq": "bigint"}, sort_by=("seq",))
 
 
+def horizon_of(job: str) -> Table:
+    """Where a streaming job notes the latest arrival that it has met, in one row."""
+    return Table(f"horizons/{job}", {"horizon": "bigint"}, clustered=False)
+
+
 def reports_of(job: str) -> Table:
     """Where a streaming job records how long each batch took and how many rows reached each of its stages."""
     schema = {"batch_id": "bigint", "ended_at": "timestamp", "duration_ms": "bigint", "counts": "map<string,bigint>"}
