@@ -1,18 +1,17 @@
 """The streaming jobs, followed batch by batch on hand-made cases. All messages are made up for the tests."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.support import add_file, assert_matches_sql, connect, local, message, millis, rows_of
-from tillstream.functions.clock import MINUTE, SECOND
-from tillstream.operators.coupons import alerting_windows, sliding_events
-from tillstream.operators.records import accepted, decode
-from tillstream.plans.coupons.queries import closed_alert_windows
-from tillstream.plans.feeds.queries import log_ingest_job
-from tillstream.plans.sales.queries import sale_detail_job, watermarked_sale_job
-from tillstream.sources.inputs import read_table
+from tests.support import add_file, connect, local, message, millis, rows_of, write_tables
+from tillstream.functions.clock import SECOND
+from tillstream.jobs.dashboard import realtime_total
+from tillstream.plans.feeds.queries import log_ingest_job, message_quarantine
+from tillstream.plans.revenue.queries import gmv_job
+from tillstream.plans.sales.queries import sale_detail_job
 from tillstream.sources.topics import PUBLISHED
 from tillstream.streaming import watermarked
 from tillstream.streaming.active_devices import start_dau_job
@@ -142,9 +141,11 @@ def test_wall_clock_alerts_follow_arrivals_and_are_never_taken_back(feed, store)
     feed(start_wall_clock_alert_job, [event("A", 1000, "u1", "coupon"), event("A", 1010, "u2", "coupon")], **at(1020))
     assert store.read(WALL_CLOCK_ALERTS).isEmpty()
     feed(start_wall_clock_alert_job, [old_claim], **at(1111))
+    assert seconds_of(store.read(WALL_CLOCK_ALERTS), "ts") == [("A", 1111)]
     feed(start_wall_clock_alert_job, [event("other", 1200, "u9", "addCart")], **at(1212))
     feed(start_wall_clock_alert_job, [event("A", 1265, "u1", "clickItem")], **at(1273))
-    assert seconds_of(store.read(WALL_CLOCK_ALERTS), "ts") == [("A", 1111), ("A", 1212)]
+    assert seconds_of(store.read(WALL_CLOCK_ALERTS), "window_end") == [("A", end) for end in (1130, 1190, 1250, 1260)]
+    assert seconds_of(store.read(WALL_CLOCK_ALERTS), "ts") == [("A", stamp) for stamp in (1212, 1212, 1273, 1273)]
 
 
 def test_watermarked_alerts_come_once_their_window_has_closed(feed, store):
@@ -169,17 +170,68 @@ def test_either_side_of_a_sale_waits_five_minutes(feed, store, start):
     ]
 
 
-def test_watermarked_sales_are_exact_while_nothing_is_late(spark, odd_data):
-    assert assert_matches_sql(watermarked_sale_job(spark, odd_data), sale_detail_job, odd_data) > 0
+def test_two_bursts_in_one_batch_both_alert(feed, store):
+    feed(start_wall_clock_alert_job, [event("A", at, f"u{at}", "coupon") for at in (1, 2, 3, 18001, 18002, 18003)])
+    assert {*rows_of(store.read(WALL_CLOCK_ALERTS), "uids")} == {
+        (("u1", "u2", "u3"),), (("u18001", "u18002", "u18003"),)
+    }
 
 
-def test_closed_windows_are_those_of_the_exact_rule(spark, odd_data):
-    events = accepted(decode(read_table(spark, odd_data, "topic_messages"), "event"), "event")
-    timely = events.where("ts <= unix_millis(arrived_at + INTERVAL 24 HOURS) AND evid IN ('coupon', 'clickItem')")
-    closed_until = (timely.selectExpr("max(ts)").first()[0] - MINUTE) // MINUTE * MINUTE
-    expected = alerting_windows(sliding_events(timely)).where(f"window_end <= {closed_until}")
-    columns = ("mid", "window_end", "accounts")
-    assert rows_of(closed_alert_windows(spark, odd_data), *columns) == rows_of(expected, *columns) != []
+def test_an_event_from_the_future_silences_nobody_and_dropped_events_are_kept(feed, store):
+    def stray(offset, seconds, arrived):
+        return event("stray", 0, "u", "coupon") | message(
+            "event", offset, after(arrived), mid="stray", evid="coupon", ts=millis(START) + seconds * SECOND
+        )
+
+    start = watermarked.start_watermarked_alert_job
+    feed(start, [stray(1, 7200, 0), stray(2, 90_000, 0), stray(3, -61, 0), message("event", 4, START)])
+    feed(start, [*(event("A", at, f"u{at}", "coupon") for at in (11, 12, 13)), stray(5, 1000, 1000)])
+    feed(start, [stray(6, 20, 20)])
+    closed = seconds_of(store.read(watermarked.CLOSED_ALERT_WINDOWS), "window_end")
+    assert closed == [("A", end) for end in range(20, 311, 10)]
+    rejects = store.read(rejects_of("watermarked_alerts")).where("payload IS NOT NULL")
+    assert rows_of(rejects, "msg_offset", "reason") == [
+        (2, "too_early"), (3, "too_late"), (4, "no_key"), (6, "behind_watermark")
+    ]
+    totals = store.read(reports_of("watermarked_alerts")).selectExpr(
+        *(f"sum(counts.{name})" for name in ("failed", "dropped", "written"))
+    )
+    assert totals.first() == (4, 3, 30)
+
+
+def test_a_line_that_is_read_behind_the_watermark_is_kept(feed, store):
+    feed(
+        watermarked.start_watermarked_sale_job, [order(1, "old"), order(2, "new", 9000), line(1, "paired", "new", 9000)]
+    )
+    feed(watermarked.start_watermarked_sale_job, [line(2, "overtaken", "old", 10)])
+    assert rows_of(store.read(SALES), "order_detail_id") == [("paired",)]
+    assert rows_of(store.read(rejects_of("watermarked_sales")), "msg_offset", "reason") == [(2, "behind_watermark")]
+
+
+def test_a_late_launch_moves_a_new_device_to_its_first_day(feed, store):
+    feed(start_dau_job, [launch(1, "m1", "2021-04-23 08:30:00"), launch(2, "m2", "2021-04-23 09:00:00")])
+    feed(start_dau_job, [launch(3, "m1", "2021-04-20 10:00:00")])
+    for date, values in {"2021-04-23": [2, 1, None], "2021-04-20": [1, 1, None]}.items():
+        totals = realtime_total(store, date)
+        assert [row.value for row in totals.collect()] == values and all(date in file for file in totals.inputFiles())
+
+
+def test_json_numbers_are_read_as_they_were_written(spark, tmp_path):
+    numbers, messages = ["12345678.90", "19.90", "10000000.5", "1e2", "1.500", "1e400"], []
+    for at, number in enumerate(numbers):
+        sent = order(at, str(at), total_amount="N", order_status="N"), line(at, str(at), str(at), 0)
+        messages += [row | {"payload": re.sub(r'"N"|(?<="order_price": )"2"', number, row["payload"])} for row in sent]
+    body = '{"mid":1.50,"ts":1,"huge":1e400,"deep":{"ts":[0.1000000000000000000000000000000000000001]}}'
+    data = write_tables(tmp_path, topic_messages=messages, log_posts=[post(1, body)])
+
+    valid = sorted((number, float(number)) for number in numbers[:3])
+    assert rows_of(gmv_job(spark, data), "order_status", "total_amount") == valid
+    assert rows_of(sale_detail_job(spark, data), "order_status", "sku_price") == valid
+    assert rows_of(
+        message_quarantine(spark, data), "msg_offset", "reason"
+    ) == [(at, "bad_amount") for at in (3, 3, 4, 4, 5, 5)]
+    stamped = f'{{"ts":{millis(START)},' + body[1:].replace('"ts":1,', "")
+    assert rows_of(log_ingest_job(spark, data), "mid", "message") == [("1.50", stamped)]
 
 
 def test_corrections_empty_an_hour_of_the_dashboard(feed, store):

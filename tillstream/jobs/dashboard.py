@@ -1,4 +1,4 @@
-"""The dashboard's two questions, answered from the first-launch and order tables.
+"""The dashboard's two questions, answered from the first-launch, first-seen and order tables.
 
 A launch whose time lies outside the calendar is stored without a day, and so is shown on none.
 """
@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import shift_day
-from tillstream.operators.activity import count_devices, dau_by_hour, first_launches
+from tillstream.operators.activity import dau_by_hour, first_days, first_launches
 from tillstream.operators.revenue import gmv_by, gmv_by_hour
 from tillstream.parallel import Background
 from tillstream.schemas import text
 from tillstream.sources.store import Store, Table
-from tillstream.tables import FIRST_LAUNCHES, ORDERS
+from tillstream.tables import FIRST_LAUNCHES, FIRST_SEEN, ORDERS
 
 # The ids and labels of the daily totals, in the order in which the dashboard shows them.
 TOTALS = {"dau": "Active devices", "new_mid": "New devices", "order_amount": "Order revenue"}
@@ -26,9 +26,10 @@ HOUR_ANSWERS = Table("hour_answers", text("day", "id") | dict.fromkeys(PERIODS,
 
 
 def load_tables(store: Store, launches: DataFrame, orders: DataFrame) -> None:
-    """Fill the first-launch and order tables from history."""
+    """Fill the first-launch, first-seen and order tables from history."""
     with Background(store.spark) as background:
         background.start(store.reload, FIRST_LAUNCHES, first_launches(launches))
+        background.start(store.reload, FIRST_SEEN, first_days(launches))
         background.start(store.reload, ORDERS, orders)
 
 
@@ -37,37 +38,29 @@ def _as_total_rows(figures: DataFrame) -> DataFrame:
     return figures.selectExpr("day", f"stack({len(TOTALS)}, {rows}) AS (id, position, name, value)")
 
 
-def _figures(firsts: DataFrame, orders: DataFrame) -> DataFrame:
-    devices = count_devices(firsts).selectExpr("log_date AS day", "devices", "new_devices")
-    revenue = gmv_by(orders).selectExpr("create_date AS day", "gmv")
-    return devices.unionByName(revenue, allowMissingColumns=True)
+def _figures(store: Store, days: Collection[str] | None = None) -> DataFrame:
+    """Rows that each add to one of a day's totals."""
+    devices = store.read(FIRST_LAUNCHES, days).selectExpr("log_date AS day", "1 AS devices")
+    new_devices = store.read(FIRST_SEEN, days).selectExpr("log_date AS day", "1 AS new_devices")
+    revenue = gmv_by(store.read(ORDERS, days)).selectExpr("create_date AS day", "gmv")
+    return devices.unionByName(new_devices, allowMissingColumns=True).unionByName(revenue, allowMissingColumns=True)
 
 
-def _merged_figures() -> list[Column]:
+def _totals() -> list[Column]:
     return [
-        F.zeroifnull(F.max("devices")).alias("dau"),
-        F.zeroifnull(F.max("new_devices")).alias("new_mid"),
-        F.max("gmv").alias("order_amount"),
+        F.count("devices").alias("dau"), F.count("new_devices").alias("new_mid"), F.max("gmv").alias("order_amount")
     ]
 
 
 def daily_totals(store: Store) -> DataFrame:
     """The three totals of every day that has a launch or an order."""
-    figures = _figures(store.read(FIRST_LAUNCHES).where("log_date IS NOT NULL"), store.read(ORDERS))
-    return _as_total_rows(figures.groupBy("day").agg(*_merged_figures()))
+    return _as_total_rows(_figures(store).where("day IS NOT NULL").groupBy("day").agg(*_totals()))
 
 
 def realtime_total(store: Store, date: str) -> DataFrame:
-    """The three totals of one date; 0, 0 and null if it has no data.
-
-    Reads that day's orders, and the device ids of that day and the earlier ones.
-    """
+    """The three totals of one date; 0, 0 and null if it has no data. Reads only that day."""
     date = datetime.date.fromisoformat(date).isoformat()
-    active = store.read(FIRST_LAUNCHES, [date])
-    earlier_days = [day for day in store.partitions(FIRST_LAUNCHES) if day < date]
-    earlier = store.read(FIRST_LAUNCHES, earlier_days, matching=active.select("mid"))
-    figures = _figures(active.unionByName(earlier), store.read(ORDERS, [date]))
-    return _as_total_rows(figures.where(F.col("day") == date).agg(F.lit(date).alias("day"), *_merged_figures()))
+    return _as_total_rows(_figures(store, [date]).agg(F.lit(date).alias("day"), *_totals()))
 
 
 def _hours(store: Store, series: str, days: Collection[str] | None = None) -> DataFrame:

@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import local_day
 from tillstream.functions.numbers import money_total
-from tillstream.operators.activity import first_launches
+from tillstream.operators.activity import first_days, first_launches
 from tillstream.operators.keyed import latest
 from tillstream.operators.sales import outdated_buyers
 from tillstream.schemas import POSITION, text
-from tillstream.sources.merging import improvements, stored_versions
+from tillstream.sources.merging import improvements, stored_versions, with_moves
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store, Table
-from tillstream.tables import FIRST_LAUNCHES, ORDERS, SALES
+from tillstream.tables import FIRST_LAUNCHES, FIRST_SEEN, ORDERS, SALES
 
 # An order table as a loader that only appends leaves it: every version, under the day it arrived.
 APPENDED_ORDERS = Table("appended_orders", ORDERS.schema | text("arrival_date"), partition_by=("arrival_date",))
 
 
 def merge_launches(store: Store, launches: DataFrame) -> None:
-    """Merge launches into the first-launch table. Only their days are read, and only changes written."""
+    """Merge launches into the first-launch and first-seen tables. Only their keys are read, and changes written."""
     candidates = materialize(first_launches(launches))
     stored = stored_versions(store, FIRST_LAUNCHES, candidates)
     store.write(FIRST_LAUNCHES, improvements(FIRST_LAUNCHES, candidates, stored))
+    days = first_days(candidates)
+    earlier = improvements(FIRST_SEEN, days, stored_versions(store, FIRST_SEEN, days))
+    store.write(FIRST_SEEN, with_moves(FIRST_SEEN, earlier))
 
 
 def launch_changes(before: DataFrame, after: DataFrame) -> DataFrame:

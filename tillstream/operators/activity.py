@@ -29,6 +29,11 @@ def new_devices(launches: DataFrame) -> DataFrame:
     return first_row(launches, ["mid"], LAUNCH_ORDER)
 
 
+def first_days(launches: DataFrame) -> DataFrame:
+    """Each device with the day of its first launch."""
+    return launches.where("log_date IS NOT NULL").groupBy("mid").agg(F.min("log_date").alias("log_date"))
+
+
 def drop_seen_devices(launches: DataFrame, seen: DataFrame) -> DataFrame:
     """The launches whose device is not yet recorded for the launch's own day."""
     return lookup(launches, seen.select(*DEVICE_DAY), DEVICE_DAY, "left_anti")

@@ -60,6 +60,12 @@ def coupon_accounts(windowed: DataFrame, block: str = "block") -> DataFrame:
     )
 
 
+def telling_masks(windowed: DataFrame) -> DataFrame:
+    """All that `alerting_windows` needs of events: one mask per device, account, block and kind of action."""
+    telling = windowed.where(F.col("evid").isin(CLAIM, VIEW))
+    return telling.groupBy("mid", "uid", "evid", "block").agg(F.bit_or("mask").alias("mask"))
+
+
 def crowded_windows(accounts: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
     """The windows of a device with enough claimers, with the facts that could still clear it."""
     blocks = (
@@ -143,17 +149,11 @@ def _describe_windows(evidence: DataFrame, rule: CouponRule, detail: Column) ->
     )
 
 
-def _addressed(alerts: DataFrame, ts: Column) -> DataFrame:
-    return alerts.withColumns({"ts": ts, "alert_id": alert_id("mid", ts), "alert_date": local_day(ts)})
-
-
-def describe_alerts(evidence: DataFrame, rule: CouponRule, ts: Column | None = None) -> DataFrame:
-    """One alert per window of `claimer_events`, with its accounts, its items and its actions in order.
-
-    An alert is timed `ts`, or else at the end of its window.
-    """
-    actions = F.expr("sort_array(collect_list(struct(ts, uid, evid))).evid AS events")
-    return _addressed(_describe_windows(evidence, rule, actions), F.col("window_end") if ts is None else ts)
+def describe_alerts(evidence: DataFrame, rule: CouponRule) -> DataFrame:
+    """One alert per window of `claimer_events`, timed at its end, with its accounts, items and actions in order."""
+    actions, end = F.expr("sort_array(collect_list(struct(ts, uid, evid))).evid AS events"), F.col("window_end")
+    address = {"ts": end, "alert_id": alert_id("mid", end), "alert_date": local_day(end)}
+    return _describe_windows(evidence, rule, actions).withColumns(address)
 
 
 def coupon_alerts(
@@ -164,17 +164,14 @@ def coupon_alerts(
     return describe_alerts(claimer_events(windowed, windows, keep), rule)
 
 
-def brief_alerts(windowed: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
-    """The same alerts without their lists of actions, which saves a pass over all events."""
-    claims = claims_in(windowed, materialize(throttle_alerts(alerting_windows(windowed, rule))))
-    return _addressed(_describe_windows(claims, rule, F.lit(None).alias("events")), F.col("window_end"))
-
-
 def summarize_windows(evidence: DataFrame, rule: CouponRule = DEFAULT_RULE) -> DataFrame:
     """Every window of `claimer_events` with its accounts and items, and whether its alert is `stored`."""
     last_of_minute = F.max("ts").over(Window.partitionBy("alert_id"))
+    # Alike events are counted before they are copied to each of their windows.
+    item = F.expr(f"if({IS_CLAIM}, itemid, NULL) AS itemid")
+    alike = evidence.groupBy("mid", "block", "mask", "uid", "evid", item).count()
     return (
-        _describe_windows(evidence, rule, F.count("*").alias("event_count"))
+        _describe_windows(alike, rule, F.sum("count").alias("event_count"))
         .withColumnRenamed("window_end", "ts")
         .select("mid", "ts", alert_id("mid", "ts").alias("alert_id"), "uids", "item_ids", "event_count")
         .withColumn("stored", F.col("ts") == last_of_minute)

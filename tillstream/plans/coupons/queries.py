@@ -13,7 +13,7 @@ from tillstream.sources.history import History
 from tillstream.sources.store import Store
 from tillstream.streaming import events as event_jobs
 from tillstream.streaming.alerts import WALL_CLOCK_ALERTS, start_alert_job, start_wall_clock_alert_job
-from tillstream.streaming.replay import replay, replay_chain
+from tillstream.streaming.replay import replay, replay_chain, replay_in_order
 from tillstream.streaming.watermarked import CLOSED_ALERT_WINDOWS, start_watermarked_alert_job
 from tillstream.tables import ALERTS
 
@@ -32,13 +32,13 @@ def coupon_alert_job(spark: SparkSession, data_dir: str, target: str | None = No
 
 def coupon_alert_wall_clock(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Alerts over windows of arrival time, raised at once and stamped with the current time."""
-    store = replay(spark, start_wall_clock_alert_job, data_dir, "topic_messages", target=target)
+    store = replay_in_order(spark, start_wall_clock_alert_job, data_dir, "event", target=target, to_the_end=True)
     return store.read(WALL_CLOCK_ALERTS)
 
 
 def closed_alert_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The alerting windows that a one-minute watermark has closed, each reported once and for good."""
-    store = replay(spark, start_watermarked_alert_job, data_dir, "topic_messages", target=target)
+    store = replay_in_order(spark, start_watermarked_alert_job, data_dir, "event", target=target, to_the_end=True)
     return store.read(CLOSED_ALERT_WINDOWS)
 
 
@@ -54,7 +54,7 @@ def coupon_alert_backfill(spark: SparkSession, data_dir: str, target: str | None
 
 def top_alert_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten items that appear in the most stored alerts."""
-    alerts = coupons.brief_alerts(_windowed_events(spark, data_dir))
+    alerts = coupons.coupon_alerts(_windowed_events(spark, data_dir))
     return coupons.top_alert_items(Store(spark).reload(ALERTS, alerts))
 
 

@@ -8,13 +8,20 @@ from tillstream.operators.records import accepted, date_logs
 from tillstream.sources.merging import stored_versions
 from tillstream.sources.topics import read_topics
 from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
-from tillstream.tables import FIRST_LAUNCHES
+from tillstream.tables import FIRST_LAUNCHES, FIRST_SEEN
 
 JOB, INTERVAL_S = "dau", 10
 
 
-def _keep_first_launches(batch: MicroBatch, messages: DataFrame) -> None:
-    launches = date_logs(accepted(batch.decode(messages, "startup"), "startup"))
+def note_first_days(batch: MicroBatch, launches: DataFrame) -> None:
+    """Start to record the devices that are new, and to move those whose first day a late launch changes."""
+    batch.start(batch.merge, FIRST_SEEN, launches.where("log_date IS NOT NULL"))
+
+
+def keep_first_launches(batch: MicroBatch, decoded: DataFrame) -> None:
+    """Merge the launches among a batch's decoded messages into the first-launch and first-seen tables."""
+    launches = date_logs(accepted(decoded, "startup"))
+    note_first_days(batch, launches)
     seen = batch.keep(stored_versions(batch.store, FIRST_LAUNCHES, launches))
     batch.merge(FIRST_LAUNCHES, launches, seen, kept=EVERY_ROW)
     batch.count(drop_seen_devices(launches, seen), unseen=EVERY_ROW)
@@ -24,4 +31,8 @@ def start_dau_job(
     spark: SparkSession, source: str, target: str, interval_s: float | None = INTERVAL_S
 ) -> StreamingQuery:
     """Keep each device's first launch of each day. An earlier launch that comes late takes its place."""
-    return start_job(JOB, read_topics(spark, source, "startup"), _keep_first_launches, target, interval_s)
+
+    def process(batch: MicroBatch, messages: DataFrame) -> None:
+        keep_first_launches(batch, batch.decode(messages, "startup"))
+
+    return start_job(JOB, read_topics(spark, source, "startup"), process, target, interval_s)

@@ -13,11 +13,12 @@ from tillstream.operators.coupons import (
     CouponRule,
     alerting_windows,
     claimer_events,
-    coupon_alerts,
     describe_alerts,
     sliding_events,
+    telling_masks,
+    throttle_alerts,
 )
-from tillstream.operators.keyed import latest, lookup
+from tillstream.operators.keyed import lookup
 from tillstream.operators.records import accepted
 from tillstream.schemas import ALERT, text
 from tillstream.sources.merging import read_time_spans, replacing, time_spans
@@ -30,12 +31,47 @@ JOB, INTERVAL_S = "alerts", 10
 
 _EVENT = text("mid", "uid", "evid", "itemid", "day") | {"ts": "bigint"}
 SEEN_EVENTS = Table("alert_events", _EVENT, partition_by=("day",), sort_by=("ts",))
+# What the rule is decided on: the windows in which an account claimed or viewed. `ts` is the start of their block.
+ALERT_MASKS = Table(
+    "alert_masks",
+    text("mid", "uid", "evid", "day") | dict.fromkeys(("block", "mask", "ts"), "bigint"),
+    partition_by=("day",),
+    sort_by=("ts",),
+)
 RECENT_ARRIVALS = Table("recent_arrivals", _EVENT | {"arrival": "bigint"}, partition_by=("day",), sort_by=("arrival",))
 WALL_CLOCK_ALERTS = Table(
-    "wall_clock_alerts", ALERT | {"window_end": "bigint"}, partition_by=("alert_date",), key=("alert_id",)
+    "wall_clock_alerts", ALERT | {"window_end": "bigint"}, ("alert_date",), key=("alert_id",), version=("window_end",)
 )
 
 
+def keep_alerts(batch: MicroBatch, decoded: DataFrame, rule: CouponRule = DEFAULT_RULE) -> None:
+    """Decide anew the blocks of windows that the events among a batch's decoded messages fall in.
+
+    The decision needs only the stored masks of those devices and blocks. Stored events are read just around the
+    windows that alert, to describe them.
+    """
+    store, span, events = batch.store, rule.windows.block_span, accepted(decoded, "event")
+    batch.write(SEEN_EVENTS, events.withColumn("day", local_day("ts")))
+    windowed = sliding_events(events, rule)
+    masks = batch.keep(telling_masks(windowed).withColumn("ts", F.try_multiply("block", F.lit(span))))
+    batch.write(ALERT_MASKS, masks.withColumn("day", local_day("ts")))
+    outdated = store.read(ALERTS, [])
+    if not store.is_new(ALERT_MASKS):
+        touched = windowed.select("mid", "block").distinct()
+        spans = time_spans(events, "ts", margin=span + rule.windows.length)
+        masks = masks.unionByName(read_time_spans(store, ALERT_MASKS, "ts", spans, touched).drop("day"))
+        stored = read_time_spans(store, ALERTS, "ts", spans).withColumn("block", floor_div("ts", span))
+        outdated = lookup(stored, touched, touched.columns, "left_semi")
+
+    windows = batch.keep(throttle_alerts(alerting_windows(masks, rule)), written=EVERY_ROW, alerts=EVERY_ROW)
+    if batch.counts["alerts"] and not store.is_new(SEEN_EVENTS):
+        spans = time_spans(windows, "window_end", margin=rule.windows.length)
+        earlier = read_time_spans(store, SEEN_EVENTS, "ts", spans, windows.select("mid"))
+        events = events.unionByName(earlier, allowMissingColumns=True)
+    alerts = describe_alerts(claimer_events(sliding_events(events, rule), windows, batch.keep), rule)
+    batch.write(ALERTS, alerts if store.is_new(ALERTS) else replacing(ALERTS, batch.keep(alerts), outdated))
+
+
 def start_alert_job(
     spark: SparkSession,
     source: str,
@@ -45,27 +81,14 @@ def start_alert_job(
 ) -> StreamingQuery:
     """Keep at most one coupon-abuse alert per device and minute.
 
-    Each batch decides anew the blocks of windows that its events fall in, from all events stored for
-    them. So an alert appears with the event that completes it, and a late event can still add to an
-    alert, raise one or take one back.
+    An alert appears with the event that completes it, and a late event can still add to an alert, raise one or
+    take one back.
     """
-    span = rule.windows.block_span
-    if span % MINUTE:
+    if rule.windows.block_span % MINUTE:
         raise ValueError("the slide must be a multiple of two seconds, so that blocks hold whole minutes")
 
     def process(batch: MicroBatch, messages: DataFrame) -> None:
-        events = accepted(batch.decode(messages, "event"), "event")
-        batch.write(SEEN_EVENTS, events.withColumn("day", local_day("ts")))
-        windowed, outdated = sliding_events(events, rule), batch.store.read(ALERTS, [])
-        if not batch.store.is_new(SEEN_EVENTS):
-            touched = batch.keep(windowed.select("mid", "block").distinct())
-            spans = time_spans(events, "ts", margin=span + rule.windows.length)
-            earlier = sliding_events(read_time_spans(batch.store, SEEN_EVENTS, "ts", spans), rule)
-            stored = read_time_spans(batch.store, ALERTS, "ts", spans).withColumn("block", floor_div("ts", span))
-            windowed = windowed.unionByName(batch.keep(lookup(earlier, touched, touched.columns, "left_semi")))
-            outdated = lookup(stored, touched, touched.columns, "left_semi")
-        alerts = batch.keep(coupon_alerts(windowed, rule, batch.keep), written=EVERY_ROW)
-        batch.write(ALERTS, replacing(ALERTS, alerts, outdated))
+        keep_alerts(batch, batch.decode(messages, "event"), rule)
 
     return start_job(JOB, read_topics(spark, source, "event"), process, target, interval_s)
 
@@ -80,23 +103,24 @@ def start_wall_clock_alert_job(
 ) -> StreamingQuery:
     """Alert on the last five minutes of arrivals, whatever the events' own times, stamped with the clock.
 
-    A batch checks the windows that end while its messages arrived, so catching up after a pause misses
-    no burst. A device keeps one alert per minute of the clock, and no alert is ever taken back.
+    A batch checks every window from the one that the batch before it ended in, so catching up after a pause
+    misses no burst. A device keeps one alert per minute of arrival time, and no alert is ever taken back.
     """
     windows = rule.windows
 
     def process(batch: MicroBatch, messages: DataFrame) -> None:
         events = accepted(batch.decode(messages, "event"), "event").withColumn("arrival", F.unix_millis("arrived_at"))
         batch.write(RECENT_ARRIVALS, events.withColumn("day", local_day("arrival")))
-        end = windows.end_of(windows.first_window("arrival"))
-        first_end, last_end = events.agg(F.min(end), F.max(end)).first()
-        if first_end is None:
+        checked_until, horizon = batch.advance(events)
+        (since,) = events.agg(F.least(F.min("arrival"), F.lit(checked_until))).first()
+        if horizon is None:
             return
+        first_end, last_end = ((instant // windows.slide + 1) * windows.slide for instant in (since, horizon))
         earlier = read_time_spans(batch.store, RECENT_ARRIVALS, "arrival", [(first_end - windows.length, last_end)])
         windowed = sliding_events(events, rule, "arrival").unionByName(sliding_events(earlier, rule, "arrival"))
         current = alerting_windows(windowed, rule).where(F.col("window_end").between(first_end, last_end))
-        evidence = claimer_events(windowed, latest(current, ["mid"], ["window_end"]), batch.keep)
-        alerts = batch.keep(describe_alerts(evidence, rule, F.lit(int(clock() * SECOND))), written=EVERY_ROW)
-        batch.write(WALL_CLOCK_ALERTS, alerts)
+        alerts = describe_alerts(claimer_events(windowed, throttle_alerts(current), batch.keep), rule)
+        alerts = batch.keep(alerts, written=EVERY_ROW)
+        batch.write(WALL_CLOCK_ALERTS, alerts.withColumn("ts", F.lit(int(clock() * SECOND))))
 
     return start_job("wall_clock_alerts", read_topics(spark, source, "event"), process, target, interval_s)

@@ -12,7 +12,7 @@ from tillstream.functions.clock import HOUR, SECOND
 from tillstream.sources.store import Store, Table
 from tillstream.sources.topics import open_topics
 from tillstream.streaming import active_devices, alerts, orders, sales, users
-from tillstream.tables import FIRST_LAUNCHES, ORDERS, USERS, reports_of
+from tillstream.tables import FIRST_LAUNCHES, FIRST_SEEN, ORDERS, USERS, reports_of
 
 
 @dataclass(frozen=True)
@@ -27,10 +27,12 @@ class WatchedJob:
 
 WATCHED_JOBS = {
     active_devices.JOB: WatchedJob(
-        active_devices.start_dau_job, active_devices.INTERVAL_S, ("startup",), (FIRST_LAUNCHES,)
+        active_devices.start_dau_job, active_devices.INTERVAL_S, ("startup",), (FIRST_LAUNCHES, FIRST_SEEN)
     ),
     orders.JOB: WatchedJob(orders.start_gmv_job, orders.INTERVAL_S, ("order",), (ORDERS,)),
-    alerts.JOB: WatchedJob(alerts.start_alert_job, alerts.INTERVAL_S, ("event",), (alerts.SEEN_EVENTS,)),
+    alerts.JOB: WatchedJob(
+        alerts.start_alert_job, alerts.INTERVAL_S, ("event",), (alerts.SEEN_EVENTS, alerts.ALERT_MASKS)
+    ),
     users.JOB: WatchedJob(users.start_user_job, users.INTERVAL_S, ("user",), (USERS,)),
     sales.JOB: WatchedJob(
         sales.start_sale_job, sales.INTERVAL_S, ("order", "order_line"), (sales.WAITING_ORDERS, sales.WAITING_LINES)

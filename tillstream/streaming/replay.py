@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.sources.captures import ORDERED_FILES, order_capture
 from tillstream.sources.inputs import table_path
 from tillstream.sources.store import Store
 from tillstream.streaming.chains import run_chain
@@ -23,6 +24,25 @@ def replay(
     return store
 
 
+def replay_in_order(
+    spark: SparkSession,
+    start: Callable[..., StreamingQuery],
+    data_dir: str,
+    *topics: str,
+    target: str | None = None,
+    to_the_end: bool = False,
+) -> Store:
+    """Stream some topics, or else all, through a job in the order in which their messages arrived.
+
+    That is how a job that follows the passing of time meets them live. See `order_capture` for `to_the_end`.
+    """
+    store = Store(spark, target)
+    ordered = f"{store.path}/replays/{start.__name__}.parquet"
+    order_capture(spark, table_path(data_dir, "topic_messages"), ordered, topics, to_the_end)
+    start(spark, f"{ordered}/{ORDERED_FILES}", store.path, CATCH_UP).awaitTermination()
+    return store
+
+
 def replay_chain(spark: SparkSession, chain: str, data_dir: str, table: str, target: str | None = None) -> Store:
     """Stream a raw feed through all stages of a chain, and return their store."""
     store = Store(spark, target)

@@ -17,7 +17,7 @@ from tillstream.operators.sales import (
 )
 from tillstream.schemas import DELIVERY, Schema, text
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.merging import read_time_spans, stored_versions, time_spans, with_removals
+from tillstream.sources.merging import read_time_spans, stored_matches, stored_versions, time_spans, with_removals
 from tillstream.sources.store import Store, Table
 from tillstream.sources.topics import read_topics
 from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
@@ -45,11 +45,28 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"arrival": arrival, "arrival_date": local_day(arrival)})
 
 
-def upsert_sales(batch: MicroBatch, pairs: DataFrame, users: Store) -> None:
-    """Add the buyer, as the user table knows them now, to paired lines and merge them into the sale table."""
+def upsert_sales(batch: MicroBatch, pairs: DataFrame, users: Store) -> DataFrame:
+    """Merge paired lines, with the buyer as the user table knows them now, into the sale table; return the pairs."""
     pairs = batch.keep(pairs)
-    buyers = users.read(USERS, matching=pairs.selectExpr("user_id AS id"))
-    batch.merge(SALES, enrich_sales(pairs, buyers), stored_versions(batch.store, SALES, pairs), written=EVERY_ROW)
+    stored = batch.start(stored_versions, batch.store, SALES, pairs)
+    buyers = stored_matches(users, USERS, pairs.selectExpr("user_id AS id"))
+    batch.merge(SALES, enrich_sales(pairs, buyers), stored.result(), written=EVERY_ROW)
+    return pairs
+
+
+def keep_sales(batch: MicroBatch, decoded: DataFrame, users: Store, limit: int = WAIT_LIMIT) -> DataFrame:
+    """Pair the orders and lines among a batch's decoded messages, also with waiting ones; return the pairs."""
+    store = batch.store
+    orders = _dated(accepted(decoded, "order")).select(*WAITING_ORDERS.schema)
+    lines = _dated(accepted(decoded, "order_line")).select(*WAITING_LINES.schema)
+    batch.write(WAITING_ORDERS, orders)
+    batch.write(WAITING_LINES, lines)
+    if not store.is_new(WAITING_ORDERS):
+        spans = time_spans(decoded.select(F.unix_millis("arrived_at").alias("arrival")), "arrival", margin=limit)
+        early_orders = read_time_spans(store, WAITING_ORDERS, "arrival", spans, lines.selectExpr("order_id AS id"))
+        early_lines = read_time_spans(store, WAITING_LINES, "arrival", spans, orders.selectExpr("id AS order_id"))
+        orders, lines = orders.unionByName(early_orders), lines.unionByName(early_lines)
+    return upsert_sales(batch, join_orders_lines(orders, lines, limit), users)
 
 
 def start_sale_job(
@@ -66,17 +83,8 @@ def start_sale_job(
     """
 
     def process(batch: MicroBatch, messages: DataFrame) -> None:
-        store, decoded = batch.store, batch.decode(messages, "order", "order_line")
-        orders = _dated(accepted(decoded, "order")).select(*WAITING_ORDERS.schema)
-        lines = _dated(accepted(decoded, "order_line")).select(*WAITING_LINES.schema)
-        batch.write(WAITING_ORDERS, orders)
-        batch.write(WAITING_LINES, lines)
-        if not store.is_new(WAITING_ORDERS):
-            spans = time_spans(_dated(decoded), "arrival", margin=limit)
-            early_orders = read_time_spans(store, WAITING_ORDERS, "arrival", spans, lines.selectExpr("order_id AS id"))
-            early_lines = read_time_spans(store, WAITING_LINES, "arrival", spans, orders.selectExpr("id AS order_id"))
-            orders, lines = orders.unionByName(early_orders), lines.unionByName(batch.keep(early_lines))
-        upsert_sales(batch, join_orders_lines(orders, lines, limit), Store(store.spark, users or target))
+        decoded = batch.decode(messages, "order", "order_line")
+        keep_sales(batch, decoded, Store(batch.store.spark, users or target), limit)
 
     return start_job(JOB, read_topics(spark, source, "order", "order_line"), process, target, interval_s)
 

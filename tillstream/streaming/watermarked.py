@@ -1,16 +1,23 @@
 """The three stateful jobs on Spark's own state store, with state that a watermark bounds.
 
 The main jobs accept any delay and pay for it by reading stored tables in every batch. These variants
-touch only the state of the keys in a batch. The launch job still loses nothing. The alert and sale jobs
-drop rows that come later than `lateness`; the lateness profile shows how many that would be. All three
-pass over unusable messages without recording them; the message quarantine lists those.
+touch only the state of the keys in a batch. The launch job still loses nothing. The others quarantine, beside
+unusable messages, each message that their watermark may cost:
+
+    too_late            an event that arrived more than `lateness` after its own time
+    too_early           an event that arrived more than a day before its own time
+    behind_watermark    a message that was read after others that had arrived more than `lateness` later
+
+The first two depend on the message alone. The last cannot happen when messages are read in order of arrival.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.clock import floor_div, local_day
+from tillstream.functions.clock import DAY, floor_div, local_day
 from tillstream.operators.activity import DEVICE_DAY, LAUNCH_ORDER, first_launches
 from tillstream.operators.coupons import DEFAULT_RULE, IS_CLAIM, VIEW, CouponRule, coupon_accounts
 from tillstream.operators.records import accepted, date_logs, decode
@@ -19,10 +26,13 @@ from tillstream.operators.sliding import count_per_window, has_window
 from tillstream.schemas import text
 from tillstream.sources.store import Table
 from tillstream.sources.topics import read_topics
-from tillstream.streaming.runner import MicroBatch, start_job
+from tillstream.streaming.active_devices import note_first_days
+from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.streaming.sales import upsert_sales
 from tillstream.tables import FIRST_LAUNCHES
 
+DROPPED = "reason IN ('too_late', 'too_early', 'behind_watermark')"
+
 CLOSED_ALERT_WINDOWS = Table(
     "closed_alert_windows",
     text("mid") | {"window_end": "bigint", "accounts": "bigint"} | text("alert_date"),
@@ -30,14 +40,49 @@ CLOSED_ALERT_WINDOWS = Table(
 )
 
 
-def _records(spark: SparkSession, source: str, topic: str) -> DataFrame:
-    return accepted(decode(read_topics(spark, source, topic), topic), topic)
+def _untimely(lateness: str) -> Column:
+    """Why an event cannot be given to a watermark, whichever batch it comes in."""
+    too_late = F.expr(f"ts < greatest(unix_millis(arrived_at - INTERVAL {lateness}), 0)")
+    return F.when(too_late, "too_late").when(F.col("ts") > F.unix_millis("arrived_at") + DAY, "too_early")
+
+
+def _overtaken(batch: MicroBatch, messages: DataFrame, time: Column, lateness: str) -> Column:
+    """The reason for a message whose `time` the watermark may have passed before this batch."""
+    horizon, _ = batch.advance(messages)
+    watermark = F.unix_millis(F.timestamp_millis(F.lit(horizon).cast("bigint")) - F.expr(f"INTERVAL {lateness}"))
+    return F.when(time <= watermark, "behind_watermark")
 
 
 def _on_event_time(logs: DataFrame, lateness: str) -> DataFrame:
-    # A log from the future would drag the watermark along and make all honest logs late.
-    plausible = logs.where("ts BETWEEN 0 AND unix_millis(arrived_at + INTERVAL 24 HOURS)")
-    return plausible.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness)
+    """Logs with a watermark that follows their own times, but never passes the time of their arrival.
+
+    A query's watermark is the lower of those of its inputs. The second input here has one but no rows; without
+    it, one log from the future would make all honest logs late.
+    """
+    timed = logs.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness)
+    arrivals = logs.withColumn("event_time", F.col("arrived_at")).withWatermark("event_time", lateness)
+    return timed.union(arrivals.where("event_time IS NULL"))
+
+
+def _start(
+    job: str,
+    messages: DataFrame,
+    results: DataFrame,
+    process: Callable[[MicroBatch, DataFrame, DataFrame], None],
+    target: str,
+    interval_s: float | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Give `process` each batch's messages beside the results that the state store gave for them."""
+
+    def split(batch: MicroBatch, both: DataFrame) -> None:
+        both = batch.keep(both)
+        process(batch, *(both.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("message", "result")))
+
+    both = messages.select(F.struct("*").alias("message")).unionByName(
+        results.select(F.struct("*").alias("result")), allowMissingColumns=True
+    )
+    return start_job(job, both, split, target, interval_s, output_mode)
 
 
 def first_launches_stream(launches: DataFrame, memory: str = "1 day") -> DataFrame:
@@ -125,23 +170,30 @@ def start_watermarked_dau_job(
 ) -> StreamingQuery:
     """Keep the first-launch table without ever reading it."""
 
-    def process(batch: MicroBatch, updates: DataFrame) -> None:
-        batch.write(FIRST_LAUNCHES, first_launches(batch.keep(updates)))
+    def process(batch: MicroBatch, messages: DataFrame, updates: DataFrame) -> None:
+        batch.start(batch.decode, messages, "startup")
+        note_first_days(batch, updates)
+        batch.write(FIRST_LAUNCHES, batch.keep(first_launches(updates), written=EVERY_ROW))
 
-    updates = first_launches_stream(_records(spark, source, "startup"), memory)
-    return start_job("watermarked_dau", updates, process, target, interval_s, "update")
+    messages = read_topics(spark, source, "startup")
+    updates = first_launches_stream(accepted(decode(messages, "startup"), "startup"), memory)
+    return _start("watermarked_dau", messages, updates, process, target, interval_s, "update")
 
 
 def start_watermarked_sale_job(
     spark: SparkSession, source: str, target: str, interval_s: float | None = 5, lateness: str = "10 minutes"
 ) -> StreamingQuery:
     """Keep the sale table, with waiting orders and lines held in the state store instead of in tables."""
+    topics = ("order", "order_line")
 
-    def process(batch: MicroBatch, pairs: DataFrame) -> None:
+    def process(batch: MicroBatch, messages: DataFrame, pairs: DataFrame) -> None:
+        refusal = _overtaken(batch, messages, F.unix_millis("arrived_at"), lateness)
+        batch.decode(messages, *topics, refusal=refusal, dropped=DROPPED)
         upsert_sales(batch, pairs, batch.store)
 
-    pairs = sale_pairs_stream(_records(spark, source, "order"), _records(spark, source, "order_line"), lateness)
-    return start_job("watermarked_sales", pairs, process, target, interval_s)
+    messages = read_topics(spark, source, *topics)
+    pairs = sale_pairs_stream(*(accepted(decode(messages, topic), topic) for topic in topics), lateness)
+    return _start("watermarked_sales", messages, pairs, process, target, interval_s)
 
 
 def start_watermarked_alert_job(
@@ -154,8 +206,13 @@ def start_watermarked_alert_job(
 ) -> StreamingQuery:
     """Append each alerting window once it can no longer change, for actions that cannot be taken back."""
 
-    def process(batch: MicroBatch, closed: DataFrame) -> None:
-        batch.write(CLOSED_ALERT_WINDOWS, batch.keep(closed).withColumn("alert_date", local_day("window_end")))
+    def process(batch: MicroBatch, messages: DataFrame, closed: DataFrame) -> None:
+        refusal = F.coalesce(_untimely(lateness), _overtaken(batch, messages, F.col("ts"), lateness))
+        batch.decode(messages, "event", refusal=refusal, dropped=DROPPED)
+        batch.count(closed, written=EVERY_ROW)
+        batch.write(CLOSED_ALERT_WINDOWS, closed.withColumn("alert_date", local_day("window_end")))
 
-    windows = alerting_windows_stream(_records(spark, source, "event"), lateness, rule)
-    return start_job("watermarked_alerts", windows, process, target, interval_s)
+    messages = read_topics(spark, source, "event")
+    events = accepted(decode(messages, "event", refusal=_untimely(lateness)), "event")
+    windows = alerting_windows_stream(events, lateness, rule)
+    return _start("watermarked_alerts", messages, windows, process, target, interval_s)
