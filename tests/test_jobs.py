@@ -52,7 +52,7 @@ class TestDashboard:
     def test_totals_of_one_date(self, store, date, values):
         totals = dashboard.realtime_total(store, date)
         assert [(row.id, row.value) for row in totals.collect()] == list(zip(dashboard.TOTALS, values))
-        assert all(day <= date for day in days_read(totals))
+        assert days_read(totals) <= {date}
 
     @pytest.mark.parametrize(
         "series, answer",
@@ -102,19 +102,41 @@ class TestSaleSearch:
     )
     @pytest.mark.parametrize("indexed", [False, True])
     def test_response(self, store, keyword, page, total, shares, ids, indexed):
-        (response,) = sale_search.sale_detail_search(store, "2021-04-29", keyword, page, 2, indexed).collect()
+        summary, sales = sale_search.sale_detail_search(store, "2021-04-29", keyword, page, 2, indexed)
+        (response,) = summary.collect()
         assert response.total == total
         assert [[option.value for option in chart.options] for chart in response.stat] == shares
-        assert [sale.es_metadata_id for sale in response.detail] == ids
+        assert [sale.es_metadata_id for sale in sales.collect()] == ids
 
     def test_an_indexed_day_without_sales_has_no_hits(self, store):
         sale_search.index_sales(store, store.read(SALES), ["2021-04-28"])
-        assert sale_search.sale_detail_search(store, "2021-04-28", "red", indexed=True).first().total == 0
+        assert sale_search.sale_detail_search(store, "2021-04-28", "red", indexed=True).summaries.first().total == 0
 
-    @pytest.mark.parametrize("date, page", [("2021-04-29", 0), ("2021-05-01", 1)])
-    def test_page_zero_and_days_without_an_index_are_refused(self, store, date, page):
+    def test_page_zero_and_days_without_a_current_index_are_refused(self, spark, store):
         with pytest.raises(ValueError):
-            sale_search.sale_detail_search(store, date, "red", page, indexed=True)
+            sale_search.sale_detail_search(store, "2021-04-29", "red", 0, indexed=True)
+        for sale_id in ("s8", "s9"):
+            store.write(
+                SALES, frame(spark, SALES.schema, [{"order_detail_id": sale_id, "sku_name": "red", "dt": "2021-05-01"}])
+            )
+            with pytest.raises(ValueError):
+                sale_search.sale_detail_search(store, "2021-05-01", "red", indexed=True)
+            sale_search.index_sales(store, store.read(SALES), ["2021-05-01"])
+        assert sale_search.sale_detail_search(store, "2021-05-01", "red", indexed=True).summaries.first().total == 2
+
+
+def test_shares_cover_rare_genders_and_ages_and_a_huge_page_is_rows(spark, store):
+    buyers = [{"user_gender": f"g{at % 20}" if at % 40 < 20 else "M", "user_age": at % 120} for at in range(1200)]
+    sales = [
+        buyer | {"order_detail_id": f"{at:04}", "sku_name": "red", "dt": "2021-04-29"}
+        for at, buyer in enumerate(buyers)
+    ]
+    store.write(SALES, frame(spark, SALES.schema, sales))
+    summary, page = sale_search.sale_detail_search(store, "2021-04-29", "red", size=2**31 - 1)
+    assert [
+        [option.value for option in chart.options] for chart in summary.first().stat
+    ] == [[16.67, 8.33, 75], [50, 50]]
+    assert [sale.es_metadata_id for sale in page.collect()] == [sale["order_detail_id"] for sale in sales]
 
 
 def test_an_alert_backfill_replaces_only_its_days(store, history):

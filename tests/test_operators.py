@@ -119,7 +119,8 @@ def test_ranks_run_on_across_the_pieces_of_a_large_group(spark):
 
 @pytest.mark.parametrize("depth", [0, 7, MAX_PUSHED_LIMIT + 7])
 def test_first_ranks_agree_at_any_depth(spark, depth):
-    ranked = first_ranks(spark.range(3000).selectExpr("id AS number", "id % 2 AS key"), ["key"], ["number"], depth)
+    depths = spark.range(2).selectExpr("id AS key", f"{depth} AS depth")
+    ranked = first_ranks(spark.range(3000).selectExpr("id AS number", "id % 2 AS key"), ["key"], ["number"], depths)
     assert by_number(ranked, "rank") == {number: number // 2 + 1 for number in range(2 * depth)}
 
 

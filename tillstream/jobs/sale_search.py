@@ -5,21 +5,24 @@ sales that match and not every name. Otherwise one pass over the names makes the
 """
 
 import datetime
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import parse_date
+from tillstream.functions.clock import order_day_hour, parse_date
 from tillstream.functions.text import bm25, tokens
 from tillstream.operators.keyed import lookup
 from tillstream.operators.ordered import first_ranks
-from tillstream.operators.sales import age_shares, gender_shares, sale_fields
+from tillstream.operators.sales import age_shares, enrich_sales, gender_shares, project_sales, sale_fields
 from tillstream.operators.search import by_relevance, postings, term_statistics, terms_facet
 from tillstream.schemas import SALE, ddl, text
+from tillstream.sources.history import History
+from tillstream.sources.merging import among_keys
 from tillstream.sources.scratch import materialize
-from tillstream.sources.store import Store, Table
+from tillstream.sources.store import INCREMENT, Store, Table
 from tillstream.tables import SALES
 
 # How many values of a field a facet shows.
@@ -31,9 +34,12 @@ CHARTS = {
     "Buyers by gender": {"male": "Male", "female": "Female"},
 }
 
+_BUYER = {"user_gender": "string", "user_age": "int"}
+
+# Postings carry the buyer's gender and age, so that only the sales on a page have to be fetched.
 POSTINGS = Table(
     "sale_postings",
-    text("dt", "token", "order_detail_id") | dict.fromkeys(("frequency", "ordinal", "length"), "int"),
+    text("dt", "token", "order_detail_id") | _BUYER | dict.fromkeys(("frequency", "ordinal", "length"), "int"),
     partition_by=("dt",),
     sort_by=("token",),
 )
@@ -45,6 +51,8 @@ TERMS = Table(
     partition_by=("dt",),
     sort_by=("token",),
 )
+# The folders of the sale table that each day's token tables were made from.
+INDEXED_FOLDERS = Table("indexed_folders", text("dt", "folder"), partition_by=("dt",))
 RESPONSES = Table(
     "search_responses",
     {
@@ -52,14 +60,17 @@ RESPONSES = Table(
         "error": "string",
         "total": "bigint",
         "stat": "array<struct<title string, options array<struct<name string, value double>>>>",
-        "detail": f"array<struct<{ddl(SALE | {'sku_price': 'double'} | text('es_metadata_id'))}>>",
     },
     format="json",
 )
+RESPONSE_PAGES = Table(
+    "search_pages",
+    {"request_id": "bigint", "rank": "bigint"} | SALE | {"sku_price": "double"} | text("es_metadata_id"),
+    format="json",
+)
 
-# A list of up to this many tokens is handed to the scan of the postings, which skips all others.
-MAX_SCAN_TOKENS = 1000
-
+# Requests meet the ranked hits in stretches of so many ranks, so that a huge page is spread over tasks.
+_RANKS_PER_STRETCH = 256
 _SEARCH = ["dt", "terms"]
 _SALE_KEY = ["dt", "order_detail_id"]
 
@@ -72,8 +83,15 @@ class SaleIndex(NamedTuple):
     terms: DataFrame
 
 
+class Answers(NamedTuple):
+    """One `summaries` row per request, and one `pages` row for each sale on its page."""
+
+    summaries: DataFrame
+    pages: DataFrame
+
+
 def _postings(sales: DataFrame) -> DataFrame:
-    return postings(sales, "sku_name", "dt", "order_detail_id")
+    return postings(sales, "sku_name", "dt", "order_detail_id", *_BUYER)
 
 
 def _terms(posted: DataFrame) -> DataFrame:
@@ -81,30 +99,47 @@ def _terms(posted: DataFrame) -> DataFrame:
     return term_statistics(posted, "dt").withColumnsRenamed(names)
 
 
-def _asked_for(requests: DataFrame) -> Column:
-    """A condition that at least the tokens of the requests' keywords meet."""
-    found = requests.select(F.explode(tokens("keyword"))).distinct().take(MAX_SCAN_TOKENS + 1)
-    return F.col("token").isin([token for (token,) in found]) if len(found) <= MAX_SCAN_TOKENS else F.lit(True)
+def _tokens_asked(requests: DataFrame) -> DataFrame:
+    return requests.select(F.col("req_date").alias("dt"), F.explode(tokens("keyword")).alias("token")).distinct()
+
+
+def _sale_folders(files: Iterable[str]) -> set[tuple[str, str]]:
+    """The day and the write of those paths that lie in the sale table."""
+    found = (re.search(rf"/{SALES.name}/({INCREMENT}[^/]+)/dt=([^/]+)", path) for path in files)
+    return {(match[2], match[1]) for match in found if match}
 
 
 def index_sales(store: Store, sales: DataFrame, days: Collection[str] | None = None) -> DataFrame:
     """Rebuild the stored token tables of some days, or of all, and return the token statistics."""
-    return store.reload(TERMS, _terms(store.reload(POSTINGS, _postings(sales), days)), days)
+    terms = store.reload(TERMS, _terms(store.reload(POSTINGS, _postings(sales), days)), days)
+    folders = store.spark.createDataFrame(sorted(_sale_folders(sales.inputFiles())), ddl(INDEXED_FOLDERS.schema))
+    store.reload(INDEXED_FOLDERS, folders.coalesce(1), days)
+    return terms
 
 
 def stored_index(store: Store, requests: DataFrame, days: Collection[str]) -> SaleIndex:
-    """What the stored token tables of some days hold for the requests."""
-    if missing := sorted(set(days) - store.partitions(TERMS)):
-        raise ValueError(f"the sales of {', '.join(missing)} have not been indexed")
-    wanted = _asked_for(requests)
+    """What the stored token tables of some days hold for the requests. Refuses days whose sales have changed."""
+    indexed = set(map(tuple, store.read(INDEXED_FOLDERS, days).collect()))
+    if stale := sorted({day for day, _ in indexed ^ _sale_folders(store.folders(SALES, days))}):
+        raise ValueError(f"the sales of {', '.join(stale)} have not been indexed since they were last written")
+    wanted = among_keys(_tokens_asked(requests), "token")
     return SaleIndex(store.read(SALES, days), *[store.read(table, days, where=wanted) for table in (POSTINGS, TERMS)])
 
 
 def scanned_index(sales: DataFrame, requests: DataFrame) -> SaleIndex:
     """Token tables for just the requests, from one pass over the product names."""
-    wanted = _asked_for(requests)
-    posted = materialize(_postings(sales).where(wanted | (F.col("ordinal") == 0)))
-    return SaleIndex(sales, posted.where(wanted), _terms(posted).where(wanted))
+    asked = _tokens_asked(requests).withColumn("asked", F.lit(True))
+    posted = materialize(lookup(_postings(sales), asked, ["dt", "token"]).where("asked OR ordinal = 0"))
+    return SaleIndex(sales, posted.where("asked"), _terms(posted))
+
+
+def requested_sales(history: History, requests: DataFrame) -> DataFrame:
+    """The sales, with their buyers, of just the days that the requests name."""
+    day = order_day_hour("create_time")["create_date"]
+    orders = lookup(
+        history.raw_orders().withColumn("req_date", day), requests.select("req_date"), ["req_date"], "left_semi"
+    )
+    return enrich_sales(project_sales(orders, history.lines()), history.users()).select(*SALE)
 
 
 def buyer_facets(hits: DataFrame) -> DataFrame:
@@ -135,84 +170,65 @@ def _check_requests(requests: DataFrame) -> DataFrame:
 
 def _scored_hits(index: SaleIndex, searches: DataFrame) -> DataFrame:
     """Every sale that each distinct search matches, with its `score` and its buyer's gender and age."""
-    weighted = materialize(searches.withColumn("token", F.explode("terms")).join(index.terms, ["dt", "token"]))
+    weighted = searches.withColumn("token", F.explode("terms")).join(index.terms, ["dt", "token"])
     score = bm25(F.col("idf"), F.col("frequency"), F.col("length"), F.col("mean_length"))
-    scored = (
+    return (
         lookup(index.postings, weighted, ["dt", "token"], "inner")
-        .groupBy(*_SEARCH, "order_detail_id")
+        .groupBy(*_SEARCH, "order_detail_id", *_BUYER)
         # Decimals add up to the same score in any order, so a retried task ranks as the first did.
         .agg(F.sum(score.cast("decimal(28,18)")).alias("score"))
     )
-    return lookup(scored, index.sales.select(*_SALE_KEY, "user_gender", "user_age"), _SALE_KEY, "inner")
 
 
 def _summaries(hits: DataFrame) -> DataFrame:
-    """Per search, the `total` of its hits and their shares by age and by gender."""
-    counts = hits.groupBy(*_SEARCH, "user_gender", "user_age").agg(F.count("*").alias("sales"))
-
-    def of_facet(facet: str, shares: list[Column]) -> DataFrame:
-        values = terms_facet(counts, _SEARCH, f"user_{facet}", FACET_SIZES[facet], weight="sales")
-        return values.withColumnRenamed("doc_count", "sale_count").groupBy(*_SEARCH).agg(*shares)
-
-    return (
-        counts.groupBy(*_SEARCH)
-        .agg(F.sum("sales").alias("total"))
-        .join(of_facet("age", age_shares()), _SEARCH, "left")
-        .join(of_facet("gender", gender_shares()), _SEARCH, "left")
+    """Per search, the `total` of its hits and the shares of all of them by age and by gender."""
+    counted = hits.withColumn("sale_count", F.lit(1)).groupBy(*_SEARCH)
+    return counted.agg(F.count("*").alias("total"), *age_shares(), *gender_shares())
+
+
+def _pages(summaries: DataFrame, hits: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales on each request's page with their `rank`. Only a search with a deep page is sorted in full."""
+    paged = summaries.where("page_size > 0 AND skipped < total")
+    paged = paged.selectExpr("request_id", *_SEARCH, "skipped", "least(skipped + page_size, total) AS depth")
+    ranked = first_ranks(hits.drop(*_BUYER), _SEARCH, by_relevance("order_detail_id"), paged)
+    stretches = F.expr(f"explode(sequence(skipped div {_RANKS_PER_STRETCH}, (depth - 1) div {_RANKS_PER_STRETCH}))")
+    ranked = ranked.withColumn("stretch", F.expr(f"(rank - 1) div {_RANKS_PER_STRETCH}"))
+    shown = lookup(paged.withColumn("stretch", stretches), ranked, [*_SEARCH, "stretch"], "inner")
+    return lookup(shown.where("rank > skipped AND rank <= depth"), sales, _SALE_KEY, "inner").select(
+        "request_id", F.col("rank").cast("bigint"), *sale_fields(), F.col("order_detail_id").alias("es_metadata_id")
     )
 
 
-def _pages(answers: DataFrame, hits: DataFrame, sales: DataFrame) -> DataFrame:
-    """The sales on each request's page, as `detail`. Hits are ranked only as deep as some page reaches."""
-    paged = answers.where("page_size > 0 AND skipped < total")
-    paged = paged.withColumn("last", F.expr("least(skipped + page_size, total)"))
-    (depth,) = paged.agg(F.zeroifnull(F.max("last"))).first()
-    ranked = first_ranks(hits.drop("user_gender", "user_age"), _SEARCH, by_relevance("order_detail_id"), depth)
-    places = paged.selectExpr("request_id", *_SEARCH, "explode(sequence(skipped + 1, last)) AS rank")
-    return (
-        lookup(lookup(places, ranked, [*_SEARCH, "rank"], "inner"), sales.select(*sale_fields()), _SALE_KEY, "inner")
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", F.struct(*SALE).alias("sale"))))["sale"].alias("detail"))
-    )
-
-
-def answer_requests(index: SaleIndex, requests: DataFrame) -> DataFrame:
-    """One row per request: `total`, the five shares and the page as `detail`; or else its `error`.
+def answer_requests(index: SaleIndex, requests: DataFrame) -> Answers:
+    """For each request its `total`, the five shares and its page; or else its `error`.
 
     Total and shares cover all hits. Requests with the same day and tokens share one search.
     """
     checked = _check_requests(requests)
     hits = materialize(_scored_hits(index, checked.where("error IS NULL").select(*_SEARCH).distinct()))
-    answers = materialize(lookup(checked, _summaries(hits), _SEARCH))
-    return answers.join(_pages(answers, hits, index.sales), "request_id", "left").selectExpr(
-        "request_id",
-        "error",
-        "if(error IS NULL, coalesce(total, 0), NULL) AS total",
-        *[share for shares in CHARTS.values() for share in shares],
-        "if(error IS NULL, coalesce(detail, array()), NULL) AS detail",
+    summaries = materialize(lookup(checked, _summaries(hits), _SEARCH))
+    shares = [share for chart in CHARTS.values() for share in chart]
+    return Answers(
+        summaries.selectExpr("request_id", "error", "if(error IS NULL, coalesce(total, 0), NULL) AS total", *shares),
+        _pages(summaries, hits, index.sales),
     )
 
 
-def as_responses(answers: DataFrame) -> DataFrame:
-    """Answers in the nested form that the dashboard draws: `total`, `stat` and `detail`."""
+def as_responses(summaries: DataFrame) -> DataFrame:
+    """Summaries in the nested form that the dashboard draws: `total` and `stat`."""
 
     def chart(title: str, shares: dict[str, str]) -> Column:
         options = [F.struct(F.lit(label).alias("name"), F.col(name).alias("value")) for name, label in shares.items()]
         return F.struct(F.lit(title).alias("title"), F.array(*options).alias("options"))
 
-    return answers.select(
-        "request_id",
-        "error",
-        "total",
-        F.array(*[chart(title, shares) for title, shares in CHARTS.items()]).alias("stat"),
-        F.transform("detail", lambda sale: sale.withField("es_metadata_id", sale["order_detail_id"])).alias("detail"),
-    )
+    stat = F.array(*[chart(title, shares) for title, shares in CHARTS.items()])
+    return summaries.select("request_id", "error", "total", stat.alias("stat"))
 
 
 def sale_detail_search(
     store: Store, date: str, keyword: str, startpage: int = 1, size: int = 5, indexed: bool = False
-) -> DataFrame:
-    """The one-row response to one search. Reads only that day; with `indexed`, through its stored tokens."""
+) -> Answers:
+    """One search's `total` and `stat`, and its page in order. Reads only that day; if `indexed`, by its tokens."""
     if startpage < 1 or size < 0:
         raise ValueError("pages are numbered from 1 and cannot have a negative size")
     date = datetime.date.fromisoformat(date).isoformat()
@@ -220,4 +236,5 @@ def sale_detail_search(
     request = store.spark.range(1, numPartitions=1).toDF("request_id")
     request = request.withColumns({name: F.lit(value) for name, value in fields.items()})
     index = stored_index(store, request, [date]) if indexed else scanned_index(store.read(SALES, [date]), request)
-    return as_responses(answer_requests(index, request)).select("total", "stat", "detail")
+    summary, page = answer_requests(index, request)
+    return Answers(as_responses(summary).select("total", "stat"), page.orderBy("rank").drop("request_id", "rank"))

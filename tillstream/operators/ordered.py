@@ -73,8 +73,15 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str =
     return running_sum(in_pieces(rows, keys, order), keys, PIECE, order, F.lit(1), name).drop(PIECE)
 
 
-def first_ranks(rows: DataFrame, keys: Sequence[str], order: Order, depth: int) -> DataFrame:
-    """The first `depth` rows of each group with their `rank`. Only a deep limit costs a full sort."""
-    if depth <= MAX_PUSHED_LIMIT:
-        return top_rows(rows, keys, order, depth)
-    return rank_within(rows, keys, order).where(F.col("rank") <= depth)
+def first_ranks(rows: DataFrame, keys: Sequence[str], order: Order, depths: DataFrame) -> DataFrame:
+    """At least as many first rows of each group, with their `rank`, as its greatest `depth` in `depths`.
+
+    Only the groups with a deep limit cost a full sort.
+    """
+    is_deep = F.col("depth") > MAX_PUSHED_LIMIT
+    shallow, any_deep = depths.agg(F.zeroifnull(F.max(F.when(~is_deep, F.col("depth")))), F.bool_or(is_deep)).first()
+    if not any_deep:
+        return top_rows(rows, keys, order, shallow)
+    deep = depths.where(is_deep).select(*keys).distinct()
+    sorted_in_full = rank_within(lookup(rows, deep, keys, "left_semi"), keys, order)
+    return top_rows(lookup(rows, deep, keys, "left_anti"), keys, order, shallow).unionByName(sorted_in_full)

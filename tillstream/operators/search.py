@@ -78,21 +78,21 @@ def terms_facet(
     return top_rows(counts, groups, [F.desc("doc_count"), field], size)
 
 
-def postings(docs: DataFrame, field: str, collection: str, doc_id: str) -> DataFrame:
+def postings(docs: DataFrame, field: str, collection: str, *carried: str) -> DataFrame:
     """One row per document and distinct token: its `ordinal` and `frequency`, and the text's `length`.
 
     Sorting a text's tokens puts equal ones side by side, so they are counted without a shuffle.
     """
     run_starts = "filter(sequence(0, size(tokens) - 1), at -> at = 0 OR tokens[at] != tokens[at - 1])"
     return (
-        docs.select(collection, doc_id, once(F.sort_array(tokens(field))).alias("tokens"))
+        docs.select(collection, *carried, once(F.sort_array(tokens(field))).alias("tokens"))
         .where("size(tokens) > 0")
         .withColumn("starts", once(F.expr(run_starts)))
         .select("*", F.posexplode("starts").alias("ordinal", "start"))
         .selectExpr(
             collection,
             "tokens[start] AS token",
-            doc_id,
+            *carried,
             "ordinal",
             "coalesce(get(starts, ordinal + 1), size(tokens)) - start AS frequency",
             "size(tokens) AS length",

@@ -1,7 +1,6 @@
 """What was sold to whom: the sale table, its upkeep, reports on it and keyword search."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.jobs import sale_search
 from tillstream.jobs.backfills import backfill_sales
@@ -11,12 +10,12 @@ from tillstream.models.recommendations import recommend_products
 from tillstream.operators import sales
 from tillstream.operators.baskets import frequent_sets
 from tillstream.operators.search import match_text, page_hits, score_matches
+from tillstream.parallel import Background
 from tillstream.plans import HOLDOUT_START
-from tillstream.schemas import SALE
 from tillstream.sources.history import History
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store
-from tillstream.streaming.replay import replay, replay_chain
+from tillstream.streaming.replay import replay, replay_chain, replay_in_order
 from tillstream.streaming.sales import ARRIVAL, UNMATCHED, start_sale_job, start_unmatched_job
 from tillstream.streaming.users import start_user_job
 from tillstream.streaming.watermarked import start_watermarked_sale_job
@@ -35,7 +34,7 @@ def sale_detail_job(spark: SparkSession, data_dir: str, target: str | None = Non
 def watermarked_sale_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The sale table as the variant with a stream-stream join in Spark's state store keeps it."""
     store = replay(spark, start_user_job, data_dir, "topic_messages", target=target)
-    replay(spark, start_watermarked_sale_job, data_dir, "topic_messages", target=store.path)
+    replay_in_order(spark, start_watermarked_sale_job, data_dir, "order", "order_line", target=store.path)
     return store.read(SALES).select(*sales.sale_fields())
 
 
@@ -126,13 +125,15 @@ def sale_term_statistics(spark: SparkSession, data_dir: str, target: str | None
 
 
 def sale_detail_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Answer every stored search request: hit total, age and gender shares, and the ids on its page.
+    """Answer every stored search request: hit total, age and gender shares, and a row for each sale on its page.
 
-    The full responses, with the sales on each page, are written as JSON.
+    A request with an empty page has one row without a rank. The responses and their sales are written as JSON.
     """
     store, history = Store(spark, target), History(spark, data_dir)
     requests = history.table("search_requests")
-    index = sale_search.scanned_index(materialize(history.sales_with_buyers().select(*SALE)), requests)
-    answers = materialize(sale_search.answer_requests(index, requests))
-    store.reload(sale_search.RESPONSES, sale_search.as_responses(answers))
-    return answers.withColumn("page_ids", F.col("detail.order_detail_id")).drop("detail")
+    index = sale_search.scanned_index(materialize(sale_search.requested_sales(history, requests)), requests)
+    summaries, pages = sale_search.answer_requests(index, requests)
+    with Background(spark) as background:
+        background.start(store.reload, sale_search.RESPONSES, sale_search.as_responses(summaries))
+        pages = store.reload(sale_search.RESPONSE_PAGES, pages)
+    return summaries.join(pages.select("request_id", "rank", "order_detail_id"), "request_id", "left")

@@ -12,34 +12,18 @@ WITH requests AS (
         WHERE error IS NULL
         GROUP BY ALL
     ) JOIN current_sales USING (order_detail_id)
-), paged AS (
+), summaries AS (
     SELECT request_id, count(*) AS total,
-           list(order_detail_id ORDER BY rank) FILTER ((rank - 1) // nullif(page_size, 0) = startpage - 1) AS page_ids
+           round_even(10000 * count_if(user_age < 20) / count(*), 0) / 100 AS age_under_20,
+           round_even(10000 * count_if(user_age BETWEEN 20 AND 29) / count(*), 0) / 100 AS age_20_to_29,
+           round_even(10000 * count_if(user_age >= 30) / count(*), 0) / 100 AS age_30_up,
+           round_even(10000 * count_if(user_gender = 'M') / nullif(count(user_gender), 0), 0) / 100 AS male,
+           round_even(10000 * count_if(user_gender != 'M') / nullif(count(user_gender), 0), 0) / 100 AS female
     FROM hits
     GROUP BY request_id
-), ages AS (
-    SELECT request_id, round_even(10000 * sum(if(user_age < 20, n, 0)) / sum(n), 0) / 100 AS age_under_20,
-           round_even(10000 * sum(if(user_age BETWEEN 20 AND 29, n, 0)) / sum(n), 0) / 100 AS age_20_to_29,
-           round_even(10000 * sum(if(user_age >= 30, n, 0)) / sum(n), 0) / 100 AS age_30_up
-    FROM (
-        SELECT request_id, user_age, count(*) AS n FROM hits GROUP BY request_id, user_age
-        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY n DESC, user_age) <= 100
-    )
-    GROUP BY ALL
-), genders AS (
-    SELECT request_id, round_even(10000 * sum(if(user_gender = 'M', n, 0)) / sum(n), 0) / 100 AS male,
-           round_even(10000 * sum(if(user_gender = 'M', 0, n)) / sum(n), 0) / 100 AS female
-    FROM (
-        SELECT request_id, user_gender, count(*) AS n FROM hits WHERE user_gender IS NOT NULL
-        GROUP BY request_id, user_gender
-        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY n DESC, user_gender) <= 10
-    )
-    GROUP BY ALL
 )
-SELECT request_id, error, if(error IS NULL, coalesce(paged.total, 0), NULL) AS total,
-       age_under_20, age_20_to_29, age_30_up, male, female,
-       if(error IS NULL, coalesce(paged.page_ids, []), NULL) AS page_ids
+SELECT request_id, error, if(error IS NULL, coalesce(summaries.total, 0), NULL) AS total,
+       age_under_20, age_20_to_29, age_30_up, male, female, rank, order_detail_id
 FROM requests
-LEFT JOIN paged USING (request_id)
-LEFT JOIN ages USING (request_id)
-LEFT JOIN genders USING (request_id)
+LEFT JOIN summaries USING (request_id)
+LEFT JOIN (FROM hits WHERE (rank - 1) // nullif(page_size, 0) = startpage - 1) USING (request_id)
