@@ -68,6 +68,17 @@ def test_new_devices_are_never_overcounted(store, launches, devices):
         assert 0.995 * new <= row.new_devices <= new
 
 
+def test_the_filter_stays_small_and_right_as_the_shop_outgrows_it(spark, store):
+    known = 0
+    for day, total in enumerate([100, 2000, 20_000, 60_000], 1):
+        launches = spark.range(total).selectExpr(f"'2025-03-0{day}' AS log_date", "concat('mid_', id) AS mid")
+        (row,) = audiences.count_new_devices(store, launches, [f"2025-03-0{day}"]).collect()
+        assert 0.99 * (total - known) <= row.new_devices <= total - known
+        known = total
+    assert store.partitions(audiences.SEEN_FILTER) == {"2025-03-03", "2025-03-04"}
+    assert store.size(audiences.SEEN_FILTER) < 2.5 * known
+
+
 def test_quantiles_are_amounts_near_their_rank(spark):
     orders = spark.range(60_001).selectExpr(
         "CASE WHEN id = 0 THEN 'alone' WHEN id % 3 = 0 THEN 'card' END AS way",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, millis, rows_of
 from tillstream.models import abuse, recommendations, revenue_forecast, segments
-from tillstream.models.anomalies import score_device_days
+from tillstream.models.anomalies import device_day_signals, score_device_days
 from tillstream.models.device_return import predict_returns
 from tillstream.plans import HOLDOUT_START
 from tillstream.plans.coupons.queries import VERDICT_HOLDOUT_START
@@ -216,3 +216,15 @@ def test_planted_oddities_score_highest_and_are_named(spark):
     scored = score_device_days(launches, frame(spark, EVENT, usual + farm + owl)).orderBy(F.desc("score")).collect()
     assert len(scored) == 303 and scored[-1].score >= 0
     assert [(row.mid, row.main_signal) for row in scored[:2]] == [("farm", "accounts"), ("owl", "night_actions")]
+
+
+def test_the_forecast_learns_from_orders_of_any_age(spark, store):
+    orders = [{"create_date": "2024-01-01", "create_hour": "9", "total_amount": Decimal(10)}]
+    week = revenue_forecast.forecast_week(store, frame(spark, ORDERS.schema, orders), HOLDOUT_START)
+    assert set(rows_of(week.where("forecast > 0"), "hour", "forecast")) == {(9, 10)}
+
+
+def test_the_busiest_minute_counts_all_accounts_of_a_device(spark):
+    burst = spark.range(40).selectExpr("'m' AS mid", "string(id) AS uid", "id AS ts", "'coupon' AS evid")
+    (day,) = device_day_signals(burst.limit(0), burst).collect()
+    assert (day.busiest_minute, day.accounts, day.events) == (40, 40, 40)

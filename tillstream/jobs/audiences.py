@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators import sketches
+from tillstream.operators import seen_filter, sketches
 from tillstream.operators.activity import DEVICE_DAY, new_devices
 from tillstream.schemas import text
 from tillstream.sources.scratch import materialize
@@ -18,9 +18,12 @@ NEW_DEVICES = Table(
 )
 CHANNEL_SKETCHES = Table("channel_sketches", text("log_date", "ch") | {"sketch": "binary"}, **_BY_DAY)
 AUDIENCE_SKETCHES = Table("audience_sketches", text("log_date") | {"sketch": "binary"}, **_BY_DAY)
-SEEN_FILTER = Table("seen_filter", text("log_date") | dict.fromkeys(("word", "bits", "words"), "bigint"), **_BY_DAY)
-
-FILTER_HEADROOM = 2
+# The filter of all devices seen `through` a day.
+SEEN_FILTER = Table(
+    "seen_filter",
+    {"through": "string", "layer": "int", "blocks": "bigint", "block": "bigint", "bits": "binary"},
+    partition_by=("through",),
+)
 
 
 def store_new_devices(store: Store, launches: DataFrame) -> DataFrame:
@@ -51,17 +54,25 @@ def audience_overlaps(store: Store) -> DataFrame:
 def count_new_devices(store: Store, launches: DataFrame, days: Collection[str] | None = None) -> DataFrame:
     """Count the new devices of some days against the stored Bloom filter, and add those days to it.
 
-    Days are to be added in order. Without `days`, the filter is rebuilt from all launches, with room for
-    `FILTER_HEADROOM` times their devices; rebuild it when the shop has outgrown that.
+    Days are to be added in order, and the last ones may be added again. Without `days`, the filter is rebuilt
+    from all launches.
     """
-    if days is not None:
-        launches = launches.where(F.col("log_date").isin(*days))
-    device_days = materialize(launches.select(*DEVICE_DAY).distinct())
-    known = store.read(SEEN_FILTER, [] if days is None else store.partitions(SEEN_FILTER) - set(days))
-    if any_row := known.first():
-        words = any_row.words
-    else:
-        words = sketches.filter_words(FILTER_HEADROOM * device_days.agg(F.approx_count_distinct("mid")).first()[0])
-    marks = sketches.device_marks(device_days, words)
-    seen = sketches.seen_filter(marks.unionByName(known.drop("words"))).withColumn("words", F.lit(words))
-    return sketches.estimate_new_devices(marks, store.reload(SEEN_FILTER, seen, days))
+    stored = store.partitions(SEEN_FILTER)
+    base = sorted(through for through in stored if days and through < min(days))[-1:]
+    if days and len(stored) > 1 and not base:
+        raise ValueError(f"the filter has moved on from {min(days)}; rebuild it")
+    launches = launches.where(F.col("log_date").isin(*days) if days else F.isnotnull("log_date"))
+    device_days = unknown = materialize(launches.select(*DEVICE_DAY).distinct())
+
+    blocks = store.read(SEEN_FILTER, base).drop("through")
+    fills = blocks.groupBy("layer", "blocks").agg(F.sum(F.bitmap_count("bits"))).collect()
+    set_bits = {seen_filter.Layer(number, size): count for number, size, count in fills}
+    for layer in set_bits:
+        unknown = materialize(seen_filter.unknown_to(unknown, blocks, layer))
+    newcomers, last_day = unknown.agg(F.count_distinct("mid"), F.max("log_date")).first()
+    new, blocks = seen_filter.add_days(unknown, blocks, seen_filter.layer_with_room(set_bits, newcomers))
+
+    through = max(days) if days else last_day
+    store.reload(SEEN_FILTER, blocks.withColumn("through", F.lit(through)), stored - set(base) | {through})
+    devices = device_days.groupBy("log_date").agg(F.count("*").alias("devices"))
+    return devices.join(new.groupBy("log_date").agg(F.count("*").alias("new_devices")), "log_date", "left").fillna(0)

@@ -16,7 +16,7 @@ from tillstream.sources.scratch import materialize
 
 NIGHT_HOURS = (1, 5)
 
-# Aggregates over the accounts of a device's day.
+# Aggregates over the accounts and the minutes of a device's day.
 SIGNALS = {
     "accounts": "count(uid)",
     "blind_claimers": "count_if(claims > 0 AND views = 0)",
@@ -24,7 +24,7 @@ SIGNALS = {
     "events": "sum(events)",
     "launches": "sum(launches)",
     "night_actions": "sum(at_night)",
-    "busiest_minute": "max(busiest_minute)",
+    "busiest_minute": "max(minute_events)",
 }
 
 # Counts are compared on a logarithmic scale, so a signal's histogram has at most this many bins.
@@ -42,15 +42,18 @@ def device_day_signals(launches: DataFrame, events: DataFrame) -> DataFrame:
     actions = launches.select(*columns).unionByName(events.select(*columns, "evid"), allowMissingColumns=True)
     counts = {"launches": "evid IS NULL", "events": "evid IS NOT NULL", "claims": IS_CLAIM, "views": f"evid = '{VIEW}'"}
     at_night = hour_of_day("ts").between(*NIGHT_HOURS)
-    return (
-        actions.groupBy("mid", "uid", floor_div("ts", MINUTE))
-        .agg(F.min("ts").alias("ts"), *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()])
-        .groupBy("mid", "uid", local_day("ts").alias("log_date"))
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            F.sum(F.when(at_night, F.expr("launches + events")).otherwise(0)).alias("at_night"),
-            F.max("events").alias("busiest_minute"),
+    minutes = materialize(
+        actions.groupBy("mid", "uid", local_day("ts").alias("log_date"), floor_div("ts", MINUTE).alias("minute")).agg(
+            F.count_if(at_night).alias("at_night"),
+            *[F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()],
         )
+    )
+    accounts = minutes.groupBy("mid", "log_date", "uid").agg(
+        *[F.sum(name).alias(name) for name in (*counts, "at_night")]
+    )
+    device_minutes = minutes.groupBy("mid", "log_date", "minute").agg(F.sum("events").alias("minute_events"))
+    return (
+        accounts.unionByName(device_minutes, allowMissingColumns=True)
         .groupBy("mid", "log_date")
         .agg(*[F.expr(formula).alias(name) for name, formula in SIGNALS.items()])
     )

@@ -6,23 +6,36 @@ products of that group that they lack. Every product is ranked for every group,
 nor products are ever paired with each other, so the work grows with the sales.
 """
 
+import datetime
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.keyed import lookup, top_rows
 from tillstream.operators.ordered import rank_within
+from tillstream.parallel import Background
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import Store, Table
 
 # A buyer's groups are the bits of one number. The first group has no founder; it stands for plain popularity.
 GROUPS = range(33)
 POPULAR = 0
-# A group's taste also holds this share of everyone's purchases, so that a few alike buyers cannot skew it.
-PRIOR_SHARE = 1 / 16
-# How often the buyers choose their group, each time from the tastes that the last choice left.
-PASSES = 2
+
+
+class Settings(NamedTuple):
+    """What `compare_settings` chooses, on the last week before the one that is held out.
+
+    A group's taste also holds `prior_share` of everyone's purchases, so that a few alike buyers cannot skew it.
+    The buyers choose their group `passes` times, each time from the tastes that the last choice left.
+    """
+
+    prior_share: float = 1 / 16
+    passes: int = 2
+
+
+CANDIDATES = [Settings(share, passes) for passes in (1, 2, 3) for share in (1 / 4, 1 / 16, 1 / 64)]
 
 OWNED = ["user_id", "sku_id"]
 RECOMMENDATIONS = Table(
@@ -51,10 +64,10 @@ def _weights(tastes: DataFrame) -> DataFrame:
     return counts.selectExpr("group", "sku_id", "count + prior AS weight")
 
 
-def _tastes(members: DataFrame) -> tuple[DataFrame, list[float]]:
+def _tastes(members: DataFrame, prior_share: float) -> tuple[DataFrame, list[float]]:
     """Each product with its `fans` per group and its `prior` number of them, and each group's total weight."""
     fans = _array("0L" if group == POPULAR else f"sum(bit_get(groups, {group}))" for group in GROUPS)
-    tastes = materialize(members.groupBy("sku_id").agg(fans.alias("fans"), (F.count("*") * PRIOR_SHARE).alias("prior")))
+    tastes = materialize(members.groupBy("sku_id").agg(fans.alias("fans"), (F.count("*") * prior_share).alias("prior")))
     sizes = dict(_weights(tastes).groupBy("group").sum("weight").collect())
     return tastes, [sizes.get(group, 1.0) for group in GROUPS]
 
@@ -94,7 +107,9 @@ def _offers(buyers: DataFrame, charts: DataFrame, owned: DataFrame, n: int) -> D
     return top_rows(unowned, ["user_id", "method"], ["place"], n).select("method", *RECOMMENDATIONS.schema)
 
 
-def recommend_products(store: Store, sales: DataFrame, start: str, n: int = 10) -> DataFrame:
+def recommend_products(
+    store: Store, sales: DataFrame, start: str, n: int = 10, settings: Settings = Settings()
+) -> DataFrame:
     """Store and return `n` products for each buyer before `start` that they had not bought by then.
 
     Also stores how many buyers later bought one of them, and how many one of the `n` most popular.
@@ -104,10 +119,10 @@ def recommend_products(store: Store, sales: DataFrame, start: str, n: int = 10)
     owned = first_purchases.where("before_start").select(*OWNED)
 
     members = materialize(lookup(owned, _founders(owned), ["user_id"]).fillna({"groups": 0}))
-    for _ in range(PASSES):
-        buyers = materialize(_choose_groups(members, *_tastes(members)))
+    for _ in range(settings.passes):
+        buyers = materialize(_choose_groups(members, *_tastes(members, settings.prior_share)))
         members = lookup(owned, buyers.selectExpr("user_id", "shiftleft(1L, group) AS groups"), ["user_id"])
-    offers = materialize(_offers(buyers, _charts(*_tastes(members)), owned, n))
+    offers = materialize(_offers(buyers, _charts(*_tastes(members, settings.prior_share)), owned, n))
 
     hits = (
         offers.join(first_purchases.where("NOT before_start"), OWNED, "left")
@@ -116,3 +131,18 @@ def recommend_products(store: Store, sales: DataFrame, start: str, n: int = 10)
     )
     store.write(HITS, hits.withColumn("start", F.lit(start)))
     return store.reload(RECOMMENDATIONS, offers.where("method = 'model'"))
+
+
+def compare_settings(sales: DataFrame, start: str, candidates: Iterable[Settings] = CANDIDATES) -> dict[Settings, int]:
+    """The buyers that each candidate hits in the week before `start`. Sales from `start` on are not looked at."""
+    earlier = materialize(sales.where(F.col("dt") < start).select(*OWNED, "dt"))
+    week_before = (datetime.date.fromisoformat(start) - datetime.timedelta(days=7)).isoformat()
+
+    def buyers_hit(settings: Settings) -> int:
+        store = Store(sales.sparkSession)
+        recommend_products(store, earlier, week_before, settings=settings)
+        return store.read(HITS).where("method = 'model'").agg(F.zeroifnull(F.max("users"))).first()[0]
+
+    with Background(sales.sparkSession) as background:
+        trials = {settings: background.start(buyers_hit, settings) for settings in candidates}
+    return {settings: trial.result() for settings, trial in trials.items()}

@@ -20,24 +20,24 @@ ERRORS = Table(
 )
 
 
-def forecast_week(store: Store, orders: DataFrame, start: str, history_days: int = 21) -> DataFrame:
-    """The `forecast` and `actual` revenue of each hour from `start`, learned from the days before it.
+def forecast_week(store: Store, orders: DataFrame, start: str, baseline_days: int = 21) -> DataFrame:
+    """The `forecast` and `actual` revenue of each hour from `start`, learned from all days before it.
 
-    Stores the summed absolute error beside that of always forecasting those days' mean hourly revenue.
+    Stores the summed absolute error beside that of always forecasting the mean hour of the last `baseline_days`.
     """
     weekday = F.weekday(F.to_date("create_date")).alias("weekday")
     hours = materialize(
-        orders.where(F.col("create_date") >= shift_day(F.lit(start), -history_days))
-        .groupBy("create_date", F.col("create_hour").cast("int").alias("hour"))
-        .agg(F.count("*").alias("orders"), F.sum("total_amount").alias("amount"))
+        orders.groupBy("create_date", F.col("create_hour").cast("int").alias("hour")).agg(
+            F.count("*").alias("orders"), F.sum("total_amount").alias("amount")
+        )
     )
     past = hours.where(F.col("create_date") < start)
     days = past.groupBy("create_date").agg(F.sum("orders").alias("orders"), money_total("amount").alias("amount"))
-    typical = days.selectExpr(
+    typical = days.withColumn("recent", F.col("create_date") >= shift_day(F.lit(start), -baseline_days)).selectExpr(
         "coalesce(median(orders), 0) AS day_orders",
         "greatest(median(amount / orders), 0) AS order_amount",
         "greatest(count(*), 1) AS day_count",
-        f"coalesce(sum(amount), 0) / {history_days * 24} AS hour_amount",
+        f"coalesce(sum(if(recent, amount, 0)), 0) / {baseline_days * 24} AS hour_amount",
     ).first()
 
     hour_shares = (

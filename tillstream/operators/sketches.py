@@ -11,8 +11,6 @@ from tillstream.operators.activity import PERIOD_DAYS
 
 # 2^14 registers or retained hashes: a standard error of about 0.8%.
 SKETCH_SIZE_LOG2 = 14
-# Two devices per 64-bit word, six bits each: about one new device in 2,000 is taken for a known one.
-DEVICES_PER_WORD, BITS_PER_DEVICE = 2, 6
 
 
 def channel_sketches(launches: DataFrame) -> DataFrame:
@@ -60,43 +58,6 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
     )
 
 
-def filter_words(expected_devices: int) -> int:
-    """How many 64-bit words a Bloom filter needs for so many devices."""
-    return max(math.ceil(expected_devices / DEVICES_PER_WORD), 64)
-
-
-def device_marks(device_days: DataFrame, words: int) -> DataFrame:
-    """Replace each `mid` by its place in a Bloom filter: one 64-bit `word` and a few `bits` of it."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * at}) & 63))" for at in range(BITS_PER_DEVICE))
-    return device_days.withColumn("_hash", F.xxhash64("mid", F.lit("bits"))).selectExpr(
-        "log_date", f"pmod(xxhash64(mid), {words}) AS word", f"{bits} AS bits"
-    )
-
-
-def seen_filter(marks: DataFrame) -> DataFrame:
-    """The Bloom filter as a table: the `bits` that each day was the first to set in each word.
-
-    Words are rows, so the filter is spread over the cluster and never held by one task.
-    """
-    earlier = Window.partitionBy("word").orderBy("log_date").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        marks.groupBy("word", "log_date")
-        .agg(F.bit_or("bits").alias("bits"))
-        .withColumn("before", F.zeroifnull(F.bit_or("bits").over(earlier)))
-        .selectExpr("log_date", "word", "bits & ~before AS bits")
-        .where("bits != 0")
-    )
-
-
-def estimate_new_devices(marks: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each day's devices, and those that the filter proves new. It never takes a known device for new."""
-    return (
-        marks.join(seen.selectExpr("log_date", "word", "bits AS first_set"), ["log_date", "word"], "left")
-        .groupBy("log_date")
-        .agg(F.count("*").alias("devices"), F.expr("count_if(bits & first_set != 0)").alias("new_devices"))
-    )
-
-
 def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Per field, the values with at least `share` of its non-null rows, counted to within `error` of them.
 
