@@ -53,11 +53,13 @@ def test_backfilled_sales_can_be_repaired_searched_and_exported(spark, odd_data,
     assert list(tmp_path.glob(f"target/sale_export/*/index_name=sale_detail_{DAY}/*.json"))
 
 
-def test_backfilled_alerts_can_be_charted(run):
+def test_backfilled_alerts_can_be_charted(run, tmp_path):
     for _ in range(2):
         run("backfill-alerts --data {data} --target {target}")
     assert json.loads(run("alert-items --target {target} --date {day}"))[0]["rank"] == 1
-    assert len(run("superseded alerts --target {target}").splitlines()) == 1
+    assert run("superseded alerts --target {target}").split() == sorted(
+        map(str, tmp_path.glob("target/alerts/*0-load/alert_date=*"))
+    ) != []
 
 
 def test_sketches_grow_day_by_day(spark, odd_data, run):
@@ -82,7 +84,7 @@ def test_stored_documents_can_be_searched(run):
 
 def test_a_query_keeps_its_table_below_a_target(spark, odd_data, run, tmp_path):
     run("query new_devices --data {data} --set target={target}")
-    run("compact new_devices --target {target}")
+    run("compact --target {target}")
     run("read new_devices --target {target} --output {out}")
     devices = History(spark, odd_data).launches().select("mid").distinct()
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "mid") == rows_of(devices)
@@ -99,7 +101,7 @@ def test_a_query_takes_settings_and_writes_its_result(spark, run, tmp_path):
     "line",
     [
         "query nothing --data {data}",
-        "compact topics --target {target}",
+        "compact --tables topics --target {target}",
         "read users --target {target} --days {day}",
         "query new_devices --data {data} --set nothing=1",
         "hours --target {target} --date {day} --id gmv",

@@ -1,15 +1,32 @@
 """Every ready-made query runs on sample, odd and empty tables, and agrees with its SQL where it has one."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, started_ahead, write_tables
 from tillstream.plans.catalog import all_queries
 from tillstream.plans.statements import has_statement
+from tillstream.sources.scratch import materialize
 
 QUERIES = all_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def checking_plans(write):
+    """A writer method that first checks the plan of what it writes. Most work of stored results lies there."""
+
+    def checked(writer, *args, **options):
+        assert_scalable(writer._df)
+        write(writer, *args, **options)
+
+    return checked
+
+
 @pytest.fixture(scope="module")
 def checks(request, spark, sample_data, odd_data, tmp_path_factory):
     folders = {
@@ -21,16 +38,22 @@ def checks(request, spark, sample_data, odd_data, tmp_path_factory):
     def check(name, data):
         query = QUERIES[name]
         result = query(spark, folders[data])
-        rows = assert_matches_sql(result, query, folders[data]) if has_statement(query) else len(result.collect())
-        return rows, result._jdf.queryExecution().executedPlan().toString()
+        assert_scalable(result)
+        return assert_matches_sql(result, query, folders[data]) if has_statement(query) else len(result.collect())
 
-    with started_ahead(request, check) as started:
-        yield started
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, method, checking_plans(getattr(DataFrameWriter, method)))
+        with started_ahead(request, check) as started:
+            yield started
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["odd", "sample", "empty"])
 def test_query(request, checks, name, data):
-    rows, plan = checks[request.node.nodeid].result()
-    assert rows > 0 or data != "odd"
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert checks[request.node.nodeid].result() > 0 or data != "odd"
+
+
+def test_the_plan_check_sees_what_is_written_on_the_way(spark, checks):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))

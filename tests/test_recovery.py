@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, started_ahead
+from tests.support import assert_matches_sql, rows_of, started_ahead
 from tillstream.plans.catalog import all_queries
+from tillstream.plans.statements import has_statement
 from tillstream.sources.files import Folder
 from tillstream.sources.inputs import BATCH_BYTES_SETTING
 
@@ -30,6 +31,11 @@ FAILING_WRITES = {
     "unmatched_orders_lines_stream": "unmatched",
     "document_bulk_job": "failed_items",
     "user_dimension_job": "users",
+    "buyer_lookup_stream": "order_buyers",
+    "day_close_job": "day_messages",
+    "watermarked_sale_job": "sales",
+    "closed_alert_windows": "closed_alert_windows",
+    "coupon_alert_wall_clock": "wall_clock_alerts",
 }
 
 
@@ -50,7 +56,12 @@ def checks(request, spark, odd_data, tmp_path_factory):
         session.conf.set(BATCH_BYTES_SETTING, "1")
         with pytest.raises(StreamingQueryException, match="staged crash"):
             query(session, odd_data, target=target)
-        return assert_matches_sql(query(session, odd_data, target=target), query, odd_data)
+        resumed = query(session, odd_data, target=target)
+        if has_statement(query):
+            return assert_matches_sql(resumed, query, odd_data)
+        # Only the stamps of the wall clock may differ from those of a run in one batch.
+        assert rows_of(resumed.drop("ts")) == rows_of(query(spark, odd_data).drop("ts"))
+        return resumed.count()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "rename", rename_or_crash)

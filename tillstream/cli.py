@@ -6,21 +6,25 @@ import inspect
 import itertools
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import archive, audiences, backfills, collections, dashboard, maintenance, sale_search
+from tillstream.jobs import archive, audiences, backfills, collections, dashboard, erasure, maintenance, sale_search
 from tillstream.operators.coupons import top_alert_items
-from tillstream.plans.catalog import all_queries, all_tables, find_table
+from tillstream.plans.catalog import all_queries, all_tables, find_table, tables_in
 from tillstream.session import build_session
+from tillstream.sources import captures
 from tillstream.sources.history import History
 from tillstream.sources.store import Store
 from tillstream.streaming import events, ingest, sales, watermarked
 from tillstream.streaming.active_devices import start_dau_job
 from tillstream.streaming.alerts import start_alert_job, start_wall_clock_alert_job
+from tillstream.streaming.buyers import start_buyer_job
 from tillstream.streaming.chains import CHAINS, run_chain
 from tillstream.streaming.dashboard import start_dashboard_job
+from tillstream.streaming.day_close import start_day_close_job
 from tillstream.streaming.documents import start_document_job
 from tillstream.streaming.health import health_report
 from tillstream.streaming.mirror import start_mirror_job
@@ -28,7 +32,7 @@ from tillstream.streaming.orders import start_gmv_job
 from tillstream.streaming.runner import CATCH_UP
 from tillstream.streaming.sessions import start_session_job
 from tillstream.streaming.users import start_user_job
-from tillstream.tables import ALERTS, SALES, USERS
+from tillstream.tables import ALERTS, ORDERS, SALES, USERS
 
 STREAMING_JOBS = {
     "log-ingest": ingest.start_log_ingest,
@@ -38,6 +42,8 @@ STREAMING_JOBS = {
     "alerts": start_alert_job,
     "users": start_user_job,
     "sales": sales.start_sale_job,
+    "day-close": start_day_close_job,
+    "buyers": start_buyer_job,
     "wall-clock-alerts": start_wall_clock_alert_job,
     "unmatched": sales.start_unmatched_job,
     "dashboard": start_dashboard_job,
@@ -65,13 +71,15 @@ OPTIONS = {
     "query": {"help": "a name from the `queries` command"},
     "table": {"type": find_table, "help": "a name from the `tables` command, `rejects/JOB` or `reports/JOB`"},
     "--source": {"required": True, "help": "Parquet or JSON files, a folder of topics or kafka://host:port"},
-    "--second-source": {"help": "the events for `sessions`, the order lines for `unmatched`"},
+    "--second-source": {"help": "the events for `sessions`, the lines for `unmatched`, the users for `buyers`"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--target": {"required": True, "help": "the folder of stored tables"},
     "--output": {"help": "a new folder to write the result to"},
     "--interval": {"type": float, "help": "seconds between batches; each job has its own default"},
     "--catch-up": {"action": "store_true", "help": "stop once all that has arrived is processed"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an argument of the job or query"},
+    "--tables": {"nargs": "+", "type": find_table, "help": "the tables to work on; all by default"},
+    "--every": {"type": float, "help": "do it again after so many seconds, until stopped"},
     "--days": {"nargs": "+", "type": day, "help": "the days to work on; all by default"},
     "--date": {"required": True, "type": day, "help": "yyyy-MM-dd"},
     "--id": {"required": True, "choices": dashboard.SERIES},
@@ -201,6 +209,23 @@ def repair_buyers(spark, args):
     maintenance.repair_buyers(store, store.read(USERS))
 
 
+@command("--data", "--target")
+def erase_accounts(spark, args):
+    """Erase the accounts that the change log deletes, and list the older folders that must now be removed."""
+    store = Store(spark, args.target)
+    erasure.erase_accounts(store, erasure.deleted_accounts(History(spark, args.data).table("change_entries")))
+    for table in (USERS, ORDERS, SALES):
+        for folder in store.superseded(table):
+            print(folder)
+
+
+@command("--source", "--target")
+def order_capture(spark, args):
+    """Copy captured messages in order of arrival, and print the source by which a job reads them so."""
+    captures.order_capture(spark, args.source, args.target)
+    print(f"{args.target}/{captures.ORDERED_FILES}")
+
+
 @command("--source", "--target")
 def compact_orders(spark, args):
     """Write an appended order table to a new place with one row per order."""
@@ -263,8 +288,12 @@ def alert_items(spark, args):
 def search(spark, args):
     """Print one page of a day's sales that match a keyword, with the buyers' age and gender shares."""
     request = (args.date, args.keyword, args.page, args.size)
-    (response,) = _records(sale_search.sale_detail_search(Store(spark, args.target), *request, args.indexed))
-    _print_json(response)
+    summary, page = sale_search.sale_detail_search(Store(spark, args.target), *request, args.indexed)
+    # A page may be of any size, so its sales are printed as they come.
+    print(json.dumps(*_records(summary), ensure_ascii=False).removesuffix("}") + ', "detail": [', end="")
+    for place, sale in enumerate(page.toLocalIterator()):
+        print(", " * bool(place) + json.dumps(sale.asDict(), ensure_ascii=False), end="")
+    print("]}")
 
 
 @command("--target", "--field", "--keyword", "--collections", "--size")
@@ -306,10 +335,16 @@ def read(spark, args):
     _write_or_show(Store(spark, args.target).read(args.table, args.days), args.output)
 
 
-@command("table", "--target")
+@command("--target", "--tables", "--every")
 def compact(spark, args):
-    """Merge the increments of a stored table; its job may keep running."""
-    Store(spark, args.target).compact(args.table)
+    """Rewrite each day that several batches have touched as one folder; the jobs may keep running."""
+    store = Store(spark, args.target)
+    while True:
+        for table in args.tables or tables_in(store):
+            store.compact(table)
+        if args.every is None:
+            return
+        time.sleep(args.every)
 
 
 @command("table", "--target")

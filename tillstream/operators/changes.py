@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.evaluation import once
 from tillstream.functions.json_text import last_per_name
 from tillstream.operators.keyed import first_row
+from tillstream.schemas import Schema
 
 SHOP_DATABASE = "shop"
 SHOP_TABLES = rf"{SHOP_DATABASE}\.[^.]*"
@@ -58,6 +59,15 @@ def changed_rows(entries: DataFrame) -> DataFrame:
     )
 
 
+def changed_records(entries: DataFrame, table: str, fields: Schema, *events: str) -> DataFrame:
+    """The rows that some kinds of change left in one of the shop's tables, as records with their position."""
+    chosen = row_changes(entries).where((F.col("table_name") == table) & F.col("event_type").isin(*events))
+    values = [f"fields['{name}'] AS {name}" for name in fields]
+    return changed_rows(chosen).selectExpr(
+        "seq AS msg_offset", "row_pos", "logged_at AS arrived_at", "event_type", *values
+    )
+
+
 def flatten_changes(routed: DataFrame) -> DataFrame:
     """One JSON message per changed row of routed entries, positioned by log sequence and row."""
     return changed_rows(routed).selectExpr(

@@ -24,9 +24,18 @@ def _timeline(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str
     )
 
 
-def best_so_far(rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """As-of join: add the largest `value` offered for the row's key at or before its time, or null."""
-    timeline = in_pieces(_timeline(rows, offers, keys, time, value), keys, [time])
+def best_so_far(
+    rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, value: str, piece_width: int | None = None
+) -> DataFrame:
+    """As-of join: add the largest `value` offered for the row's key at or before its time, or null.
+
+    A key's time is cut by sampling. Where instants are so coarse that `piece_width` bounds them, it cuts instead.
+    """
+    timeline = _timeline(rows, offers, keys, time, value)
+    if piece_width:
+        timeline = timeline.withColumn(PIECE, floor_div(time, piece_width))
+    else:
+        timeline = in_pieces(timeline, keys, [time])
     answers = (
         earlier_max(timeline, keys, PIECE, [time], F.col(value), "_earlier")
         .where("_asked")

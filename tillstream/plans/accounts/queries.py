@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.jobs import erasure
 from tillstream.models.segments import segment_buyers
 from tillstream.operators import accounts
 from tillstream.schemas import USER
 from tillstream.sources.history import History
 from tillstream.sources.store import Store
+from tillstream.streaming.buyers import ORDER_BUYERS, start_buyer_job
 from tillstream.streaming.replay import replay
 from tillstream.streaming.users import start_user_job
 from tillstream.tables import USER_HISTORY, USERS
@@ -17,6 +19,20 @@ def user_dimension_job(spark: SparkSession, data_dir: str, target: str | None =
     return replay(spark, start_user_job, data_dir, "topic_messages", target=target).read(USERS).select(*USER)
 
 
+def buyer_lookup_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every order message with its buyer's gender, age and level as they were known when it arrived."""
+    store = replay(spark, start_buyer_job, data_dir, "order_info", "user_info", target=target)
+    return store.read(ORDER_BUYERS).drop("arrival_date")
+
+
+def account_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store users, orders and sales from the change log, erase the deleted accounts, and list what remains."""
+    store, entries = Store(spark), History(spark, data_dir).table("change_entries")
+    erasure.load_from_changes(store, entries)
+    erasure.erase_accounts(store, erasure.deleted_accounts(entries))
+    return erasure.remaining_records(store)
+
+
 def user_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every version of every account's public fields, with the period in which it held."""
     versions = accounts.user_history(History(spark, data_dir).user_messages())

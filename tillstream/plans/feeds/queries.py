@@ -10,11 +10,12 @@ from tillstream.operators.logs import field_inventory, lateness_profile
 from tillstream.sources.inputs import read_table, table_path
 from tillstream.sources.store import Store
 from tillstream.sources.topics import PUBLISHED
+from tillstream.streaming.day_close import day_summaries, start_day_close_job
 from tillstream.streaming.events import CLEAN_EVENTS, start_dedup_job
 from tillstream.streaming.health import WATCHED_JOBS, health_report
 from tillstream.streaming.ingest import start_change_ingest, start_log_ingest
 from tillstream.streaming.mirror import mirrored_rows, start_mirror_job
-from tillstream.streaming.replay import replay
+from tillstream.streaming.replay import replay, replay_in_order
 from tillstream.streaming.runner import CATCH_UP
 
 
@@ -88,6 +89,11 @@ def log_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_profile(launches.unionByName(events))
 
 
+def day_close_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each day's accepted and late messages and its results, when days are closed 24 hours after their end."""
+    return day_summaries(replay_in_order(spark, start_day_close_job, data_dir, target=target))
+
+
 def stream_health_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the five topic jobs side by side and report how well each keeps to its batch interval."""
     store, source = Store(spark, target), table_path(data_dir, "topic_messages")
