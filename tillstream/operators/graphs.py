@@ -6,6 +6,7 @@ pass. Only counts and sums leave the cluster. Hubs are aggregated before the shu
 """
 
 import math
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,12 @@ from tillstream.operators.keyed import lookup, with_totals
 from tillstream.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """A `component` label for each `node` of the undirected edges (`a`, `b`).
 
     Each pass merges every node into the one of its closed neighbourhood with the lowest hash, and that
     one into its own choice. The hashes change from pass to pass, so the graph shrinks by a constant
-    factor in expectation whatever its shape (Boegeholz, Brand and Todor, 2020).
+    factor in expectation whatever its shape (Boegeholz, Brand and Todor, 2020). `keep` stores a pass.
     """
     merges = []
     for seed in count():
@@ -28,12 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = f"least(min(struct(xxhash64(b, {seed}) AS h, b AS n)), struct(xxhash64(a, {seed}) AS h, a AS n))"
         choices = neighbours.groupBy("a").agg(F.expr(f"{lowest}.n AS via")).withColumnRenamed("a", "node")
         onward = choices.selectExpr("node AS via", "via AS component")
-        merged = materialize(lookup(choices, onward, ["via"]).drop("via"))
+        merged = keep(lookup(choices, onward, ["via"]).drop("via"))
         merges.append(merged)
         for end in ("a", "b"):
             edges = lookup(edges, merged.withColumnRenamed("node", end), [end])
             edges = edges.withColumn(end, F.col("component")).drop("component")
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = keep(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
 
