@@ -2,6 +2,9 @@
 
 import functools
 import random
+from importlib.resources import files
+
+import duckdb
 
 # Made up for the tests: texts that trip up splitting, casing and encoding.
 ODD_TEXTS = [
@@ -44,3 +47,11 @@ def documents(spark, texts, ids=None):
 
 def by_id(result):
     return sorted(result.collect(), key=lambda row: (row[0] is not None, row[0]))
+
+
+def assert_matches_sql(result, name, data_dir):
+    """Check the columns that a statement beside the corpus queries gives."""
+    connection = duckdb.connect(config={"threads": 2})
+    connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    stated = connection.sql(files("tillstream.llm").joinpath(f"{name}.sql").read_text())
+    assert list(map(tuple, by_id(result.select(stated.columns)))) == sorted(stated.fetchall())

@@ -53,7 +53,9 @@ def test_any_ids_decode_as_in_the_library(library, decoder, ids):
 def test_odd_and_long_texts_round_trip(spark, library):
     texts, file = [*ODD_TEXTS, prose(100_000), "ab" * 20_000], tokenizer_path(BYTE_BPE)
     rows = by_id(decode_texts(encode_texts(documents(spark, texts), file), file))
-    assert [(row.token_ids, row.decoded_text) for row in rows] == [(library.encode(t or "").ids, t or "") for t in texts]
+    assert [(row.token_ids, row.decoded_text) for row in rows] == [
+        (library.encode(t or "").ids, t or "") for t in texts
+    ]
     odd_ids = spark.createDataFrame([(0, None), (1, [64, None, -3, 10**6, 65])], "id int, token_ids array<bigint>")
     assert [row.decoded_text for row in by_id(decode_texts(odd_ids, file))] == ["", "ab"]
     with pytest.raises(ValueError):

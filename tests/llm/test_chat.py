@@ -25,11 +25,15 @@ def chat():
 def digests(turns):
     learned = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+    return len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(
+        learned.encode()
+    ).hexdigest()
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(turns=st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | tricky_text, tricky_text), min_size=1, max_size=5))
+@given(
+    turns=st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | tricky_text, tricky_text), min_size=1, max_size=5)
+)
 def test_no_text_forges_a_turn_or_shifts_the_mask(chat, turns):
     formatted, ids, mask = chat.encode(turns, True, ["assistant"], False)
     assert chat.decode(np.array(ids)) == formatted and parse_turns(formatted) == turns
@@ -46,7 +50,9 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
     rows = [(1, None, "assistant", "last"), (1, 2, "user", "b"), (1, 2, "assistant", "a"), (1, 2, "assistant", "a")]
     rows += [(1, -600, None, None), (None, 0, "user", "orphan"), (2, 0, "assistant", prose(60_000))]
     rows += [(3, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
-    found = by_id(audit_conversations(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS part"), tokenizer_path(BYTE_BPE)))
+    found = by_id(
+        audit_conversations(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS part"), tokenizer_path(BYTE_BPE))
+    )
     assert [tuple(row)[:5] for row in found] == [
         (None, *digests([("user", "orphan")])),
         (1, *digests([("", ""), ("assistant", "a"), ("assistant", "a"), ("user", "b"), ("assistant", "last")])),

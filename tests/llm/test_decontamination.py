@@ -37,11 +37,15 @@ def test_copies_with_the_most_edits_reach_the_target_recall_and_no_match_is_fals
         for _ in range(matching.max_edits(len(words)) * (2 if number >= 540 else 1)):
             at, kind = choose.randrange(len(words)), choose.randrange(3)
             words[at : at + (kind > 0)] = made_up_words(kind < 2, choose.random())
-        texts.append([*made_up_words(number % 3 * 9, -number - 0.5), *words, *made_up_words(number % 2 * 9, number + 0.5)])
+        texts.append(
+            [*made_up_words(number % 3 * 9, -number - 0.5), *words, *made_up_words(number % 2 * 9, number + 0.5)]
+        )
     search = searcher(EditIndex(list(enumerate(map(" ".join, items))), matching))
     results = search(pa.array(map(" ".join, texts))).to_pylist()
     found = {(number, match["item_id"], match["distance"]) for number, own in enumerate(results) for match in own}
-    distances = [(number, number % 60, distance_by_table(items[number % 60], text)) for number, text in enumerate(texts)]
+    distances = [
+        (number, number % 60, distance_by_table(items[number % 60], text)) for number, text in enumerate(texts)
+    ]
     expected = {row for row in distances if row[2] <= matching.max_edits(len(items[row[1]]))}
     assert found <= expected and len(found) >= 0.98 * len(expected) and len(expected) < 600
 
@@ -62,7 +66,9 @@ def test_items_are_found_anywhere_whatever_their_case_and_spacing(spark, block_b
 
 def test_exactly_the_planted_documents_of_the_sample_are_flagged(spark, sample_data):
     data = str(sample_data / "sf0.01")
-    items = {row.item_id: " ".join(normal_words(row.text)[1:-1]) for row in read_corpus(spark, data, "benchmark").collect()}
+    items = {
+        row.item_id: " ".join(normal_words(row.text)[1:-1]) for row in read_corpus(spark, data, "benchmark").collect()
+    }
     texts = [" ".join(normal_words(doc.text)) for doc in by_id(read_corpus(spark, data))]
     expected = [[item_id for item_id in sorted(items) if items[item_id] in text] for text in texts]
     assert any(expected) and [row.item_ids for row in by_id(benchmark_leaks(spark, data))] == expected

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, prose
+from tests.llm.support import ODD_TEXTS, assert_matches_sql, by_id, documents, made_up_words, prose
 from tillstream.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tillstream.llm.parity_sketch import Similarity, parity_bits, sketch_keys
+from tillstream.llm.queries import jaccard_components
 
 
 def shingles(text, width):
@@ -55,7 +56,9 @@ def test_sketches_never_rule_out_a_link(similarity):
             assert any(len({*one["keys"]} & {*other["keys"]}) > one["spare"] for one, other in bands)
 
 
-@pytest.mark.parametrize("similarity, piece_size", [(Similarity(3, 90), 256), (Similarity(3, 90), 2), (Similarity(), 1)])
+@pytest.mark.parametrize(
+    "similarity, piece_size", [(Similarity(3, 90), 256), (Similarity(3, 90), 2), (Similarity(), 1)]
+)
 def test_groups_are_those_of_all_pairs(spark, similarity, piece_size):
     texts = [text for size in (3, 12, 34, 64, 200) for text in drifting_copies(size, 60, size)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two\tWORDS", prose(60_000), prose(60_000) + " more", prose(50_000)]
@@ -69,3 +72,8 @@ def test_the_threshold_itself_links_and_the_smallest_id_stays(spark):
     texts = [" ".join(words), " ".join(words[:18]), " ".join(words[3:]), None, None, "same row", "same row"]
     kept = drop_near_duplicates(documents(spark, texts, [9, 4, 7, 1, 2, 3, 3]), Similarity(1, 90))
     assert [row.doc_id for row in by_id(kept)] == [1, 2, 3, 4, 7]
+
+
+def test_groups_of_the_sample_agree_with_sql(spark, sample_data):
+    data = str(sample_data / "sf0.01")
+    assert_matches_sql(jaccard_components(spark, data), "jaccard_components", data)

@@ -38,7 +38,9 @@ def test_held_out_documents_get_their_language(spark, sample_data):
 
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     lessons = [("en", "the cat and the dog"), ("ru", "кошка и собака"), ("twin", "the cat and the dog")]
-    labelled = spark.createDataFrame([*lessons, (None, "zzz"), ("none", None), ("digits", "123")], "lang string, text string")
+    labelled = spark.createDataFrame(
+        [*lessons, (None, "zzz"), ("none", None), ("digits", "123")], "lang string, text string"
+    )
     languages = learn_languages(labelled)
     assert [language.name for language in languages] == ["en", "ru", "twin"]
     assert learn_languages(labelled.union(labelled).repartition(3)) == languages

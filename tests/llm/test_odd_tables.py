@@ -57,14 +57,18 @@ ODD_ROWS = [(number, text, None, None, None) for number, text in enumerate(ODD_T
     *[(50, prose(80, 2), "de", "http://a.test/2", 2)] * 2,
     (50, prose(80, 3), "de", "", 3),
 ]
-ROWS_KEPT = {"apply_quality_rules": 4, "keep_one_near_duplicate": len(ODD_ROWS) - 1, "cut_repeated_passages": len(ODD_ROWS) - 3}
+ROWS_KEPT = {
+    "apply_quality_rules": 4, "keep_one_near_duplicate": len(ODD_ROWS) - 1, "cut_repeated_passages": len(ODD_ROWS) - 3
+}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_data):
     def apply(name):
         step, docs = (OPERATORS | STAGES)[name], spark.createDataFrame(ODD_ROWS, SCHEMA).coalesce(2)
-        inputs = docs, docs.select("*", *(F.lit("own").alias(column) for column in CLASHES)), spark.createDataFrame([], SCHEMA)
+        inputs = docs, docs.select(
+            "*", *(F.lit("own").alias(column) for column in CLASHES)
+        ), spark.createDataFrame([], SCHEMA)
         return [[row.asDict() for row in step(spark, rows, str(sample_data / "sf0.001")).collect()] for rows in inputs]
 
     with started_ahead(request, apply) as started:
@@ -95,5 +99,9 @@ def test_each_stages_decisions_reach_the_tokens(spark, sample_data):
         docs = settle(stage(spark, docs, data))
         assert docs.schema == spark.createDataFrame([], SCHEMA).schema
     expected = {0: prose(300, 1), 3: prose(100, 2) + "1", 4: prose(100, 3) + "2"}
-    assert [(row.doc_id, row.text, row.n_chars) for row in by_id(docs)] == [(*row, len(row[1])) for row in expected.items()]
-    assert [(row.doc_id, row.round_trip) for row in by_id(stages.tokenize(spark, docs, data))] == [(n, True) for n in expected]
+    assert [
+        (row.doc_id, row.text, row.n_chars) for row in by_id(docs)
+    ] == [(*row, len(row[1])) for row in expected.items()]
+    assert [
+        (row.doc_id, row.round_trip) for row in by_id(stages.tokenize(spark, docs, data))
+    ] == [(n, True) for n in expected]

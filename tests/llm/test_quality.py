@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, made_up_words, prose
+from tests.llm.support import ODD_TEXTS, assert_matches_sql, by_id, documents, made_up_words, prose
 from tillstream.llm.quality import clean_lines
 from tillstream.llm.queries import quality_verdicts, read_corpus
 
@@ -20,7 +20,9 @@ def plain_counts(text):
 
 
 def test_counts_cover_whole_texts(spark):
-    texts = [*ODD_TEXTS, "a b", "c a b", "c", "a a a a", "x\n\nx\n \n \nx \nx", "x", "<a|b> 5% #1", prose(49), prose(50)]
+    texts = [
+        *ODD_TEXTS, "a b", "c a b", "c", "a a a a", "x\n\nx\n \n \nx \nx", "x", "<a|b> 5% #1", prose(49), prose(50)
+    ]
     texts += ["\n".join(made_up_words(size, size, vocabulary=size // 20)) for size in (60, 200, 900, 300_000)]
     rows = by_id(clean_lines(documents(spark, texts).coalesce(1)).drop("text", "clean_text"))
     assert [tuple(row)[1:7] for row in rows] == [plain_counts(text or "") for text in texts]
@@ -36,9 +38,16 @@ def test_failing_lines_go_first_and_then_documents_that_lose_too_much(spark):
     assert not mostly_menu.kept and not mostly_menu.base_failed and mostly_menu.lost_share > 0.5
 
 
+def test_counts_of_the_sample_agree_with_sql(spark, sample_data):
+    data = str(sample_data / "sf0.001")
+    assert_matches_sql(quality_verdicts(spark, data), "quality_counts", data)
+
+
 def test_verdicts_agree_with_the_sample_labels(spark, sample_data):
     data = str(sample_data / "sf0.1")
-    rows = quality_verdicts(spark, data).where("NOT base_failed").join(read_corpus(spark, data, "labels"), "doc_id").collect()
+    rows = quality_verdicts(spark, data).where("NOT base_failed").join(
+        read_corpus(spark, data, "labels"), "doc_id"
+    ).collect()
     for quality in (0, 1):
         verdicts = [row.kept == bool(quality) for row in rows if row.quality == quality]
         assert sum(verdicts) >= 0.98 * len(verdicts) > 0

@@ -23,7 +23,9 @@ def shards_of(sharded):
 @pytest.mark.parametrize("n_shards, tolerance", [(8, 0.005), (3, 0.0), (50, 0.02), (1, 0.005)])
 def test_shards_are_even_though_a_third_of_the_texts_are_equal(spark, n_shards, tolerance):
     text = "if(id % 3 = 0, repeat('h', 50), concat(id div 4, repeat('é', int(id div 4 % 40))))"
-    shards = shards_of(assign_shards(spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text"), n_shards, tolerance))
+    shards = shards_of(
+        assign_shards(spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text"), n_shards, tolerance)
+    )
     sizes = [sum(row.size for row in shards[shard]) for shard in range(n_shards)]
     mean = sum(sizes) / n_shards
     assert sum(map(len, shards.values())) == 30_000

@@ -45,7 +45,9 @@ def test_blocks_are_independent_and_each_order_compresses():
 def test_damage_and_ids_out_of_range_are_refused():
     (block,) = encode_blocks([np.arange(50)])
     # Deliberately corrupted copies of the block.
-    for damaged in [block[:-1], b"", *(block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in range(len(block)))]:
+    for damaged in [
+        block[:-1], b"", *(block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in range(len(block)))
+    ]:
         with pytest.raises(CorruptBlock):
             decode_blocks([damaged])
     for ids in ([], [-1], [MAX_ID + 1], [0] * (BLOCK_IDS + 1)):

@@ -39,7 +39,9 @@ def test_templates_generalise_merge_and_decide_for_unlabelled_pages(spark):
     rows += [(f"http://even.test/{section}/{n}", n == 0) for section in ("a", "b", "c") for n in range(20)]
     rows += [(f"http://spam.test/p/{n:x}abcdef0123456789", True) for n in range(20)]
     rows += [("http://once.test/page", True)]
-    asked = ["site.test/user/NEW/ads", "site.test/user/NEW/posts", "site.test/news/99.html", "even.test/b/77", "spam.test/z"]
+    asked = [
+        "site.test/user/NEW/ads", "site.test/user/NEW/posts", "site.test/news/99.html", "even.test/b/77", "spam.test/z"
+    ]
     found = judged(spark, rows + [(f"http://{url}", None) for url in asked])
     assert [(found[f"http://{url}"].template, found[f"http://{url}"].verdict) for url in asked] == [
         ("/user/*/ads", "block"),
@@ -55,4 +57,6 @@ def test_templates_generalise_merge_and_decide_for_unlabelled_pages(spark):
 def test_spam_hosts_of_the_sample_are_blocked_and_no_others(spark, sample_data):
     rows = url_verdicts(spark, str(sample_data / "sf0.1")).where("rule IS NULL").collect()
     assert {row.verdict for row in rows} == {"allow", "block"}
-    assert all((row.verdict == "block") == any(word in row.host for word in ("casino", "bets", "pills")) for row in rows)
+    assert all(
+        (row.verdict == "block") == any(word in row.host for word in ("casino", "bets", "pills")) for row in rows
+    )

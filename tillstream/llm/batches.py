@@ -34,7 +34,9 @@ def _keep_freed_memory() -> None:
     np.empty(31 << 20, np.uint8)
 
 
-def batch_function(compute: Callable[[pa.Array], Iterable[pa.Array]], schema: str) -> Callable[[Column], Column]:
+def batch_function(
+    compute: Callable[[pa.Array], Iterable[pa.Array]], schema: StructType | str
+) -> Callable[[Column], Column]:
     """A column function that answers each Arrow batch of values with one or more batches of results."""
     ship_library(SparkSession.active().sparkContext)
 

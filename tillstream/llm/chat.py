@@ -58,7 +58,8 @@ class ChatFormat:
         self.tokenizer = load_tokenizer(definition)
         self.tokenizer.add_special_tokens([BEGIN, ROLE_START, ROLE_END, TURN_END])
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
-        self._control = re.compile("|".join([r"\\", *(f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in special)]))
+        first_characters = [f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in special]
+        self._control = re.compile("|".join([r"\\", *first_characters]))
 
     def escape(self, text: str) -> str:
         """A text in which no special token's string occurs."""
@@ -76,7 +77,8 @@ class ChatFormat:
                 spans.append((start, length if train_on_end else length - len(TURN_END)))
         encoding = self.tokenizer.encode(formatted := "".join(pieces), add_special_tokens=False)
 
-        token_starts, token_ends = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
+        offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64)
+        token_starts, token_ends = offsets[::2], offsets[1::2]
         starts, ends = np.reshape(spans, (-1, 2)).T
         mask = np.zeros(len(token_starts), bool)
         for first, last in zip(np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends)):
@@ -117,7 +119,8 @@ def format_conversations(
         for (conv_id, part, opens), rows in itertools.groupby(ordered, itemgetter(0, 1, 2)):
             said = (row[3:] for row in rows)
             for piece, some in enumerate(packed(said, lambda turn: sum(map(len, turn)) + 1, piece_chars)):
-                yield conv_id, part, piece, len(some), *chat().encode(some, opens and not piece, loss_roles, train_on_end)
+                encoded = chat().encode(some, opens and not piece, loss_roles, train_on_end)
+                yield conv_id, part, piece, len(some), *encoded
 
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",

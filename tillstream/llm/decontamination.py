@@ -35,7 +35,9 @@ def _matches_in(block: DataFrame, text: Column, matching: Matching) -> Column:
     return text_function(lambda texts: search()(texts), _MATCHES, CHUNK_SLICE_BYTES)(text)
 
 
-def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, matching: Matching, text: Column, block_bytes: int):
+def _with_matches(
+    docs: DataFrame, name: str, benchmark: DataFrame, matching: Matching, text: Column, block_bytes: int
+) -> DataFrame:
     first, *others = _blocks(benchmark, block_bytes)
     if not others:
         return docs.withColumn(name, _matches_in(first, text, matching))

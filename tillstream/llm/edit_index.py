@@ -10,7 +10,7 @@ exact edit distance decides.
 import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -154,7 +154,9 @@ class _SizeClass:
         """Rows of item and window start, for the windows at `starts` that share a signature with an item."""
         for lot, signatures in self._walks.each_lot(np.lib.stride_tricks.sliding_window_view(words, self.size), starts):
             hits = np.flatnonzero(self._taken[self._slots(signatures)])
-            firsts, lasts = (np.searchsorted(self._signatures, signatures.flat[hits], side) for side in ("left", "right"))
+            firsts, lasts = (
+                np.searchsorted(self._signatures, signatures.flat[hits], side) for side in ("left", "right")
+            )
             counts = lasts - firsts
             entries = np.arange(counts.sum()) + np.repeat(firsts - offsets_of(counts)[:-1], counts)
             yield np.stack((self._items[entries], np.repeat(lot[hits % len(lot)], counts)))
@@ -212,13 +214,13 @@ class EditIndex:
         for owner, number, first, last in stretches:
             item = self._items[number]
             edits = self._matching.max_edits(len(item))
-            stretch = words[max(offsets[owner], first - 2 * edits) : min(offsets[owner + 1], last + len(item) + 2 * edits)]
-            if (distance := substring_distance(item, stretch.tolist())) <= found[owner].get(number, edits):
+            first, last = max(offsets[owner], first - 2 * edits), min(offsets[owner + 1], last + len(item) + 2 * edits)
+            if (distance := substring_distance(item, words[first:last].tolist())) <= found[owner].get(number, edits):
                 found[owner][number] = distance
         return pa.array([[(self._ids[number], own[number]) for number in own] for own in found], MATCHES)
 
 
-def searcher(index: EditIndex):
+def searcher(index: EditIndex) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their `MATCHES` in the index."""
     encoder = ChunkEncoder(index.encode_chunks)
     return lambda texts: index.matches(encoder(texts))

@@ -170,7 +170,8 @@ def learn_languages(
     drawn = top_rows(texts.select("name", "draw").distinct(), ["name"], ["draw"], excerpts)
     limits = settle(drawn.groupBy("name").agg(F.max("draw").alias("limit")))
     pieces = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_EXCERPT_CHARS - 1}}}"), 0)
-    sample = lookup(texts, limits, ["name"], "inner").where("draw <= limit").select("name", F.explode(pieces).alias("text"))
+    sample = lookup(texts, limits, ["name"], "inner").where("draw <= limit")
+    sample = sample.select("name", F.explode(pieces).alias("text"))
     sample = top_rows(sample.distinct(), ["name"], [F.xxhash64("text"), "text"], excerpts)
     ordered = sample.repartition("name").sortWithinPartitions("name", "rank").select("name", "text")
     built = settle(map_batches(ordered, _build_languages, "name string, reference_bytes bigint, automaton binary"))

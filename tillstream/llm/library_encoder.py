@@ -15,7 +15,9 @@ from tillstream.llm.chunks import ChunkEncoder
 from tillstream.llm.vocabulary import SPELLING, load_tokenizer
 
 # The steps of lower-casing word-end tokenizers. No token of theirs spans two chunks.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True},

@@ -95,7 +95,9 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, with the items and the least edit distance in words."""
     found = find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
-    return found.selectExpr("doc_id", "contaminated", "matches.item_id AS item_ids", "array_min(matches.distance) AS distance")
+    return found.selectExpr(
+        "doc_id", "contaminated", "matches.item_id AS item_ids", "array_min(matches.distance) AS distance"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,8 +84,8 @@ def write_token_files(
     """Encode each whole text with the `tokenizers` library, append `end_id`, and write the ids to the new `path`.
 
     One range exchange puts the documents in the order of their integer ids. Null ids come first, and equal ids
-    are ordered by a hash of the text, so repeated rows are all written. A null text counts as empty and is just `end_id`.
-    Other columns are not read. An empty table gives files without frames.
+    are ordered by a hash of the text, so repeated rows are all written. A null text counts as empty and is just
+    `end_id`. Other columns are not read. An empty table gives files without frames.
     """
     encoder = per_worker(library_encoder, read_definition(tokenizer_file))
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
