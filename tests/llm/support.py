@@ -15,6 +15,7 @@ ODD_TEXTS = [
     "one",
     "Two  words ",
     "ÉCOLE école ΟΔΟΣ İstanbul ǅ e\u0301 ß.",
+    "J\u030c Ê\u0301 ÀÞ×Ÿ word$$$ Wow!! a:b;c?",
     "a\u00a0 b\u2003 \u2003c\u0085\n d\u3000 \x1c e\u200b f",
     "nul\x00byte \x00\x00 \ufffd",
     "手机 壳，红色。😀😀 👩‍👩‍👧",

@@ -4,16 +4,18 @@ import itertools
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tillstream.llm.library_encoder import library_encoder
 from tillstream.llm.queries import read_corpus, token_file_index
 from tillstream.llm.range_coder import BLOCK_IDS, MAX_ID, CorruptBlock, decode_blocks, encode_blocks
 from tillstream.llm.token_files import read_token_files, write_token_files
-from tillstream.llm.vocabulary import BYTE_BPE, WORD_BPE, tokenizer_path
+from tillstream.llm.vocabulary import BYTE_BPE, WORD_BPE, read_definition, tokenizer_path
 
 RANDOM = np.random.default_rng(0)
 BLOCKS = {
@@ -55,6 +57,14 @@ def test_damage_and_ids_out_of_range_are_refused():
             encode_blocks([ids])
 
 
+def test_each_odd_text_alone_gets_the_librarys_ids():
+    path = tokenizer_path(WORD_BPE)
+    encode, tokenizer = library_encoder(read_definition(path)), Tokenizer.from_file(path)
+    letters = [f"a{chr(code)}b {chr(code)}" for code in range(0x250)]
+    for text in [*filter(None, ODD_TEXTS), " ".join(letters)]:
+        assert encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 def test_files_hold_the_librarys_ids_in_order_of_document_id(spark, tmp_path, name):
     texts = [*ODD_TEXTS, prose(120_000), *(prose(300, seed) for seed in range(40)), "twice", "twice"]

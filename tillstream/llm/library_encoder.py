@@ -26,6 +26,8 @@ _PRE_TOKENIZERS = [
 # A chunk that those steps leave as one word, unchanged but for its spelling in bytes.
 _PLAIN_WORD = "^ ?[a-zß-öø-ÿ]+$"
 _SPELL_WORDS = bytes(range(256)).decode("latin-1").translate(SPELLING | {ord(" "): " "})
+# The first UTF-8 bytes of the combining accents.
+_ACCENT_BYTES = [b"\xcc", b"\xcd"]
 _FOLD_ASCII = bytes(range(256)).lower().replace(b"\n", b" ")
 
 
@@ -40,7 +42,9 @@ class _WordEndEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._merger = tokenizer, Tokenizer(tokenizer.model)
-        self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        # The tokenizer finds added tokens and composes accents before it folds case, so the order matters for them.
+        self._unfoldable = [*added, *_ACCENT_BYTES]
         vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
@@ -59,10 +63,11 @@ class _WordEndEncoder:
         return pa.concat_arrays(both).take(np.where(plain, len(both[0]) + np.cumsum(plain), np.cumsum(~plain)) - 1)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        # Folding first makes fewer distinct chunks. Added tokens are found before the tokenizer folds, though.
+        # Folding first makes fewer distinct chunks.
         data, offsets = bytes_of(texts)
         folded = data.tobytes().translate(_FOLD_ASCII)
-        return self._by_chunk(texts if any(token in folded for token in self._added) else binaries_of(folded, offsets))
+        unfoldable = any(sign in folded for sign in self._unfoldable)
+        return self._by_chunk(texts if unfoldable else binaries_of(folded, offsets))
 
 
 def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
