@@ -26,10 +26,12 @@ from tillstream.llm.batches import (
     offsets_of,
     packed,
     slices,
+    struct_of,
     text_function,
     values_of,
 )
 from tillstream.llm.chunks import CHUNK_SLICE_BYTES, ChunkEncoder, per_worker
+from tillstream.llm.steps import with_fields
 from tillstream.llm.vocabulary import READING, read_definition
 
 # The words of the byte-level pre-tokenizer.
@@ -200,3 +202,15 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
 def decode_texts(rows: DataFrame, tokenizer_file: str, ids_col: str = "token_ids") -> DataFrame:
     """Add or replace `decoded_text`. Null lists give the empty text; null and unknown ids are left out."""
     return rows.withColumn("decoded_text", bpe_text(rows[ids_col].cast("array<int>"), tokenizer_file))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+    """`encode_texts` and then `decode_texts`, in one Python worker per task instead of two."""
+    definition = read_definition(tokenizer_file)
+    _byte_level_settings(definition)
+    encoder, decoder = per_worker(_text_encoder, definition), per_worker(ByteDecoder, definition)
+
+    def both(texts: pa.Array) -> pa.Array:
+        return struct_of(token_ids=(ids := encoder()(texts)), decoded_text=decoder()(ids))
+
+    return with_fields(docs, text_function(both, "token_ids array<int>, decoded_text string")(text_col))

@@ -52,8 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids, and whether they decode to its text."""
-    tokenizer = tokenizer_path(BYTE_BPE)
-    coded = bpe.decode_texts(bpe.encode_texts(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    coded = bpe.encode_and_decode(docs.select("doc_id", "text"), tokenizer_path(BYTE_BPE))
     return coded.selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "decoded_text = coalesce(text, '') AS round_trip"
     )
