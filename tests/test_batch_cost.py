@@ -48,7 +48,10 @@ def rows_read_by(spark, query):
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Spark forgets skipped stages early; they read nothing.
+    return sum(
+        context.statusStore().lastStageAttempt(stage).inputRecords() for stage in filter(tracker.getStageInfo, stages)
+    )
 
 
 @pytest.mark.parametrize("job", CASES)

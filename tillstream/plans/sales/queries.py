@@ -121,7 +121,7 @@ def sale_match_facets(spark: SparkSession, data_dir: str, keyword: str = KEYWORD
 
 def sale_term_statistics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the daily token tables over product names and return each token's statistics."""
-    return sale_search.index_sales(Store(spark, target), History(spark, data_dir).sales())
+    return sale_search.index_sales(Store(spark, target), History(spark, data_dir).sales_with_buyers())
 
 
 def sale_detail_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
