@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import map_rows, text_function
 from tillstream.llm.parity_sketch import KEYS_SCHEMA, Similarity, sketch_keys, spanning_links
-from tillstream.llm.steps import WorkingTables, settle, spare_name, text_digest
+from tillstream.llm.steps import NARROW, WorkingTables, settle, spare_name, text_digest
 from tillstream.operators.graphs import connected_components
-from tillstream.operators.keyed import lookup, top_rows
+from tillstream.operators.keyed import lookup, top_rows, with_totals
 
 _PIECE_SHINGLES = 1 << 20
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
@@ -30,7 +30,8 @@ _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 def _circles(tables: WorkingTables, sets: DataFrame) -> DataFrame:
     """The `text_id`s in the circle of each `leader` and `band`, without the leader itself."""
-    postings = sets.selectExpr("text_id", "inline(bands)").selectExpr("text_id", "band", "spare", "explode(keys) AS key")
+    bands = sets.selectExpr("text_id", "inline(bands)")
+    postings = bands.selectExpr("text_id", "band", "spare", "explode(keys) AS key")
     shared = tables.write(postings.groupBy("key").count().where("count > 1"))
     # Linked sets share more than `spare` keys, so the rarest of these is among the most frequent of neither.
     telling = tables.write(
@@ -42,7 +43,7 @@ def _circles(tables: WorkingTables, sets: DataFrame) -> DataFrame:
     )
     leaders = telling.groupBy("key").agg(F.expr("max(struct(typical, text_id)).text_id AS leader"))
     led = lookup(telling, leaders, ["key"], "inner")
-    return tables.write(led.where("text_id != leader").select("leader", "band", "text_id").distinct())
+    return tables.write_narrow(led.where("text_id != leader").select("leader", "band", "text_id").distinct())
 
 
 def _link_tiles(members: Iterator[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
@@ -90,22 +91,27 @@ def _tiles_across_pieces(members: DataFrame, piece_size: int) -> DataFrame:
     )
 
 
-def _components(tables: WorkingTables, circles: DataFrame, texts: DataFrame, similarity: Similarity, piece_size: int):
+def _components(
+    tables: WorkingTables, circles: DataFrame, texts: DataFrame, similarity: Similarity, piece_size: int
+) -> DataFrame:
     """A `label` for each linked `text_id`, equal within a group."""
-    sizes = tables.write(circles.groupBy("leader", "band").agg(F.expr(f"{_pieces('count(*)', piece_size)} AS pieces")))
+    pieces = F.expr(_pieces("count(*)", piece_size)).alias("pieces")
+    sizes = tables.write_narrow(circles.groupBy("leader", "band").agg(pieces))
     links = tables.write(_links(_tiles_of_pieces(circles, sizes), texts, similarity))
-    labels = tables.write(connected_components(links).selectExpr("node AS text_id", "component AS label"))
+    labels = tables.write_narrow(connected_components(links, tables.write_narrow).toDF("text_id", "label"))
+    if sizes.where("pieces > 1").isEmpty():
+        return labels
 
     members = lookup(circles, sizes.where("pieces > 1").drop("pieces"), ["leader", "band"], "left_semi")
     members = lookup(lookup(members, labels, ["text_id"]), labels.toDF("leader", "home"), ["leader"]).selectExpr(
         "leader", "band", "text_id", "coalesce(label, text_id) AS label", "coalesce(label != home, true) AS apart"
     )
-    if (members := tables.write(members)).where("apart").isEmpty():
+    if (members := tables.write_narrow(members)).where("apart").isEmpty():
         return labels
     more = tables.write(_links(_tiles_across_pieces(members, 8 * piece_size), texts, similarity))
     if more.isEmpty():
         return labels
-    return connected_components(more.union(labels)).selectExpr("node AS text_id", "component AS label")
+    return connected_components(more.union(labels), tables.write_narrow).toDF("text_id", "label")
 
 
 def near_duplicate_groups(
@@ -124,8 +130,8 @@ def near_duplicate_groups(
     A row with a null id takes part in links, but is never the smallest id; a group of only such rows has a null
     `component_id`. Other columns are not read.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"), F.col(text_col).alias("text"))
-    with WorkingTables(docs.sparkSession) as tables:
+    rows = docs.select(id_col, text_digest(F.col(text_col)), text_col).toDF("id", "digest", "text")
+    with WorkingTables(docs) as tables:
         keys_of = text_function(functools.partial(sketch_keys, similarity=similarity), KEYS_SCHEMA)
         sets = tables.write(
             rows.select("id", "digest", keys_of("text").alias("sketch"))
@@ -139,17 +145,15 @@ def near_duplicate_groups(
         texts = lookup(rows, needed, ["digest"], "inner").selectExpr("text_id", "binary(text) AS text")
         labels = _components(tables, circles, tables.write(texts.dropDuplicates(["text_id"])), similarity, piece_size)
 
-        labelled = sets.drop("bands").join(labels, "text_id", "left")
-        smallest = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("first_id").alias("smallest"))
-        groups = lookup(labelled.withColumn("label", F.coalesce("label", "text_id")), smallest, ["label"])
-        return settle(
-            lookup(rows.drop("text"), groups, ["digest"], "inner").select(
-                F.col("id").alias(id_col),
-                F.col("digest").alias("text_digest"),
-                "n_shingles",
-                F.expr("if(n_shingles = 0, id, coalesce(smallest, first_id)) AS component_id"),
-            )
+        labelled = sets.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
+        groups = with_totals(labelled, ["label"], F.min("first_id").alias("smallest"))
+        result = lookup(rows.drop("text"), groups, ["digest"], "inner").select(
+            F.col("id").alias(id_col),
+            F.col("digest").alias("text_digest"),
+            "n_shingles",
+            F.expr("if(n_shingles = 0, id, smallest) AS component_id"),
         )
+        return settle(tables.in_files(result, NARROW))
 
 
 def drop_near_duplicates(

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tillstream.llm.batches import (
     SLICE_BYTES,
@@ -30,7 +31,6 @@ from tillstream.llm.batches import (
     lists_of,
     map_batches,
     mix,
-    offsets_of,
     packed,
     rows_in,
     run_starts,
@@ -48,6 +48,9 @@ _MERGE_WINDOWS = 50_000
 
 _PASSAGES = "array<struct<anchor: bigint, start: int, windows: int, recurs: boolean>>"
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
+_REMAINS = pa.struct(
+    {"removed_spans": pa.list_(_SPAN), "n_removed": pa.int64(), "kept_bytes": pa.binary(), "kept_text": pa.string()}
+)
 _FINDINGS = pa.schema(
     {"text_id": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "bucket": pa.int64(), "run": pa.binary()}
 )
@@ -144,7 +147,8 @@ def _search_shard(rows: list[tuple], min_bytes: int, buckets: int) -> Iterator[p
     spans = lists_of(np.arange(len(firsts)), bounds).take(distinct.indices)
     row, span = spans.value_parent_indices().to_numpy(), spans.flatten().to_numpy()
     shift = starts - offsets[passage_of_row]
-    yield _findings(text_id=text_ids[row], start=firsts[span] + shift[row], stop=ends[span] + shift[row] + min_bytes - 1)
+    stops = ends[span] + min_bytes - 1
+    yield _findings(text_id=text_ids[row], start=firsts[span] + shift[row], stop=stops + shift[row])
 
     if spread.any():
         shared = per_window(np.bincount(passage_of_row, spread) > 0)[order]
@@ -204,7 +208,7 @@ def _wanted_passages(tables: WorkingTables, cut: DataFrame, lot_size: int) -> tu
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, lot_size: int) -> DataFrame:
     """For the `digest` of each text with repeats, their byte `spans`, which may overlap."""
-    with WorkingTables(texts.sparkSession) as tables:
+    with WorkingTables(texts) as tables:
         cut_passages = text_function(functools.partial(_cut_passages, min_bytes=min_bytes), _PASSAGES)
         cut = tables.write(
             texts.select("digest", cut_passages("text").alias("passages"))
@@ -223,7 +227,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, lot_size: int) -> DataFram
             map_batches(
                 passages.repartition("lot").sortWithinPartitions("spread", "lot"),
                 functools.partial(_search_shards, min_bytes=min_bytes, buckets=buckets),
-                "text_id bigint, start bigint, stop bigint, bucket bigint, run binary",
+                from_arrow_schema(_FINDINGS),
             )
         )
         runs = findings.where("run IS NOT NULL").select("bucket", "run")
@@ -258,11 +262,8 @@ def _without_spans(text: bytes | None, spans) -> dict:
 
 
 def _cut_out(marked: pa.StructArray) -> Iterator[pa.Array]:
-    kind = pa.struct(
-        {"removed_spans": pa.list_(_SPAN), "n_removed": pa.int64(), "kept_bytes": pa.binary(), "kept_text": pa.string()}
-    )
     for rows in packed(rows_in([pa.RecordBatch.from_struct_array(marked)]), lambda row: len(row[0] or ""), SLICE_BYTES):
-        yield pa.array([_without_spans(*row) for row in rows], kind)
+        yield pa.array([_without_spans(*row) for row in rows], _REMAINS)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, text_col: str = "text", lot_size: int = 256) -> DataFrame:
@@ -283,11 +284,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, text_col: str = "text"
     digest, spans = spare_name(docs, "_digest"), spare_name(docs, "_spans")
     found = _repeated_spans(texts, min_bytes, lot_size).toDF(digest, spans)
 
-    cut_out = batch_function(
-        _cut_out,
-        "removed_spans array<struct<start: bigint, stop: bigint>>, n_removed bigint, kept_bytes binary, kept_text string",
-    )
+    cut_out = batch_function(_cut_out, from_arrow_type(_REMAINS))
     marked = F.struct(F.when(F.isnotnull(spans), text.cast("binary")).alias("text"), F.col(spans).alias("spans"))
     result = with_fields(docs.withColumn(digest, text_digest(text)).join(found, digest, "left"), cut_out(marked))
-    untouched = {"kept_bytes": F.coalesce("kept_bytes", text.cast("binary")), "kept_text": F.coalesce("kept_text", text)}
+    untouched = {
+        "kept_bytes": F.coalesce("kept_bytes", text.cast("binary")), "kept_text": F.coalesce("kept_text", text)
+    }
     return result.withColumns(untouched).drop(digest, spans)

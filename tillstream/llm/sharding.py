@@ -36,7 +36,9 @@ def sort_key(row_id: Column, text: Column) -> Column:
     return F.concat(*(F.lpad(F.hex(F.xxhash64(value)), _KEY_DIGITS // 2, "0") for value in (text, row_id)))
 
 
-def _refine(keys: DataFrame, stretches: set[Boundary], known_digits: int, digits: int) -> list[tuple[Boundary, Boundary]]:
+def _refine(
+    keys: DataFrame, stretches: set[Boundary], known_digits: int, digits: int
+) -> list[tuple[Boundary, Boundary]]:
     """Cut the stretches that start at these boundaries by longer prefixes. Returns each part's start and end."""
     starts = {stretch.prefix: stretch for stretch in stretches}
     inside = keys.where(F.substring("key", 1, known_digits).isin(*starts))
@@ -107,9 +109,12 @@ def assign_shards(
 
     per_shard = math.ceil(4 * int(spark.conf.get("spark.sql.shuffle.partitions")) / n_shards)
     # Within a shard, ranges need only be about even.
-    allowances = [(0.25 / per_shard if place % per_shard else tolerance) / n_shards for place in range(1, n_shards * per_shard)]
-    with WorkingTables(spark) as tables:
-        starts = [Boundary("", 0, 0), *find_splitters(tables.write(rows.select(F.col(key).alias("key"), "size")), allowances)]
+    allowances = [
+        (0.25 / per_shard if place % per_shard else tolerance) / n_shards for place in range(1, n_shards * per_shard)
+    ]
+    with WorkingTables(docs) as tables:
+        keys = tables.write(rows.select(F.col(key).alias("key"), "size"))
+        starts = [Boundary("", 0, 0), *find_splitters(keys, allowances)]
     shard_starts, starts = starts[::per_shard], sorted(set(starts))
     shards = [bisect.bisect_right(shard_starts, start) - 1 for start in starts]
     first_slots = [start.rows - shard_starts[shard].rows for start, shard in zip(starts, shards)]

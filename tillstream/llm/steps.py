@@ -6,12 +6,15 @@ import zipfile
 from pathlib import Path
 
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import configured
 from tillstream.sources.scratch import materialize, scratch_folder
 
+# Files per split of the input, for a table about as large as that and for one of a few numbers per document.
+WIDE, NARROW = 2, 1 / 8
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -21,25 +24,40 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def input_splits(rows: DataFrame) -> int:
+    """About how many tasks read a frame's input, by Spark's estimate of its size."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(size // rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes() + 1, 1 << 24)
+
+
 class WorkingTables:
-    """Tables that are needed only within a `with` block. They lie in a new folder, which goes with the block.
+    """Tables made from a `source` that are needed only within a `with` block, in a new folder that goes with it.
 
-    The folder is below `spark.checkpoint.dir`, so a lost executor costs at most the step that was running.
+    The folder is below `spark.checkpoint.dir`, so a lost executor costs at most the step that was running. The
+    number of a table's files follows the size of the source, however many shuffle partitions the session has.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = scratch_folder(spark, "working")
+    def __init__(self, source: DataFrame):
+        self._spark, self._splits = source.sparkSession, input_splits(source)
+        self._folder = scratch_folder(self._spark, "working")
         self._count = 0
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def in_files(self, rows: DataFrame, files_per_split: float) -> DataFrame:
+        """The rows in no more partitions than their size calls for, or than there are cores."""
+        return rows.coalesce(max(self._spark.sparkContext.defaultParallelism, int(files_per_split * self._splits)))
+
+    def write(self, rows: DataFrame, files_per_split: float = WIDE) -> DataFrame:
         """Like `settle`, for rows that no result will refer to."""
         self._count += 1
         path = f"{self._folder}/{self._count}"
         with configured(self._spark, _FREE_SHUFFLE_FILES):
-            rows.write.parquet(path)
+            self.in_files(rows, files_per_split).write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def write_narrow(self, rows: DataFrame) -> DataFrame:
+        """`write` a table of a few numbers per document."""
+        return self.write(rows, NARROW)
+
     def __enter__(self) -> "WorkingTables":
         return self
 

@@ -93,14 +93,16 @@ def _grow_level(paths: DataFrame, depth: int, settings: TreeSettings) -> DataFra
     return marked.withColumn("template", F.expr(grown)).drop("segment", "own")
 
 
-def learn_templates(pages: DataFrame, bad: Column, settings: TreeSettings = TreeSettings(), url_col: str = "url"):
+def learn_templates(
+    pages: DataFrame, bad: Column, settings: TreeSettings = TreeSettings(), url_col: str = "url"
+) -> DataFrame:
     """The `template` and `purity` of each `host` and path `shape` of the pages.
 
     `bad` labels a page true or false, or null if it is unlabelled; all URLs count towards the tree's form.
     """
     url = F.col(url_col)
     labelled = pages.select(url_host(url).alias("host"), _shape(url_path(url)).alias("shape"), bad.alias("bad"))
-    with WorkingTables(pages.sparkSession) as tables:
+    with WorkingTables(pages) as tables:
         paths = tables.write(
             labelled.groupBy("host", "shape")
             .agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
@@ -122,7 +124,9 @@ def _best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     best = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        best = best.when(fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
+        best = best.when(
+            fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        )
     return best
 
 
@@ -151,4 +155,5 @@ def judge_urls(
     rule = _best_rule(F.col("host"), F.col("path"), rules)
     by_template = F.when(F.col(learned)["purity"] > settings.max_purity, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce(rule["verdict"], by_template)
-    return with_fields(placed, F.struct(rule["name"].alias("rule"), verdict.alias("verdict"), f"{learned}.*")).drop(place, learned)
+    outcome = F.struct(rule["name"].alias("rule"), verdict.alias("verdict"), f"{learned}.*")
+    return with_fields(placed, outcome).drop(place, learned)
