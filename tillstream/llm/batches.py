@@ -140,7 +140,7 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def binaries_of(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+def binaries_of(data: np.ndarray | bytearray, offsets: np.ndarray) -> pa.Array:
     """The bytes from each offset to the next as one value, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

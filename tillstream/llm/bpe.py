@@ -30,7 +30,7 @@ from tillstream.llm.batches import (
     text_function,
     values_of,
 )
-from tillstream.llm.chunks import CHUNK_SLICE_BYTES, ChunkEncoder, per_worker
+from tillstream.llm.chunks import CHUNK_SLICE_BYTES, ChunkEncoder, lies_in_one_chunk, per_worker
 from tillstream.llm.steps import with_fields
 from tillstream.llm.vocabulary import READING, read_definition
 
@@ -51,7 +51,7 @@ def _byte_level_settings(definition: str) -> dict:
         or not splitter.get("use_regex", True)
         or any(model.get(name) for name in extras)
         or any(token[name] for token in settings["added_tokens"] for name in ("single_word", "lstrip", "rstrip"))
-        or any(re.search(r"[\s.,]", token["content"]) for token in settings["added_tokens"])
+        or not all(lies_in_one_chunk(token["content"]) for token in settings["added_tokens"])
     ):
         raise ValueError("the tokenizer must be plain byte-level BPE")
     return settings

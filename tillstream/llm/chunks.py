@@ -15,17 +15,23 @@ CHUNK_SLICE_BYTES = 2 << 20
 _MEMORY_BYTES = 48 << 20
 _SLOT_BITS = 23
 
+_STOPS = ".,!?:;#$%&*"
 _SPACE, _STOP, _LETTER = 1, 2, 4
 _CLASSES = bytes(
-    _SPACE * byte.isspace() + _STOP * (byte in b".,") + _LETTER * byte.isalpha()
+    _SPACE * byte.isspace() + _STOP * (byte in _STOPS.encode()) + _LETTER * byte.isalpha()
     for byte in (bytes([value]) for value in range(256))
 )
 # The last but one UTF-8 byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0x9A, 0x80, 0x81]
 
 
+def lies_in_one_chunk(token: str) -> bool:
+    """Whether no cut can fall inside a string."""
+    return not any(character.isspace() or character in _STOPS for character in token)
+
+
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, where white space begins, and between an ASCII letter and a full stop or comma."""
+    """Cut between texts, where white space begins, and between an ASCII letter and one of the `_STOPS`."""
     classes = np.frombuffer(data.tobytes().translate(_CLASSES), np.uint8)
     before, after = classes[:-1], classes[1:]
     cuts = np.zeros(len(data) + 1, bool)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillstream.llm.batches import ID_LISTS, binaries_of, bytes_of, lists_of, packed, values_of
-from tillstream.llm.chunks import ChunkEncoder
+from tillstream.llm.chunks import ChunkEncoder, lies_in_one_chunk
 from tillstream.llm.vocabulary import SPELLING, load_tokenizer
 
 # The steps of lower-casing word-end tokenizers. No token of theirs spans two chunks.
@@ -37,6 +37,14 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
 
+def _folded(data: np.ndarray) -> bytearray:
+    """UTF-8 with line breaks as spaces, and the capitals of ASCII and Latin-1 in lower case."""
+    folded = bytearray(data).translate(_FOLD_ASCII)
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    np.frombuffer(folded, np.uint8)[second[(data[second] < 0x9F) & (data[second] != 0x97)]] += 0x20
+    return folded
+
+
 class _WordEndEncoder:
     """The ids that a lower-casing word-end tokenizer gives to whole texts, worked out chunk by chunk."""
 
@@ -65,7 +73,7 @@ class _WordEndEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         # Folding first makes fewer distinct chunks.
         data, offsets = bytes_of(texts)
-        folded = data.tobytes().translate(_FOLD_ASCII)
+        folded = _folded(data)
         unfoldable = any(sign in folded for sign in self._unfoldable)
         return self._by_chunk(texts if unfoldable else binaries_of(folded, offsets))
 
@@ -77,6 +85,6 @@ def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
         and settings["model"].get("end_of_word_suffix")
-        and not any(mark.isspace() or mark in ".," for token in settings["added_tokens"] for mark in token["content"])
+        and all(lies_in_one_chunk(token["content"]) for token in settings["added_tokens"])
     )
     return _WordEndEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer)

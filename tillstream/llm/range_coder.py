@@ -6,8 +6,8 @@ The probability of the next id is a weighted sum of three predictions:
 - order 1: the id that last followed the one id before it,
 - order 0: how often each id has occurred in the block so far.
 
-The weights are the hit rates of the predictions so far. The model learns after each of a dozen stretches of
-growing length. Every block starts from nothing, so any block can be read alone, and many blocks are coded
+The weights are the hit rates of the predictions so far. The model learns after each of nine stretches of
+doubling length. Every block starts from nothing, so any block can be read alone, and many blocks are coded
 in step, one per *lane* of a numpy array.
 
 A block is stored as: the CRC-32 of the rest, the CRC-32 of its ids, their number, the length of the alphabet
@@ -22,7 +22,7 @@ import numpy as np
 
 from tillstream.llm.batches import offsets_of
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 8192
 MAX_ID = (1 << 24) - 1
 
 _HEADER = struct.Struct("<4I")
@@ -30,7 +30,7 @@ _PROBABILITY_BITS = 22
 _FULL_RANGE = 1 << 62
 _LOW_BITS = 30
 # The contexts of order 2 are hashed to so many bits, with 2**16 over the golden ratio.
-_PAIR_BITS = 11
+_PAIR_BITS = 9
 _GOLDEN = 40503
 # Symbol 0 of every lane stands for "no prediction", and pads a block that is shorter than the others.
 _NONE = 0
@@ -43,10 +43,10 @@ class CorruptBlock(ValueError):
 
 
 def _stretches(steps: int) -> Iterator[range]:
-    """The steps between two updates of the model. Each stretch is half as long as all before it."""
+    """The steps between two updates of the model. Each stretch is as long as all before it."""
     first = 0
     while first < steps:
-        last = first + max(32, first // 2)
+        last = first + max(32, first)
         yield range(first, min(last, steps))
         first = last
 
@@ -68,7 +68,7 @@ class _Model:
         self._bases, self._pair_bases = offsets_of(self._sizes)[:-1], lanes << _PAIR_BITS
         self._counts = np.ones(self._sizes.sum(), np.int32)
         self._after_one = np.repeat(self._bases, self._sizes)
-        self._after_two = np.zeros(len(lanes) << _PAIR_BITS, np.uint16)
+        self._after_two = np.repeat(self._bases, 1 << _PAIR_BITS)
         self._hits, self._hit_totals = np.empty((2, *symbols.shape), bool), np.zeros((2, len(lanes)), np.int64)
         # For each symbol: the start and the width of its interval, and the start of what last followed it.
         self._entries = np.zeros((len(self._counts), 4), np.int32)
@@ -76,19 +76,18 @@ class _Model:
 
     def parts(self, stretch: range) -> Iterator[slice]:
         """A stretch in parts of bounded size."""
-        size = max(128, _SYMBOLS_AT_ONCE // len(self._sizes))
+        size = max(256, _SYMBOLS_AT_ONCE // len(self._sizes))
         return (slice(first, min(first + size, stretch.stop)) for first in stretch[::size])
 
-    def _pair_slots(self, steps: slice | int) -> np.ndarray:
-        pair = (self._before_last[steps] * _GOLDEN + self._last[steps]) * _GOLDEN >> 16 - _PAIR_BITS
-        return self._pair_bases + pair
+    def _pairs(self, steps: slice | int) -> np.ndarray:
+        return (self._before_last[steps] * _GOLDEN + self._last[steps]) * _GOLDEN >> 16 - _PAIR_BITS
 
     def learn(self, stretch: range) -> None:
         """Take in the symbols and hits of a finished stretch, and set the distribution for the next."""
         for steps in self.parts(stretch):
             slots = np.add(self._last[steps.start : steps.stop + 1].T, self._bases[:, None], order="C")
             self._after_one[slots[:, :-1].ravel()] = followers = slots[:, 1:].ravel()
-            self._after_two[self._pair_slots(steps).ravel()] = self._symbols[steps].ravel()
+            self._after_two[np.add(self._pairs(steps).T, self._pair_bases[:, None], order="C").ravel()] = followers
             np.add.at(self._counts, followers, np.int32(1))
             one_hit, two_hit = self._hits[:, steps]
             self._hit_totals += np.sum([one_hit & ~two_hit, two_hit], axis=1, dtype=np.int16)
@@ -102,7 +101,7 @@ class _Model:
         self._entries[:, 1] = widths = self._counts.view(np.uint32) * np.repeat(self._unit, self._sizes)
         starts = np.cumsum(widths, dtype=np.uint32) - widths
         self._entries[:, 0] = starts = starts - np.repeat(starts[self._bases], self._sizes)
-        self._entries[:, 2] = starts[self._after_one]
+        self._entries[:, 2], self._starts_after_two = starts[self._after_one], starts.view(np.int32)[self._after_two]
 
     def entries_before(self, steps: slice | int) -> np.ndarray:
         """The entries of the symbols that precede these steps."""
@@ -110,8 +109,7 @@ class _Model:
 
     def predict(self, steps: slice | int, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The prediction for steps of the present stretch, given the entries of the symbols `before` them."""
-        two = self._bases + self._after_two[self._pair_slots(steps)]
-        return before[..., 2].copy(), self._entries[:, 0][two]
+        return before[..., 2].copy(), self._starts_after_two[self._pair_bases + self._pairs(steps)]
 
     def interval(self, steps: slice | int, entries: np.ndarray, prediction: tuple) -> tuple[np.ndarray, np.ndarray]:
         """The start and width on the probability scale of the symbols with these entries."""

@@ -26,9 +26,9 @@ from tillstream.llm.library_encoder import library_encoder
 from tillstream.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
 from tillstream.llm.vocabulary import read_definition
 
-FRAME_IDS = 64 * BLOCK_IDS
-# So many blocks are coded in step. More of them cost less time per id, and more memory.
-_LANES = 1792
+FRAME_IDS = 32 * BLOCK_IDS
+# So many blocks are handled in step. More cost less time per id, and more memory.
+_CODING_LANES, _DECODING_LANES = 1024, 1536
 _FRAME = "offset bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
 
 
@@ -45,7 +45,7 @@ def _frames(batches: Iterator[pa.RecordBatch], encoder: Callable, end_id: int) -
 
 def _code_frames(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     offset = 0
-    for some in packed(frames, lambda frame: len(frame["ids"].flatten()) + BLOCK_IDS, _LANES * BLOCK_IDS):
+    for some in packed(frames, lambda frame: len(frame["ids"].flatten()) + BLOCK_IDS, _CODING_LANES * BLOCK_IDS):
         streams = [frame["ids"].flatten().to_numpy() for frame in some]
         blocks = [np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS)) for ids in streams]
         coded = pa.array(encode_blocks(list(itertools.chain.from_iterable(blocks))), pa.binary())
@@ -64,7 +64,7 @@ def _code_frames(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _decode_frames(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     frames = (frame for batch in batches for frame in batch.to_struct_array())
-    for some in packed(frames, lambda frame: len(frame["blocks"]), _LANES):
+    for some in packed(frames, lambda frame: len(frame["blocks"]), _DECODING_LANES):
         blocks = iter(decode_blocks([block for frame in some for block in frame["blocks"].as_py()]))
         for frame in some:
             ids = np.concatenate(list(itertools.islice(blocks, len(frame["blocks"])))).view(np.int32)

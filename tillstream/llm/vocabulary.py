@@ -29,6 +29,8 @@ def read_definition(path: str) -> str:
 
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a JSON text, for whole texts: it neither truncates nor pads."""
+    # A task has one core. The library's own threads would only wait on each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
