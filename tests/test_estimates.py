@@ -75,7 +75,7 @@ def test_the_filter_stays_small_and_right_as_the_shop_outgrows_it(spark, store):
         (row,) = audiences.count_new_devices(store, launches, [f"2025-03-0{day}"]).collect()
         assert 0.99 * (total - known) <= row.new_devices <= total - known
         known = total
-    assert store.partitions(audiences.SEEN_FILTER) == {"2025-03-03", "2025-03-04"}
+    assert store.partitions(audiences.SEEN_FILTER) == {"2025-03-02", "2025-03-03", "2025-03-04"}
     assert store.size(audiences.SEEN_FILTER) < 2.5 * known
 
 

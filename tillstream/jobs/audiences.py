@@ -18,7 +18,7 @@ NEW_DEVICES = Table(
 )
 CHANNEL_SKETCHES = Table("channel_sketches", text("log_date", "ch") | {"sketch": "binary"}, **_BY_DAY)
 AUDIENCE_SKETCHES = Table("audience_sketches", text("log_date") | {"sketch": "binary"}, **_BY_DAY)
-# The filter of all devices seen `through` a day.
+# The layers of the filter, each as it was after the days `through` one. A run writes only the layer that it fills.
 SEEN_FILTER = Table(
     "seen_filter",
     {"through": "string", "layer": "int", "blocks": "bigint", "block": "bigint", "bits": "binary"},
@@ -58,21 +58,23 @@ def count_new_devices(store: Store, launches: DataFrame, days: Collection[str] |
     from all launches.
     """
     stored = store.partitions(SEEN_FILTER)
-    base = sorted(through for through in stored if days and through < min(days))[-1:]
-    if days and len(stored) > 1 and not base:
+    earlier = [through for through in stored if days and through < min(days)]
+    if days and len(stored) > len(earlier) + 1:
         raise ValueError(f"the filter has moved on from {min(days)}; rebuild it")
     launches = launches.where(F.col("log_date").isin(*days) if days else F.isnotnull("log_date"))
     device_days = unknown = materialize(launches.select(*DEVICE_DAY).distinct())
 
-    blocks = store.read(SEEN_FILTER, base).drop("through")
-    fills = blocks.groupBy("layer", "blocks").agg(F.sum(F.bitmap_count("bits"))).collect()
-    set_bits = {seen_filter.Layer(number, size): count for number, size, count in fills}
-    for layer in set_bits:
-        unknown = materialize(seen_filter.unknown_to(unknown, blocks, layer))
+    blocks, written, set_bits = store.read(SEEN_FILTER, earlier), {}, {}
+    fills = blocks.groupBy("through", "layer", "blocks").agg(F.sum(F.bitmap_count("bits")))
+    for through, number, size, count in sorted(fills.collect()):
+        layer = seen_filter.Layer(number, size)
+        written[layer], set_bits[layer] = through, count
+    for layer, through in written.items():
+        unknown = materialize(seen_filter.unknown_to(unknown, blocks.where(F.col("through") == through), layer))
     newcomers, last_day = unknown.agg(F.count_distinct("mid"), F.max("log_date")).first()
-    new, blocks = seen_filter.add_days(unknown, blocks, seen_filter.layer_with_room(set_bits, newcomers))
+    new, grown = seen_filter.add_days(unknown, blocks.drop("through"), seen_filter.layer_with_room(set_bits, newcomers))
 
     through = max(days) if days else last_day
-    store.reload(SEEN_FILTER, blocks.withColumn("through", F.lit(through)), stored - set(base) | {through})
+    store.reload(SEEN_FILTER, grown.withColumn("through", F.lit(through)), stored - {*written.values()} | {through})
     devices = device_days.groupBy("log_date").agg(F.count("*").alias("devices"))
     return devices.join(new.groupBy("log_date").agg(F.count("*").alias("new_devices")), "log_date", "left").fillna(0)

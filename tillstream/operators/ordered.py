@@ -82,6 +82,6 @@ def first_ranks(rows: DataFrame, keys: Sequence[str], order: Order, depths: Data
     shallow, any_deep = depths.agg(F.zeroifnull(F.max(F.when(~is_deep, F.col("depth")))), F.bool_or(is_deep)).first()
     if not any_deep:
         return top_rows(rows, keys, order, shallow)
-    deep = depths.where(is_deep).select(*keys).distinct()
-    sorted_in_full = rank_within(lookup(rows, deep, keys, "left_semi"), keys, order)
-    return top_rows(lookup(rows, deep, keys, "left_anti"), keys, order, shallow).unionByName(sorted_in_full)
+    deep = depths.where(is_deep).groupBy(*keys).agg(F.max("depth").alias("_depth"))
+    in_full = rank_within(lookup(rows, deep, keys, "inner"), keys, order).where("rank <= _depth").drop("_depth")
+    return top_rows(lookup(rows, deep, keys, "left_anti"), keys, order, shallow).unionByName(in_full)

@@ -71,7 +71,7 @@ def unknown_to(devices: DataFrame, blocks: DataFrame, layer: Layer) -> DataFrame
 def add_days(device_days: DataFrame, blocks: DataFrame, layer: Layer) -> tuple[DataFrame, DataFrame]:
     """Add distinct (`log_date`, `mid`) rows to a layer, day by day.
 
-    Returns the rows that the days before theirs prove new, and the blocks of the whole filter afterwards.
+    Returns the rows that the days before theirs prove new, and the layer's blocks afterwards.
     """
     placed = _placed(device_days, layer)
     daily = (
@@ -82,4 +82,5 @@ def add_days(device_days: DataFrame, blocks: DataFrame, layer: Layer) -> tuple[D
     earlier_days = Window.partitionBy(*_PLACE).orderBy("log_date").rowsBetween(Window.unboundedPreceding, -1)
     before = daily.withColumn("bits", F.bitmap_or_agg("bits").over(earlier_days))
     new = lookup(placed, before, [*_PLACE, "log_date"]).where(_lacks_a_bit()).select(device_days.columns)
-    return new, blocks.unionByName(daily.drop("log_date")).groupBy(*_PLACE).agg(F.bitmap_or_agg("bits").alias("bits"))
+    versions = blocks.where(F.col("layer") == layer.number).unionByName(daily.drop("log_date"))
+    return new, versions.groupBy(*_PLACE).agg(F.bitmap_or_agg("bits").alias("bits"))
