@@ -30,7 +30,7 @@ from tillstream.llm.steps import settle, with_fields
 from tillstream.operators.keyed import lookup, top_rows
 
 UNDETERMINED = "und"
-MAX_MODEL_BYTES = 512 << 20
+MAX_MODEL_BYTES = 128 << 20
 # Texts are parsed in stretches of so many bytes, all in step. Each stretch starts a phrase, in every language.
 STRETCH_BYTES = 256
 

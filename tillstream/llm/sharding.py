@@ -95,8 +95,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `size` (UTF-8 bytes of the text plus 1), its `shard` and its gapless `slot` there, from 0.
 
-    Both ends of a shard lie within `tolerance` times the mean shard of their ideal place, unless one row is in
-    the way. Equal texts stay together unless that would break the tolerance. The rows come back sorted.
+    Both ends of a shard lie within `tolerance` times the mean shard of their ideal place, unless one row or its
+    repeats are in the way. Equal texts stay together unless that would break the tolerance.
 
     A null text has size 1, and a null id is an id like any other. Repeated rows are all kept, in neighbouring
     slots. With few rows some shards stay empty. Columns of the added names are replaced.

@@ -2,6 +2,7 @@
 
 import functools
 import tempfile
+import threading
 import zipfile
 from pathlib import Path
 
@@ -10,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import configured
+from tillstream.sources.files import Folder
 from tillstream.sources.scratch import materialize, scratch_folder
 
 # Files per split of the input, for a table about as large as that and for one of a few numbers per document.
 WIDE, NARROW = 2, 1 / 8
 
+_SHIPPING = threading.Lock()
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -62,8 +65,8 @@ class WorkingTables:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        parent, _, own = self._folder.rpartition("/")
+        Folder(self._spark, parent).remove(own)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -86,9 +89,14 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
-@functools.cache
 def ship_library(context: SparkContext) -> None:
     """Send this library's code to the executors, once per application, so that it need not be installed there."""
+    with _SHIPPING:
+        _add_archive(context)
+
+
+@functools.cache
+def _add_archive(context: SparkContext) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return
