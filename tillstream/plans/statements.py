@@ -22,7 +22,7 @@ def _file_beside(query: Callable) -> Traversable:
 
 def has_statement(query: Callable) -> bool:
     """Whether SQL lies beside a query function. Estimates, models and free-form JSON have none."""
-    return _file_beside(query).is_file()
+    return "." in query.__module__ and _file_beside(query).is_file()
 
 
 def statement(query: Callable) -> str:
