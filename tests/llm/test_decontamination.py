@@ -50,6 +50,13 @@ def test_copies_with_the_most_edits_reach_the_target_recall_and_no_match_is_fals
     assert found <= expected and len(found) >= 0.98 * len(expected) and len(expected) < 600
 
 
+def test_a_very_long_item_is_found_though_its_whole_start_is_rewritten():
+    words = made_up_words(6400)
+    search = searcher(EditIndex([(1, " ".join(words))], Matching()))
+    texts = [" ".join(["rewritten"] * lost + words[lost:]) for lost in (1280, 1281)]
+    assert search(pa.array(texts)).to_pylist() == [[{"item_id": 1, "distance": 1280}], []]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_items_are_found_anywhere_whatever_their_case_and_spacing(spark, block_bytes):
     first, second, han = prose(30, 1), prose(12, 2), "下列哪一个数字是最小的质数"

@@ -23,6 +23,7 @@ from tillstream.llm.chunks import ChunkEncoder
 # Each Han character, and each run of other letters, marks and digits.
 _WORD = regex.compile(r"\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", regex.V1)
 _UNKNOWN, _PAST_END = 0, 1
+_PIECE_WORDS = 64
 _SAMPLED_STEPS = 3
 _SIGNATURES_PER_WALK = 8
 _TRIALS = 2000
@@ -132,17 +133,19 @@ def _enough_walks(size: int, length: int, matching: Matching) -> _Walks:
 
 
 class _SizeClass:
-    """Items of about one length, and the sorted signatures of their first `size` words."""
+    """Numbered pieces of about one length, and the sorted signatures of their first `size` words."""
 
-    def __init__(self, size: int, items: dict[int, list[int]], matching: Matching):
-        longest = max(map(len, items.values()))
+    def __init__(self, size: int, pieces: dict[int, list[int]], matching: Matching):
+        longest = max(map(len, pieces.values()))
         self.size, self._walks = size, _enough_walks(size, longest, matching)
         # An edit spoils at most two pairs of neighbouring words.
         self.min_known_pairs = size - 1 - 2 * matching.max_edits(longest)
-        windows = np.array([words[:size] for words in items.values()])
-        signatures = np.hstack([found for _, found in self._walks.each_lot(windows, np.arange(len(items)))])
+        windows = np.array([words[:size] for words in pieces.values()])
+        signatures = np.hstack([found for _, found in self._walks.each_lot(windows, np.arange(len(pieces)))])
         order = np.argsort(signatures, axis=None)
-        self._signatures, self._items = signatures.ravel()[order], np.array(list(items), np.int32)[order % len(items)]
+        self._signatures, self._pieces = signatures.ravel()[order], np.array(
+            list(pieces), np.int32
+        )[order % len(pieces)]
         # Most signatures of texts are those of no item, which one look into this table shows.
         self._taken = np.zeros(8 << len(order).bit_length(), bool)
         self._taken[self._slots(self._signatures)] = True
@@ -151,7 +154,7 @@ class _SizeClass:
         return signatures.view(np.int64) & len(self._taken) - 1
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of item and window start, for the windows at `starts` that share a signature with an item."""
+        """Rows of piece and window start, for the windows at `starts` that share a signature with a piece."""
         for lot, signatures in self._walks.each_lot(np.lib.stride_tricks.sliding_window_view(words, self.size), starts):
             hits = np.flatnonzero(self._taken[self._slots(signatures)])
             firsts, lasts = (
@@ -159,15 +162,21 @@ class _SizeClass:
             )
             counts = lasts - firsts
             entries = np.arange(counts.sum()) + np.repeat(firsts - offsets_of(counts)[:-1], counts)
-            yield np.stack((self._items[entries], np.repeat(lot[hits % len(lot)], counts)))
+            yield np.stack((self._pieces[entries], np.repeat(lot[hits % len(lot)], counts)))
 
 
 def _window_size(words: int) -> int:
-    """The length cut down to three binary digits, so that items of about one length share their windows."""
+    """The length cut down to three binary digits, so that pieces of about one length share their windows."""
     unit = 1 << max(0, words.bit_length() - 3)
     return words // unit * unit
 
 
+def _piece_bounds(words: int) -> Iterator[tuple[int, int]]:
+    """An item as one piece, or as several if it is long. One of them has no more than its share of the edits."""
+    count = max(1, words // _PIECE_WORDS)
+    return itertools.pairwise(words * piece // count for piece in range(count + 1))
+
+
 class EditIndex:
     """The signatures of some benchmark items, given as pairs of id and text."""
 
@@ -177,10 +186,13 @@ class EditIndex:
         self._ids = [item_id for item_id, _ in worded]
         self._items = [[self._codes.setdefault(word, len(self._codes) + 2) for word in words] for _, words in worded]
         self._known_pairs = np.zeros(32 << sum(map(len, self._items)).bit_length(), bool)
-        by_size = defaultdict(dict)
+        by_size, pieces = defaultdict(dict), []
         for number, words in enumerate(self._items):
-            by_size[_window_size(len(words))][number] = words
             self._known_pairs[self._pair_slots(np.array(words, np.uint32))] = True
+            for first, last in _piece_bounds(len(words)):
+                by_size[_window_size(last - first)][len(pieces)] = words[first:last]
+                pieces.append((number, first))
+        self._item_of, self._offset_of = np.array(pieces, np.int64).reshape(-1, 2).T
         self._classes = [_SizeClass(size, members, matching) for size, members in sorted(by_size.items())]
 
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
@@ -192,23 +204,25 @@ class EditIndex:
         return pa.array([[code(word, _UNKNOWN) for word in normal_words(text)] for text in values_of(chunks)], ID_LISTS)
 
     def _candidates(self, words: np.ndarray) -> np.ndarray:
-        """Sorted rows of item and window start. A window with too few of the items' word pairs is not embedded."""
+        """Distinct rows of piece and window start. A window with too few of the items' word pairs is not embedded."""
         found = [np.empty((2, 0), np.int64)]
         words = np.pad(words, (0, max((members.size for members in self._classes), default=1)))
         known = np.append(np.int32(0), np.cumsum(self._known_pairs.take(self._pair_slots(words)), dtype=np.int32))
         for members in self._classes:
             pairs = known[members.size - 1 :] - known[: 1 - members.size]
             found += members.candidates(words, np.flatnonzero(pairs >= members.min_known_pairs))
-        items, starts = np.concatenate(found, axis=1)
-        return np.divmod(np.unique(items * len(words) + starts), len(words))
+        pieces, starts = np.concatenate(found, axis=1)
+        return np.divmod(np.unique(pieces * len(words) + starts), len(words))
 
     def matches(self, texts: pa.ListArray) -> pa.Array:
         """For each text, given as word codes, the items in it with their least distance."""
         words, offsets = texts.flatten().to_numpy().view(np.uint32), texts.offsets.to_numpy()
-        items, starts = self._candidates(words)
+        pieces, starts = self._candidates(words)
         owners = np.minimum(np.searchsorted(offsets, starts, "right") - 1, len(texts) - 1)
-        # Neighbouring windows of one item are verified as one stretch.
-        heads = np.flatnonzero(run_starts(items) | run_starts(owners) | (np.diff(starts, prepend=0) > 32))
+        places = np.stack((starts - self._offset_of[pieces], owners, self._item_of[pieces]))
+        starts, owners, items = places[:, np.lexsort(places)]
+        # Neighbouring places of one item are verified as one stretch.
+        heads = np.flatnonzero(run_starts(items) | run_starts(owners) | (np.diff(starts, prepend=0) > _PIECE_WORDS))
         stretches = zip(owners[heads], items[heads], starts[heads], np.maximum.reduceat(starts, heads))
         found = [{} for _ in range(len(texts))]
         for owner, number, first, last in stretches:
