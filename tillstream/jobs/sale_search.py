@@ -20,7 +20,7 @@ from tillstream.operators.sales import age_shares, enrich_sales, gender_shares,
 from tillstream.operators.search import by_relevance, postings, term_statistics, terms_facet
 from tillstream.schemas import SALE, ddl, text
 from tillstream.sources.history import History
-from tillstream.sources.merging import among_keys
+from tillstream.sources.merging import read_matching
 from tillstream.sources.scratch import materialize
 from tillstream.sources.store import INCREMENT, Store, Table
 from tillstream.tables import SALES
@@ -122,8 +122,9 @@ def stored_index(store: Store, requests: DataFrame, days: Collection[str]) -> Sa
     indexed = set(map(tuple, store.read(INDEXED_FOLDERS, days).collect()))
     if stale := sorted({day for day, _ in indexed ^ _sale_folders(store.folders(SALES, days))}):
         raise ValueError(f"the sales of {', '.join(stale)} have not been indexed since they were last written")
-    wanted = among_keys(_tokens_asked(requests), "token")
-    return SaleIndex(store.read(SALES, days), *[store.read(table, days, where=wanted) for table in (POSTINGS, TERMS)])
+    wanted = _tokens_asked(requests).select("token")
+    posted, terms = (read_matching(store, table, wanted, days) for table in (POSTINGS, TERMS))
+    return SaleIndex(store.read(SALES, days), posted, terms)
 
 
 def scanned_index(sales: DataFrame, requests: DataFrame) -> SaleIndex:

@@ -1,5 +1,7 @@
 """From JSON messages to typed records, and what makes a record unusable."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,20 @@ from tillstream.functions.people import mask_phone
 from tillstream.schemas import DELIVERY, TOPIC_RECORDS, Schema
 
 
-def read_json(rows: DataFrame, column: str, fields: Schema) -> DataFrame:
-    """Add `record`, the declared fields of a JSON column; null if the text is not one standard object."""
-    text = F.col(column)
+@functools.cache
+def _json_columns(column: str, *declared: tuple[str, str]) -> tuple[Column, Column]:
+    text, fields = F.col(column), dict(declared)
     readings = F.struct(parse_object(text, fields).alias("parsed"), parse_spellings(text, fields).alias("spellings"))
     exact = F.when(F.isnull("_json.spellings"), F.col("_json.parsed")).otherwise(
         as_written("_json.parsed", "_json.spellings", fields)
     )
-    record = F.when(is_readable(text, F.col("_json.parsed")), exact)
-    return rows.withColumn("_json", once(readings)).withColumn("record", once(record)).drop("_json")
+    return once(readings), once(F.when(is_readable(text, F.col("_json.parsed")), exact))
+
+
+def read_json(rows: DataFrame, column: str, fields: Schema) -> DataFrame:
+    """Add `record`, the declared fields of a JSON column; null if the text is not one standard object."""
+    readings, record = _json_columns(column, *fields.items())
+    return rows.withColumn("_json", readings).withColumn("record", record).drop("_json")
 
 
 def record_fields(fields: Schema) -> dict[str, Column]:
@@ -45,18 +52,25 @@ def defect(topic: str) -> Column:
     return reason
 
 
+@functools.cache
+def _decoding(*topics: str) -> tuple[Schema, dict[str, Column], Column]:
+    """The fields of some topics, their columns and the reason for a reject. Built once, as every batch needs them."""
+    fields = {name: kind for topic in topics for name, kind in TOPIC_RECORDS[topic].items()}
+    reason = F.when(~F.col("topic").isin(*topics), "unknown_topic").when(F.isnull("record"), "unreadable")
+    for topic in topics:
+        reason = reason.when(F.col("topic") == topic, defect(topic))
+    return fields, record_fields(fields), reason
+
+
 def decode(messages: DataFrame, *topics: str, refusal: Column | None = None) -> DataFrame:
     """Add the declared fields of these topics to messages, and a `reason` to the unusable ones.
 
     `refusal` gives a job's own reason for not using a sound message.
     """
-    fields = {name: kind for topic in topics for name, kind in TOPIC_RECORDS[topic].items()}
-    reason = F.when(~F.col("topic").isin(*topics), "unknown_topic").when(F.isnull("record"), "unreadable")
-    for topic in topics:
-        reason = reason.when(F.col("topic") == topic, defect(topic))
+    fields, columns, reason = _decoding(*topics)
     return (
         read_json(messages, "payload", fields)
-        .withColumns(record_fields(fields))
+        .withColumns(columns)
         .withColumn("reason", reason if refusal is None else F.coalesce(reason, refusal))
         .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
         .drop("record")

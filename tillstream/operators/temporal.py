@@ -6,7 +6,7 @@ its rows are reduced to one per instant before they are sorted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import floor_div
@@ -54,22 +54,15 @@ def best_within(
     the two slots answer all their intervals with one running maximum in each direction.
     """
     width = 2 * reach
-    roles = F.array(
-        F.struct(F.lit("head").alias("_role"), F.col(time).alias("_at")),
-        F.struct(F.lit("tail").alias("_role"), (F.col(time) + width).alias("_at")),
-        F.struct(F.lit("ask").alias("_role"), (F.col(time) + reach).alias("_at")),
-    )
-    overlaid = (
-        _timeline(rows, offers, keys, time, value)
-        .select("*", F.inline(roles))
-        .where(f"if(_role = 'ask', _asked, `{value}` IS NOT NULL)")
-        .withColumns({"_slot": floor_div("_at", width), "_phase": F.pmod("_at", F.lit(width))})
-    )
-    slot = Window.partitionBy(*keys, "_slot")
-    in_head = F.max(F.when(F.col("_role") == "head", F.col(value))).over(slot.orderBy("_phase"))
-    in_tail = F.max(F.when(F.col("_role") == "tail", F.col(value))).over(slot.orderBy(F.desc("_phase")))
-    answers = overlaid.withColumn(value, F.greatest(in_head, in_tail)).where("_role = 'ask'")
-    return lookup(rows, answers.select(*keys, time, value), [*keys, time])
+    timeline = _timeline(rows, offers, keys, time, value)
+    roles = f"stack(3, 'head', `{time}`, 'tail', `{time}` + {width}, 'ask', `{time}` + {reach}) AS (_role, _at)"
+    overlaid = timeline.selectExpr("*", roles).where(f"if(_role = 'ask', _asked, `{value}` IS NOT NULL)")
+    overlaid = overlaid.selectExpr("*", f"_at - pmod(_at, {width}) AS _slot", f"pmod(_at, {width}) AS _phase")
+    by_phase = f"PARTITION BY {', '.join(keys)}, _slot ORDER BY _phase"
+    in_head = f"max(if(_role = 'head', `{value}`, NULL)) OVER ({by_phase})"
+    in_tail = f"max(if(_role = 'tail', `{value}`, NULL)) OVER ({by_phase} DESC)"
+    answers = overlaid.selectExpr(*keys, time, "_role", f"greatest({in_head}, {in_tail}) AS `{value}`")
+    return lookup(rows, answers.where("_role = 'ask'").drop("_role"), [*keys, time])
 
 
 def any_within(

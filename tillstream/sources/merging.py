@@ -1,9 +1,10 @@
 """Reading just the part of a stored table that new rows touch, and working out what to write back."""
 
 import heapq
+from collections.abc import Collection
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import calendar_hour, local_days
@@ -52,33 +53,35 @@ def _literal(key: str | int) -> str:
     return f"'{key}'" if key.replace("_", "").isalnum() else f"CAST(X'{key.encode().hex()}' AS STRING)"
 
 
-def among_keys(rows: DataFrame, column: str) -> Column:
-    """A condition for a scan that at least the values of a text or integer column meet.
+def read_matching(store: Store, table: Table, wanted: DataFrame, partitions: Collection | None = None) -> DataFrame:
+    """The stored rows of some partitions that agree with a row of `wanted`.
 
-    It lists them, so that Parquet skips every file and page without one. Too many are given as their range.
+    The values of its first text or integer column outside the partitioning, by which the table should be sorted,
+    are handed to the scan. Parquet then skips every file and page without one, so the rows read follow `wanted`
+    and not the table. Too many values are given as their range, and joined.
     """
-    found = [key for (key,) in rows.select(column).distinct().take(MAX_PUSHED_KEYS + 1)]
+    column = next(name for name in wanted.columns if name not in table.partition_by)
+    found = [key for (key,) in wanted.select(column).distinct().take(MAX_PUSHED_KEYS + 1)]
     if len(found) > MAX_PUSHED_KEYS:
-        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-        return F.col(column).between(F.lit(lowest), F.lit(highest)) | F.isnull(column)
+        lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
+        return store.read(table, partitions, wanted, F.col(column).between(lowest, highest) | F.isnull(column))
     keys = [_literal(key) for key in found if key is not None]
     lists = [f"`{column}` IN ({', '.join(keys[at : at + KEYS_PER_LIST])})" for at in range(0, len(keys), KEYS_PER_LIST)]
-    return F.expr(" OR ".join([*lists, f"`{column}` IS NULL" if None in found else "false"]))
+    listed = F.expr(" OR ".join([*lists, f"`{column}` IS NULL" if None in found else "false"]))
+    return store.read(table, partitions, wanted if len(wanted.columns) > 1 else None, listed)
 
 
 def stored_matches(store: Store, table: Table, rows: DataFrame, *columns: str) -> DataFrame:
     """The stored rows that agree with any of `rows` in `columns`, which default to the table's key.
 
-    If the partition column is among them, only its folders are opened. The first other column, by which the
-    table should be sorted, is handed to the scan, so the rows read follow `rows` and not the table.
+    If the partition column is among them, only its folders are opened.
     """
     if store.is_new(table):
         return store.read(table)
     wanted, partitions = rows.select(*columns or table.key), None
     if table.partition_by and table.partition_by[0] in wanted.columns:
         partitions = [value for (value,) in wanted.select(table.partition_by[0]).distinct().collect()]
-    searched = next(name for name in wanted.columns if name not in table.partition_by)
-    return store.read(table, partitions, matching=wanted, where=among_keys(wanted, searched))
+    return read_matching(store, table, wanted, partitions)
 
 
 def stored_versions(store: Store, table: Table, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillstream.operators.records import usable
 from tillstream.operators.temporal import best_so_far
 from tillstream.schemas import text
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.merging import among_keys
+from tillstream.sources.merging import read_matching
 from tillstream.sources.store import Store, Table
 from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 
@@ -45,8 +45,7 @@ def _overtaking_orders(store: Store, versions: DataFrame) -> DataFrame:
     if since is None or store.is_new(ORDER_BUYERS):
         return store.read(ORDER_BUYERS, [])
     days = [stored for stored in store.partitions(ORDER_BUYERS) if stored >= day]
-    wanted = among_keys(versions, "user_id") & (F.col("batch_start") >= since)
-    return store.read(ORDER_BUYERS, days, matching=versions.select("user_id"), where=wanted)
+    return read_matching(store, ORDER_BUYERS, versions.select("user_id"), days).where(F.col("batch_start") >= since)
 
 
 def _look_up_buyers(batch: MicroBatch, rows: DataFrame) -> None:

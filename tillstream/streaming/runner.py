@@ -33,6 +33,8 @@ BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # What a batch caches is gone too soon to be worth compressing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A batch's plans are small and their filters explicit, so inferring more of them only costs planning time.
+    "spark.sql.constraintPropagation.enabled": "false",
     # Parquet would reduce a longer list of keys to its range.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
 }

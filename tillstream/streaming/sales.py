@@ -56,16 +56,17 @@ def upsert_sales(batch: MicroBatch, pairs: DataFrame, users: Store) -> DataFrame
 
 def keep_sales(batch: MicroBatch, decoded: DataFrame, users: Store, limit: int = WAIT_LIMIT) -> DataFrame:
     """Pair the orders and lines among a batch's decoded messages, also with waiting ones; return the pairs."""
-    store = batch.store
-    orders = _dated(accepted(decoded, "order")).select(*WAITING_ORDERS.schema)
-    lines = _dated(accepted(decoded, "order_line")).select(*WAITING_LINES.schema)
-    batch.write(WAITING_ORDERS, orders)
-    batch.write(WAITING_LINES, lines)
+    store, orders, lines = batch.store, accepted(decoded, "order"), accepted(decoded, "order_line")
+    batch.start(lambda: store.write(WAITING_ORDERS, _dated(accepted(decoded, "order"))))
+    batch.start(lambda: store.write(WAITING_LINES, _dated(accepted(decoded, "order_line"))))
     if not store.is_new(WAITING_ORDERS):
         spans = time_spans(decoded.select(F.unix_millis("arrived_at").alias("arrival")), "arrival", margin=limit)
-        early_orders = read_time_spans(store, WAITING_ORDERS, "arrival", spans, lines.selectExpr("order_id AS id"))
-        early_lines = read_time_spans(store, WAITING_LINES, "arrival", spans, orders.selectExpr("id AS order_id"))
-        orders, lines = orders.unionByName(early_orders), lines.unionByName(early_lines)
+
+        def with_waiting(rows: DataFrame, table: Table, partners: DataFrame) -> DataFrame:
+            return rows.unionByName(read_time_spans(store, table, "arrival", spans, partners), allowMissingColumns=True)
+
+        all_orders = batch.start(with_waiting, orders, WAITING_ORDERS, lines.selectExpr("order_id AS id"))
+        lines, orders = with_waiting(lines, WAITING_LINES, orders.selectExpr("id AS order_id")), all_orders.result()
     return upsert_sales(batch, join_orders_lines(orders, lines, limit), users)
 
 

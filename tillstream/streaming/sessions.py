@@ -17,7 +17,7 @@ from tillstream.operators.sessions import (
 )
 from tillstream.schemas import text
 from tillstream.sources.inputs import stream_files
-from tillstream.sources.merging import among_keys, replacing
+from tillstream.sources.merging import read_matching, replacing
 from tillstream.sources.store import Store, Table
 from tillstream.streaming.runner import MicroBatch, start_job
 
@@ -43,7 +43,7 @@ def _stored_since(store: Store, table: Table, rows: DataFrame, margin: int) -> D
     if earliest is None:
         return store.read(table, [])
     days = [day for day in store.partitions(table) if int(day) >= (earliest - margin) // DAY]
-    return store.read(table, days, matching=rows.select("mid"), where=among_keys(rows, "mid"))
+    return read_matching(store, table, rows.select("mid"), days)
 
 
 def start_session_job(

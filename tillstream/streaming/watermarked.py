@@ -181,7 +181,12 @@ def start_watermarked_dau_job(
 
 
 def start_watermarked_sale_job(
-    spark: SparkSession, source: str, target: str, interval_s: float | None = 5, lateness: str = "10 minutes"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    interval_s: float | None = 5,
+    lateness: str = "10 minutes",
+    salts: int = 4,
 ) -> StreamingQuery:
     """Keep the sale table, with waiting orders and lines held in the state store instead of in tables."""
     topics = ("order", "order_line")
@@ -192,7 +197,7 @@ def start_watermarked_sale_job(
         upsert_sales(batch, pairs, batch.store)
 
     messages = read_topics(spark, source, *topics)
-    pairs = sale_pairs_stream(*(accepted(decode(messages, topic), topic) for topic in topics), lateness)
+    pairs = sale_pairs_stream(*(accepted(decode(messages, topic), topic) for topic in topics), lateness, salts=salts)
     return _start("watermarked_sales", messages, pairs, process, target, interval_s)
 
 
