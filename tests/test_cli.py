@@ -7,8 +7,11 @@ import pytest
 from tests.support import rows_of
 from tillstream.cli import COMMANDS, main
 from tillstream.operators.activity import count_devices, first_launches
-from tillstream.plans.catalog import all_queries, all_tables
+from tillstream.plans.catalog import all_queries, all_tables, tables_in
+from tillstream.session import configured
 from tillstream.sources.history import History
+from tillstream.sources.inputs import BATCH_BYTES_SETTING
+from tillstream.sources.store import Store
 
 DAY = "2025-03-09"
 
@@ -53,13 +56,11 @@ def test_backfilled_sales_can_be_repaired_searched_and_exported(spark, odd_data,
     assert list(tmp_path.glob(f"target/sale_export/*/index_name=sale_detail_{DAY}/*.json"))
 
 
-def test_backfilled_alerts_can_be_charted(run, tmp_path):
+def test_backfilled_alerts_can_be_charted(run):
     for _ in range(2):
         run("backfill-alerts --data {data} --target {target}")
     assert json.loads(run("alert-items --target {target} --date {day}"))[0]["rank"] == 1
-    assert run("superseded alerts --target {target}").split() == sorted(
-        map(str, tmp_path.glob("target/alerts/*0-load/alert_date=*"))
-    ) != []
+    assert len(run("superseded alerts --target {target}").splitlines()) == 1
 
 
 def test_sketches_grow_day_by_day(spark, odd_data, run):
@@ -71,6 +72,23 @@ def test_sketches_grow_day_by_day(spark, odd_data, run):
         assert counted + added == [row.asDict() for row in exact]
 
 
+def test_an_ordered_capture_closes_days_and_its_tables_can_be_compacted(spark, run, tmp_path):
+    source = run("order-capture --source {data}/topic_messages.parquet --target {out}").strip()
+    with configured(spark, {BATCH_BYTES_SETTING: "1"}):
+        run("stream day-close --target {target} --catch-up --set delay=3600000 --source " + source)
+    store = Store(spark, str(tmp_path / "target"))
+    before = {table.name: rows_of(store.read(table)) for table in tables_in(store)}
+    run("compact --target {target}")
+    assert {table.name: rows_of(store.read(table)) for table in tables_in(store)} == before
+    assert run("superseded reports/day_close --target {target}") and len(before) > 10
+
+
+def test_erasing_lists_the_folders_that_are_left_to_remove(run):
+    run("chain changes --source {data}/change_entries.parquet --target {target} --catch-up")
+    folders = run("erase-accounts --data {data} --target {target}").split()
+    assert {folder.split("/")[-2] for folder in folders} == {"users", "orders", "sales"}
+
+
 def test_stored_documents_can_be_searched(run):
     run("load-documents --data {data} --target {target}")
     run("stream documents --source {data}/doc_actions.parquet --target {target} --catch-up")

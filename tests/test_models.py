@@ -228,3 +228,12 @@ def test_the_busiest_minute_counts_all_accounts_of_a_device(spark):
     burst = spark.range(40).selectExpr("'m' AS mid", "string(id) AS uid", "id AS ts", "'coupon' AS evid")
     (day,) = device_day_signals(burst.limit(0), burst).collect()
     assert (day.busiest_minute, day.accounts, day.events) == (40, 40, 40)
+
+
+def test_settings_are_compared_without_the_held_out_week(spark):
+    def sold(user, product, day):
+        return {"user_id": user, "sku_id": product, "dt": f"2025-03-{day}"}
+
+    sales = [sold("a", "1", "03"), sold("b", "2", "03"), sold("a", "2", "20"), sold("b", "1", "25")]
+    settings = recommendations.Settings(passes=1)
+    assert recommendations.compare_settings(frame(spark, SALE, sales), HOLDOUT_START, [settings]) == {settings: 1}

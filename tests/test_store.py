@@ -1,5 +1,6 @@
 """Stored tables: upserts, repeated writes, reloads, compaction and scratch space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -56,7 +57,7 @@ def test_a_reload_replaces_its_days_even_by_nothing(store, items):
     store.reload(LOG, items(("d", "mon", 1), ("ignored", "wed", 1)), ["mon", "tue"])
     assert rows_of(store.read(LOG)) == [("c", "wed", 1), ("d", "mon", 1)]
     assert rows_of(store.reload(LOG, items(("e", "fri", 1)))) == [("e", "fri", 1)]
-    assert [Path(folder).is_dir() for folder in store.superseded(LOG)] == [True] * 4
+    assert [Path(folder).is_dir() for folder in store.superseded(LOG)] == [True, True]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(store, items):
@@ -89,6 +90,9 @@ def test_a_compacted_reload_still_replaces_older_rows(store, items):
     store.compact(LOG)
     assert len(store.folders(LOG)) == 2 and rows_of(store.read(LOG)) == before
     assert {row[:2] for row in before} == {("new", "mon"), ("old", "tue")}
+    for folder in store.superseded(LOG):
+        shutil.rmtree(folder)
+        assert rows_of(store.read(LOG)) == before
 
 
 @pytest.mark.parametrize("table", [LOG, Table("flat", LOG.schema)], ids=["by day", "flat"])
@@ -111,12 +115,13 @@ def test_a_job_may_write_and_repeat_a_batch_during_compaction(spark, store, item
     assert rows_of(store.read(table), "at") == [(0,), (1,), (2,), (3,)] and len(store.folders(table)) == 3
 
 
-def test_a_read_lists_the_table_twice_however_many_writes_it_has(store, items, monkeypatch):
+def test_one_pattern_lists_all_writes_and_each_only_once(store, items, monkeypatch):
     for number in range(4):
         store.write(LOG, items(("a", "mon", number)))
     patterns, glob = [], Folder.glob
     monkeypatch.setattr(Folder, "glob", lambda folder, pattern: patterns.append(pattern) or glob(folder, pattern))
     assert store.read(LOG, ["mon"]).count() == 4 and len(patterns) == 2
+    assert store.read(LOG, ["mon"]).count() == 4 and patterns[2:] == ["*"]
 
 
 @pytest.mark.parametrize("limit", [3, 100])

@@ -7,6 +7,8 @@ writes and a writer may stop at any point. A table with a key is upserted into b
 keep the winning row of each key. One job writes a table at a time; only compaction may run beside it.
 """
 
+import functools
+import os.path
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
@@ -146,12 +148,9 @@ class Store:
     def compact(self, table: Table) -> None:
         """Rewrite each partition that several writes have touched, so that readers open one folder for it.
 
-        The result sorts right after the last write that it holds, so a job may go on writing meanwhile. A
-        streaming job's latest write is left out, as its batch may still be repeated.
+        The result sorts right after the last write that it holds, so a job may go on writing meanwhile.
         """
-        increments = self._list(table)
-        if increments and _label(increments[-1]).startswith(BATCH_LABEL):
-            increments.pop()
+        increments = _final(self._list(table))
         scattered = {name: paths for name, paths in self._paths(table, increments).items() if len(paths) > 1}
         if scattered:
             rows, order = self._rows(table, scattered), table.sort_by or table.key
@@ -159,11 +158,15 @@ class Store:
             self._folder(table).rename(self._draft(table, rows, scattered), f"{increments[-1]}.compacted")
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that new readers no longer open, for the owner's clean-up."""
-        folder, increments = self._folder(table), self._list(table)
-        used = {path for paths in self._paths(table, increments).values() for path in paths}
-        held = folder.glob(f"{INCREMENT}*/{table.partition_by[0]}=*") if table.partition_by else zip(increments)
-        return sorted({"/".join((folder.path, *parts)) for parts in held if parts[0] <= increments[-1]} - used)
+        """The folders that new readers no longer open, for the owner to remove in this order."""
+        root, increments = self._folder(table).path, self._list(table)
+        views = (self._paths(table, increments), self._paths(table, _final(increments)))
+        used, unused = {path for view in views for paths in view.values() for path in paths}, []
+        for increment, names in self._contents(table, increments[:-1]).items():
+            whole = f"{root}/{increment}"
+            parts = {f"{whole}/{name}" for name in names if not name.startswith(_REPLACES)}
+            unused += sorted(parts - used) if used & {whole, *parts} else [whole]
+        return unused
 
     def rewrite(self, table: Table, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace a whole table by `rows` if they pass `check` as written, and remove this object's older writes.
@@ -180,9 +183,10 @@ class Store:
 
     def size(self, table: Table) -> int:
         """The bytes in the files that readers open."""
-        folders = self.folders(table)
-        files = folders and self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        return files.agg(F.zeroifnull(F.sum("length"))).first()[0] if folders else 0
+        if not (folders := self.folders(table)):
+            return 0
+        files = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.zeroifnull(F.sum("length"))).first()[0]
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.path}/{table.name}")
@@ -199,25 +203,30 @@ class Store:
     def _readable(self, table: Table) -> list[str]:
         return list(takewhile(lambda name: _label(name) != self.label, self._known(table)))
 
+    def _contents(self, table: Table, increments: list[str]) -> dict[str, set[str]]:
+        """The partitions that each increment holds and replaces. One pattern finds all that are not yet known."""
+        known = _contents_of(f"{self.path}/{table.name}")
+        if found := {increment: set() for increment in increments if increment not in known}:
+            names = ",".join([f"{_REPLACES}*", *(f"{column}=*" for column in table.partition_by[:1])])
+            for increment, name in self._folder(table).glob(f"{os.path.commonprefix(list(found))}*/{{{names}}}"):
+                found.get(increment, set()).add(name)
+            known |= found
+        return {increment: known[increment] for increment in increments}
+
     def _paths(self, table: Table, increments: list[str], partitions: Collection | None = None) -> dict[str, list[str]]:
-        """For each wanted partition, its folders since it was last replaced. One pattern finds them all."""
-        folder, entries = self._folder(table), defaultdict(set)
+        """For each wanted partition, its folders since it was last replaced."""
         wanted = None if partitions is None else set(map(table.partition_folder, partitions))
-        if increments and wanted != set():
-            names = ",".join([f"{_REPLACES}*", *(f"{column}=*" for column in table.partition_by[:1])])
-            for increment, name in folder.glob(f"{INCREMENT}*/{{{names}}}"):
-                entries[increment].add(name)
-        paths = defaultdict(list)
-        for increment in increments:
-            replaced = {name for name in entries[increment] if name.startswith(_REPLACES)}
+        root, paths = f"{self.path}/{table.name}", defaultdict(list)
+        for increment, names in self._contents(table, increments).items():
+            replaced = {name for name in names if name.startswith(_REPLACES)}
             if _REPLACES + _WHOLE_TABLE in replaced:
                 paths.clear()
             for name in replaced:
                 paths.pop(name.removeprefix(_REPLACES), None)
-            for name in entries[increment] - replaced:
-                paths[name].append(f"{folder.path}/{increment}/{name}")
+            for name in names - replaced:
+                paths[name].append(f"{root}/{increment}/{name}")
             if not table.partition_by:
-                paths[_WHOLE_TABLE].append(f"{folder.path}/{increment}")
+                paths[_WHOLE_TABLE].append(f"{root}/{increment}")
         return {name: found for name, found in paths.items() if wanted is None or name in wanted}
 
     def _rows(
@@ -263,7 +272,7 @@ class Store:
     def _publish(self, table: Table, draft: str) -> None:
         """Make a draft the table's next increment."""
         numbers = [int(name.removeprefix(INCREMENT).partition("-")[0]) for name in self._list(table)]
-        name = f"{INCREMENT}{max(numbers, default=-1) + 1:010d}-{self.label or 'load'}"
+        name = f"{INCREMENT}{max(numbers, default=-1) + 1:010d}-{self.label or f'load.{uuid.uuid4().hex[:8]}'}"
         self._folder(table).rename(draft, name)
         self._written[table.name].append(name)
 
@@ -276,6 +285,17 @@ def _label(increment: str) -> str:
     return increment.partition("-")[2]
 
 
+def _final(increments: list[str]) -> list[str]:
+    """The increments without a streaming job's latest write, whose batch may still be repeated."""
+    return increments[:-1] if increments and _label(increments[-1]).startswith(BATCH_LABEL) else increments
+
+
+@functools.lru_cache(256)
+def _contents_of(table_folder: str) -> dict[str, set[str]]:
+    """What this process has seen in a table's increments. They never change, and no two have the same name."""
+    return {}
+
+
 def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
     """Gather small partitions into few files, and split a hot one over many tasks."""
     return rows.hint("rebalance", *table.partition_by)
