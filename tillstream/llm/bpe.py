@@ -36,7 +36,6 @@ from tillstream.llm.vocabulary import READING, read_definition
 
 # The words of the byte-level pre-tokenizer.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_WORD_END = ""
 _TRIE_BYTES = 1 << 17
 
 
@@ -57,6 +56,27 @@ def _byte_level_settings(definition: str) -> dict:
     return settings
 
 
+def _trie_of(words: Iterable[str]) -> dict:
+    """Distinct words as nested dicts by byte. A branch with one word is that word, and "" leads to one that ends."""
+    root: dict = {}
+    for word in words:
+        node, depth = root, 0
+        while (below := node.setdefault(word[depth : depth + 1], word)) != word:
+            if isinstance(below, str):
+                below = node[word[depth]] = {below[depth + 1 : depth + 2]: below}
+            node, depth = below, depth + 1
+    return root
+
+
+def _ids_along(path: list[tuple]) -> list[int]:
+    """The encoding that the last tokens of a path's nodes spell, followed back from its end."""
+    ids, start = [], len(path) - 1
+    while start:
+        token, start, _ = path[start]
+        ids.append(token)
+    return ids[::-1]
+
+
 class TrieEncoder:
     """The merges of a vocabulary. Words and tokens are strings with one character per byte."""
 
@@ -97,35 +117,28 @@ class TrieEncoder:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each word, from one depth-first walk over their trie."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for byte in word:
-                node = node.setdefault(byte, {})
-            node[_WORD_END] = word
-
+        tokens, beginnings, may_follow = self._tokens, self._beginnings, self._may_follow
         # For each node on the path: its last token, the depth at which that starts, and its longest ending
         # with which some token begins.
         path, encoded = [(None, 0, "")], {}
-        pending = [(1, *branch) for branch in trie.items()]
+        pending = [(0, *branch) for branch in _trie_of(words).items()]
         while pending:
-            depth, byte, node = pending.pop()
-            del path[depth:]
-            ending = path[-1][2] + byte
-            while ending not in self._beginnings:
-                ending = ending[1:]
-            for start in range(depth - len(ending), depth):
-                token = self._tokens.get(ending[start - depth :])
-                if token is not None and (not start or self._may_follow(path[start][0], token)):
-                    break
-            path.append((token, start, ending))
-            if word := node.pop(_WORD_END, None):
-                ids = [token]
-                while start:
-                    token, start, _ = path[start]
-                    ids.append(token)
-                encoded[word] = ids[::-1]
-            pending += [(depth + 1, *branch) for branch in node.items()]
+            parent, edge, below = pending.pop()
+            del path[parent + 1 :]
+            is_leaf, ending = isinstance(below, str), path[-1][2]
+            for depth, byte in enumerate(below[parent:] if is_leaf else edge, parent + 1):
+                ending += byte
+                while ending not in beginnings:
+                    ending = ending[1:]
+                for start in range(depth - len(ending), depth):
+                    token = tokens.get(ending[start - depth :])
+                    if token is not None and (not start or may_follow(path[start][0], token)):
+                        break
+                path.append((token, start, ending))
+            if is_leaf:
+                encoded[below] = _ids_along(path)
+            else:
+                pending += [(parent + 1, *branch) for branch in below.items()]
         return encoded
 
     def _words(self, chunk: str) -> Iterator[str | tuple[int]]:
@@ -148,7 +161,8 @@ class TrieEncoder:
         return pa.array([[token for word in words for token in encoded.get(word, word)] for words in split], ID_LISTS)
 
 
-def _text_encoder(definition: str) -> ChunkEncoder:
+def text_encoder(definition: str) -> ChunkEncoder:
+    """A function from texts to their ids, for the tokenizer of a JSON text."""
     return ChunkEncoder(TrieEncoder(definition).encode_chunks)
 
 
@@ -162,11 +176,11 @@ class ByteDecoder:
             if number not in tokens:
                 tokens[number] = token.translate(READING).encode("latin-1")
         self._unknown = max(tokens) + 1
-        self._tokens = pa.array([tokens.get(number, b"") for number in range(self._unknown + 1)], pa.binary())
+        self.token_bytes = pa.array([tokens.get(number, b"") for number in range(self._unknown + 1)], pa.binary())
 
     def __call__(self, lists: pa.ListArray) -> pa.Array:
         ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), self._unknown)
-        data, offsets = bytes_of(self._tokens.take(ids))
+        data, offsets = bytes_of(self.token_bytes.take(ids))
         bounds = offsets[offsets_of(lists.value_lengths().fill_null(0))].tolist()
         return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())
 
@@ -180,7 +194,7 @@ def bpe_ids(text: Column | str, tokenizer_file: str) -> Column:
     """The token ids of a text; none for null. Strings of added tokens in the text become those tokens."""
     definition = read_definition(tokenizer_file)
     _byte_level_settings(definition)
-    encoder = per_worker(_text_encoder, definition)
+    encoder = per_worker(text_encoder, definition)
     return text_function(lambda texts: encoder()(texts), "array<int>", CHUNK_SLICE_BYTES)(text)
 
 
@@ -208,7 +222,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_col: str = "tex
     """`encode_texts` and then `decode_texts`, in one Python worker per task instead of two."""
     definition = read_definition(tokenizer_file)
     _byte_level_settings(definition)
-    encoder, decoder = per_worker(_text_encoder, definition), per_worker(ByteDecoder, definition)
+    encoder, decoder = per_worker(text_encoder, definition), per_worker(ByteDecoder, definition)
 
     def both(texts: pa.Array) -> pa.Array:
         return struct_of(token_ids=(ids := encoder()(texts)), decoded_text=decoder()(ids))

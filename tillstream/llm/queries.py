@@ -69,9 +69,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
-    tokenizer = tokenizer_path(BYTE_BPE)
-    coded = bpe.decode_texts(bpe.encode_texts(read_corpus(spark, data_dir), tokenizer), tokenizer)
-    return coded.selectExpr(
+    return bpe.encode_and_decode(read_corpus(spark, data_dir), tokenizer_path(BYTE_BPE)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
