@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.steps import WorkingTables, spare_name
 
-# A pass sends the driver at most so many counts, or 16 for each range if that is more.
+# A pass collects at most so many counts, or 16 for each range if that is more.
 MAX_PROBES = 1 << 14
 _KEY_DIGITS = 32
 

@@ -1,7 +1,6 @@
 """What the corpus operators share on the Spark side: working tables, working names and text digests."""
 
 import functools
-import tempfile
 import threading
 import zipfile
 from pathlib import Path
@@ -100,7 +99,9 @@ def _add_archive(context: SparkContext) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return
-    archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())) / f"{package.name}-code.zip"
+    # Spark serves the archive from its own folder; no executor opens this path.
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-code.zip")
+    archive.parent.mkdir(exist_ok=True)
     with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
         for source in sorted(package.rglob("*.py")):
             files.write(source, source.relative_to(package.parent))
