@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, far from the shop's, shows any result that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        # Thousands of small plans each run once, so the JVM's optimising compiler would not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)

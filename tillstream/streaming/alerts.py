@@ -44,11 +44,11 @@ WALL_CLOCK_ALERTS = Table(
 )
 
 
-def keep_alerts(batch: MicroBatch, decoded: DataFrame, rule: CouponRule = DEFAULT_RULE) -> None:
+def keep_alerts(batch: MicroBatch, decoded: DataFrame, rule: CouponRule = DEFAULT_RULE, stage: str = "written") -> None:
     """Decide anew the blocks of windows that the events among a batch's decoded messages fall in.
 
     The decision needs only the stored masks of those devices and blocks. Stored events are read just around the
-    windows that alert, to describe them.
+    windows that alert, to describe them. The batch's report counts the alerts as `stage`.
     """
     store, span, events = batch.store, rule.windows.block_span, accepted(decoded, "event")
     batch.write(SEEN_EVENTS, events.withColumn("day", local_day("ts")))
@@ -63,8 +63,8 @@ def keep_alerts(batch: MicroBatch, decoded: DataFrame, rule: CouponRule = DEFAUL
         stored = read_time_spans(store, ALERTS, "ts", spans).withColumn("block", floor_div("ts", span))
         outdated = lookup(stored, touched, touched.columns, "left_semi")
 
-    windows = batch.keep(throttle_alerts(alerting_windows(masks, rule)), written=EVERY_ROW, alerts=EVERY_ROW)
-    if batch.counts["alerts"] and not store.is_new(SEEN_EVENTS):
+    windows = batch.keep(throttle_alerts(alerting_windows(masks, rule)), **{stage: EVERY_ROW})
+    if batch.counts[stage] and not store.is_new(SEEN_EVENTS):
         spans = time_spans(windows, "window_end", margin=rule.windows.length)
         earlier = read_time_spans(store, SEEN_EVENTS, "ts", spans, windows.select("mid"))
         events = events.unionByName(earlier, allowMissingColumns=True)

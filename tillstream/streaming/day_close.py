@@ -88,7 +88,7 @@ def start_day_close_job(
         decoded = batch.decode(messages.where(F.col("topic").isin(*TOPICS)), *TOPICS, refusal=refusal)
 
         batch.start(keep_first_launches, batch, decoded)
-        batch.start(keep_alerts, batch, decoded)
+        batch.start(keep_alerts, batch, decoded, DEFAULT_RULE, "alerts")
         counts = decoded.where(f"reason IS NULL OR reason = '{DAY_CLOSED}'").groupBy(_message_day().alias("day"))
         counts = counts.agg(F.expr("count_if(reason IS NULL) AS accepted"), F.count("reason").alias("late"))
         batch.start(batch.accumulate, DAY_MESSAGES, counts)
