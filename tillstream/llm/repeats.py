@@ -3,7 +3,8 @@
 A *window* is a string of `min_bytes` bytes. Its *anchor* is its substring of a fixed length with the lowest
 hash, so equal windows have equal anchors. Consecutive windows with one anchor make a *passage*.
 
-1. Texts are cut into passages. A passage whose anchor occurs once in the corpus cannot hold a repeat.
+1. Equal texts repeat each other whole, and go on as one. Texts are cut into passages, and a passage whose anchor
+   occurs nowhere else cannot hold a further repeat.
 2. The others are dealt to shards by anchor, and each shard's suffix array and common prefixes find its repeats.
 3. A frequent anchor is dealt to many shards. These pass on their distinct windows as sorted runs, which are
    merged by binary search to find the repeats across shards.
@@ -186,10 +187,10 @@ def _merge_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[p
 
 def _wanted_passages(tables: WorkingTables, cut: DataFrame, lot_size: int) -> tuple[DataFrame, int]:
     """For each text the passages that may hold a repeat, each with its lot; and how many windows are spread."""
-    passages = cut.selectExpr("text_id", "copies", "inline(passages)")
+    passages = cut.selectExpr("text_id", "inline(passages)")
     anchors = tables.write(
         passages.groupBy("anchor")
-        .agg(F.count("*").alias("passages"), F.expr("bool_or(recurs OR copies > 1) AS recurs"))
+        .agg(F.count("*").alias("passages"), F.bool_or("recurs").alias("recurs"))
         .where("passages > 1 OR recurs")
         .selectExpr("anchor", f"ceil(passages / {lot_size}) AS lots")
     )
@@ -211,8 +212,8 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, lot_size: int) -> DataFram
     with WorkingTables(texts) as tables:
         cut_passages = text_function(functools.partial(_cut_passages, min_bytes=min_bytes), _PASSAGES)
         cut = tables.write(
-            texts.select("digest", cut_passages("text").alias("passages"))
-            .groupBy("digest")
+            texts.select("digest", F.octet_length("text").alias("size"), cut_passages("text").alias("passages"))
+            .groupBy("digest", "size")
             .agg(F.first("passages").alias("passages"), F.count("*").alias("copies"))
             .withColumn("text_id", F.monotonically_increasing_id())
         )
@@ -238,6 +239,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, lot_size: int) -> DataFram
         )
         return settle(
             across.union(findings.where("text_id IS NOT NULL").select(across.columns))
+            .union(cut.where("copies > 1").selectExpr("text_id", "0", "size"))
             .groupBy("text_id")
             .agg(F.expr("flatten(collect_list(array(start, stop))) AS spans"))
             .join(cut, "text_id")

@@ -29,7 +29,8 @@ def sort_suffixes(data: bytes, depth: int) -> np.ndarray:
     places, reached = np.arange(size), _FIRST_DEPTH
     keys = (words_at(data) >> np.uint64(64 - 8 * reached)).view(np.int64) << _BITS | places
     while len(places):
-        keys.sort()
+        # After the first pass the groups are in order already, which a merge sort makes use of.
+        keys.sort(kind="stable" if reached > _FIRST_DEPTH else "quicksort")
         order[places] = suffixes = keys & MAX_SHARD_BYTES
         if reached >= depth:
             break
