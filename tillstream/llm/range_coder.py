@@ -32,8 +32,6 @@ _LOW_BITS = 30
 # The contexts of order 2 are hashed to so many bits, with 2**16 over the golden ratio.
 _PAIR_BITS = 9
 _GOLDEN = 40503
-# Symbol 0 of every lane stands for "no prediction", and pads a block that is shorter than the others.
-_NONE = 0
 # So many symbols are modelled at once, and in the encoder so many lanes, to stay within the processor's cache.
 _SYMBOLS_AT_ONCE, _LANES_AT_ONCE = 1 << 15, 64
 
@@ -57,6 +55,7 @@ class _Model:
     Order 0 gives each symbol an interval of the probability scale, and orders 1 and 2 each widen the interval of
     the symbol that they predict by their weight. A *prediction* is where those two intervals start in order 0.
 
+    A symbol is the place of an id in its block's alphabet, from 1. Symbol 0 stands for no history and no prediction.
     `symbols` has a row per step and a column per lane, after two rows of no history. The decoder fills it step
     by step; the encoder knows it all, and so can ask for many steps of a stretch at once.
     """
