@@ -24,6 +24,7 @@ from tillstream.llm.batches import lists_of, map_batches, offsets_of, packed, sl
 from tillstream.llm.chunks import CHUNK_SLICE_BYTES, per_worker
 from tillstream.llm.library_encoder import library_encoder
 from tillstream.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from tillstream.llm.steps import settle
 from tillstream.llm.vocabulary import read_definition
 
 FRAME_IDS = 32 * BLOCK_IDS
@@ -112,6 +113,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
         .agg(F.expr("max(offset + aggregate(lengths, 0L, (total, n) -> total + n)) AS n_ids"))
         .select("part", F.zeroifnull(F.sum("n_ids").over(earlier_files)).alias("earlier"))
     )
-    placed = frames.join(files, "part").selectExpr("earlier + offset AS start", "doc_ids", "lengths", "blocks")
+    # Once written, Spark knows that these rows are few, and need not shuffle the frames to meet them.
+    placed = frames.join(settle(files), "part").selectExpr("earlier + offset AS start", "doc_ids", "lengths", "blocks")
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
     return map_batches(placed, functools.partial(_decode_frames, with_ids=with_ids), schema)
