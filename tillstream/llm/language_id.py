@@ -35,6 +35,7 @@ MAX_MODEL_BYTES = 128 << 20
 STRETCH_BYTES = 256
 
 _EXCERPT_CHARS = 128
+_MIN_TEXTS = 64
 _LANES = 1 << 13
 _SPACE = ord(" ")
 _LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256))
@@ -158,8 +159,8 @@ def learn_languages(
     """Build each label's automaton from a sample of at most `reference_chars` characters of its texts.
 
     The sample is distinct excerpts of many texts, chosen by hash, so neither the order of rows nor repeated
-    rows change it. Rows with a null label or without a letter teach nothing. The model comes to the driver to
-    be broadcast, after a check that it is below `MAX_MODEL_BYTES`.
+    rows change it. Rows with a null label or without a letter teach nothing. The model is collected and
+    broadcast after a check that it is below `MAX_MODEL_BYTES`.
     """
     excerpts = -(-reference_chars // _EXCERPT_CHARS)
     texts = (
@@ -167,10 +168,11 @@ def learn_languages(
         .where(F.isnotnull("name") & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64("text"))
     )
-    drawn = top_rows(texts.select("name", "draw").distinct(), ["name"], ["draw"], excerpts)
-    limits = settle(drawn.groupBy("name").agg(F.max("draw").alias("limit")))
+    # About as many distinct texts of a language are drawn as it has excerpts, and all if it has few.
+    stride = F.expr(f"greatest(count(DISTINCT draw) div {max(excerpts, _MIN_TEXTS)}, 1) AS stride")
+    strides = settle(texts.groupBy("name").agg(stride))
     pieces = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_EXCERPT_CHARS - 1}}}"), 0)
-    sample = lookup(texts, limits, ["name"], "inner").where("draw <= limit")
+    sample = lookup(texts, strides, ["name"], "inner").where("draw % stride = 0")
     sample = sample.select("name", F.explode(pieces).alias("text"))
     sample = top_rows(sample.distinct(), ["name"], [F.xxhash64("text"), "text"], excerpts)
     ordered = sample.repartition("name").sortWithinPartitions("name", "rank").select("name", "text")
