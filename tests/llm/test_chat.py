@@ -2,7 +2,6 @@
 
 import hashlib
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +21,11 @@ def chat():
     return ChatFormat(read_definition(tokenizer_path(BYTE_BPE)))
 
 
+def encoded(chat, turns, train_on_end=False):
+    rendered = chat.render(turns, True, ["assistant"], train_on_end)
+    return rendered.text, *next(chat.encode([rendered]))
+
+
 def digests(turns):
     learned = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -35,15 +39,16 @@ def digests(turns):
     turns=st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | tricky_text, tricky_text), min_size=1, max_size=5)
 )
 def test_no_text_forges_a_turn_or_shifts_the_mask(chat, turns):
-    formatted, ids, mask = chat.encode(turns, True, ["assistant"], False)
-    assert chat.decode(np.array(ids)) == formatted and parse_turns(formatted) == turns
+    formatted, ids, mask = encoded(chat, turns)
+    assert chat.decode(ids) == formatted and parse_turns(formatted) == turns
+    assert ids.tolist() == chat.tokenizer.encode(formatted).ids
     assert sum(token >= chat.tokenizer.token_to_id("<|endoftext|>") for token in ids) == 1 + 3 * len(turns)
-    assert chat.loss_texts(np.array(ids), mask) == [text for role, text in turns if role == "assistant" and text]
+    assert chat.loss_texts(ids, mask) == [text for role, text in turns if role == "assistant" and text]
 
 
 def test_the_end_mark_can_be_learned_too(chat):
-    _, ids, mask = chat.encode([("user", "hi"), ("assistant", "hello"), ("assistant", "")], True, ["assistant"], True)
-    assert chat.loss_texts(np.array(ids), mask) == ["hello</s>", "</s>"]
+    _, ids, mask = encoded(chat, [("user", "hi"), ("assistant", "hello"), ("assistant", "")], train_on_end=True)
+    assert chat.loss_texts(ids, mask) == ["hello</s>", "</s>"]
 
 
 def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
@@ -67,7 +72,7 @@ def test_the_pieces_of_a_long_conversation_are_its_whole_encoding(spark, chat):
     rows = spark.createDataFrame([(5, turn, *said) for turn, said in enumerate(turns, 20)], SCHEMA)
     formatted = format_conversations(rows, tokenizer_path(BYTE_BPE), part_turns=16, piece_chars=300)
     pieces = formatted.orderBy("part", "piece").collect()
-    _, ids, mask = chat.encode(turns, True, ["assistant"], False)
+    _, ids, mask = encoded(chat, turns)
     assert len(pieces) > 20
     assert [pair for piece in pieces for pair in zip(piece.token_ids, piece.loss_mask)] == list(zip(ids, mask))
     assert tuple(conversation_digests(formatted, tokenizer_path(BYTE_BPE)).first())[1:5] == digests(turns)

@@ -1,4 +1,4 @@
-"""Formatting conversations for training, with loss masks aligned by character offsets.
+"""Formatting conversations for training, with loss masks aligned by offsets.
 
 A conversation is rendered as one text and encoded once. The turns' spans and the tokens' spans are both sorted,
 so a binary search finds the tokens of each turn. A turn looks like this, and the first follows `<s>`:
@@ -9,20 +9,24 @@ The four marks are special tokens. Inside roles and texts, a backslash is double
 character of every special token's string, so that no text can forge a turn and each can be restored.
 """
 
+import functools
 import itertools
 import re
 from collections.abc import Iterator, Sequence
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import SLICE_BYTES, map_rows, packed
-from tillstream.llm.chunks import per_worker
+from tillstream.llm.batches import SLICE_BYTES, map_rows, offsets_of, packed, values_of
+from tillstream.llm.bpe import ByteDecoder, text_encoder
+from tillstream.llm.chunks import ChunkEncoder, per_worker
+from tillstream.llm.steps import settle
 from tillstream.llm.vocabulary import load_tokenizer, read_definition
-from tillstream.operators.keyed import with_totals
+from tillstream.operators.keyed import lookup
 
 BEGIN, ROLE_START, ROLE_END, TURN_END = "<s>", "[INST]", "[/INST]", "</s>"
 
@@ -32,6 +36,7 @@ _PIECES = pa.schema(
         "conv_id": pa.int64(),
         "part": pa.int64(),
         "piece": pa.int32(),
+        "whole": pa.bool_(),
         "n_turns": pa.int64(),
         "formatted": pa.string(),
         "token_ids": pa.list_(pa.int32()),
@@ -51,8 +56,15 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
+class Rendered(NamedTuple):
+    """The text of some turns, and the ranges of its UTF-8 bytes that the loss covers."""
+
+    text: str
+    spans: list[tuple[int, int]]
+
+
 class ChatFormat:
-    """The template with a tokenizer, to which its marks are added as special tokens."""
+    """The template with a byte-level BPE tokenizer, to which its marks are added as special tokens."""
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
@@ -60,34 +72,45 @@ class ChatFormat:
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
         first_characters = [f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in special]
         self._control = re.compile("|".join([r"\\", *first_characters]))
+        self._token_bytes = ByteDecoder(self.tokenizer.to_str()).token_bytes.to_numpy(zero_copy_only=False)
+        self._token_sizes = np.array(list(map(len, self._token_bytes)))
+
+    @functools.cached_property
+    def _encoder(self) -> ChunkEncoder:
+        return text_encoder(self.tokenizer.to_str())
 
     def escape(self, text: str) -> str:
         """A text in which no special token's string occurs."""
         return self._control.sub(r"\g<0>\\", text)
 
-    def encode(self, turns: Sequence[tuple[str, str]], opens: bool, loss_roles: Sequence[str], train_on_end: bool):
-        """The rendered turns, their token ids, and whether the loss covers each token."""
+    def render(
+        self, turns: Sequence[tuple[str, str]], opens: bool, loss_roles: Sequence[str], train_on_end: bool
+    ) -> Rendered:
+        """Pairs of role and text in the template; with `opens`, as the start of a conversation."""
         pieces, spans = [BEGIN] * opens, []
         length = sum(map(len, pieces))
         for role, text in turns:
             head, body = ROLE_START + self.escape(role) + ROLE_END, self.escape(text) + TURN_END
-            start, length = length + len(head), length + len(head) + len(body)
+            start = length + len(head.encode())
+            length = start + len(body.encode())
             pieces += head, body
             if role in loss_roles:
                 spans.append((start, length if train_on_end else length - len(TURN_END)))
-        encoding = self.tokenizer.encode(formatted := "".join(pieces), add_special_tokens=False)
-
-        offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64)
-        token_starts, token_ends = offsets[::2], offsets[1::2]
-        starts, ends = np.reshape(spans, (-1, 2)).T
-        mask = np.zeros(len(token_starts), bool)
-        for first, last in zip(np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends)):
-            mask[first:last] = True
-        return formatted, encoding.ids, mask
+        return Rendered("".join(pieces), spans)
+
+    def encode(self, conversations: Sequence[Rendered]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The token ids of each rendered text, and whether each token overlaps one of its spans."""
+        encoded = self._encoder(pa.array([text for text, _ in conversations]))
+        for ids, (_, spans) in zip(values_of(encoded), conversations):
+            offsets, (starts, ends) = offsets_of(self._token_sizes[ids]), np.reshape(spans, (-1, 2)).T
+            mask = np.zeros(len(ids), bool)
+            for first, last in zip(np.searchsorted(offsets[1:], starts, "right"), np.searchsorted(offsets[:-1], ends)):
+                mask[first:last] = True
+            yield ids, mask
 
     def decode(self, ids: np.ndarray) -> str:
         """The rendered text of token ids."""
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._token_bytes[ids].tolist()).decode()
 
     def loss_texts(self, ids: np.ndarray, mask: np.ndarray) -> list[str]:
         """The unescaped text of each run of tokens under the loss."""
@@ -105,7 +128,7 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of (`conv_id`, `turn`, `role`, `text`) as `formatted`, `token_ids` and `loss_mask`.
 
-    The loss covers the texts of `loss_roles`, and with `train_on_end` their end marks. A conversation is one
+    The loss covers the texts of `loss_roles`, and with `train_on_end` their end marks. A conversation is one `whole`
     row, unless it is very long: each `part_turns` turn numbers are a `part`, which any task may take, and each
     `piece_chars` of a part are a `piece`. No token spans two turns, so the rows of a conversation, ordered by
     part and piece, are exactly its whole encoding.
@@ -115,12 +138,17 @@ def format_conversations(
     """
     chat = per_worker(ChatFormat, read_definition(tokenizer_file))
 
-    def render(ordered: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, part, opens), rows in itertools.groupby(ordered, itemgetter(0, 1, 2)):
-            said = (row[3:] for row in rows)
-            for piece, some in enumerate(packed(said, lambda turn: sum(map(len, turn)) + 1, piece_chars)):
-                encoded = chat().encode(some, opens and not piece, loss_roles, train_on_end)
-                yield conv_id, part, piece, len(some), *encoded
+    def pieces(ordered: Iterator[tuple]) -> Iterator[tuple[tuple, Rendered]]:
+        for (conv_id, part, first_part), rows in itertools.groupby(ordered, itemgetter(0, 1, 2)):
+            lots = packed((row[3:] for row in rows), lambda turn: sum(map(len, turn)) + 1, piece_chars)
+            for piece, (some, more) in enumerate(itertools.pairwise(itertools.chain(lots, [None]))):
+                opens, whole = not piece and first_part in (None, part), not (piece or more) and first_part is None
+                yield (conv_id, part, piece, whole, len(some)), chat().render(some, opens, loss_roles, train_on_end)
+
+    def encoded_pieces(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        for some in packed(pieces(ordered), lambda piece: len(piece[1].text), SLICE_BYTES):
+            for (place, rendered), encoded in zip(some, chat().encode([rendered for _, rendered in some])):
+                yield *place, rendered.text, *encoded
 
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
@@ -129,10 +157,11 @@ def format_conversations(
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
+    parts = rows.groupBy("conv_id").agg(F.min("part").alias("first_part"), F.max("part").alias("last_part"))
     ordered = (
-        with_totals(rows, ["conv_id"], F.min("part").alias("first_part"))
+        lookup(rows, settle(parts.where("first_part < last_part")), ["conv_id"])
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
-        .selectExpr("conv_id", "part", "part = first_part AS opens", "role", "text")
+        .select("conv_id", "part", "first_part", "role", "text")
     )
-    return map_rows(ordered, render, _PIECES, size=lambda row: len(row[4]))
+    return map_rows(ordered, encoded_pieces, _PIECES, size=lambda row: row[-2].nbytes)

@@ -45,17 +45,21 @@ def _digest(chat: ChatFormat, pieces: Iterable[tuple]) -> tuple:
 def conversation_digests(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
     """For each conversation, digests of its turns and of the text under its loss, from token ids and masks alone.
 
-    SHA-256 cannot be split, so the pieces of a conversation stream through one task, one at a time.
+    SHA-256 cannot be split, so the pieces of a very long conversation stream through one task, one at a time.
     """
     chat = per_worker(ChatFormat, read_definition(tokenizer_file))
 
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((conv_id, *_digest(chat(), pieces)) for conv_id, pieces in itertools.groupby(rows, itemgetter(0)))
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    return map_rows(ordered.select("conv_id", "token_ids", "loss_mask"), digests, _DIGESTS)
+    pieces = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    whole, long = (
+        map_rows(rows.select("conv_id", "token_ids", "loss_mask"), digests, _DIGESTS)
+        for rows in (formatted.where("whole"), pieces)
+    )
+    return whole.union(long)
 
 
 def audit_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Format conversations, write them to the shared folder, and return the digests of what is read back."""
-    return conversation_digests(settle(format_conversations(turns, tokenizer_file)), tokenizer_file)
+    """Format conversations, write their ids and masks to the shared folder, and digest what is read back."""
+    return conversation_digests(settle(format_conversations(turns, tokenizer_file).drop("formatted")), tokenizer_file)
