@@ -77,10 +77,11 @@ def test_account_versions_run_on_across_pieces(spark, odd_data):
 
 
 @pytest.mark.parametrize("reach", [1, 7, 40])
-def test_best_within(timed, reach):
+@pytest.mark.parametrize("pieces", [1, 5])
+def test_best_within(timed, reach, pieces):
     frames, offered = timed
     expected = {number: max(values, default=None) for number, values in offered(reach, reach).items()}
-    assert by_number(best_within(*frames, ["key"], "at", "value", reach), "value") == expected
+    assert by_number(best_within(*frames, ["key"], "at", "value", reach, pieces), "value") == expected
 
 
 @pytest.mark.parametrize("before, after", [(0, 9), (4, 4), (13, 0)])

@@ -57,8 +57,11 @@ def project_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(line_side(lines), order_side(orders), ["order_id"], "inner")
 
 
-def join_orders_lines(orders: DataFrame, lines: DataFrame, limit: int = WAIT_LIMIT) -> DataFrame:
-    """Each line message with the latest message of its order that arrived within `limit` of it."""
+def join_orders_lines(orders: DataFrame, lines: DataFrame, limit: int = WAIT_LIMIT, pieces: int = 1) -> DataFrame:
+    """Each line message with the latest message of its order that arrived within `limit` of it.
+
+    A burst of one order is spread over `pieces` tasks.
+    """
     side = order_side(orders)
     offers = side.select(
         "order_id",
@@ -67,7 +70,7 @@ def join_orders_lines(orders: DataFrame, lines: DataFrame, limit: int = WAIT_LIM
     )
     waiting = line_side(lines).withColumn("_arrival", F.unix_micros("line_arrived_at"))
     return (
-        best_within(waiting, offers, ["order_id"], "_arrival", "_order", limit * MICROS_PER_MILLI)
+        best_within(waiting, offers, ["order_id"], "_arrival", "_order", limit * MICROS_PER_MILLI, pieces)
         .where("_order IS NOT NULL")
         .select("*", "_order.*")
         .drop("_order", "_arrival")

@@ -44,25 +44,38 @@ def best_so_far(
     return lookup(rows, answers, [*keys, time])
 
 
+def _running_maxima(overlaid: DataFrame, keys: Sequence[str], value: str, piece_width: int | None) -> DataFrame:
+    """Add the best `_head` up to each asking row's phase in its slot, and the best `_tail` from there on."""
+    for role, sign in {"head": 1, "tail": -1}.items():
+        offered, phase = f"if(_role = '{role}', `{value}`, NULL)", f"{sign} * _phase"
+        if piece_width is None:
+            best = f"max({offered}) OVER (PARTITION BY {', '.join(keys)}, _slot ORDER BY {phase})"
+            overlaid = overlaid.selectExpr("*", f"{best} AS _{role}")
+        else:
+            cut = overlaid.withColumn(PIECE, F.expr(f"{phase} div {piece_width}"))
+            order = [F.expr(phase), F.expr("_role = 'ask'")]
+            overlaid = earlier_max(cut, [*keys, "_slot"], PIECE, order, F.expr(offered), f"_{role}")
+    return overlaid
+
+
 def best_within(
-    rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, value: str, reach: int
+    rows: DataFrame, offers: DataFrame, keys: Sequence[str], time: str, value: str, reach: int, pieces: int = 1
 ) -> DataFrame:
     """Interval join: add the largest `value` offered within `reach` either way, inclusive, or null.
 
     Time is cut into slots as wide as the interval, so an interval is the tail of one slot plus the
     head of the next, and both are cut at the same phase. Laid over each other and sorted by phase,
-    the two slots answer all their intervals with one running maximum in each direction.
+    the two slots answer all their intervals with one running maximum in each direction. Where one
+    slot of a key may be too much for a task, cut it into several `pieces`; the result is the same.
     """
     width = 2 * reach
     timeline = _timeline(rows, offers, keys, time, value)
     roles = f"stack(3, 'head', `{time}`, 'tail', `{time}` + {width}, 'ask', `{time}` + {reach}) AS (_role, _at)"
     overlaid = timeline.selectExpr("*", roles).where(f"if(_role = 'ask', _asked, `{value}` IS NOT NULL)")
     overlaid = overlaid.selectExpr("*", f"_at - pmod(_at, {width}) AS _slot", f"pmod(_at, {width}) AS _phase")
-    by_phase = f"PARTITION BY {', '.join(keys)}, _slot ORDER BY _phase"
-    in_head = f"max(if(_role = 'head', `{value}`, NULL)) OVER ({by_phase})"
-    in_tail = f"max(if(_role = 'tail', `{value}`, NULL)) OVER ({by_phase} DESC)"
-    answers = overlaid.selectExpr(*keys, time, "_role", f"greatest({in_head}, {in_tail}) AS `{value}`")
-    return lookup(rows, answers.where("_role = 'ask'").drop("_role"), [*keys, time])
+    answers = _running_maxima(overlaid, keys, value, None if pieces == 1 else width // pieces + 1)
+    answers = answers.where("_role = 'ask'").selectExpr(*keys, time, f"greatest(_head, _tail) AS `{value}`")
+    return lookup(rows, answers, [*keys, time])
 
 
 def any_within(

@@ -24,6 +24,8 @@ from tillstream.streaming.runner import EVERY_ROW, MicroBatch, start_job
 from tillstream.tables import SALES, USERS
 
 JOB, INTERVAL_S = "sales", 5
+# A batch with more messages is paired in pieces, in case many of them belong to one order.
+MESSAGES_PER_PIECE = 1_000_000
 
 
 def _by_arrival(name: str, schema: Schema, key: tuple[str, ...] = ()) -> Table:
@@ -67,7 +69,8 @@ def keep_sales(batch: MicroBatch, decoded: DataFrame, users: Store, limit: int =
 
         all_orders = batch.start(with_waiting, orders, WAITING_ORDERS, lines.selectExpr("order_id AS id"))
         lines, orders = with_waiting(lines, WAITING_LINES, orders.selectExpr("id AS order_id")), all_orders.result()
-    return upsert_sales(batch, join_orders_lines(orders, lines, limit), users)
+    pieces = 1 + batch.counts["parsed"] // MESSAGES_PER_PIECE
+    return upsert_sales(batch, join_orders_lines(orders, lines, limit, pieces), users)
 
 
 def start_sale_job(
