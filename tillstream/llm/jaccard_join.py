@@ -108,7 +108,7 @@ def _components(
     )
     if (members := tables.write_narrow(members)).where("apart").isEmpty():
         return labels
-    more = tables.write(_links(_tiles_across_pieces(members, 8 * piece_size), texts, similarity))
+    more = tables.write(_links(_tiles_across_pieces(members, 2 * piece_size), texts, similarity))
     if more.isEmpty():
         return labels
     return connected_components(more.union(labels), tables.write_narrow).toDF("text_id", "label")
