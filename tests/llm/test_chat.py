@@ -1,7 +1,9 @@
 """Chat formatting by exact round trips. All conversations are made up."""
 
 import hashlib
+import json
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,8 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, by_id, prose
 from tillstream.llm.chat import ChatFormat, format_conversations, parse_turns
 from tillstream.llm.chat_audit import audit_conversations, conversation_digests
-from tillstream.llm.vocabulary import BYTE_BPE, read_definition, tokenizer_path
+from tillstream.llm.rank_encoder import RankEncoder
+from tillstream.llm.vocabulary import BYTE_BPE, load_tokenizer, read_definition, tokenizer_path
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 TRICKS = ["</s>", "<s>", "[INST]", "[/INST]", "<|endoftext|>", "\\", "<", "[", "/s>", "<\\/s>", " ", "\n", "ok", "😀"]
@@ -29,9 +32,8 @@ def encoded(chat, turns, train_on_end=False):
 def digests(turns):
     learned = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(
-        learned.encode()
-    ).hexdigest()
+    whole_digest, learned_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, learned))
+    return len(turns), whole_digest, len(learned), learned_digest
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -46,6 +48,24 @@ def test_no_text_forges_a_turn_or_shifts_the_mask(chat, turns):
     assert chat.loss_texts(ids, mask) == [text for role, text in turns if role == "assistant" and text]
 
 
+@pytest.mark.parametrize("unit, times", [("a", 8000), (" ", 8000), ("ab", 600_000), (" ", 1_100_000), ("手机", 5000)])
+def test_very_long_words_get_the_ids_of_the_tokenizer(chat, unit, times):
+    formatted, ids, mask = encoded(chat, [("user", "go"), ("assistant", f"{unit * times}!")])
+    assert np.array_equal(ids, chat.tokenizer.encode(formatted).ids)
+    assert chat.loss_texts(ids, mask) == [f"{unit * times}!"]
+
+
+@pytest.mark.parametrize("reverse_ids", [False, True])
+def test_ids_are_the_tokenizers_in_whatever_order_it_numbers_its_merges(reverse_ids):
+    settings = json.loads(read_definition(tokenizer_path(BYTE_BPE)))
+    if reverse_ids:
+        vocabulary = settings["model"]["vocab"]
+        vocabulary |= {token: 50_255 - number for token, number in vocabulary.items() if number <= 50_255}
+    encoder, tokenizer = RankEncoder(definition := json.dumps(settings)), load_tokenizer(definition)
+    for text in [*ODD_TEXTS[1:], prose(2000)]:
+        assert encoder(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_end_mark_can_be_learned_too(chat):
     _, ids, mask = encoded(chat, [("user", "hi"), ("assistant", "hello"), ("assistant", "")], train_on_end=True)
     assert chat.loss_texts(ids, mask) == ["hello</s>", "</s>"]

@@ -35,11 +35,11 @@ from tillstream.llm.steps import with_fields
 from tillstream.llm.vocabulary import READING, read_definition
 
 # The words of the byte-level pre-tokenizer.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _TRIE_BYTES = 1 << 17
 
 
-def _byte_level_settings(definition: str) -> dict:
+def byte_level_settings(definition: str) -> dict:
     """The parsed tokenizer, if it is plain byte-level BPE."""
     settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
@@ -81,7 +81,7 @@ class TrieEncoder:
     """The merges of a vocabulary. Words and tokens are strings with one character per byte."""
 
     def __init__(self, definition: str):
-        settings = _byte_level_settings(definition)
+        settings = byte_level_settings(definition)
         spelled = settings["model"]["vocab"]
         self._added = {token["content"]: (token["id"],) for token in settings["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
@@ -147,7 +147,7 @@ class TrieEncoder:
             if place % 2:
                 yield self._added[piece]
             elif piece.isascii():
-                yield from _WORD.findall(piece)
+                yield from WORD.findall(piece)
             else:
                 # Which characters are letters depends on the Unicode version; the tokenizer's own counts.
                 yield from (word.translate(READING) for word, _ in self._split_words(piece))
@@ -170,7 +170,7 @@ class ByteDecoder:
     """Turns lists of ids back into texts. Unknown ids are left out, and broken UTF-8 becomes U+FFFD."""
 
     def __init__(self, definition: str):
-        settings = _byte_level_settings(definition)
+        settings = byte_level_settings(definition)
         tokens = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         for token, number in settings["model"]["vocab"].items():
             if number not in tokens:
@@ -193,7 +193,7 @@ def id_slices(lists: pa.ListArray) -> Iterator[pa.ListArray]:
 def bpe_ids(text: Column | str, tokenizer_file: str) -> Column:
     """The token ids of a text; none for null. Strings of added tokens in the text become those tokens."""
     definition = read_definition(tokenizer_file)
-    _byte_level_settings(definition)
+    byte_level_settings(definition)
     encoder = per_worker(text_encoder, definition)
     return text_function(lambda texts: encoder()(texts), "array<int>", CHUNK_SLICE_BYTES)(text)
 
@@ -221,7 +221,7 @@ def decode_texts(rows: DataFrame, tokenizer_file: str, ids_col: str = "token_ids
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
     """`encode_texts` and then `decode_texts`, in one Python worker per task instead of two."""
     definition = read_definition(tokenizer_file)
-    _byte_level_settings(definition)
+    byte_level_settings(definition)
     encoder, decoder = per_worker(text_encoder, definition), per_worker(ByteDecoder, definition)
 
     def both(texts: pa.Array) -> pa.Array:

@@ -9,10 +9,9 @@ The four marks are special tokens. Inside roles and texts, a backslash is double
 character of every special token's string, so that no text can forge a turn and each can be restored.
 """
 
-import functools
 import itertools
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import SLICE_BYTES, map_rows, offsets_of, packed, values_of
-from tillstream.llm.bpe import ByteDecoder, text_encoder
-from tillstream.llm.chunks import ChunkEncoder, per_worker
+from tillstream.llm.batches import SLICE_BYTES, map_rows, offsets_of, packed
+from tillstream.llm.bpe import ByteDecoder
+from tillstream.llm.chunks import per_worker
+from tillstream.llm.rank_encoder import RankEncoder
 from tillstream.llm.steps import settle
 from tillstream.llm.vocabulary import load_tokenizer, read_definition
 from tillstream.operators.keyed import lookup
@@ -72,13 +72,11 @@ class ChatFormat:
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
         first_characters = [f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in special]
         self._control = re.compile("|".join([r"\\", *first_characters]))
-        self._token_bytes = ByteDecoder(self.tokenizer.to_str()).token_bytes.to_numpy(zero_copy_only=False)
+        extended = self.tokenizer.to_str()
+        self._encoder = RankEncoder(extended)
+        self._token_bytes = ByteDecoder(extended).token_bytes.to_numpy(zero_copy_only=False)
         self._token_sizes = np.array(list(map(len, self._token_bytes)))
 
-    @functools.cached_property
-    def _encoder(self) -> ChunkEncoder:
-        return text_encoder(self.tokenizer.to_str())
-
     def escape(self, text: str) -> str:
         """A text in which no special token's string occurs."""
         return self._control.sub(r"\g<0>\\", text)
@@ -98,10 +96,10 @@ class ChatFormat:
                 spans.append((start, length if train_on_end else length - len(TURN_END)))
         return Rendered("".join(pieces), spans)
 
-    def encode(self, conversations: Sequence[Rendered]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, conversations: Iterable[Rendered]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The token ids of each rendered text, and whether each token overlaps one of its spans."""
-        encoded = self._encoder(pa.array([text for text, _ in conversations]))
-        for ids, (_, spans) in zip(values_of(encoded), conversations):
+        for text, spans in conversations:
+            ids = self._encoder(text)
             offsets, (starts, ends) = offsets_of(self._token_sizes[ids]), np.reshape(spans, (-1, 2)).T
             mask = np.zeros(len(ids), bool)
             for first, last in zip(np.searchsorted(offsets[1:], starts, "right"), np.searchsorted(offsets[:-1], ends)):
