@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, by_id, prose
-from tillstream.llm.chat import ChatFormat, format_conversations, parse_turns
+from tillstream.llm.chat import ChatFormat, format_conversations, parse_turns, unpack_tokens
 from tillstream.llm.chat_audit import audit_conversations, conversation_digests
 from tillstream.llm.rank_encoder import RankEncoder
 from tillstream.llm.vocabulary import BYTE_BPE, load_tokenizer, read_definition, tokenizer_path
@@ -96,3 +96,7 @@ def test_the_pieces_of_a_long_conversation_are_its_whole_encoding(spark, chat):
     assert len(pieces) > 20
     assert [pair for piece in pieces for pair in zip(piece.token_ids, piece.loss_mask)] == list(zip(ids, mask))
     assert tuple(conversation_digests(formatted, tokenizer_path(BYTE_BPE)).first())[1:5] == digests(turns)
+
+    binary = format_conversations(rows, tokenizer_path(BYTE_BPE), part_turns=16, piece_chars=300, binary=True)
+    unpacked = [unpack_tokens(row.token_ids, row.loss_mask) for row in binary.orderBy("part", "piece").collect()]
+    assert [pair for piece in unpacked for pair in zip(*piece)] == list(zip(ids, mask))

@@ -31,18 +31,11 @@ from tillstream.operators.keyed import lookup
 BEGIN, ROLE_START, ROLE_END, TURN_END = "<s>", "[INST]", "[/INST]", "</s>"
 
 _TURN = re.compile(f"{re.escape(ROLE_START)}(.*?){re.escape(ROLE_END)}(.*?){re.escape(TURN_END)}", re.DOTALL)
+_PLACE = {"conv_id": pa.int64(), "part": pa.int64(), "piece": pa.int32(), "whole": pa.bool_(), "n_turns": pa.int64()}
 _PIECES = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "part": pa.int64(),
-        "piece": pa.int32(),
-        "whole": pa.bool_(),
-        "n_turns": pa.int64(),
-        "formatted": pa.string(),
-        "token_ids": pa.list_(pa.int32()),
-        "loss_mask": pa.list_(pa.bool_()),
-    }
+    _PLACE | {"formatted": pa.string(), "token_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
 )
+_BINARY_PIECES = pa.schema(_PLACE | {"token_ids": pa.binary(), "loss_mask": pa.binary()})
 _LAST_PART = (1 << 63) - 1
 
 
@@ -56,6 +49,16 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
+def pack_tokens(ids: np.ndarray, mask: np.ndarray) -> tuple[bytes, bytes]:
+    """Ids as little-endian 32-bit integers, and their mask as one bit each, the highest bit of a byte first."""
+    return ids.astype("<i4", copy=False).tobytes(), np.packbits(mask).tobytes()
+
+
+def unpack_tokens(ids: bytes, mask: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the mask that `pack_tokens` turned into these bytes."""
+    return np.frombuffer(ids, "<i4"), np.unpackbits(np.frombuffer(mask, np.uint8), count=len(ids) // 4).view(bool)
+
+
 class Rendered(NamedTuple):
     """The text of some turns, and the ranges of its UTF-8 bytes that the loss covers."""
 
@@ -123,6 +126,7 @@ def format_conversations(
     train_on_end: bool = False,
     part_turns: int = 512,
     piece_chars: int = SLICE_BYTES,
+    binary: bool = False,
 ) -> DataFrame:
     """Render rows of (`conv_id`, `turn`, `role`, `text`) as `formatted`, `token_ids` and `loss_mask`.
 
@@ -131,6 +135,9 @@ def format_conversations(
     `piece_chars` of a part are a `piece`. No token spans two turns, so the rows of a conversation, ordered by
     part and piece, are exactly its whole encoding.
 
+    With `binary`, ids and mask are the bytes of `pack_tokens` and `formatted` is left out. That is the form to
+    store: Parquet handles two values for a row instead of two for each token.
+
     A null role or text counts as empty. Null turn numbers come last, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows with a null `conv_id` make one conversation. Other columns are not read.
     """
@@ -146,7 +153,7 @@ def format_conversations(
     def encoded_pieces(ordered: Iterator[tuple]) -> Iterator[tuple]:
         for some in packed(pieces(ordered), lambda piece: len(piece[1].text), SLICE_BYTES):
             for (place, rendered), encoded in zip(some, chat().encode([rendered for _, rendered in some])):
-                yield *place, rendered.text, *encoded
+                yield (*place, *pack_tokens(*encoded)) if binary else (*place, rendered.text, *encoded)
 
     rows = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
@@ -162,4 +169,5 @@ def format_conversations(
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
         .select("conv_id", "part", "first_part", "role", "text")
     )
-    return map_rows(ordered, encoded_pieces, _PIECES, size=lambda row: row[-2].nbytes)
+    schema = _BINARY_PIECES if binary else _PIECES
+    return map_rows(ordered, encoded_pieces, schema, size=lambda row: memoryview(row[-2]).nbytes)

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstream.llm.batches import map_rows
-from tillstream.llm.chat import ChatFormat, format_conversations, parse_turns
+from tillstream.llm.chat import ChatFormat, format_conversations, parse_turns, unpack_tokens
 from tillstream.llm.chunks import per_worker
 from tillstream.llm.steps import settle
 from tillstream.llm.vocabulary import read_definition
+from tillstream.session import configured
 
 _DIGESTS = pa.schema(
     {
@@ -31,6 +32,8 @@ def _digest(chat: ChatFormat, pieces: Iterable[tuple]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_tokens = 0
     for _, ids, mask in pieces:
+        if isinstance(ids, bytes):
+            ids, mask = unpack_tokens(ids, mask)
         formatted, learned = chat.decode(ids), "".join(chat.loss_texts(ids, mask))
         for role, text in parse_turns(formatted):
             turns.update(f"{role}\n{text}\n".encode())
@@ -62,4 +65,8 @@ def conversation_digests(formatted: DataFrame, tokenizer_file: str) -> DataFrame
 
 def audit_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
     """Format conversations, write their ids and masks to the shared folder, and digest what is read back."""
-    return conversation_digests(settle(format_conversations(turns, tokenizer_file).drop("formatted")), tokenizer_file)
+    formatted = format_conversations(turns, tokenizer_file, binary=True)
+    # Ids repeat too little for Snappy, but an entropy coder gains from their uneven frequencies.
+    with configured(turns.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        stored = settle(formatted)
+    return conversation_digests(stored, tokenizer_file)
