@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, by_id, documents, made_up_words, prose
-from tillstream.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tillstream.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tillstream.llm.parity_sketch import Similarity, parity_bits, sketch_keys
 from tillstream.llm.queries import jaccard_components
 
@@ -67,6 +67,32 @@ def test_groups_are_those_of_all_pairs(spark, similarity, piece_size):
     assert [(row.n_shingles, row.component_id) for row in rows] == groups_by_all_pairs(texts, similarity)
 
 
+@pytest.mark.parametrize("similarity, piece_size", [(Similarity(3, 90), 256), (Similarity(), 3)])
+def test_the_join_gives_every_link_between_different_texts_once(spark, similarity, piece_size):
+    texts = [text for size in (3, 12, 34, 66, 200) for text in drifting_copies(size, 50, size)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two\tWORDS", prose(60_000), prose(60_000) + " more", *texts[::7]]
+    random.Random(0).shuffle(texts)
+    first_ids = {text or "": number for number, text in reversed(list(enumerate(texts)))}
+    sets = sorted((number, shingles(text, similarity.words)) for text, number in first_ids.items())
+    expected = [
+        (a, b, len(first & second), len(first | second))
+        for (a, first), (b, second) in itertools.combinations(sets, 2)
+        if not first.isdisjoint(second) and linked(first, second, similarity.percent)
+    ]
+    pairs, members = similar_pairs(documents(spark, texts), similarity, piece_size=piece_size)
+    assert len(expected) > 100
+    assert sorted(map(tuple, pairs.select("id_a", "id_b", "n_shared", "n_union").collect())) == expected
+    assert [row.representative_id for row in by_id(members)] == [first_ids[text or ""] for text in texts]
+
+
+def test_the_join_takes_null_and_repeated_ids_clashing_columns_and_empty_tables(spark):
+    docs = documents(spark, ["a b", "A b", "A b", "a  b", None], [None, 3, 3, 3, 4]).selectExpr("*", "1 id", "2 digest")
+    pairs, members = similar_pairs(docs)
+    assert [(row.id_a, row.id_b) for row in by_id(pairs)] == [(None, 3), (None, 3), (3, 3)]
+    assert pairs.distinct().count() == 3 and members.count() == 5
+    assert all(table.isEmpty() for table in similar_pairs(docs.limit(0)))
+
+
 def test_the_threshold_itself_links_and_the_smallest_id_stays(spark):
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(words), " ".join(words[:18]), " ".join(words[3:]), None, None, "same row", "same row"]

@@ -6,12 +6,15 @@
 3. Tasks filter and verify within circles, and report only enough links to connect them.
 4. A large circle is cut into pieces that each get the leader. Only members that this leaves unconnected are
    then compared across pieces, so a large group of near copies costs linear work and no link is lost.
+
+`similar_pairs` is the join itself: it shares the first two steps, and then reports every link with its sizes.
 """
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +22,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import map_rows, text_function
-from tillstream.llm.parity_sketch import KEYS_SCHEMA, Similarity, sketch_keys, spanning_links
+from tillstream.llm.parity_sketch import KEYS_SCHEMA, Similarity, measured_links, sketch_keys, spanning_links
 from tillstream.llm.steps import NARROW, WorkingTables, settle, spare_name, text_digest
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.keyed import lookup, top_rows, with_totals
 
 _PIECE_SHINGLES = 1 << 20
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
+_MEASURED_LINKS = pa.schema(dict.fromkeys(["a", "b", "n_shared", "n_union"], pa.int64()))
+
+
+class Joined(NamedTuple):
+    """The links between distinct texts, and the rows that have each text."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def _sketched(tables: WorkingTables, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row with a `text_id` for each distinct text, with the smallest id that has it and its join keys."""
+    keys_of = text_function(functools.partial(sketch_keys, similarity=similarity), KEYS_SCHEMA)
+    return tables.write(
+        rows.select("id", "digest", keys_of("text").alias("sketch"))
+        .groupBy("digest")
+        .agg(F.first("sketch").alias("sketch"), F.min("id").alias("first_id"))
+        .selectExpr("monotonically_increasing_id() AS text_id", "digest", "first_id", "sketch.*")
+    )
 
 
 def _circles(tables: WorkingTables, sets: DataFrame) -> DataFrame:
@@ -46,19 +68,28 @@ def _circles(tables: WorkingTables, sets: DataFrame) -> DataFrame:
     return tables.write_narrow(led.where("text_id != leader").select("leader", "band", "text_id").distinct())
 
 
-def _link_tiles(members: Iterator[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
+def _texts_in(tables: WorkingTables, circles: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `text` of each `text_id` that leads a circle or is in one."""
+    members = circles.selectExpr("explode(array(leader, text_id)) AS text_id").distinct()
+    needed = sets.select("text_id", "digest").join(members, "text_id")
+    texts = lookup(rows, needed, ["digest"], "inner").selectExpr("text_id", "binary(text) AS text")
+    return tables.write(texts.dropDuplicates(["text_id"]))
+
+
+def _link_tiles(members: Iterator[tuple], find: Callable, similarity: Similarity) -> Iterator[tuple]:
     for (_, band), rows in itertools.groupby(members, itemgetter(0, 1)):
         _, _, turns, labels, text_ids, texts = zip(*rows)
         probes = sum(turn < 2 for turn in turns)
-        for first, second in spanning_links(texts, np.array(labels), probes, band, similarity):
-            yield text_ids[first], text_ids[second]
+        for first, second, *sizes in find(texts, np.array(labels), probes, band, similarity):
+            yield text_ids[first], text_ids[second], *sizes
 
 
-def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, every: bool = False) -> DataFrame:
     """Links (`a`, `b`) within each `tile`. Members probe the later ones by `turn`; those of turn 2 probe nobody."""
     tiles = lookup(members, texts, ["text_id"], "inner").select("tile", "band", "turn", "label", "text_id", "text")
     ordered = tiles.repartition("tile").sortWithinPartitions("tile", "band", "turn", "text_id")
-    return map_rows(ordered, functools.partial(_link_tiles, similarity=similarity), _LINKS)
+    find, schema = (measured_links, _MEASURED_LINKS) if every else (spanning_links, _LINKS)
+    return map_rows(ordered, functools.partial(_link_tiles, find=find, similarity=similarity), schema)
 
 
 def _pieces(count: str, piece_size: int) -> str:
@@ -132,18 +163,9 @@ def near_duplicate_groups(
     """
     rows = docs.select(id_col, text_digest(F.col(text_col)), text_col).toDF("id", "digest", "text")
     with WorkingTables(docs) as tables:
-        keys_of = text_function(functools.partial(sketch_keys, similarity=similarity), KEYS_SCHEMA)
-        sets = tables.write(
-            rows.select("id", "digest", keys_of("text").alias("sketch"))
-            .groupBy("digest")
-            .agg(F.first("sketch").alias("sketch"), F.min("id").alias("first_id"))
-            .selectExpr("monotonically_increasing_id() AS text_id", "digest", "first_id", "sketch.*")
-        )
+        sets = _sketched(tables, rows, similarity)
         circles = _circles(tables, sets)
-        members = circles.selectExpr("explode(array(leader, text_id)) AS text_id").distinct()
-        needed = sets.select("text_id", "digest").join(members, "text_id")
-        texts = lookup(rows, needed, ["digest"], "inner").selectExpr("text_id", "binary(text) AS text")
-        labels = _components(tables, circles, tables.write(texts.dropDuplicates(["text_id"])), similarity, piece_size)
+        labels = _components(tables, circles, _texts_in(tables, circles, sets, rows), similarity, piece_size)
 
         labelled = sets.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
         groups = with_totals(labelled, ["label"], F.min("first_id").alias("smallest"))
@@ -156,6 +178,45 @@ def near_duplicate_groups(
         return settle(tables.in_files(result, NARROW))
 
 
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    piece_size: int = 256,
+) -> Joined:
+    """Every link between two different texts, once. Copies of a text are not expanded into pairs.
+
+    A text is named by its digest and the smallest id that has it. `pairs` has `id_a`, `digest_a`, `id_b` and
+    `digest_b`, the lower first, and the exact `n_shared` and `n_union`. `members` has each row's id,
+    `text_digest` and `representative_id`. Large circles are compared in tiles of two pieces, so no task grows
+    with them; but the links of a family of near copies do, and `near_duplicate_groups` gets by with far fewer.
+
+    Null and empty texts are one text, and texts without words are in no pair. Repeated rows are all members.
+    A text that only rows with a null id have is named by a null id, which sorts first. Other columns are not read.
+    """
+    rows = docs.select(id_col, text_digest(F.col(text_col)), text_col).toDF("id", "digest", "text")
+    with WorkingTables(docs) as tables:
+        sets = _sketched(tables, rows, similarity)
+        circles, names = _circles(tables, sets), sets.select("text_id", F.struct("first_id", "digest"))
+        leaders = circles.select("leader", "band", F.col("leader").alias("text_id")).distinct()
+        tiles = _tiles_across_pieces(circles.union(leaders).withColumn("apart", F.lit(True)), piece_size)
+        # The texts of one piece meet only in the tile that the piece has to itself.
+        tiles = tiles.withColumn("label", F.expr("if(piece = other, text_id, piece)"))
+        links = _links(tiles, _texts_in(tables, circles, sets, rows), similarity, every=True)
+        # Two texts may meet in several circles, either of them as the probe.
+        links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n_shared", "n_union").distinct()
+        for end in ("a", "b"):
+            links = lookup(links, names.toDF(end, f"name_{end}"), [end], "inner")
+        low, high = F.least("name_a", "name_b"), F.greatest("name_a", "name_b")
+        pairs = links.select(low["first_id"], low["digest"], high["first_id"], high["digest"], "n_shared", "n_union")
+        members = lookup(rows.drop("text"), sets.select("digest", "first_id"), ["digest"], "inner")
+        return Joined(
+            settle(pairs.toDF("id_a", "digest_a", "id_b", "digest_b", "n_shared", "n_union")),
+            settle(tables.in_files(members.toDF(id_col, "text_digest", "representative_id"), NARROW)),
+        )
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -56,6 +56,18 @@ class Similarity:
             ordered = np.sort(by_length[length][first : last - length + 1])
             yield ordered[run_starts(ordered)]
 
+    def numbered(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The exact set of each text, as numbers that each stand for one shingle among these texts."""
+        words = words_of(pc.ascii_lower(texts))
+        codes = words.codes.astype(np.int64)
+        by_length = [codes[:0], codes]
+        for length in range(1, self.words):
+            extended = pa.array(by_length[-1][:-1] * len(words.vocabulary) + codes[length:])
+            by_length.append(extended.dictionary_encode().indices.to_numpy().astype(np.int64))
+        for first, last in zip(words.offsets.tolist(), words.offsets[1:].tolist()):
+            length = min(self.words, last - first)
+            yield np.unique(by_length[length][first : last - length + 1]) * (self.words + 1) + length
+
     def max_difference(self, size_sum):
         """The largest symmetric difference of two linked sets whose sizes have this sum."""
         return size_sum * (100 - self.percent) // (100 + self.percent)
@@ -117,6 +129,22 @@ def parity_bits(hashes: np.ndarray, blocks: int) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+class _Tile:
+    """The sketches of the texts that one task compares."""
+
+    def __init__(self, texts: Sequence[bytes], band: int, similarity: Similarity):
+        self.texts, self._similarity = pa.array(texts, pa.binary()).view(pa.string()), similarity
+        sets, (blocks, _) = similarity.hashes(self.texts), similarity.blocks(band)
+        self._sizes, self._sketches = map(np.array, zip(*((len(one), parity_bits(one, blocks)) for one in sets)))
+
+    def candidates(self, probe: int, labels: np.ndarray) -> list[int]:
+        """The later texts of another label whose sketches are near enough to leave room for a link."""
+        others, sizes = probe + 1 + np.flatnonzero(labels[probe + 1 :] != labels[probe]), self._sizes
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[probe]).sum(axis=1, dtype=np.int64)
+        distances = np.maximum(distances, abs(sizes[others] - sizes[probe]))
+        return others[distances <= self._similarity.max_difference(sizes[others] + sizes[probe])].tolist()
+
+
 def spanning_links(
     texts: Sequence[bytes], labels: np.ndarray, n_probes: int, band: int, similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
@@ -125,16 +153,29 @@ def spanning_links(
     Texts with equal labels are known to be connected and are not compared, so there are fewer links than texts.
     A pair is verified on its exact sets only if the Hamming distance of its sketches leaves room for a link.
     """
-    sets = similarity.hashes(pa.array(texts, pa.binary()).view(pa.string()))
-    sizes, sketches = map(np.array, zip(*((len(one), parity_bits(one, similarity.blocks(band)[0])) for one in sets)))
-    labels = labels.copy()
+    tile, labels = _Tile(texts, band, similarity), labels.copy()
     for probe in range(min(n_probes, len(texts) - 1)):
-        others = probe + 1 + np.flatnonzero(labels[probe + 1 :] != labels[probe])
-        distances = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1, dtype=np.int64)
-        distances = np.maximum(distances, abs(sizes[others] - sizes[probe]))
-        near = others[distances <= similarity.max_difference(sizes[others] + sizes[probe])].tolist()
+        near = tile.candidates(probe, labels)
         shingles = near and similarity.shingles(texts[probe])
         for other in near:
             if labels[other] != labels[probe] and similarity.holds(shingles, similarity.shingles(texts[other])):
                 labels[labels == labels[other]] = labels[probe]
                 yield probe, other
+
+
+def measured_links(
+    texts: Sequence[bytes], labels: np.ndarray, n_probes: int, band: int, similarity: Similarity
+) -> Iterator[tuple[int, int, int, int]]:
+    """Every link of this band from the first `n_probes` texts to later ones of another label.
+
+    A link is two places in `texts`, and the exact sizes of the intersection and the union of their sets.
+    """
+    tile = _Tile(texts, band, similarity)
+    sets = list(similarity.numbered(tile.texts))
+    for probe in range(n_probes):
+        for other in tile.candidates(probe, labels):
+            sizes = len(sets[probe]), len(sets[other])
+            if min(sizes).bit_length() == band:
+                shared = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
+                if 100 * shared >= similarity.percent * (sum(sizes) - shared):
+                    yield probe, other, shared, sum(sizes) - shared
