@@ -20,6 +20,7 @@ from tillstream.streaming.chains import run_chain
 from tillstream.streaming.dashboard import hourly_figures, start_dashboard_job
 from tillstream.streaming.health import health_report
 from tillstream.streaming.ingest import start_change_ingest, start_log_ingest
+from tillstream.streaming.orders import start_gmv_job
 from tillstream.streaming.runner import CATCH_UP
 from tillstream.streaming.sales import start_sale_job
 from tillstream.streaming.users import start_user_job
@@ -234,6 +235,14 @@ def test_json_numbers_are_read_as_they_were_written(spark, tmp_path):
     assert rows_of(log_ingest_job(spark, data), "mid", "message") == [("1.50", stamped)]
 
 
+def test_a_batch_reports_the_orders_that_it_wrote_even_if_there_are_none(feed, store):
+    feed(start_gmv_job, [order(5, "o1"), order(6, "o2")])
+    feed(start_gmv_job, [order(1, "o1")])
+    feed(start_gmv_job, [order(7, "o3", total_amount="n/a")])
+    feed(start_gmv_job, [order(8, "o1", create_time="2021-04-23 07:00:00")])
+    assert rows_of(store.read(reports_of("gmv")), "batch_id", "counts.written") == [(0, 2), (1, 0), (2, 0), (3, 1)]
+
+
 def test_corrections_empty_an_hour_of_the_dashboard(feed, store):
     feed(start_dashboard_job, [launch(1, "m1", "2021-04-23 08:30:00"), order(1, "o1")])
     assert rows_of(hourly_figures(store)) == [("2021-04-23", 8, 1, 1, 0, 0.0), ("2021-04-28", 16, 0, 0, 1, 9.5)]
