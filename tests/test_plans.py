@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import DAY, HOUR, MINUTE, local_day
+from tillstream.models.recommendations import GROUPS, recommend_products
 from tillstream.operators.keyed import latest, lookup
 from tillstream.plans.devices.queries import dau_by_hour, dau_job
 from tillstream.plans.sales.queries import top_products_daily
@@ -18,6 +20,19 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_rows(step):
+    """The number of rows in each broadcast at or below one step of a plan that has run."""
+    name = step.nodeName()
+    if name == "BroadcastExchange":
+        yield step.metrics().apply("numOutputRows").value()
+    elif name == "AdaptiveSparkPlan":
+        yield from broadcast_rows(step.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from broadcast_rows(step.plan())
+    for at in range(step.children().size()):
+        yield from broadcast_rows(step.children().apply(at))
+
+
 @pytest.fixture
 def cramped(spark):
     """A session in which a few hundred kilobytes count as big data."""
@@ -79,6 +94,26 @@ def test_sale_reports_do_not_read_the_wide_columns(cramped, odd_data):
     assert not re.search("order_comment|sku_name|img_url|consignee", scanned)
 
 
+def test_recommendations_broadcast_nothing_that_grows_with_buyers_or_products(spark, store, monkeypatch):
+    broadcasts = []
+
+    def measuring(write):
+        def measured(writer, *args, **options):
+            writer._df.collect()
+            broadcasts.extend(broadcast_rows(writer._df._jdf.queryExecution().executedPlan()))
+            write(writer, *args, **options)
+
+        return measured
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, measuring(getattr(DataFrameWriter, method)))
+    sales = spark.range(1500).selectExpr(
+        "string(id % 300) AS user_id", "string(id % 199) AS sku_id", "if(id < 1200, '2025-03-03', '2025-03-25') AS dt"
+    )
+    assert recommend_products(store, sales, "2025-03-24").count() == 3000
+    assert 0 < max(broadcasts) <= len(GROUPS)
+
+
 def test_queries_and_jobs_leave_the_callers_settings_alone(spark, odd_data):
     session = spark.newSession()
     before = session.conf.getAll

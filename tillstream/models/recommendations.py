@@ -50,6 +50,15 @@ def _array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Make the join that `rows` enter a sort-merge join, so that neither side has to fit in one process.
+
+    Spark sizes a materialized frame by its compressed files and an exploded one by its input. It would
+    take millions of buyers, products or chart places for small enough to broadcast.
+    """
+    return rows.hint("merge")
+
+
 def _founders(owned: DataFrame) -> DataFrame:
     """The buyers of the best-sellers, each in the `groups` of all those that they own."""
     products = owned.groupBy("sku_id").count()
@@ -83,7 +92,7 @@ def _choose_groups(members: DataFrame, tastes: DataFrame, sizes: list[float]) ->
         for group, size in zip(GROUPS, sizes)
     )
     return (
-        lookup(members, tastes, ["sku_id"])
+        lookup(members, _shuffled(tastes), ["sku_id"])
         .groupBy("user_id")
         .agg(likelihoods.alias("fit"), F.count("*").alias("products"))
         .selectExpr("user_id", "int(array_position(fit, array_max(fit))) - 1 AS group", "products")
@@ -103,7 +112,7 @@ def _offers(buyers: DataFrame, charts: DataFrame, owned: DataFrame, n: int) -> D
     """
     methods = f"stack(2, 'model', group, 'popular', {POPULAR}) AS (method, group)"
     places = buyers.selectExpr("user_id", methods, f"explode(sequence(1, products + {n})) AS place")
-    unowned = lookup(places, charts, ["group", "place"], "inner").join(owned, OWNED, "left_anti")
+    unowned = lookup(places, _shuffled(charts), ["group", "place"], "inner").join(_shuffled(owned), OWNED, "left_anti")
     return top_rows(unowned, ["user_id", "method"], ["place"], n).select("method", *RECOMMENDATIONS.schema)
 
 
@@ -118,14 +127,14 @@ def recommend_products(
     first_purchases = materialize(known.groupBy(*OWNED).agg(F.bool_or(F.col("dt") < start).alias("before_start")))
     owned = first_purchases.where("before_start").select(*OWNED)
 
-    members = materialize(lookup(owned, _founders(owned), ["user_id"]).fillna({"groups": 0}))
+    members = materialize(lookup(owned, _shuffled(_founders(owned)), ["user_id"]).fillna({"groups": 0}))
     for _ in range(settings.passes):
         buyers = materialize(_choose_groups(members, *_tastes(members, settings.prior_share)))
-        members = lookup(owned, buyers.selectExpr("user_id", "shiftleft(1L, group) AS groups"), ["user_id"])
+        members = lookup(owned, _shuffled(buyers.selectExpr("user_id", "shiftleft(1L, group) AS groups")), ["user_id"])
     offers = materialize(_offers(buyers, _charts(*_tastes(members, settings.prior_share)), owned, n))
 
     hits = (
-        offers.join(first_purchases.where("NOT before_start"), OWNED, "left")
+        offers.join(_shuffled(first_purchases.where("NOT before_start")), OWNED, "left")
         .groupBy("method")
         .agg(F.expr("count(DISTINCT if(before_start IS NULL, NULL, user_id)) AS users"))
     )

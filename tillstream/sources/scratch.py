@@ -34,8 +34,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
-    The result is computed once, has no lineage and outlives any executor. Spark also learns its true
-    size, so it broadcasts the result in a join only if it really is small.
+    The result is computed once, has no lineage and outlives any executor. Spark decides by the size of
+    its compressed files whether to broadcast it in a join; in memory it can be many times larger.
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.options(**NO_SUCCESS_FILE).parquet(path)
